@@ -6,25 +6,25 @@ and what a slice needs from earlier ones can be handed over as a small summary.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyward.functions.literals import array_literal
+from tallyward.functions.numbers import or_zero
 from tallyward.functions.times import epoch_micros
 from tallyward.operators.skew import sample_pieces
-from tallyward.schemas import BIGINT, INT, struct_of
+from tallyward.schemas import BIGINT, INT
 
 SLICE = "_slice"
 MICROS = "_micros"
-
-# At one instant, the rows that leave a window go before the rows that arrive.
-_LEAVES, _ARRIVES = 0, 1
-_FOREVER = 2**62
+_HOT_NO = "_hot_no"
 
 
 class Timeline(NamedTuple):
@@ -36,21 +36,30 @@ class Timeline(NamedTuple):
 
 
 class Cut(NamedTuple):
-    """The place at which a slice begins. It includes the tiebreak, so even a single instant can be cut."""
+    """The place at which a slice begins. It includes the tiebreak, so even a single instant can be cut.
+
+    There are two ticks to a microsecond, because rows leave a window before those of the same instant arrive.
+    """
 
-    key: Any
-    micros: int
-    event: int
+    tick: int
     tiebreak: Any
 
 
+def _arrival_tick(micros: Column | int) -> Column | int:
+    return micros * 2 + 1
+
+
+def _leaving_tick(micros: Column | int, width: int) -> Column | int:
+    return (micros + width) * 2
+
+
 @dataclass(frozen=True)
 class Slices:
-    """The cuts of one table. A row's slice follows from its own values, so a retried task finds the same."""
+    """The cuts of a table's hot keys. A row's slice follows from its own values, so a retried task finds the same."""
 
     timeline: Timeline
-    cuts: tuple[Cut, ...]
-    cut_type: T.StructType
+    schema: T.StructType
+    cuts: Mapping[Any, Sequence[Cut]]
 
     @classmethod
     def plan(cls, rows: DataFrame, timeline: Timeline, widths: Iterable[int] = ()) -> Slices:
@@ -59,82 +68,107 @@ class Slices:
         Each cut is repeated at every window width (in microseconds) later on, so that the rows of a burst
         leave their windows across as many slices as they arrived in.
         """
-        arrivals = _sampled_cuts(rows, timeline)
-        leavings = [
-            cut._replace(micros=cut.micros + width, event=_LEAVES) for width in set(widths) for cut in arrivals
-        ]
-        key_type, tiebreak_type = (rows.schema[name].dataType for name in (timeline.key, timeline.tiebreak))
-        cut_type = struct_of(key=key_type, micros=BIGINT, event=INT, tiebreak=tiebreak_type)
-        return cls(timeline, tuple(sorted(arrivals + leavings)), cut_type)
+        cuts, widths = defaultdict(list), set(widths)
+        for key, micros, tiebreak in _sampled_cut_rows(rows, timeline):
+            ticks = [_arrival_tick(micros), *[_leaving_tick(micros, width) for width in widths]]
+            cuts[key].extend(Cut(tick, tiebreak) for tick in ticks)
+        return cls(timeline, rows.schema, {key: sorted(cuts[key]) for key in sorted(cuts)})
 
     @property
     def group(self) -> list[str]:
         """The columns that name one slice."""
         return [self.timeline.key, SLICE]
 
-    @property
+    @cached_property
     def is_hot(self) -> Column:
         """Whether a row's key has more than one slice."""
-        return F.col(self.timeline.key).isin(sorted({cut.key for cut in self.cuts}))
+        return F.col(self.timeline.key).isin(list(self.cuts))
 
-    @property
+    @cached_property
     def in_order(self) -> WindowSpec:
         """The rows of one slice, oldest first."""
         return Window.partitionBy(*self.group).orderBy(MICROS, self.timeline.tiebreak)
 
-    @property
+    @cached_property
     def across(self) -> WindowSpec:
         """The slices of one key, oldest first, for tables that have one row per slice."""
         return Window.partitionBy(self.timeline.key).orderBy(SLICE)
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add ``MICROS`` and ``SLICE``."""
-        timed = rows.withColumn(MICROS, epoch_micros(F.col(self.timeline.time)))
-        return timed.withColumn(SLICE, self._locate(F.col(MICROS), _ARRIVES, F.col(self.timeline.tiebreak)))
+        """Add ``MICROS`` and ``SLICE``, which counts from 0 within each key."""
+        timed = rows.withColumns({MICROS: epoch_micros(F.col(self.timeline.time)), _HOT_NO: self._hot_no})
+        return timed.withColumn(SLICE, self._slice_at(_arrival_tick(F.col(MICROS))))
 
     def leaving_slice(self, width: int) -> Column:
         """The slice in which an assigned row drops out of a window of ``width`` microseconds."""
-        return self._locate(F.col(MICROS) + width, _LEAVES, F.col(self.timeline.tiebreak))
+        return self._slice_at(_leaving_tick(F.col(MICROS), width))
 
     def join(self, rows: DataFrame, lookup: DataFrame) -> DataFrame:
         """Inner-join assigned rows to a table keyed like them, reusing the shuffle of a window before it."""
-        tiebreak = F.lit(None).cast(self.cut_type["tiebreak"].dataType)
-        first, last = (self._locate(F.lit(end), _ARRIVES, tiebreak) for end in (-_FOREVER, _FOREVER))
-        slices = F.explode(F.sequence(first, last)) if self.cuts else first
+        slices = F.lit(0)
+        if self.cuts:
+            last = F.get(array_literal([len(cuts) for cuts in self.cuts.values()], INT), self._hot_no)
+            lookup, slices = lookup.withColumn(SLICE, or_zero(last)), F.explode(F.sequence(F.lit(0), SLICE))
         return rows.join(lookup.withColumn(SLICE, slices), self.group)
 
     def attach(self, rows: DataFrame, summaries: DataFrame) -> DataFrame:
         """Left-join one summary row per hot slice. There are at most two per cut, so they are broadcast."""
         return rows.join(F.broadcast(summaries), self.group, "left")
 
-    def _locate(self, micros: Column, event: int, tiebreak: Column) -> Column:
-        """The number of cuts at or before a place, by bisection."""
+    @cached_property
+    def _hot_no(self) -> Column:
+        """The place of a row's key among the hot keys; null for any other key."""
+        if not self.cuts:
+            return F.lit(None).cast(INT)
+        key = F.col(self.timeline.key)
+        keys = array_literal(list(self.cuts), self.schema[self.timeline.key].dataType)
+        return F.when(self.is_hot, _bisect(len(self.cuts) - 1, lambda place: F.get(keys, place) <= key))
+
+    @cached_property
+    def _starts(self) -> tuple[Column, Column]:
+        """For a hot row, the ticks and the tiebreaks at which its key's slices begin."""
+
+        def per_slice(field: str, data_type: T.DataType) -> Column:
+            values = [[None, *[getattr(cut, field) for cut in cuts]] for cuts in self.cuts.values()]
+            return F.get(array_literal(values, T.ArrayType(data_type)), _HOT_NO)
+
+        return per_slice("tick", BIGINT), per_slice("tiebreak", self.schema[self.timeline.tiebreak].dataType)
+
+    def _slice_at(self, tick: Column) -> Column:
         if not self.cuts:
             return F.lit(0)
-        cuts = array_literal([cut._asdict() for cut in self.cuts], self.cut_type)
-        parts = (F.col(self.timeline.key), micros, F.lit(event), tiebreak)
-        place = F.struct(*[part.alias(name) for name, part in zip(Cut._fields, parts)])
-        strides = array_literal([2**bit for bit in reversed(range(len(self.cuts).bit_length()))], INT)
+        ticks, tiebreaks = self._starts
+
+        def has_begun(number: Column) -> Column:
+            start = F.get(ticks, number)
+            by_tiebreak = F.get(tiebreaks, number) <= F.col(self.timeline.tiebreak)
+            return F.when(start == tick, by_tiebreak).otherwise(start < tick)
+
+        found = _bisect(max(map(len, self.cuts.values())), has_begun)
+        return or_zero(F.when(F.col(_HOT_NO).isNotNull(), found))
+
+
+def _bisect(highest: int, holds: Callable[[Column], Column]) -> Column:
+    """The last number up to ``highest`` for which a test holds that holds for 0, found bit by bit."""
 
-        def advance(passed: Column, stride: Column) -> Column:
-            return F.when(F.get(cuts, passed + stride - 1) <= place, passed + stride).otherwise(passed)
+    def try_bit(found: Column, bit: Column) -> Column:
+        return F.when(holds(found.bitwiseOR(bit)), found.bitwiseOR(bit)).otherwise(found)
 
-        return F.when(self.is_hot, F.aggregate(strides, F.lit(0), advance)).otherwise(0)
+    return F.aggregate(array_literal([2**bit for bit in reversed(range(highest.bit_length()))], INT), F.lit(0), try_bit)
 
 
-def _sampled_cuts(rows: DataFrame, timeline: Timeline) -> list[Cut]:
-    """At most one cut per piece of the table, each at a row that exists."""
+def _sampled_cut_rows(rows: DataFrame, timeline: Timeline) -> list[Row]:
+    """The key, time and tiebreak of the rows that begin a new slice: at most one per piece of the table."""
     sample = sample_pieces(rows.select(*timeline))
     if sample is None:
         return []
     history = Window.partitionBy(timeline.key)
-    placed = sample.rows.select(
-        timeline.key,
-        epoch_micros(F.col(timeline.time)),
-        timeline.tiebreak,
-        (F.row_number().over(history.orderBy(timeline.time, timeline.tiebreak)) - 1).alias("_before"),
-        F.count("*").over(history).alias("_size"),
+    placed = sample.rows.withColumns(
+        {
+            "_before": F.row_number().over(history.orderBy(timeline.time, timeline.tiebreak)) - 1,
+            "_size": F.count("*").over(history),
+        }
     )
     before, step = F.col("_before"), sample.per_piece
     chosen = placed.where((before % step == 0) & before.between(step, F.col("_size") - step))
-    return [Cut(key, micros, _ARRIVES, tiebreak) for key, micros, tiebreak, *_ in chosen.collect()]
+    return chosen.select(timeline.key, epoch_micros(F.col(timeline.time)), timeline.tiebreak).collect()

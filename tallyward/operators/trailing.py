@@ -26,6 +26,7 @@ from tallyward.operators.slices import MICROS, SLICE, Slices, Timeline
 
 _COPY_WIDTH = "_copy_width"
 _DESTINATION = "_destination"
+_BLOCK_BITS = 7
 
 
 @dataclass(frozen=True, eq=False)
@@ -71,7 +72,8 @@ def plan_slices(rows: DataFrame, timeline: Timeline, measures: Iterable[Trailing
 def trailing_by_slice(rows: DataFrame, slices: Slices, measures: Mapping[str, Trailing]) -> DataFrame:
     """As ``with_trailing``, but the rows stay assigned to slices for further work without another shuffle."""
     terms = _terms(measures)
-    assigned = slices.assign(rows).withColumns({term.name: term.value for term in terms})
+    leavings = {_leaves_in(width): slices.leaving_slice(width) for width in sorted({term.width for term in terms})}
+    assigned = slices.assign(rows).withColumns(leavings | {term.name: term.value for term in terms})
     types = {term.name: _result_type(term, assigned.schema[term.name].dataType) for term in terms}
     members = _with_leaving_copies(assigned, slices, terms) if slices.cuts else assigned
     result = members.repartition(*slices.group).withColumns(
@@ -156,18 +158,24 @@ def _local_max(term: _Term, slices: Slices) -> Column:
     return F.greatest(*maxima)
 
 
-def _destination(width: int, destination: Column) -> Column:
-    return F.struct(F.lit(width).cast("long").alias(_COPY_WIDTH), destination.alias(_DESTINATION))
+def _leaves_in(width: int) -> str:
+    return f"_leaves_{width}"
 
 
-def _leavings(slices: Slices, terms: Sequence[_Term]) -> list[Column]:
-    return [_destination(width, slices.leaving_slice(width)) for width in sorted({term.width for term in terms})]
+def _destinations(terms: Sequence[_Term], with_own: bool = False) -> Column:
+    """A row for each width with the slice where that window is left, and one with width 0 for the row's own."""
+    slice_columns = ({0: SLICE} if with_own else {}) | {term.width: _leaves_in(term.width) for term in terms}
+    pairs = [
+        F.struct(F.lit(width).cast("long").alias(_COPY_WIDTH), F.col(name).alias(_DESTINATION))
+        for width, name in slice_columns.items()
+    ]
+    return F.inline(F.array(*pairs))
 
 
 def _with_leaving_copies(assigned: DataFrame, slices: Slices, terms: Sequence[_Term]) -> DataFrame:
     """Each row, marked with width 0, and a copy of its time and values wherever it leaves a window later on."""
     width = F.col(_COPY_WIDTH)
-    copies = assigned.select("*", F.inline(F.array(_destination(0, F.col(SLICE)), *_leavings(slices, terms))))
+    copies = assigned.select("*", _destinations(terms, with_own=True))
     needed_at = {term.name: [0, term.width] for term in terms}
     slimmed = {
         name: F.when(width.isin(needed_at.get(name, [0])), F.col(name))
@@ -180,14 +188,21 @@ def _with_leaving_copies(assigned: DataFrame, slices: Slices, terms: Sequence[_T
 
 def _carried(assigned: DataFrame, slices: Slices, terms: Sequence[_Term]) -> DataFrame:
     """Per hot slice, the aggregates of the earlier rows that stay in the window throughout it."""
-    leavings = assigned.where(slices.is_hot).select("*", F.inline(F.array(*_leavings(slices, terms))))
+    key, first, last = slices.timeline.key, F.col("_first"), F.col("_last")
+    merged = [term.aggregated(F.col(term.name)).alias(term.name) for term in terms]
+    leavings = sorted({_leaves_in(term.width) for term in terms})
+    alike = assigned.where(slices.is_hot).groupBy(*slices.group, *leavings).agg(*merged)
     spans = (
-        leavings.where(F.col(_DESTINATION) > F.col(SLICE) + 1)
-        .groupBy(*slices.group, _DESTINATION)
-        .agg(*[t.aggregated(F.when(F.col(_COPY_WIDTH) == t.width, F.col(t.name))).alias(t.name) for t in terms])
-    )
-    return (
-        spans.withColumn(SLICE, F.explode(F.sequence(F.col(SLICE) + 1, F.col(_DESTINATION) - 1)))
-        .groupBy(*slices.group)
-        .agg(*[term.aggregated(F.col(term.name)).alias(term.carried) for term in terms])
+        alike.select("*", _destinations(terms))
+        .withColumns({"_first": F.col(SLICE) + 1, "_last": F.col(_DESTINATION) - 1})
+        .withColumns({term.name: F.when(F.col(_COPY_WIDTH) == term.width, F.col(term.name)) for term in terms})
+        .where(first <= last)
     )
+    # Long spans are first cut into aligned blocks, most of which coincide and merge, and only then into slices.
+    is_long = max(map(len, slices.cuts.values())) > 2 ** (_BLOCK_BITS + 1)
+    for bits in (_BLOCK_BITS, 0) if is_long else (0,):
+        blocks = spans.withColumn("_block", F.explode(F.sequence(F.shiftright(first, bits), F.shiftright(last, bits))))
+        start = F.shiftleft("_block", bits)
+        ends = F.greatest(first, start).alias("_first"), F.least(last, start + 2**bits - 1).alias("_last")
+        spans = blocks.groupBy(key, *ends).agg(*merged)
+    return spans.select(key, first.alias(SLICE), *[F.col(term.name).alias(term.carried) for term in terms])
