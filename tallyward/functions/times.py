@@ -9,21 +9,18 @@ from pyspark.sql import functions as F
 
 from tallyward.schemas import TIME
 
-MICROS_PER_SECOND = 1_000_000
-MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
+EPOCH = datetime(1970, 1, 1)
+MICROSECOND = timedelta(microseconds=1)
 
 
 def in_micros(duration: timedelta) -> int:
     """The exact length of a duration in microseconds."""
-    return duration // timedelta(microseconds=1)
+    return duration // MICROSECOND
 
 
 def epoch_micros(time: Column) -> Column:
     """Microseconds since 1970. ``unix_micros`` would go through the session's zone and its clock changes."""
-    day = time.cast("date")
-    # Casting an interval keeps whole seconds only, so it is stretched by a million first.
-    within_day = ((time - day.cast(TIME)) * MICROS_PER_SECOND).cast("long")
-    return F.unix_date(day) * MICROS_PER_DAY + within_day
+    return F.call_function("div", time - time_literal(EPOCH), F.lit(MICROSECOND))
 
 
 def time_literal(moment: datetime) -> Column:

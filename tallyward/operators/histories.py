@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from itertools import pairwise
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyward.functions.numbers import or_zero
 from tallyward.functions.times import in_micros
-from tallyward.operators.slices import MICROS, SLICE, Slices, Timeline
+from tallyward.operators.slices import MICROS, SLICE, Slices, Timeline, leaving_slice
 from tallyward.session import task_count
 
 POSITION = "position"
@@ -33,18 +33,27 @@ class HistoryFunction:
     A long history arrives in parts. Each is led by context, whose results are discarded: the row just before
     the part and at least the rows less than ``lookback`` older. ``needed_later`` keeps that context small: given
     a part, it returns a mask of the rows that can still affect a later row's result.
+
+    ``inputs`` are SQL expressions for what the function sees besides key, time and tiebreak; by default, every
+    column. ``outputs`` are SQL expressions that finish its results. Between them they can hand Python plain
+    integers, which are many times faster there than decimals.
     """
 
     compute: Callable[[pd.DataFrame], pd.DataFrame | Mapping[str, np.ndarray]]
     schema: T.StructType
     lookback: timedelta
     needed_later: Callable[[pd.DataFrame], np.ndarray] | None = None
+    inputs: Sequence[str] | None = None
+    outputs: Sequence[str] | None = None
 
 
 def apply_to_histories(rows: DataFrame, timeline: Timeline, function: HistoryFunction) -> DataFrame:
     """For every row, its tiebreak and key followed by the columns that ``function`` computes."""
+    if function.inputs is not None:
+        rows = rows.selectExpr(*timeline, *function.inputs)
     slices = Slices.plan(rows, timeline)
-    members = slices.assign(rows).withColumns({POSITION: F.lit(0).cast("long"), _IS_CONTEXT: F.lit(False)})
+    assigned = slices.assign(rows, [in_micros(function.lookback)])
+    members = assigned.withColumns({POSITION: F.lit(0).cast("long"), _IS_CONTEXT: F.lit(False)})
     if slices.cuts:
         members = _counted_from_slice_start(members, slices)
         members = members.unionByName(_context(members.where(slices.is_hot), slices, function, rows.columns))
@@ -58,7 +67,8 @@ def apply_to_histories(rows: DataFrame, timeline: Timeline, function: HistoryFun
             yield frame[identity].assign(**columns)[~frame[_IS_CONTEXT]]
 
     schema = T.StructType([*[rows.schema[name] for name in identity], *function.schema])
-    return _in_order(members, slices).select(*shown, _IS_CONTEXT, _OPENS).mapInPandas(run, schema)
+    computed = _in_order(members, slices).select(*shown, _IS_CONTEXT, _OPENS).mapInPandas(run, schema)
+    return computed.selectExpr(*identity, *(function.outputs or added))
 
 
 def _counted_from_slice_start(members: DataFrame, slices: Slices) -> DataFrame:
@@ -71,11 +81,10 @@ def _counted_from_slice_start(members: DataFrame, slices: Slices) -> DataFrame:
 
 def _in_order(members: DataFrame, slices: Slices) -> DataFrame:
     """The rows slice by slice and oldest first, with their final positions and each slice's first row marked."""
-    so_far = slices.in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # Python costs more per row than the size of a shuffle suggests, so the number of tasks is fixed.
     placed = members.repartition(task_count(members.sparkSession), *slices.group).withColumns(
         {
-            POSITION: F.col(POSITION) + F.count_if(~F.col(_IS_CONTEXT)).over(so_far),
+            POSITION: F.col(POSITION) + F.count_if(~F.col(_IS_CONTEXT)).over(slices.so_far),
             _OPENS: F.row_number().over(slices.in_order) == 1,
         }
     )
@@ -96,7 +105,7 @@ def _context(hot: DataFrame, slices: Slices, function: HistoryFunction, columns:
 
         senders = senders.mapInPandas(keep_needed, senders.schema)
     following = F.col(SLICE) + 1
-    reach = F.greatest(slices.leaving_slice(in_micros(function.lookback)), F.when(F.col("_closes"), following))
+    reach = F.greatest(leaving_slice(in_micros(function.lookback)), F.when(F.col("_closes"), following))
     return (
         senders.withColumn("_reach", reach)
         .withColumn(SLICE, F.explode(F.when(F.col("_reach") >= following, F.sequence(following, "_reach"))))

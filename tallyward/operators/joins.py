@@ -7,7 +7,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.operators.skew import lookup_join
+from tallyward.operators.skew import fits_broadcast, lookup_join
+from tallyward.sources.folders import stage
+
+ORPHAN = "_orphan"
 
 ChildAggregates = tuple[DataFrame, Mapping[str, Column]]
 
@@ -36,3 +39,32 @@ def left_join_children(
     keys = children.select(key).where(F.col(key).isNotNull()).distinct()
     childless = lookup_join(parents, keys, key, "left_anti", row_id=parent_id)
     return matched.unionByName(childless, allowMissingColumns=True)
+
+
+def missing_parents(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """Each non-null key that ``parents`` lack, with its ``orphan_rows``. Counting first leaves no hot key to join."""
+    counted = children.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("orphan_rows"))
+    return counted.join(parents.select(key), key, "left_anti")
+
+
+def mark_orphans(
+    children: DataFrame, parents: DataFrame, key: str, *, child_id: str, like: DataFrame | None = None
+) -> DataFrame:
+    """``children`` with ``ORPHAN``: whether the key is null or missing from ``parents``, where it is unique.
+
+    Orphans are rare. So if the parents are too many to broadcast, the missing keys are found first and joined
+    instead, which seldom needs a shuffle of the children. ``like`` is a cheaper table that has all their keys.
+    """
+
+    def looked_up(keys: DataFrame, are_missing: bool) -> DataFrame:
+        verdicts = keys.select(key, F.lit(are_missing).alias(ORPHAN))
+        joined = lookup_join(children, verdicts, key, "left", row_id=child_id, like=like)
+        is_orphan = F.col(key).isNull() | F.coalesce(ORPHAN, F.lit(not are_missing))
+        return joined.select(*children.columns, is_orphan.alias(ORPHAN))
+
+    if fits_broadcast(parents.select(key)):
+        return looked_up(parents, are_missing=False)
+    missing = stage(missing_parents(children if like is None else like, parents, key), "orphans")
+    if not missing.count():
+        return children.withColumn(ORPHAN, F.col(key).isNull())
+    return looked_up(missing, are_missing=True)

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.operators.skew import fits_broadcast, lookup_join
+from tallyward.operators.skew import lookup_join, narrow_to
 
 DELETED = "_deleted"
 BEFORE = "_before"
@@ -29,16 +29,23 @@ def _pick_per_key(rows: DataFrame, key: Sequence[str], order: str, pick: Callabl
     return picked.select([name if name in key else f"_picked.{name}" for name in rows.columns])
 
 
-def stored_keys(stored: DataFrame, offered: DataFrame, key: str) -> DataFrame:
-    """The keys of ``stored`` that can matter to ``offered``. A small offer spares the table a shuffle."""
-    keys, wanted = stored.select(key), offered.select(key)
-    return keys.join(F.broadcast(wanted), key, "left_semi") if fits_broadcast(wanted) else keys
+def unstored(offered: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The offered rows, one per key, whose key is not stored yet."""
+    return offered.join(narrow_to(stored.select(key), offered, [key]), key, "left_anti").select(offered.columns)
 
 
 def insert_ignore(stored: DataFrame, offered: DataFrame, key: str, order: str) -> DataFrame:
     """The offered rows that an insert adds when a stored row wins, and then the offer with the lowest ``order``."""
-    firsts = first_per_key(offered, [key], order)
-    return firsts.join(stored_keys(stored, offered, key), key, "left_anti").select(offered.columns)
+    return unstored(first_per_key(offered, [key], order), stored, key)
+
+
+def superseding(
+    offered: DataFrame, stored: DataFrame, key: Sequence[str], order: str, beats: Callable[[Column, Column], Column]
+) -> DataFrame:
+    """The offered rows, one per key, whose key is new or whose ``order`` beats that of the stored row."""
+    held = narrow_to(stored, offered, key).select(*key, F.col(order).alias("_held"))
+    compared = offered.join(held, list(key), "left")
+    return compared.where(F.col("_held").isNull() | beats(F.col(order), F.col("_held"))).select(offered.columns)
 
 
 def overlay(base: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -48,15 +55,16 @@ def overlay(base: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFram
     return untouched.unionByName(changes.where(~F.col(DELETED)).drop(DELETED), allowMissingColumns=True)
 
 
-def differences(old: DataFrame, new: DataFrame, key: Sequence[str], ignoring: Sequence[str] = ()) -> DataFrame:
+def differences(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
     """The changes that ``overlay`` needs to turn ``old`` into ``new``, each with the old row, if any, as ``BEFORE``.
 
-    A row that differs only in the columns of ``ignoring`` counts as unchanged.
+    Only the columns of ``new`` are compared. A row that is ``DELETED`` shows the values that it had.
     """
-    compared = F.struct(*[name for name in new.columns if name not in (*key, *ignoring)])
-    both = new.withColumn("_after", compared).join(old.select(*key, compared.alias(BEFORE)), list(key), "full")
-    changed = both.where(~F.col("_after").eqNullSafe(F.col(BEFORE)))
-    return changed.select(*new.columns, F.col("_after").isNull().alias(DELETED), BEFORE)
+    values = F.struct(*[name for name in new.columns if name not in key])
+    before, after = F.col(BEFORE), F.col("_after")
+    both = new.select(*key, values.alias("_after")).join(old.select(*key, values.alias(BEFORE)), list(key), "full")
+    changed = both.where(~after.eqNullSafe(before)).withColumn("_shown", F.coalesce(after, before))
+    return changed.select(*key, "_shown.*", after.isNull().alias(DELETED), BEFORE)
 
 
 def cascade_delete(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.numbers import or_zero
@@ -23,12 +23,11 @@ def fold_runs(rows: DataFrame, slices: Slices, flag: Column, number: str, folds:
     """
     flagged = F.col("_flagged")
     begins = flagged & ~F.lag(flagged, 1, False).over(slices.in_order)
-    so_far = slices.in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # A stretch is a run with the unflagged rows after it; stretch 0 is whatever precedes the first run.
     stretches = (
         rows.withColumn("_flagged", F.coalesce(flag, F.lit(False)))
         .withColumn("_begins", begins)
-        .withColumn(number, F.count_if("_begins").over(so_far))
+        .withColumn(number, F.count_if("_begins").over(slices.so_far))
         .groupBy(*slices.group, number)
         .agg(
             F.bool_and(flagged).alias("_unbroken"),

@@ -1,13 +1,15 @@
-"""Comparing the distinct non-null values of a column in two tables. One grouping answers every comparison."""
+"""Combining tables, and comparing their rows or the distinct values of a column. Each comparison is one grouping."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyward.functions.numbers import total
+
 COMPARISONS = ("intersection", "union", "difference", "symmetric_difference")
 
 
@@ -16,8 +18,13 @@ def append_rows(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
+def append_named(tables: Mapping[str, DataFrame], column: str = "table_name") -> DataFrame:
+    """As ``append_rows``, with each row led by the name of the table that it came from."""
+    return append_rows(rows.select(F.lit(name).alias(column), "*") for name, rows in tables.items())
+
+
 def compare_sets(a: DataFrame, b: DataFrame, column: str, comparisons: Sequence[str] = COMPARISONS) -> DataFrame:
-    """One row per comparison, as ``set_name``, and value in it. The difference is what only ``a`` has."""
+    """One row per comparison, as ``set_name``, and non-null value in it. The difference is what only ``a`` has."""
     tests = _membership_tests()
     names = F.explode(F.array(*[F.when(tests[name], name) for name in comparisons])).alias("set_name")
     return _sides(a, b, column).select(names, column).where(F.col("set_name").isNotNull())
@@ -29,9 +36,27 @@ def set_sizes(a: DataFrame, b: DataFrame, column: str) -> DataFrame:
     return _sides(a, b, column).agg(*sizes)
 
 
+def reconcile(a: DataFrame, b: DataFrame) -> DataFrame:
+    """One row that counts the rows two tables share and those that only ``a`` and only ``b`` has, repeats included.
+
+    Doubles are compared to nine digits, since their last ones depend on the order in which they were added up.
+    """
+
+    def compared(name: str, data_type: str) -> Column:
+        return F.format_string("%.8e", name).alias(name) if data_type == "double" else F.col(name)
+
+    copies = _tagged(a, b, [compared(*column) for column in a.dtypes]).groupBy(a.columns)
+    counted = copies.agg(F.count_if("_is_a").alias("_in_a"), F.count_if(~F.col("_is_a")).alias("_in_b"))
+    shared = total(F.least("_in_a", "_in_b"))
+    return counted.agg(shared, total("_in_a") - shared, total("_in_b") - shared).toDF("shared", "only_a", "only_b")
+
+
+def _tagged(a: DataFrame, b: DataFrame, columns: Sequence[Column | str]) -> DataFrame:
+    return append_rows(rows.select(*columns, F.lit(is_a).alias("_is_a")) for rows, is_a in ((a, True), (b, False)))
+
+
 def _sides(a: DataFrame, b: DataFrame, column: str) -> DataFrame:
-    tagged = append_rows(rows.select(column, F.lit(is_a).alias("_is_a")) for rows, is_a in ((a, True), (b, False)))
-    values = tagged.where(F.col(column).isNotNull()).groupBy(column)
+    values = _tagged(a, b, [column]).where(F.col(column).isNotNull()).groupBy(column)
     return values.agg(F.bool_or("_is_a").alias("_in_a"), F.bool_or(~F.col("_is_a")).alias("_in_b"))
 
 

@@ -6,6 +6,7 @@ Hot keys are found in a sample, which decides only how work is divided and never
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -22,6 +23,17 @@ PIECES_PER_TASK = 8
 MAX_PIECES = 16_384
 SAMPLED_PER_PIECE = 50
 
+# A join in SQL text cannot be salted from outside. Under these settings Spark splits any partition of it that is
+# over twice the usual size; by default it waits for five times, and never adds a shuffle to do so.
+SPLIT_SKEWED_JOINS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
 _SALT = "_salt"
 _PIECES = "_pieces"
 
@@ -66,6 +78,12 @@ def fan_out(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores)
 
 
+def narrow_to(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """At least the ``rows`` whose key is ``wanted``. Ahead of a join, few wanted keys spare a table its shuffle."""
+    keys = wanted.select(*key)
+    return rows.join(F.broadcast(keys), list(key), "left_semi") if fits_broadcast(keys) else rows
+
+
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner", *, row_id: str, like: DataFrame | None = None
 ) -> DataFrame:

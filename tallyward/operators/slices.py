@@ -45,6 +45,11 @@ class Cut(NamedTuple):
     tiebreak: Any
 
 
+def leaving_slice(width: int) -> str:
+    """The column that names the slice in which a row drops out of a window of ``width`` microseconds."""
+    return f"_leaves_{width}"
+
+
 def _arrival_tick(micros: Column | int) -> Column | int:
     return micros * 2 + 1
 
@@ -76,8 +81,8 @@ class Slices:
 
     @property
     def group(self) -> list[str]:
-        """The columns that name one slice."""
-        return [self.timeline.key, SLICE]
+        """The columns that name one slice. Without cuts that is the key alone, which a plain shuffle provides."""
+        return [self.timeline.key, SLICE] if self.cuts else [self.timeline.key]
 
     @cached_property
     def is_hot(self) -> Column:
@@ -89,37 +94,41 @@ class Slices:
         """The rows of one slice, oldest first."""
         return Window.partitionBy(*self.group).orderBy(MICROS, self.timeline.tiebreak)
 
+    @cached_property
+    def so_far(self) -> WindowSpec:
+        """A row and the earlier rows of its slice."""
+        return self.in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
     @cached_property
     def across(self) -> WindowSpec:
         """The slices of one key, oldest first, for tables that have one row per slice."""
         return Window.partitionBy(self.timeline.key).orderBy(SLICE)
 
-    def assign(self, rows: DataFrame) -> DataFrame:
-        """Add ``MICROS`` and ``SLICE``, which counts from 0 within each key."""
-        timed = rows.withColumns({MICROS: epoch_micros(F.col(self.timeline.time)), _HOT_NO: self._hot_no})
-        return timed.withColumn(SLICE, self._slice_at(_arrival_tick(F.col(MICROS))))
-
-    def leaving_slice(self, width: int) -> Column:
-        """The slice in which an assigned row drops out of a window of ``width`` microseconds."""
-        return self._slice_at(_leaving_tick(F.col(MICROS), width))
+    def assign(self, rows: DataFrame, widths: Iterable[int] = ()) -> DataFrame:
+        """Add ``MICROS``, ``SLICE``, which counts from 0 within each key, and the ``leaving_slice`` of each width."""
+        micros = F.col(MICROS)
+        ticks = {SLICE: _arrival_tick(micros), **{leaving_slice(w): _leaving_tick(micros, w) for w in widths}}
+        timed = rows.withColumn(MICROS, epoch_micros(F.col(self.timeline.time)))
+        if not self.cuts:
+            return timed.withColumns(dict.fromkeys(ticks, F.lit(0)))
+        # The ticks become columns first, or every step of the search would work them out again.
+        ticked = timed.withColumns({**ticks, _HOT_NO: self._hot_no})
+        return ticked.withColumns({name: self._slice_at(F.col(name)) for name in ticks}).drop(_HOT_NO)
 
     def join(self, rows: DataFrame, lookup: DataFrame) -> DataFrame:
         """Inner-join assigned rows to a table keyed like them, reusing the shuffle of a window before it."""
-        slices = F.lit(0)
         if self.cuts:
             last = F.get(array_literal([len(cuts) for cuts in self.cuts.values()], INT), self._hot_no)
-            lookup, slices = lookup.withColumn(SLICE, or_zero(last)), F.explode(F.sequence(F.lit(0), SLICE))
-        return rows.join(lookup.withColumn(SLICE, slices), self.group)
+            lookup = lookup.withColumn(SLICE, or_zero(last)).withColumn(SLICE, F.explode(F.sequence(F.lit(0), SLICE)))
+        return rows.join(lookup, self.group)
 
     def attach(self, rows: DataFrame, summaries: DataFrame) -> DataFrame:
-        """Left-join one summary row per hot slice. There are at most two per cut, so they are broadcast."""
+        """Left-join one summary row per hot slice. ``MAX_PIECES`` bounds the cuts, so they are broadcast."""
         return rows.join(F.broadcast(summaries), self.group, "left")
 
     @cached_property
     def _hot_no(self) -> Column:
         """The place of a row's key among the hot keys; null for any other key."""
-        if not self.cuts:
-            return F.lit(None).cast(INT)
         key = F.col(self.timeline.key)
         keys = array_literal(list(self.cuts), self.schema[self.timeline.key].dataType)
         return F.when(self.is_hot, _bisect(len(self.cuts) - 1, lambda place: F.get(keys, place) <= key))
@@ -135,26 +144,30 @@ class Slices:
         return per_slice("tick", BIGINT), per_slice("tiebreak", self.schema[self.timeline.tiebreak].dataType)
 
     def _slice_at(self, tick: Column) -> Column:
-        if not self.cuts:
-            return F.lit(0)
+        """The last slice that has begun. Only a row that shares its tick with a cut needs the slower full test."""
         ticks, tiebreaks = self._starts
+        highest = max(map(len, self.cuts.values()))
 
         def has_begun(number: Column) -> Column:
             start = F.get(ticks, number)
-            by_tiebreak = F.get(tiebreaks, number) <= F.col(self.timeline.tiebreak)
-            return F.when(start == tick, by_tiebreak).otherwise(start < tick)
+            return (start < tick) | ((start == tick) & (F.get(tiebreaks, number) <= F.col(self.timeline.tiebreak)))
+
+        def with_ties_broken(number: Column) -> Column:
+            return F.when(F.get(ticks, number) == tick, _bisect(highest, has_begun)).otherwise(number)
 
-        found = _bisect(max(map(len, self.cuts.values())), has_begun)
+        found = _bisect(highest, lambda number: F.get(ticks, number) <= tick, with_ties_broken)
         return or_zero(F.when(F.col(_HOT_NO).isNotNull(), found))
 
 
-def _bisect(highest: int, holds: Callable[[Column], Column]) -> Column:
+def _bisect(highest: int, holds: Callable[[Column], Column], then: Callable[[Column], Column] | None = None) -> Column:
     """The last number up to ``highest`` for which a test holds that holds for 0, found bit by bit."""
 
     def try_bit(found: Column, bit: Column) -> Column:
-        return F.when(holds(found.bitwiseOR(bit)), found.bitwiseOR(bit)).otherwise(found)
+        higher = found.bitwiseOR(bit)
+        return F.when(holds(higher), higher).otherwise(found)
 
-    return F.aggregate(array_literal([2**bit for bit in reversed(range(highest.bit_length()))], INT), F.lit(0), try_bit)
+    bits = array_literal([2**bit for bit in reversed(range(highest.bit_length()))], INT)
+    return F.aggregate(bits, F.lit(0), try_bit, then)
 
 
 def _sampled_cut_rows(rows: DataFrame, timeline: Timeline) -> list[Row]:

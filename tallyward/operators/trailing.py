@@ -14,6 +14,8 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,7 +24,7 @@ from pyspark.sql import types as T
 
 from tallyward.functions.numbers import floor_div, or_zero
 from tallyward.functions.times import in_micros
-from tallyward.operators.slices import MICROS, SLICE, Slices, Timeline
+from tallyward.operators.slices import MICROS, SLICE, Slices, Timeline, leaving_slice
 
 _COPY_WIDTH = "_copy_width"
 _DESTINATION = "_destination"
@@ -50,7 +52,7 @@ def rolling_sum(value: Column, width: timedelta, min_periods: int = 0) -> Traili
 
 def rolling_count(value: Column, width: timedelta) -> Trailing:
     """The number of non-null values."""
-    return Trailing(value.isNotNull().cast("int"), width)
+    return Trailing(_one_per_value(value), width)
 
 
 def rolling_max(value: Column, width: timedelta) -> Trailing:
@@ -72,8 +74,7 @@ def plan_slices(rows: DataFrame, timeline: Timeline, measures: Iterable[Trailing
 def trailing_by_slice(rows: DataFrame, slices: Slices, measures: Mapping[str, Trailing]) -> DataFrame:
     """As ``with_trailing``, but the rows stay assigned to slices for further work without another shuffle."""
     terms = _terms(measures)
-    leavings = {_leaves_in(width): slices.leaving_slice(width) for width in sorted({term.width for term in terms})}
-    assigned = slices.assign(rows).withColumns(leavings | {term.name: term.value for term in terms})
+    assigned = slices.assign(rows, [term.width for term in terms]).withColumns({t.name: t.value for t in terms})
     types = {term.name: _result_type(term, assigned.schema[term.name].dataType) for term in terms}
     members = _with_leaving_copies(assigned, slices, terms) if slices.cuts else assigned
     result = members.repartition(*slices.group).withColumns(
@@ -112,13 +113,17 @@ class _Term(NamedTuple):
         return local + or_zero(carried) if self.additive else F.greatest(local, carried)
 
 
+def _one_per_value(value: Column) -> Column:
+    return F.when(value.isNotNull(), 1)
+
+
 def _terms(measures: Mapping[str, Trailing]) -> list[_Term]:
     terms = []
     for name, measure in measures.items():
         width = in_micros(measure.width)
         terms.append(_Term(f"_value_{name}", measure.value, width, measure.additive))
         if measure.min_periods:
-            terms.append(_Term(f"_count_{name}", measure.value.isNotNull().cast("int"), width, True))
+            terms.append(_Term(f"_count_{name}", _one_per_value(measure.value), width, True))
     return terms
 
 
@@ -135,9 +140,8 @@ def _result_type(term: _Term, value_type: T.DataType) -> T.DataType:
 
 def _local_sum(term: _Term, slices: Slices) -> Column:
     """Everything in the slice so far, less everything that has left the window."""
-    so_far = slices.in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     left = Window.partitionBy(*slices.group).orderBy(MICROS).rangeBetween(Window.unboundedPreceding, -term.width)
-    return or_zero(F.sum(term.name).over(so_far)) - or_zero(F.sum(term.name).over(left))
+    return or_zero(F.sum(term.name).over(slices.so_far)) - or_zero(F.sum(term.name).over(left))
 
 
 def _local_max(term: _Term, slices: Slices) -> Column:
@@ -158,13 +162,9 @@ def _local_max(term: _Term, slices: Slices) -> Column:
     return F.greatest(*maxima)
 
 
-def _leaves_in(width: int) -> str:
-    return f"_leaves_{width}"
-
-
 def _destinations(terms: Sequence[_Term], with_own: bool = False) -> Column:
     """A row for each width with the slice where that window is left, and one with width 0 for the row's own."""
-    slice_columns = ({0: SLICE} if with_own else {}) | {term.width: _leaves_in(term.width) for term in terms}
+    slice_columns = ({0: SLICE} if with_own else {}) | {term.width: leaving_slice(term.width) for term in terms}
     pairs = [
         F.struct(F.lit(width).cast("long").alias(_COPY_WIDTH), F.col(name).alias(_DESTINATION))
         for width, name in slice_columns.items()
@@ -173,16 +173,18 @@ def _destinations(terms: Sequence[_Term], with_own: bool = False) -> Column:
 
 
 def _with_leaving_copies(assigned: DataFrame, slices: Slices, terms: Sequence[_Term]) -> DataFrame:
-    """Each row, marked with width 0, and a copy of its time and values wherever it leaves a window later on."""
+    """Each row, marked with width 0, and a copy of its time and values, if any, wherever it leaves a window later."""
     width = F.col(_COPY_WIDTH)
+    is_own = width == 0
     copies = assigned.select("*", _destinations(terms, with_own=True))
-    needed_at = {term.name: [0, term.width] for term in terms}
+    needed = {term.name: is_own | (width == term.width) for term in terms}
     slimmed = {
-        name: F.when(width.isin(needed_at.get(name, [0])), F.col(name))
+        name: F.when(needed.get(name, is_own), F.col(name))
         for name in assigned.columns
         if name not in (*slices.group, MICROS)
     }
-    kept = copies.where((width == 0) | (F.col(_DESTINATION) > F.col(SLICE)))
+    has_value = reduce(or_, [(width == term.width) & F.col(term.name).isNotNull() for term in terms])
+    kept = copies.where(is_own | (has_value & (F.col(_DESTINATION) > F.col(SLICE))))
     return kept.withColumns({**slimmed, SLICE: F.col(_DESTINATION)}).drop(_DESTINATION)
 
 
@@ -190,7 +192,7 @@ def _carried(assigned: DataFrame, slices: Slices, terms: Sequence[_Term]) -> Dat
     """Per hot slice, the aggregates of the earlier rows that stay in the window throughout it."""
     key, first, last = slices.timeline.key, F.col("_first"), F.col("_last")
     merged = [term.aggregated(F.col(term.name)).alias(term.name) for term in terms]
-    leavings = sorted({_leaves_in(term.width) for term in terms})
+    leavings = sorted({leaving_slice(term.width) for term in terms})
     alike = assigned.where(slices.is_hot).groupBy(*slices.group, *leavings).agg(*merged)
     spans = (
         alike.select("*", _destinations(terms))

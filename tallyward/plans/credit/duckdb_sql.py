@@ -75,6 +75,18 @@ WHERE target = 1
 QUALIFY rank_no <= 10
 """
 
+FULL_AGREEMENT = "\nUNION ALL\n".join(
+    f"SELECT '{question}' AS question, count(*) AS shared_rows, 0::BIGINT AS dataframe_only_rows,"
+    f" 0::BIGINT AS sql_only_rows FROM ({answer})"
+    for question, answer in {
+        "default_rate_by_segment": SEGMENT_DEFAULT_RATES,
+        "approval_rate_by_gender": APPROVAL_RATES,
+        "top_previous_credit": TOP_PREVIOUS_CREDIT,
+        "high_risk_late_payers": HIGH_RISK_LATE_PAYERS,
+        "most_unstable_defaulters": MOST_UNSTABLE_DEFAULTERS,
+    }.items()
+)
+
 SCORE_BAND_DEFAULT_RATES = f"""{_WITH_HISTORIES}
 SELECT (10 * floor(instability_score / 10))::BIGINT AS band_start, count(*) AS applicants,
        count(*) FILTER (target = 1) AS defaulters, 100 * defaulters / applicants AS default_rate_pct,

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyward.operators.sets import COMPARISONS, compare_sets, set_sizes
 from tallyward.operators.statistics import number_stats
 from tallyward.plans.credit.features import CUSTOMER, days_late
-from tallyward.sources.tables import read_table
+from tallyward.sources.tables import preview_table, read_table
 
 
 def installments_preview(spark: SparkSession, data_dir: str, *, rows: int = 100_000) -> DataFrame:
     """Any ``rows`` instalments, for a look at a table too large to fetch."""
-    return read_table(spark, data_dir, "installments_payments").limit(rows)
+    return preview_table(spark, data_dir, "installments_payments", rows)
 
 
 def delay_number_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,6 +32,8 @@ RISK_SCORES = "default_risk_scores"
 HOLDOUT_EVERY = 5
 # The ridge penalty on standardised weights. It is fixed for the whole table, so it fades as the data grows.
 RISK_PENALTY = 10.0
+# The gradient, relative to the loss, at which weights count as fitted. Doubles cannot resolve a much smaller one.
+FIT_TOLERANCE = 1e-7
 
 
 def _is_labelled() -> Column:
@@ -51,7 +53,7 @@ def fit_instability_weights(spark: SparkSession, data_dir: str, *, penalty: floa
     if 0 < defaulters < customers:
         features = array_to_vector(F.array(*[F.col(name).cast("double") for name in INSTABILITY_WEIGHTS]))
         trainer = LogisticRegression(
-            labelCol="target", regParam=penalty / customers, standardization=False, tol=1e-14, maxIter=500
+            labelCol="target", regParam=penalty / customers, standardization=False, tol=FIT_TOLERANCE, maxIter=500
         )
         model = trainer.fit(labelled.withColumn("features", features))
         terms = {"intercept": model.intercept, **dict(zip(INSTABILITY_WEIGHTS, model.coefficients.toArray()))}
@@ -116,9 +118,9 @@ def score_applicants(release: Release, applicants: DataFrame) -> DataFrame:
 def holdout_auc(scored: DataFrame) -> float | None:
     """The area under the ROC curve on the held-out applicants; ``None`` unless both outcomes occur there."""
     holdout = scored.where(F.col("data_split") == "holdout")
-    if holdout.agg(F.min("target") < F.max("target")).first()[0]:
-        return BinaryClassificationEvaluator(rawPredictionCol="default_probability", labelCol="target").evaluate(holdout)
-    return None
+    if not holdout.agg(F.min("target") < F.max("target")).first()[0]:
+        return None
+    return BinaryClassificationEvaluator(rawPredictionCol="default_probability", labelCol="target").evaluate(holdout)
 
 
 def default_risk_model(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from tallyward.functions.numbers import floor_div, percent, rounded_quotient, total
 from tallyward.operators.ordering import number_rows, running_totals, top_k, top_n_per_group
 from tallyward.operators.percentiles import above_percentile
+from tallyward.operators.sets import append_named, reconcile
 from tallyward.plans.credit.features import (
     CUSTOMER,
     INSTABILITY_WEIGHTS,
@@ -86,7 +87,7 @@ def top_previous_credit(spark: SparkSession, data_dir: str, *, n: int = 5, via_s
     """Each gender's customers with the most credit across their earlier applications."""
     if via_sql:
         return _answer_in_sql(spark, data_dir, "top_previous_credit", n=n)
-    totals = _repeat_applicants(spark, data_dir).select(GENDER, CUSTOMER, F.col("previous_credit").alias("total_credit"))
+    totals = _repeat_applicants(spark, data_dir).withColumnRenamed("previous_credit", "total_credit")
     ranked = top_n_per_group(totals, [GENDER], [F.desc("total_credit"), CUSTOMER], n)
     return ranked.select(GENDER, "rank_no", CUSTOMER, "total_credit")
 
@@ -130,6 +131,19 @@ def most_unstable_defaulters(
     return ranked.select("rank_no", CUSTOMER, *INSTABILITY_WEIGHTS, "instability_score")
 
 
+def credit_sql_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer each standing question as a DataFrame and from its SQL text, and count the rows that only one gives."""
+    questions = (
+        default_rate_by_segment,
+        approval_rate_by_gender,
+        top_previous_credit,
+        high_risk_late_payers,
+        most_unstable_defaulters,
+    )
+    compared = {ask.__name__: reconcile(ask(spark, data_dir), ask(spark, data_dir, via_sql=True)) for ask in questions}
+    return append_named(compared, "question").toDF("question", "shared_rows", "dataframe_only_rows", "sql_only_rows")
+
+
 def default_rate_by_score_band(spark: SparkSession, data_dir: str, *, band_width: int = 10) -> DataFrame:
     """Whether the instability score works: each band's default rate, and the defaulters caught at or above it."""
     bands = (

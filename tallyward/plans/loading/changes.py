@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.numbers import or_zero
 from tallyward.operators.constraints import REASON
+from tallyward.operators.joins import ORPHAN, mark_orphans
 from tallyward.operators.merge import DELETED, cascade_delete, last_per_key, overlay
-from tallyward.operators.skew import lookup_join
+from tallyward.operators.skew import narrow_to
 from tallyward.plans.loading.validation import quarantine
 from tallyward.schemas import BANK_TABLES, BIGINT, SCHEMAS, TRANSACTIONS, USERS
 from tallyward.session import cached, concurrently
@@ -94,10 +95,9 @@ def merge_transaction_changes(spark: SparkSession, data_dir: str, *, target: str
     with Warehouse(spark, target).publish() as release:
         users, transactions = (_merged(release, data_dir, feed, entity) for entity in ENTITIES)
         concurrently(spark, partial(release.replace, USERS, users), partial(quarantine_changes, release, feed))
-        owners, stored = release.read(USERS).select("user_id"), release.read(TRANSACTIONS).select("user_id")
-        keys = stored.union(feed.select("txn_row.user_id"))
-        owned = lookup_join(transactions, owners, "user_id", "left_semi", row_id="txn_id", like=keys)
-        release.replace(TRANSACTIONS, owned.select(transactions.columns))
+        owners = release.read(TRANSACTIONS).select("user_id").union(feed.select("txn_row.user_id"))
+        marked = mark_orphans(transactions, release.read(USERS), "user_id", child_id="txn_id", like=owners)
+        release.replace(TRANSACTIONS, marked.where(~F.col(ORPHAN)).drop(ORPHAN))
     return release.read(TRANSACTIONS).select(*SCHEMAS[TRANSACTIONS].names, CHANGE_SEQ)
 
 
@@ -106,11 +106,11 @@ def delete_users(release: Release, user_ids: DataFrame) -> DataFrame:
     users, transactions = release.read(USERS), release.read(TRANSACTIONS)
     with cached(user_ids.distinct()) as doomed:
         removed = (
-            lookup_join(transactions, doomed, "user_id", "left_semi", row_id="txn_id")
+            narrow_to(transactions, doomed, ["user_id"])
             .groupBy("user_id")
             .agg(F.count("*").alias("removed_transactions"), F.sum("txn_amount").alias("removed_amount"))
         )
-        stored = users.select("user_id", F.lit(True).alias("was_stored"))
+        stored = narrow_to(users, doomed, ["user_id"]).select("user_id", F.lit(True).alias("was_stored"))
         deletions = (
             doomed.join(stored, "user_id", "left")
             .join(removed, "user_id", "left")

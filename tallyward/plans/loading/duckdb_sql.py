@@ -127,7 +127,8 @@ GROUP BY table_name
 
 TRANSACTIONS_PER_DAY = """
 SELECT txn_timestamp::DATE AS txn_date, count(*) AS txn_count, count(DISTINCT user_id) AS user_count,
-       sum(txn_amount)::DECIMAL(22, 2) AS total_amount, min(txn_timestamp) AS first_time, max(txn_timestamp) AS last_time
+       sum(txn_amount)::DECIMAL(22, 2) AS total_amount,
+       min(txn_timestamp) AS first_time, max(txn_timestamp) AS last_time
 FROM bank_transactions
 GROUP BY txn_date
 """

@@ -9,16 +9,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyward.functions.numbers import total
+from tallyward.functions.literals import constant_rows
+from tallyward.functions.numbers import checked_cast, total
 from tallyward.operators.constraints import Field
-from tallyward.operators.sets import append_rows
-from tallyward.operators.skew import lookup_join
+from tallyward.operators.joins import ORPHAN, mark_orphans
+from tallyward.operators.sets import append_named
 from tallyward.operators.statistics import profile
-from tallyward.plans.loading.quality import of_table
+from tallyward.plans.loading.quality import verify_load
 from tallyward.plans.loading.validation import TRANSACTION_FIELDS, USER_FIELDS
-from tallyward.schemas import BANK_TABLES, CREDIT_TABLES, SCHEMAS, TRANSACTIONS, USERS
+from tallyward.schemas import BANK_TABLES, CREDIT_TABLES, SCHEMAS, TEXT, TRANSACTIONS, USERS, struct_of
 from tallyward.session import concurrently
 from tallyward.sources.delimited import read_delimited
+from tallyward.sources.jdbc import Database
 from tallyward.sources.tables import read_bank, read_table, store_transactions
 from tallyward.sources.warehouse import Warehouse
 
@@ -30,8 +32,8 @@ def count_violations(rows: DataFrame, fields: Sequence[Field], users: DataFrame
     key = fields[0].name
     broken = F.coalesce(*[field.stored_problem() for field in fields]).isNotNull()
     if users is not None:
-        rows = lookup_join(rows, users.select("user_id", F.lit(True).alias("_known")), "user_id", "left", row_id=key)
-        broken |= F.col("_known").isNull()
+        rows = mark_orphans(rows, users.select("user_id").distinct(), "user_id", child_id=key)
+        broken |= F.col(ORPHAN)
     per_key = rows.groupBy(key).agg(F.count("*").alias("copies"), F.count_if(broken).alias("broken"))
     violating = F.when(F.col("copies") > 1, F.col("copies")).otherwise(F.col("broken"))
     return tuple(per_key.agg(total("copies"), total(violating)).first())
@@ -105,5 +107,41 @@ def load_credit_files(
             log.info("Loaded %d rows into %s", release.read(name).count(), name)
 
         concurrently(spark, *[partial(load, name) for name in CREDIT_TABLES])
-    profiles = append_rows(of_table(name, profile(release.read(name), distinct=True)) for name in CREDIT_TABLES)
+    profiles = append_named({name: profile(release.read(name), distinct=True) for name in CREDIT_TABLES})
     return profiles.drop("column_no", "data_type")
+
+
+def import_database_tables(
+    spark: SparkSession,
+    url: str,
+    *,
+    tables: Sequence[str] = (*BANK_TABLES, *CREDIT_TABLES),
+    connections: int = 8,
+    target: str | None = None,
+) -> DataFrame:
+    """Copy tables from a relational database to a warehouse that any job can read, and count their rows.
+
+    A table that has another name in the database is given as, for example, ``bank_users=users``.
+    """
+    database, warehouse = Database(spark, url, connections=connections), Warehouse(spark, target)
+    sources = {name: source or name for name, _, source in (table.partition("=") for table in tables)}
+    with warehouse.publish() as release:
+        for name, source in sources.items():
+            declared = [checked_cast(F.col(c.name), c.dataType).alias(c.name) for c in SCHEMAS[name]]
+            release.replace(name, database.read(source, SCHEMAS[name].names[0]).select(declared))
+    return verify_load(spark, warehouse.folder.path, tables=list(sources))
+
+
+def compact_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite a warehouse's patched tables whole, so that reading them needs no join, and list the folders in use.
+
+    Other folders of the warehouse's tables belong to earlier releases, and can expire once nobody reads those.
+    """
+    with Warehouse(spark, data_dir).publish() as release:
+        for name, table in list(release.tables.items()):
+            if table.patches and table.by_day:
+                store_transactions(release, release.read(name), name)
+            elif table.patches:
+                release.replace(name, release.read(name))
+    in_use = [dict(table_name=name, folder=path) for name, table in release.tables.items() for path in table.folders]
+    return constant_rows(spark, in_use, struct_of(table_name=TEXT, folder=TEXT))

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyward.operators.constraints import Field, key_problems, list_problems, missing_parents
-from tallyward.operators.sets import append_rows
+from tallyward.operators.constraints import Field, key_problems, list_problems
+from tallyward.operators.joins import missing_parents
+from tallyward.operators.sets import append_named, append_rows
 from tallyward.plans.loading.validation import UPLOAD_FIELDS, UPLOAD_SEQ
 from tallyward.schemas import BANK_TABLES, CREDIT_TABLES, TIME, TRANSACTIONS, USERS
 from tallyward.sources.tables import read_table
@@ -24,17 +25,13 @@ FOREIGN_KEYS = (
 )
 
 
-def of_table(name: str, rows: DataFrame) -> DataFrame:
-    """``rows``, led by the ``table_name`` that they are about."""
-    return rows.select(F.lit(name).alias("table_name"), "*")
-
-
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploaded user and transaction keys that are null or offered more than once."""
-    return append_rows(
-        of_table(name, key_problems(read_table(spark, data_dir, name), fields[0].name, UPLOAD_SEQ))
-        for name, fields in UPLOAD_FIELDS.items()
-    )
+
+    def problems(name: str) -> DataFrame:
+        return key_problems(read_table(spark, data_dir, name), UPLOAD_FIELDS[name][0].name, UPLOAD_SEQ)
+
+    return append_named({name: problems(name) for name in UPLOAD_FIELDS})
 
 
 def check_column_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,10 +45,10 @@ def check_declared_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _upload_problems(spark: SparkSession, data_dir: str, check: Callable[[Field], Column]) -> DataFrame:
-    return append_rows(
-        of_table(name, list_problems(read_table(spark, data_dir, name), UPLOAD_SEQ, fields, check))
-        for name, fields in UPLOAD_FIELDS.items()
-    )
+    def problems(name: str) -> DataFrame:
+        return list_problems(read_table(spark, data_dir, name), UPLOAD_SEQ, UPLOAD_FIELDS[name], check)
+
+    return append_named({name: problems(name) for name in UPLOAD_FIELDS})
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,12 +65,14 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def verify_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def verify_load(
+    spark: SparkSession, data_dir: str, *, tables: Sequence[str] = (*BANK_TABLES, *CREDIT_TABLES)
+) -> DataFrame:
     """A load at a glance: the rows of each bank and credit table, and the period that the transactions span."""
 
     def glance(name: str) -> DataFrame:
         time = F.col("txn_timestamp") if name == TRANSACTIONS else F.lit(None).cast(TIME)
         figures = F.count("*").alias("row_count"), F.min(time).alias("first_time"), F.max(time).alias("last_time")
-        return of_table(name, read_table(spark, data_dir, name).agg(*figures))
+        return read_table(spark, data_dir, name).agg(*figures)
 
-    return append_rows(glance(name) for name in (*BANK_TABLES, *CREDIT_TABLES))
+    return append_named({name: glance(name) for name in tables})

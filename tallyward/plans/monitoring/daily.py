@@ -16,11 +16,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyward.functions.literals import constant_rows
 from tallyward.functions.numbers import Number, exact
 from tallyward.functions.times import run_timestamp
 from tallyward.operators.ordering import running_totals
 from tallyward.operators.sets import append_rows
 from tallyward.plans.monitoring import rules as standard
+from tallyward.plans.monitoring.rule_files import example_rules
 from tallyward.plans.monitoring.rules import Rule
 from tallyward.plans.monitoring.screening import (
     FLAGGED_AT,
@@ -31,7 +33,7 @@ from tallyward.plans.monitoring.screening import (
     is_flagged,
     screen,
 )
-from tallyward.schemas import LARGE_MONEY, MONEY_SUM
+from tallyward.schemas import BIGINT, LARGE_MONEY, MONEY_SUM, TEXT, struct_of
 from tallyward.session import cached, concurrently
 from tallyward.sources.tables import read_bank
 from tallyward.sources.warehouse import Release, Warehouse
@@ -49,6 +51,11 @@ class RunReport:
     processed: int
     flagged: dict[str, int]
 
+    def as_table(self, spark: SparkSession) -> DataFrame:
+        """One row per rule."""
+        rows = [dict(rule_name=name, processed=self.processed, flagged=count) for name, count in self.flagged.items()]
+        return constant_rows(spark, rows, struct_of(rule_name=TEXT, processed=BIGINT, flagged=BIGINT))
+
 
 def run_rules(
     transactions: DataFrame,
@@ -209,6 +216,21 @@ def monitor_senior_transfer(
     return _monitor(spark, data_dir, standard.senior_transfer(min_age, threshold), target, flagged_at)
 
 
+def monitor_structuring(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    limit: Number = 5_000,
+    floor: Number = 4_000,
+    days: int = 7,
+    min_count: int = 3,
+    target: str | None = None,
+    flagged_at: datetime | None = None,
+) -> DataFrame:
+    """Publish each amount just under the limit that brings its user's count of such amounts to the minimum."""
+    return _monitor(spark, data_dir, standard.structuring(limit, floor, days, min_count), target, flagged_at)
+
+
 def monitor_custom_rules(
     spark: SparkSession,
     data_dir: str,
@@ -217,8 +239,11 @@ def monitor_custom_rules(
     target: str | None = None,
     flagged_at: datetime | None = None,
 ) -> DataFrame:
-    """Publish a table for each of the caller's rules, and list all their alerts with the published feature."""
-    rules = rules or standard.example_rules()
+    """Publish a table for each of the caller's rules, and list all their alerts with the published feature.
+
+    Without any, it runs those of ``example_rules.toml``.
+    """
+    rules = rules or example_rules()
     warehouse = Warehouse(spark, target)
     run_rules(*read_bank(spark, data_dir), rules, warehouse, flagged_at)
     published = warehouse.current()

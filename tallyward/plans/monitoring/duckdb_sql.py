@@ -74,6 +74,32 @@ SENIOR_TRANSFER_ALERTS = _alert_table("senior_transfer")
 
 ALL_RULE_ALERTS = f"{_WITH_FEATURES} {_flags('features', tuple(_TESTS))}"
 
+STRUCTURING_ALERTS = f"""
+SELECT {_SOURCE}, {_window_sum("1", 168, "BIGINT")} AS near_limit_count_7d
+FROM bank_transactions JOIN bank_users USING (user_id)
+WHERE txn_amount BETWEEN 4000 AND 4999.99
+QUALIFY near_limit_count_7d >= 3
+"""
+
+DRY_RUN_COUNTS = _WITH_FEATURES + "\nUNION ALL".join(
+    f" SELECT '{rule}' AS rule_name, count(*) AS processed, count(*) FILTER ({test}) AS flagged FROM features"
+    for rule, test in _TESTS.items()
+)
+
+ALERT_CASES = f"""WITH flags AS ({ALL_RULE_ALERTS}), fired AS (
+    SELECT user_id, count(DISTINCT rule_name)::INT AS rule_count,
+           string_agg(DISTINCT rule_name, ',' ORDER BY rule_name) AS rule_names
+    FROM flags GROUP BY user_id
+), moved AS (
+    SELECT user_id, count(*) AS flagged_transactions, sum(txn_amount)::DECIMAL(22, 2) AS flagged_amount,
+           min(txn_timestamp) AS first_alert_time, max(txn_timestamp) AS last_alert_time
+    FROM bank_transactions SEMI JOIN flags USING (txn_id) GROUP BY user_id
+)
+SELECT row_number() OVER (ORDER BY rule_count DESC, flagged_amount DESC, user_id) AS case_no, *
+FROM (SELECT user_id, first_name || ' ' || last_name AS customer FROM bank_users)
+JOIN fired USING (user_id) JOIN moved USING (user_id)
+"""
+
 CUSTOM_RULE_ALERTS = f"""{WITH_VOLUMES}
 SELECT 'large_withdrawal' AS rule_name, txn_id, user_id, txn_amount::DOUBLE AS feature_value
 FROM volumes WHERE transaction_type = 'withdrawal' AND txn_amount >= 5000
@@ -118,8 +144,9 @@ FROM alerts
 """
 
 ALERT_EPISODES = f"""{WITH_VOLUMES}, marked AS (
-    SELECT *, count(*) FILTER (rolling_30d_sum < 10000) OVER (PARTITION BY user_id ORDER BY txn_timestamp, txn_id) AS gaps
+    SELECT *, count(*) FILTER (rolling_30d_sum < 10000) OVER history AS gaps
     FROM volumes
+    WINDOW history AS (PARTITION BY user_id ORDER BY txn_timestamp, txn_id)
 )
 SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY gaps) AS episode_no,
        min(txn_timestamp) AS started_at, max(txn_timestamp) AS ended_at, count(*) AS alerts,
@@ -206,7 +233,8 @@ FROM bank_transactions
 
 GAPS_AND_WEEKLY_PEAKS = f"""
 SELECT txn_id, user_id, row_number() OVER history AS txn_no,
-       ((epoch_us(txn_timestamp) - lag(epoch_us(txn_timestamp)) OVER history) * 0.000001)::DECIMAL(18, 6) AS gap_seconds,
+       ((epoch_us(txn_timestamp) - lag(epoch_us(txn_timestamp)) OVER history) * 0.000001)::DECIMAL(18, 6)
+           AS gap_seconds,
        greatest(max(txn_amount) OVER {_earlier_instants(168)}, max(txn_amount) OVER {_SAME_INSTANT}) AS max_amount_7d
 FROM bank_transactions
 WINDOW history AS (PARTITION BY user_id ORDER BY txn_timestamp, txn_id)

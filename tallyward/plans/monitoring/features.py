@@ -3,19 +3,17 @@
 from __future__ import annotations
 
 from datetime import timedelta
-from decimal import Decimal
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tallyward.operators.histories import POSITION, HistoryFunction, apply_to_histories
 from tallyward.operators.trailing import rolling_count, rolling_sum, with_trailing
 from tallyward.plans.monitoring.rules import frequency, is_type, volume
 from tallyward.plans.monitoring.screening import USER_TIMELINE
-from tallyward.schemas import BIGINT, MONEY, TRANSACTIONS, struct_of
+from tallyward.schemas import BIGINT, TRANSACTIONS, struct_of
 from tallyward.sources.tables import read_table
 
 WEEK = timedelta(days=7)
@@ -36,12 +34,11 @@ def rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _gap_and_weekly_peak(history: pd.DataFrame) -> dict[str, np.ndarray]:
     times = history["txn_timestamp"].to_numpy("datetime64[us]")
-    gaps = [Decimal(micros).scaleb(-6) for micros in np.diff(times).astype("int64").tolist()]
     oldest = np.searchsorted(times, times - np.timedelta64(WEEK), side="right")
     return {
         "txn_no": history[POSITION].to_numpy(),
-        "gap_seconds": np.array([None, *gaps]),
-        "max_amount_7d": _maxima_since(history["txn_amount"].to_numpy(), oldest),
+        "gap_micros": np.ediff1d(times.view("int64"), to_begin=0),
+        "peak_cents": _maxima_since(history["cents"].to_numpy(), oldest),
     }
 
 
@@ -58,16 +55,22 @@ def _maxima_since(values: np.ndarray, oldest: np.ndarray) -> np.ndarray:
 
 def _exceeds_all_later(history: pd.DataFrame) -> np.ndarray:
     """An amount that a later one equals or beats can never again be a window's maximum."""
-    amounts = history["txn_amount"].to_numpy()
+    amounts = history["cents"].to_numpy()
     later_peaks = np.maximum.accumulate(amounts[::-1])[::-1]
     return np.append(amounts[:-1] > later_peaks[1:], True)
 
 
 GAP_AND_WEEKLY_PEAK = HistoryFunction(
     compute=_gap_and_weekly_peak,
-    schema=struct_of(txn_no=BIGINT, gap_seconds=T.DecimalType(18, 6), max_amount_7d=MONEY),
+    schema=struct_of(txn_no=BIGINT, gap_micros=BIGINT, peak_cents=BIGINT),
     lookback=WEEK,
     needed_later=_exceeds_all_later,
+    inputs=["CAST(txn_amount * 100 AS BIGINT) AS cents"],
+    outputs=[
+        "txn_no",
+        "CAST(IF(txn_no > 1, gap_micros * 0.000001, NULL) AS DECIMAL(18, 6)) AS gap_seconds",
+        "CAST(peak_cents * 0.01 AS DECIMAL(12, 2)) AS max_amount_7d",
+    ],
 )
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tallyward.functions.numbers import Number
 from tallyward.functions.times import run_timestamp, time_literal
 from tallyward.operators.merge import BEFORE, DELETED, differences, insert_ignore
-from tallyward.operators.skew import lookup_join
+from tallyward.operators.skew import lookup_join, narrow_to
 from tallyward.plans.loading.changes import TRANSACTION, USER, deciding_changes, usable_changes
 from tallyward.plans.monitoring.rules import Rule, profile_rules, rolling_volume
 from tallyward.plans.monitoring.screening import FLAGGED_AT, alerts_of, find_alerts, find_combined_alerts, screen
@@ -67,8 +67,8 @@ def alert_revisions(
             kept = kept.join(removed.select("txn_id"), "txn_id", "left_anti")
         affected = time >= F.col("_first")
         with cached(kept.unionByName(near_changes(added))) as context:
-            fresh = alerts_of(screen(context, users, [rule]).where(affected), rule).withColumn(FLAGGED_AT, stamp)
-            yield differences(near_changes(alerts).where(affected), fresh, ["txn_id"], ignoring=[FLAGGED_AT])
+            fresh = alerts_of(screen(context, narrow_to(users, spans, ["user_id"]), [rule]).where(affected), rule)
+            yield differences(near_changes(alerts).where(affected), fresh, ["txn_id"]).withColumn(FLAGGED_AT, stamp)
 
 
 def _alert_change() -> Column:
@@ -86,10 +86,11 @@ def _apply_and_log(release: Release, revisions: DataFrame, rule: Rule, stamp: Co
     with cached(revisions) as revisions:
         entries = revisions.select(
             "txn_id",
-            *[F.coalesce(name, F.col(BEFORE)[name]).alias(name) for name in ("user_id", "txn_timestamp")],
+            "user_id",
+            "txn_timestamp",
             _alert_change(),
             F.col(BEFORE)[rule.feature_name].cast(MONEY_SUM).alias("old_sum"),
-            F.col(rule.feature_name).cast(MONEY_SUM).alias("new_sum"),
+            F.when(~F.col(DELETED), F.col(rule.feature_name)).cast(MONEY_SUM).alias("new_sum"),
             stamp.alias("logged_at"),
         ).where(~F.col("old_sum").eqNullSafe(F.col("new_sum")))
         _, logged = concurrently(
@@ -176,20 +177,19 @@ def rescreen_changed_users(
     transactions = read_table(spark, data_dir, TRANSACTIONS)
 
     def alerts_for(users: DataFrame) -> DataFrame:
-        return find_combined_alerts(transactions, users.select(*USER_COLUMNS), rules).withColumn(FLAGGED_AT, stamp)
+        return find_combined_alerts(transactions, users.select(*USER_COLUMNS), rules)
 
     with Warehouse(spark, target).publish() as release:
         release.adopt(USERS, locate(spark, data_dir, USERS))
         if PROFILE_ALERTS not in release:
-            release.replace(PROFILE_ALERTS, alerts_for(release.read(USERS)))
+            release.replace(PROFILE_ALERTS, alerts_for(release.read(USERS)).withColumn(FLAGGED_AT, stamp))
         feed = read_table(spark, data_dir, "bank_changes")
         changes = release.upsert(USERS, deciding_changes(feed, USER), ["user_id"])
         stale = lookup_join(release.read(PROFILE_ALERTS), changes.select("user_id"), "user_id", row_id="txn_id")
         # Matching against the changed profiles alone is what leaves every other user's transactions untested.
         fresh = alerts_for(changes.where(~F.col(DELETED)))
-        with cached(differences(stale, fresh, key, ignoring=[FLAGGED_AT])) as revisions:
-            user_id = F.coalesce("user_id", F.col(BEFORE)["user_id"]).alias("user_id")
-            entries = revisions.select(*key, user_id, _alert_change(), stamp.alias("logged_at"))
+        with cached(differences(stale, fresh, key).withColumn(FLAGGED_AT, stamp)) as revisions:
+            entries = revisions.select(*key, "user_id", _alert_change(), stamp.alias("logged_at"))
             _, logged = concurrently(
                 spark,
                 partial(release.upsert, PROFILE_ALERTS, revisions, key),

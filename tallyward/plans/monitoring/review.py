@@ -14,23 +14,27 @@ from tallyward.functions.text import full_name
 from tallyward.functions.times import shift_time
 from tallyward.operators.ordering import number_rows, top_k
 from tallyward.operators.runs import fold_runs
-from tallyward.operators.skew import lookup_join
+from tallyward.operators.skew import SPLIT_SKEWED_JOINS, lookup_join
 from tallyward.operators.trailing import plan_slices, rolling_max, trailing_by_slice
-from tallyward.plans.monitoring.rules import rolling_volume, velocity, volume
+from tallyward.plans.monitoring.rules import Rule, rolling_volume, standard_rules, velocity, volume
 from tallyward.plans.monitoring.screening import (
     SOURCE_COLUMNS,
     USER_TIMELINE,
     find_alerts,
+    is_flagged,
     match_users,
     match_with_windows,
+    screen,
 )
 from tallyward.schemas import BANK_TABLES
+from tallyward.session import settings
 from tallyward.sources.folders import stage
 from tallyward.sources.tables import read_bank, run_sql
 from tallyward.sources.warehouse import Warehouse
 
 JOINED_EXTRACT = f"SELECT {', '.join(SOURCE_COLUMNS)} FROM bank_transactions JOIN bank_users USING (user_id)"
 
+SHORTLIST_SPARES = 100
 SPOT_CHECKS = "spot_checks"
 SPOT_CHECK_EVIDENCE = "spot_check_evidence"
 
@@ -47,15 +51,23 @@ def sql_extract(
     A distributed result has no order of its own, so ``row_no`` states it. An empty ``order_by`` leaves that out.
     """
     rows = run_sql(spark, data_dir, sql, BANK_TABLES)
-    return number_rows(rows, order_by) if order_by else rows
+    with settings(spark, SPLIT_SKEWED_JOINS):
+        return number_rows(rows, order_by) if order_by else stage(rows, "extract")
 
 
 def recent_transactions(spark: SparkSession, data_dir: str, *, k: int = 20) -> DataFrame:
-    """The latest transactions with their customers' names."""
-    shown = match_users(*read_bank(spark, data_dir)).select(
-        "txn_id", "first_name", "last_name", "txn_amount", "transaction_type", "txn_timestamp"
-    )
-    return top_k(shown, [F.desc("txn_timestamp"), "txn_id"], k)
+    """The latest transactions with their customers' names.
+
+    Only a shortlist of the latest is joined to the users, unless too few on it have one.
+    """
+    transactions, users = read_bank(spark, data_dir)
+    order = [F.desc("txn_timestamp"), "txn_id"]
+    shortlist = transactions.orderBy(*order).limit(k + SHORTLIST_SPARES)
+    matched = stage(users.join(F.broadcast(shortlist), "user_id"), "latest")
+    if matched.count() < k:
+        matched = match_users(transactions, users)
+    shown = matched.select("txn_id", "first_name", "last_name", "txn_amount", "transaction_type", "txn_timestamp")
+    return top_k(shown, order, k)
 
 
 def top_alerts(
@@ -108,8 +120,9 @@ def alert_spot_check(
         ends = drawn.select("sample_no", "user_id", F.col("txn_id").alias("alert_txn_id"), time.alias("alert_time"))
         of_users = lookup_join(transactions, ends, "user_id", row_id="txn_id")
         release.replace(SPOT_CHECK_EVIDENCE, of_users.where(not_later & (time > shift_time(end, days=-days))))
-    windows = release.read(SPOT_CHECK_EVIDENCE).groupBy("sample_no")
-    return drawn.join(windows.agg(F.count("*").alias("window_count"), F.min(time).alias("window_first_time")), "sample_no")
+    evidence = release.read(SPOT_CHECK_EVIDENCE).groupBy("sample_no")
+    windows = evidence.agg(F.count("*").alias("window_count"), F.min(time).alias("window_first_time"))
+    return drawn.join(windows, "sample_no")
 
 
 def alert_episodes(spark: SparkSession, data_dir: str, *, days: int = 30, threshold: Number = 10_000) -> DataFrame:
@@ -126,7 +139,27 @@ def alert_episodes(spark: SparkSession, data_dir: str, *, days: int = 30, thresh
     }
     measured = trailing_by_slice(transactions, slices, windows)
     episodes = fold_runs(measured, slices, F.col("volume") >= exact(threshold), "episode_no", folds)
-    return lookup_join(episodes, users.select("user_id"), "user_id", "left_semi", row_id="episode_no", like=transactions)
+    known = users.select("user_id")
+    return lookup_join(episodes, known, "user_id", "left_semi", row_id="episode_no", like=transactions)
+
+
+def alert_cases(spark: SparkSession, data_dir: str, *, rules: Sequence[Rule] | None = None) -> DataFrame:
+    """A work queue with one case per flagged user, led by those whom the most rules and then the most money flag."""
+    rules = sorted(rules or standard_rules(), key=lambda rule: rule.name)
+    fired = F.array_compact(F.array(*[F.when(F.bool_or(is_flagged(rule)), rule.name) for rule in rules]))
+    cases = (
+        screen(*read_bank(spark, data_dir), rules)
+        .groupBy("user_id", full_name(F.col("first_name"), F.col("last_name")).alias("customer"))
+        .agg(
+            F.size(fired).alias("rule_count"),
+            F.array_join(fired, ",").alias("rule_names"),
+            F.count("*").alias("flagged_transactions"),
+            F.sum("txn_amount").alias("flagged_amount"),
+            F.min("txn_timestamp").alias("first_alert_time"),
+            F.max("txn_timestamp").alias("last_alert_time"),
+        )
+    )
+    return number_rows(cases, [F.desc("rule_count"), F.desc("flagged_amount"), "user_id"], "case_no")
 
 
 def velocity_users(spark: SparkSession, data_dir: str, *, hours: int = 24, min_count: int = 5) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyward.functions.numbers import Number
+from tallyward.functions.numbers import Number, exact
 from tallyward.operators.trailing import Trailing, rolling_count, rolling_sum
 
 
@@ -129,6 +129,19 @@ def senior_transfer(min_age: int = 65, threshold: Number = 2_000) -> Rule:
     )
 
 
+def structuring(limit: Number = 5_000, floor: Number = 4_000, days: int = 7, min_count: int = 3) -> Rule:
+    """Repeated amounts just under the limit of the single-transaction rule, which each of them slips past."""
+    amount = F.col("txn_amount")
+    return Rule(
+        "structuring",
+        "structuring_alerts",
+        frequency(timedelta(days=days)),
+        min_count,
+        f"near_limit_count_{days}d",
+        only=(amount >= exact(floor)) & (amount < exact(limit)),
+    )
+
+
 def profile_rules() -> list[Rule]:
     """The standard rules whose verdicts depend on the user's profile."""
     return [income_ratio(), unemployed_spend(), senior_transfer()]
@@ -142,26 +155,3 @@ def row_rules() -> list[Rule]:
 def standard_rules() -> list[Rule]:
     """All seven standard rules at their usual thresholds."""
     return [rolling_volume(), velocity(), withdrawal_spike(), *row_rules()]
-
-
-def example_rules() -> list[Rule]:
-    """One custom rule for each kind of feature, to copy from."""
-    return [
-        Rule(
-            name="large_withdrawal",
-            table="large_withdrawal_alerts",
-            only=is_type("withdrawal"),
-            feature=F.col("txn_amount"),
-            feature_name="withdrawal_amount",
-            threshold=5_000,
-        ),
-        Rule(
-            name="frequent_7d",
-            table="frequent_7d_alerts",
-            feature=frequency(timedelta(days=7)),
-            feature_name="txn_count_7d",
-            threshold=10,
-            strictly_above=True,
-        ),
-        income_ratio(0.5, name="half_income"),
-    ]

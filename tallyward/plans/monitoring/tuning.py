@@ -22,6 +22,20 @@ from tallyward.sources.tables import read_bank
 CENT = Decimal("0.01")
 
 
+def rule_dry_run(spark: SparkSession, data_dir: str, *, rules: Sequence[Rule] | None = None) -> DataFrame:
+    """How many transactions a run would process and each rule would flag, without publishing anything."""
+    rules = rules or standard_rules()
+    outcomes = [
+        F.struct(
+            F.lit(rule.name).alias("rule_name"),
+            F.count("*").alias("processed"),
+            F.count_if(is_flagged(rule)).alias("flagged"),
+        )
+        for rule in rules
+    ]
+    return one_row_each(evaluate(*read_bank(spark, data_dir), rules), outcomes)
+
+
 def threshold_window_sweep(
     spark: SparkSession,
     data_dir: str,
@@ -32,14 +46,9 @@ def threshold_window_sweep(
     """What the rolling-volume rule would flag at each window, in days, and threshold. One pass tries them all."""
     volumes = {f"volume_{days}": volume(days) for days in windows}
     trials = {f"trial_{n}": trial for n, trial in enumerate(product(sorted(set(windows)), sorted(set(thresholds))))}
-    per_user = (
-        match_with_windows(*read_bank(spark, data_dir), volumes)
-        .groupBy("user_id")
-        .agg(
-            F.count("*").alias("processed"),
-            *[F.count_if(F.col(f"volume_{days}") >= exact(limit)).alias(name) for name, (days, limit) in trials.items()],
-        )
-    )
+    counts = [F.count_if(F.col(f"volume_{days}") >= exact(limit)).alias(name) for name, (days, limit) in trials.items()]
+    measured = match_with_windows(*read_bank(spark, data_dir), volumes)
+    per_user = measured.groupBy("user_id").agg(F.count("*").alias("processed"), *counts)
     outcomes = [
         F.struct(
             F.lit(days).alias("window_days"),

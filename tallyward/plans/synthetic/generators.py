@@ -26,7 +26,7 @@ LARGE_SHARE = 0.1
 PERIOD = (datetime(2026, 4, 1), datetime(2026, 5, 31))
 
 # Names are put together from these syllables.
-_OPENINGS = ("Al", "Bran", "Cor", "Del", "Ev", "Fen", "Gal", "Hal", "Is", "Jor", "Kel", "Lor", "Mar", "Nor", "Os", "Tam")
+_OPENINGS = ("Al", "Bran", "Cor", "Del", "Ev", "Fen", "Gal", "Hal", "Is", "Jor", "Kel", "Lor", "Mar", "Nor", "Tam")
 _MIDDLES = ("a", "e", "i", "o", "u", "ari", "eli", "ino", "ora", "uve")
 _FIRST_NAME_ENDS = ("n", "l", "ra", "na", "s", "th", "dia", "mo")
 _LAST_NAME_ENDS = ("wick", "berg", "dale", "ford", "stead", "mont", "vik", "nez", "tti", "sky")

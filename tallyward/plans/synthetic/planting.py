@@ -16,8 +16,10 @@ from tallyward.functions.text import format_id
 from tallyward.functions.times import shift_time, time_literal
 from tallyward.operators.skew import lookup_join
 from tallyward.operators.trailing import with_trailing
+from tallyward.plans.loading.full_loads import rebuild_bank
 from tallyward.plans.monitoring.rules import rolling_volume
 from tallyward.plans.monitoring.screening import USER_TIMELINE
+from tallyward.plans.synthetic.generators import invent_transactions, invent_users
 from tallyward.schemas import INT, MONEY, TEXT, TIME, TRANSACTIONS, USERS, struct_of
 from tallyward.sources.tables import locate, read_table
 from tallyward.sources.warehouse import Warehouse
@@ -45,9 +47,8 @@ def bursts(users: DataFrame, start: datetime = BURST_START, seed: int = 0) -> Da
     draws, number = Draws(seed, "user_id", "record_no"), F.col("record_no")
     time = shift_time(time_literal(start), days=number * BURST_DAYS_APART, hours=draws.integer("hour", *BURST_HOURS))
     slots = users.select("user_id", F.explode(F.sequence(F.lit(0), F.lit(BURST_LENGTH - 1))).alias("record_no"))
-    return slots.withColumns(
-        {"txn_amount": draws.money("amount", *BURST_AMOUNTS), "transaction_type": F.lit("transfer"), "txn_timestamp": time}
-    )
+    amount = draws.money("amount", *BURST_AMOUNTS)
+    return slots.withColumns({"txn_amount": amount, "transaction_type": F.lit("transfer"), "txn_timestamp": time})
 
 
 def with_unused_ids(records: DataFrame, history: DataFrame) -> DataFrame:
@@ -81,12 +82,23 @@ def plant_test_records(
     planted = bursts(user_ids.limit(burst_users), seed=seed).unionByName(constant_rows(spark, numbered, RECORD_SCHEMA))
     with Warehouse(spark, target).publish() as release:
         # Every run starts again from the real history, so that records do not pile up.
-        release.tables.pop(PLANTED_HISTORY, None)
+        release.drop(PLANTED_HISTORY)
         release.adopt(PLANTED_HISTORY, locate(spark, data_dir, TRANSACTIONS), record_no=INT)
         planted = release.append(PLANTED_HISTORY, with_unused_ids(planted, release.read(PLANTED_HISTORY)))
-    rule = rolling_volume()
-    theirs = lookup_join(release.read(PLANTED_HISTORY), planted.select("user_id"), "user_id", "left_semi", row_id="txn_id")
+    rule, history = rolling_volume(), release.read(PLANTED_HISTORY)
+    theirs = lookup_join(history, planted.select("user_id"), "user_id", "left_semi", row_id="txn_id")
     measured = with_trailing(theirs, USER_TIMELINE, {rule.feature_name: rule.feature})
     return measured.where(F.col("record_no").isNotNull()).select(
         "user_id", "record_no", "txn_id", "txn_amount", "transaction_type", "txn_timestamp", rule.feature_name
     )
+
+
+def synth_bank(spark: SparkSession, data_dir: str, *, size: int = 50, burst_users: int = 3, seed: int = 0) -> DataFrame:
+    """Fill a new data folder with an invented bank in which the first users are sure to raise alerts."""
+    warehouse = Warehouse(spark, data_dir)
+    if warehouse.current().tables or warehouse.folder.has(f"{USERS}.parquet"):
+        raise FileExistsError(f"{data_dir} already holds tables, which invented ones would replace")
+    users = invent_users(spark, size, seed)
+    everyday = invent_transactions(users, seed=seed)
+    planted = with_unused_ids(bursts(invent_users(spark, min(burst_users, size), seed), seed=seed), everyday)
+    return rebuild_bank(everyday.unionByName(planted.drop("record_no")), users, warehouse)

@@ -50,7 +50,8 @@ FROM parsed
 """
 
 LINKED_USERS = f"""WITH RECURSIVE seen AS (
-    SELECT DISTINCT 'user ' || user_name AS person, 'ip ' || ip AS address FROM ({PARSED_LOGS}) WHERE user_name IS NOT NULL
+    SELECT DISTINCT 'user ' || user_name AS person, 'ip ' || ip AS address
+    FROM ({PARSED_LOGS}) WHERE user_name IS NOT NULL
 ), links AS (
     SELECT person AS source, address AS destination FROM seen WHERE address IS NOT NULL
     UNION ALL SELECT address, person FROM seen WHERE address IS NOT NULL
@@ -58,7 +59,8 @@ LINKED_USERS = f"""WITH RECURSIVE seen AS (
     SELECT DISTINCT person, person FROM seen
     UNION ALL
     SELECT destination, min(news.label)
-    FROM lowest AS news JOIN links ON source = news.vertex LEFT JOIN recurring.lowest AS known ON known.vertex = destination
+    FROM lowest AS news JOIN links ON source = news.vertex
+    LEFT JOIN recurring.lowest AS known ON known.vertex = destination
     WHERE known.label IS NULL OR news.label < known.label
     GROUP BY destination
 )
@@ -68,11 +70,12 @@ WHERE vertex LIKE 'user %'
 """
 
 REVERSED_WORDS = f"""WITH split AS (
-    SELECT doc_id,
-           [w FOR w IN regexp_split_to_array(translate(lower(coalesce(text, '')), '!.', ''), '{_SPACE}') IF w <> ''] AS words
+    SELECT doc_id, translate(lower(coalesce(text, '')), '!.', '') AS cleaned,
+           [w FOR w IN regexp_split_to_array(cleaned, '{_SPACE}') IF w <> ''] AS words
     FROM documents
 ), reversed AS (
-    SELECT *, [array_to_string(list_reverse(regexp_extract_all(w, '(?s).')), '') FOR w IN words IF length(w) >= 4] AS long
+    SELECT doc_id, words,
+           [array_to_string(list_reverse(regexp_extract_all(w, '(?s).')), '') FOR w IN words IF length(w) >= 4] AS long
     FROM split
 )
 SELECT doc_id, len(words) AS word_count, len(long) AS long_word_count, len(list_distinct(long)) AS unique_count,
@@ -151,9 +154,19 @@ COLUMN_PROFILES = "\nUNION ALL\n".join(
     for number, column in enumerate(SCHEMAS[table], start=1)
 )
 
-NUMERIC_SUMMARIES = "\nUNION ALL\n".join(
-    f"SELECT '{column}' AS column_name, count(v) AS value_count, avg(v) AS mean_value, stddev_samp(v) AS std_value,"
-    " min(v) AS min_value, quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50, quantile_cont(v, 0.75) AS p75,"
-    f" max(v) AS max_value FROM (SELECT {column}::DOUBLE AS v FROM {table}) WHERE isfinite(v)"
-    for table, column in (name.split(".") for name in DESCRIBED_COLUMNS)
+
+def _summary(table: str, column: str) -> str:
+    return f"""
+SELECT '{column}' AS column_name, count(v) AS value_count, avg(v) AS mean_value, stddev_samp(v) AS std_value,
+       min(v) AS min_value, quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50, quantile_cont(v, 0.75) AS p75,
+       max(v) AS max_value
+FROM (SELECT {column}::DOUBLE AS v FROM {table})
+WHERE isfinite(v)
+"""
+
+
+NUMERIC_SUMMARIES = "UNION ALL".join(_summary(*name.split(".")) for name in DESCRIBED_COLUMNS)
+
+INVENTORY_STATISTICS = "UNION ALL".join(
+    _summary(f"({INVENTORY_VALUE})", column) for column in ("price", "stock", "total_value")
 )

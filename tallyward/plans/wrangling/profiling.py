@@ -8,9 +8,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyward.operators.sets import append_rows
+from tallyward.operators.sets import append_named, append_rows
 from tallyward.operators.statistics import describe, profile
-from tallyward.plans.loading.quality import of_table
 from tallyward.session import concurrently
 from tallyward.sources.tables import read_table
 
@@ -26,7 +25,7 @@ DESCRIBED_COLUMNS = (
 
 def profile_columns(spark: SparkSession, data_dir: str, *, tables: Sequence[str] = PROFILED_TABLES) -> DataFrame:
     """Each column's type and number of values, in one scan per table."""
-    return append_rows(of_table(name, profile(read_table(spark, data_dir, name))) for name in tables)
+    return append_named({name: profile(read_table(spark, data_dir, name)) for name in tables})
 
 
 def describe_numeric(spark: SparkSession, data_dir: str, *, columns: Sequence[str] = DESCRIBED_COLUMNS) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from tallyward.operators.ordering import number_rows
 from tallyward.operators.skew import lookup_join
 from tallyward.operators.statistics import describe
 from tallyward.schemas import MONEY_SUM
+from tallyward.session import concurrently
 from tallyward.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -95,10 +97,9 @@ def clerks_by_average(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_average.agg(F.count("*").alias("clerk_count"), names.alias("clerks"))
 
 
-def inventory_value(spark: SparkSession, data_dir: str, *, stock_above: int = 20) -> DataFrame:
-    """The well-stocked products, numbered from the most valuable stock down. Their statistics are logged."""
+def _well_stocked(spark: SparkSession, data_dir: str, stock_above: int) -> DataFrame:
     price, stock = F.nanvl("p_retailprice", F.lit(None).cast("double")), F.col("p_size")
-    products = (
+    return (
         read_table(spark, data_dir, "part")
         .where(stock > stock_above)
         .select(
@@ -110,7 +111,20 @@ def inventory_value(spark: SparkSession, data_dir: str, *, stock_above: int = 20
             (price * stock).alias("total_value"),
         )
     )
-    ranked = number_rows(products, [F.desc("total_value"), "p_partkey"])
-    for statistics in describe(ranked, ["price", "stock", "total_value"]).collect():
-        log.info("%s", statistics.asDict())
+
+
+def inventory_statistics(spark: SparkSession, data_dir: str, *, stock_above: int = 20) -> DataFrame:
+    """Summary statistics of the price, stock and total value of the well-stocked products."""
+    return describe(_well_stocked(spark, data_dir, stock_above), ["price", "stock", "total_value"])
+
+
+def inventory_value(spark: SparkSession, data_dir: str, *, stock_above: int = 20) -> DataFrame:
+    """The well-stocked products, numbered from the most valuable stock down. Their statistics are logged."""
+
+    def report() -> None:
+        for statistics in inventory_statistics(spark, data_dir, stock_above=stock_above).collect():
+            log.info("%s", statistics.asDict())
+
+    products = _well_stocked(spark, data_dir, stock_above)
+    ranked, _ = concurrently(spark, partial(number_rows, products, [F.desc("total_value"), "p_partkey"]), report)
     return ranked

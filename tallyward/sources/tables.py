@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import datetime, timedelta
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return locate(spark, data_dir, name).read(spark).select(SCHEMAS[name].names)
 
 
+def preview_table(spark: SparkSession, data_dir: str, name: str, size: int) -> DataFrame:
+    """Any ``size`` rows. A limit alone would take that many from every file, so only enough files are opened."""
+    table = locate(spark, data_dir, name)
+    rows = table.read(spark).select(SCHEMAS[name].names)
+    files = [] if table.patches else sorted(map(unquote, rows.inputFiles()))
+    opened = 1
+    while opened < len(files):
+        head = spark.read.schema(SCHEMAS[name]).parquet(*files[:opened])
+        if head.count() >= size:
+            return head.limit(size)
+        opened *= 4
+    return rows.limit(size)
+
+
 def read_bank(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The transactions and the users."""
     return read_table(spark, data_dir, TRANSACTIONS), read_table(spark, data_dir, USERS)

@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,8 +26,8 @@ from tallyward.sources.folders import Folder, fresh_path
 
 DAY = "day"
 RELEASES = "_releases"
-# Appended folders, and patches, are folded into one when a table has gathered this many.
-MAX_SMALL_FOLDERS = 16
+# This many appends or patches are folded into one folder, as many of those into a larger one, and so on.
+FOLD_EVERY = 16
 _PATCH_NO = "_patch_no"
 
 
@@ -40,11 +41,18 @@ class StoredTable:
     appends: Sequence[str] = ()
     key: Sequence[str] = ()
     patches: Sequence[str] = ()
+    append_count: int = 0
+    patch_count: int = 0
 
     @property
     def schema(self) -> T.StructType:
         return T.StructType.fromJson(self.columns)
 
+    @property
+    def folders(self) -> list[str]:
+        """Every folder that the table still needs."""
+        return [*filter(None, [self.base]), *self.appends, *self.patches]
+
     def read(self, spark: SparkSession, days: Column | None = None) -> DataFrame:
         """The current rows. ``days``, a test of ``DAY``, names the day folders worth opening, if there are any."""
         if self.by_day:
@@ -53,13 +61,14 @@ class StoredTable:
             rows = rows.unionByName(_read(spark, self.schema, self.appends))
         else:
             rows = _read(spark, self.schema, [*filter(None, [self.base]), *self.appends])
-        return overlay(rows, self.read_patches(spark), self.key) if self.patches else rows
+        if not self.patches:
+            return rows
+        return overlay(rows, self.read_patches(spark, self.patches).drop(_PATCH_NO), self.key)
 
-    def read_patches(self, spark: SparkSession) -> DataFrame:
-        """The newest patch row of each patched key."""
-        schema = self.schema.add(DELETED, T.BooleanType()).add(_PATCH_NO, T.IntegerType())
-        rows = _read(spark, schema, self.patches)
-        return (last_per_key(rows, self.key, _PATCH_NO) if len(self.patches) > 1 else rows).drop(_PATCH_NO)
+    def read_patches(self, spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+        """The newest row of each key that these patches set or delete."""
+        rows = _read(spark, self.schema.add(DELETED, T.BooleanType()).add(_PATCH_NO, T.IntegerType()), folders)
+        return last_per_key(rows, self.key, _PATCH_NO) if len(folders) > 1 else rows
 
 
 def _read(spark: SparkSession, schema: T.StructType, paths: Sequence[str]) -> DataFrame:
@@ -88,6 +97,10 @@ class Release:
         """Drop the table if there is one, and create it empty."""
         self.tables[name] = StoredTable(schema.jsonValue())
 
+    def drop(self, name: str) -> None:
+        """Leave the table, if there is one, out of this release and those that follow."""
+        self.tables.pop(name, None)
+
     def adopt(self, name: str, source: StoredTable, **more_columns: T.DataType) -> None:
         """Start a missing table as a copy of ``source``, sharing its files, which are never changed.
 
@@ -116,11 +129,9 @@ class Release:
         if table.patches:
             # An appended row would stay hidden behind an earlier patch that deleted its key.
             return self.upsert(name, rows, table.key)
-        appends = list(table.appends)
-        if len(appends) >= MAX_SMALL_FOLDERS:
-            appends = [self._write(name, _read(self.spark, table.schema, appends))]
-        path = self._write(name, rows.select(_conformed(rows, table.schema)))
-        self.tables[name] = replace(table, appends=[*appends, path])
+        path, count = self._write(name, rows.select(_conformed(rows, table.schema))), table.append_count + 1
+        appends = self._folded(name, [*table.appends, path], count, partial(_read, self.spark, table.schema))
+        self.tables[name] = replace(table, appends=appends, append_count=count)
         return _read(self.spark, table.schema, [path])
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -129,14 +140,21 @@ class Release:
         Only ``rows`` are written, however large the table is.
         """
         table = self.tables.get(name) or StoredTable(rows.drop(DELETED).schema.jsonValue())
-        patches = list(table.patches)
-        if len(patches) >= MAX_SMALL_FOLDERS:
-            patches = [self._write(name, table.read_patches(self.spark).withColumn(_PATCH_NO, F.lit(0)))]
+        if table.patches and list(table.key) != list(key):
+            raise ValueError(f"{name} is patched by {list(table.key)}; compact it before patching by {list(key)}")
+        count = table.patch_count + 1
         deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False).alias(DELETED)
-        patch = rows.select(*_conformed(rows, table.schema), deleted, F.lit(len(patches)).alias(_PATCH_NO))
-        path = self._write(name, patch)
-        self.tables[name] = replace(table, key=list(key), patches=[*patches, path])
-        return _read(self.spark, patch.schema, [path]).drop(_PATCH_NO)
+        path = self._write(name, rows.select(*_conformed(rows, table.schema), deleted, F.lit(count).alias(_PATCH_NO)))
+        patches = self._folded(name, [*table.patches, path], count, partial(table.read_patches, self.spark))
+        self.tables[name] = replace(table, key=list(key), patches=patches, patch_count=count)
+        return table.read_patches(self.spark, [path]).drop(_PATCH_NO)
+
+    def _folded(self, name: str, folders: list[str], count: int, read: Callable[[list[str]], DataFrame]) -> list[str]:
+        """Fold as a counter carries, so that both the folders and a row's rewrites grow with the log of ``count``."""
+        while count % FOLD_EVERY == 0:
+            folders[-FOLD_EVERY:] = [self._write(name, read(folders[-FOLD_EVERY:]))]
+            count //= FOLD_EVERY
+        return folders
 
     def _write(self, name: str, rows: DataFrame, *partition_by: str) -> str:
         path = f"{self.root}/{name}/{self.number:08d}-{uuid.uuid4().hex}"

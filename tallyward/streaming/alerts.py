@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.functions.numbers import Number
 from tallyward.functions.times import run_timestamp
-from tallyward.operators.merge import stored_keys
+from tallyward.operators.merge import unstored
 from tallyward.plans.monitoring.incremental import alert_revisions
 from tallyward.plans.monitoring.rules import Rule, rolling_volume, row_rules, velocity
-from tallyward.plans.monitoring.screening import FLAGGED_AT, find_alerts, find_combined_alerts
+from tallyward.plans.monitoring.screening import FLAGGED_AT, USER_TIMELINE, find_alerts, find_combined_alerts
 from tallyward.schemas import TRANSACTIONS, USERS
 from tallyward.sources.tables import read_table
 from tallyward.sources.warehouse import Release, Warehouse
@@ -40,10 +40,10 @@ def watch_window_rule(
             release.replace(rule.table, find_alerts(history, users, rule).withColumn(FLAGGED_AT, stamp))
             return
         history = release.read(history_table)
-        unseen = batch.distinct().join(stored_keys(history, batch, "txn_id"), "txn_id", "left_anti")
-        added = release.append(history_table, unseen)
+        added = release.append(history_table, unstored(batch.distinct(), history, "txn_id"))
         with alert_revisions(release.read(rule.table), history, users, rule, stamp, added=added) as revisions:
-            release.upsert(rule.table, revisions, ["txn_id"])
+            # With user and time in the key, later batches skip the patches outside their period unread.
+            release.upsert(rule.table, revisions, USER_TIMELINE)
 
     return run_stream(transactions, warehouse, rule.name, handle, poll_seconds=poll_seconds).read(rule.table)
 
@@ -96,7 +96,8 @@ def stream_row_rules(
         raise ValueError("a rule with a window needs the history; use watch_window_rule")
 
     def handle(release: Release, batch: DataFrame) -> None:
-        release.append(ROW_RULE_ALERTS, find_combined_alerts(batch, users, rules).withColumn(FLAGGED_AT, run_timestamp()))
+        alerts = find_combined_alerts(batch, users, rules)
+        release.append(ROW_RULE_ALERTS, alerts.withColumn(FLAGGED_AT, run_timestamp()))
 
     arrivals = read_stream(spark, data_dir, TRANSACTIONS, files_per_batch)
     published = run_stream(arrivals, Warehouse(spark, target), ROW_RULE_ALERTS, handle, poll_seconds=poll_seconds)

@@ -27,7 +27,8 @@ GROUP BY ALL
 
 DAILY_LOG_METRICS = f"""
 SELECT event_time::DATE AS event_date, action, count(*) AS line_count,
-       coalesce(sum(amount) FILTER (is_purchase), 0)::DECIMAL(22, 2) AS revenue, count(*) FILTER (has_error) AS error_count
+       coalesce(sum(amount) FILTER (is_purchase), 0)::DECIMAL(22, 2) AS revenue,
+       count(*) FILTER (has_error) AS error_count
 FROM ({PARSED_LOGS})
 GROUP BY ALL
 """

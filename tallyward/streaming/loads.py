@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
 from functools import partial
 from operator import gt, lt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.functions.numbers import or_zero
 from tallyward.operators.joins import join_child_aggregates
-from tallyward.operators.merge import insert_ignore, last_per_key
+from tallyward.operators.merge import insert_ignore, last_per_key, superseding
 from tallyward.plans.loading.changes import CHANGE_SEQ, ENTITIES, quarantine_changes, unusable_reason, usable_changes
 from tallyward.plans.loading.validation import TRANSACTION_FIELDS, UPLOAD_SEQ, quarantine, valid_rows, vet_transactions
 from tallyward.schemas import BIGINT, TRANSACTION_COLUMNS, TRANSACTIONS, USERS
@@ -24,17 +23,6 @@ LOADED_TRANSACTIONS = "loaded_transactions"
 APPLIED_CHANGES = "applied_changes"
 
 
-def _prevailing(
-    rows: DataFrame, release: Release, table: str, key: Sequence[str], order: str, beats: Callable[..., Column]
-) -> DataFrame:
-    """The rows whose key is new to the table, or whose ``order`` beats that of the row it holds."""
-    if table not in release:
-        return rows
-    held = release.read(table).select(*key, F.col(order).alias("_held"))
-    compared = rows.join(held, list(key), "left")
-    return compared.where(F.col("_held").isNull() | beats(F.col(order), F.col("_held"))).select(rows.columns)
-
-
 def stream_load_transactions(
     spark: SparkSession,
     data_dir: str,
@@ -52,8 +40,9 @@ def stream_load_transactions(
     def handle(release: Release, batch: DataFrame) -> None:
         with cached(vet_transactions(batch, users)) as vetted:
             offers = valid_rows(vetted, TRANSACTION_FIELDS).select(*TRANSACTION_COLUMNS, UPLOAD_SEQ)
-            firsts = insert_ignore(stored, offers, "txn_id", UPLOAD_SEQ)
-            winners = _prevailing(firsts, release, LOADED_TRANSACTIONS, ["txn_id"], UPLOAD_SEQ, lt)
+            winners = insert_ignore(stored, offers, "txn_id", UPLOAD_SEQ)
+            if LOADED_TRANSACTIONS in release:
+                winners = superseding(winners, release.read(LOADED_TRANSACTIONS), ["txn_id"], UPLOAD_SEQ, lt)
             concurrently(
                 spark,
                 partial(release.upsert, LOADED_TRANSACTIONS, winners, ["txn_id"]),
@@ -84,7 +73,9 @@ def stream_apply_changes(
         for entity in ENTITIES:
             release.adopt(entity.table, locate(spark, data_dir, entity.table), change_seq=BIGINT)
         latest = last_per_key(batch.where(unusable_reason().isNull()), key, CHANGE_SEQ)
-        with cached(_prevailing(latest, release, APPLIED_CHANGES, key, CHANGE_SEQ, gt)) as newer:
+        if APPLIED_CHANGES in release:
+            latest = superseding(latest, release.read(APPLIED_CHANGES), key, CHANGE_SEQ, gt)
+        with cached(latest) as newer:
             concurrently(
                 spark,
                 *[partial(release.upsert, e.table, usable_changes(newer, e), [e.key]) for e in ENTITIES],
