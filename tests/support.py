@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -12,10 +11,12 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tallyward.schemas import SCHEMAS
+from tallyward.schemas import SCHEMAS, TEXT, struct_of
 
 START = datetime(2026, 3, 1)
 
@@ -48,33 +49,37 @@ def txn_change(seq: int, op: str, row: tuple) -> tuple:
     return (seq, START, "transaction", op, row[0], None, None if op == "delete" else row[1:])
 
 
-def write_tables(folder: Path, **tables: Sequence[tuple]) -> str:
+def _arrow(rows: Iterable[tuple], schema: T.StructType) -> pa.Table:
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], to_arrow_schema(schema))
+
+
+def table(spark: SparkSession, rows: Iterable[tuple], **columns: T.DataType) -> DataFrame:
+    schema = struct_of(**columns)
+    return spark.createDataFrame(_arrow(rows, schema), schema)
+
+
+def write_tables(folder: Path | str, **tables: Iterable[tuple]) -> str:
     """Add one file of rows to each named table of a data folder, and return the folder."""
     for name, rows in tables.items():
-        schema = to_arrow_schema(SCHEMAS[name])
-        land(folder, name, pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema))
+        files = Path(folder) / f"{name}.parquet"
+        files.mkdir(parents=True, exist_ok=True)
+        pq.write_table(_arrow(rows, SCHEMAS[name]), files / f"part-{len(list(files.iterdir())):04d}.parquet")
     return str(folder)
 
 
-def land(folder: Path, name: str, rows: pa.Table) -> None:
-    table = Path(folder) / f"{name}.parquet"
-    table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, table / f"part-{len(list(table.iterdir())):04d}.parquet")
-
-
 def run_duckdb(data_dir: str, sql: str) -> pa.Table:
     """The result of SQL in which each table of the data folder is a view."""
     with duckdb.connect() as connection:
-        for table in Path(data_dir).glob("*.parquet"):
-            files = table / "*.parquet" if table.is_dir() else table
-            connection.execute(f"CREATE VIEW {table.stem} AS FROM read_parquet('{files}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return pa.table(connection.sql(sql))
 
 
 def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
     """The rows in a fixed order, nulls first."""
-    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
-    return in_order(zip(*[column.to_pylist() for column in table.columns]))
+    fetched = rows.toArrow() if isinstance(rows, DataFrame) else rows
+    return in_order(zip(*[column.to_pylist() for column in fetched.flatten().columns]))
 
 
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
@@ -88,7 +93,8 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
     """Names, types and values agree; doubles may differ in their last digits."""
     actual = actual.toArrow()
     expected = expected.toArrow() if isinstance(expected, DataFrame) else expected
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(tuples(actual), tuples(expected)):
         assert got == wanted or all(map(_close, got, wanted)), f"{got} != {wanted}"
@@ -100,20 +106,10 @@ def _close(a: object, b: object) -> bool:
     return a == b
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Session settings that hold inside the block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+def evaluated(spark: SparkSession, function: Callable[[Column], Column], values: Sequence, data_type=TEXT) -> list:
+    """What a column function makes of each value."""
+    rows = table(spark, [(value,) for value in values], value=data_type)
+    return [row[0] for row in rows.select(function(F.col("value"))).collect()]
 
 
 def plan_of(rows: DataFrame) -> str:
