@@ -80,7 +80,8 @@ def describe_unflagged(transactions: DataFrame, users: DataFrame) -> DataFrame:
     return evaluated.where(~F.coalesce(is_flagged(*rules.values()), F.lit(False))).select(
         *SHOWN,
         _size(amount).alias("amount"),
-        (_size(amount) - _size(usual_amount)).alias("amount_for_user"),
+        # Only an excess counts: an everyday purchase after one large transfer is nothing to look into.
+        F.greatest(_size(amount) - _size(usual_amount), F.lit(0.0)).alias("amount_for_user"),
         F.when(income > 0, _size(amount) - _size(income)).alias("amount_for_income"),
         F.log(monthly_count).alias("frequency"),
         F.log(feature_of(rules["velocity"])).alias("velocity"),

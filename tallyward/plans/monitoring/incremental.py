@@ -20,6 +20,7 @@ from tallyward.functions.times import run_timestamp, time_literal
 from tallyward.operators.merge import BEFORE, DELETED, differences, insert_ignore
 from tallyward.operators.skew import lookup_join, narrow_to
 from tallyward.plans.loading.changes import TRANSACTION, USER, deciding_changes, usable_changes
+from tallyward.plans.monitoring.daily import settings_note
 from tallyward.plans.monitoring.rules import Rule, profile_rules, rolling_volume
 from tallyward.plans.monitoring.screening import FLAGGED_AT, alerts_of, find_alerts, find_combined_alerts, screen
 from tallyward.schemas import MONEY_SUM, TRANSACTION_COLUMNS, TRANSACTIONS, USER_COLUMNS, USERS
@@ -76,9 +77,14 @@ def _alert_change() -> Column:
     return change.alias("alert_change")
 
 
-def _ensure_alerts(release: Release, history: DataFrame, users: DataFrame, rule: Rule, stamp: Column) -> None:
-    if rule.table not in release:
+def ensure_alerts(release: Release, history: DataFrame, users: DataFrame, rule: Rule, stamp: Column) -> None:
+    """Make the rule's alert table from the history if there is none. One made under other settings is refused."""
+    built_with = release.notes.get(settings_note(rule))
+    if built_with is None:
         release.replace(rule.table, find_alerts(history, users, rule).withColumn(FLAGGED_AT, stamp))
+        release.notes[settings_note(rule)] = rule.settings
+    elif built_with != rule.settings:
+        raise ValueError(f"{rule.table} was built with '{built_with}'; changing to '{rule.settings}' takes a full run")
 
 
 def _apply_and_log(release: Release, revisions: DataFrame, rule: Rule, stamp: Column) -> DataFrame:
@@ -119,7 +125,7 @@ def monitor_incremental(
         history = release.read(TRANSACTIONS)
         _, added = concurrently(
             spark,
-            partial(_ensure_alerts, release, history, users, rule, stamp),
+            partial(ensure_alerts, release, history, users, rule, stamp),
             partial(release.append, TRANSACTIONS, insert_ignore(history, inserts, "txn_id", "change_seq")),
         )
         with alert_revisions(release.read(rule.table), history, users, rule, stamp, added=added) as revisions:
@@ -157,7 +163,7 @@ def monitor_corrections(
         history = release.read(TRANSACTIONS)
         _, changes = concurrently(
             spark,
-            partial(_ensure_alerts, release, history, users, rule, stamp),
+            partial(ensure_alerts, release, history, users, rule, stamp),
             partial(release.upsert, TRANSACTIONS, changes, ["txn_id"]),
         )
         alerts, added = release.read(rule.table), changes.where(~F.col(DELETED))

@@ -27,8 +27,10 @@ def assign_peer_groups(transactions: DataFrame, groups: int, seed: int) -> DataF
     )
     habits = stage(habits, "habits")
     axes = [F.log("txn_count"), F.log1p(F.abs("mean_amount")), F.col("withdrawal_share")]
-    users, *spreads = habits.agg(F.count("*"), *[F.array(F.avg(axis), F.stddev_pop(axis)) for axis in axes]).first()
-    if not users:
+    # A constant axis gets no deviation, not the tiny one that rounding errors would leave it with.
+    moments = [F.array(F.avg(axis), F.when(F.min(axis) < F.max(axis), F.stddev_pop(axis))) for axis in axes]
+    spreads = habits.agg(*moments).first()
+    if not any(deviation for _, deviation in spreads):
         return habits.withColumn("peer_group", F.lit(0))
     scaled = [(axis - mean) / deviation if deviation else F.lit(0.0) for axis, (mean, deviation) in zip(axes, spreads)]
     points = habits.withColumn("features", array_to_vector(F.array(*scaled)))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 from datetime import timedelta
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -62,6 +63,12 @@ class Rule:
         """How far back the rule looks; ``None`` if a transaction and its user are all it needs."""
         return self.feature.width if isinstance(self.feature, Trailing) else None
 
+    @property
+    def settings(self) -> str:
+        """The threshold and window in words, to record what a table was built with."""
+        test = f"{'above' if self.strictly_above else 'at least'} {Decimal(str(self.threshold)).normalize():f}"
+        return f"{test} within {self.window}" if self.window else test
+
 
 def is_type(transaction_type: str) -> Column:
     """Whether a transaction has exactly this type."""

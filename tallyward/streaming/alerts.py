@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyward.functions.numbers import Number
 from tallyward.functions.times import run_timestamp
 from tallyward.operators.merge import unstored
-from tallyward.plans.monitoring.incremental import alert_revisions
+from tallyward.operators.skew import narrow_to
+from tallyward.plans.monitoring.daily import settings_note
+from tallyward.plans.monitoring.incremental import alert_revisions, ensure_alerts
 from tallyward.plans.monitoring.rules import Rule, rolling_volume, row_rules, velocity
-from tallyward.plans.monitoring.screening import FLAGGED_AT, USER_TIMELINE, find_alerts, find_combined_alerts
+from tallyward.plans.monitoring.screening import FLAGGED_AT, USER_TIMELINE, find_combined_alerts
 from tallyward.schemas import TRANSACTIONS, USERS
 from tallyward.sources.tables import read_table
 from tallyward.sources.warehouse import Release, Warehouse
@@ -36,10 +38,12 @@ def watch_window_rule(
     def handle(release: Release, batch: DataFrame) -> None:
         stamp = run_timestamp()
         if history_table not in release:
-            history = release.append(history_table, batch.distinct())
-            release.replace(rule.table, find_alerts(history, users, rule).withColumn(FLAGGED_AT, stamp))
+            # Alerts that another job left in the target are not those of this stream's history.
+            release.notes.pop(settings_note(rule), None)
+            ensure_alerts(release, release.append(history_table, batch.distinct()), users, rule, stamp)
             return
         history = release.read(history_table)
+        ensure_alerts(release, history, users, rule, stamp)
         added = release.append(history_table, unstored(batch.distinct(), history, "txn_id"))
         with alert_revisions(release.read(rule.table), history, users, rule, stamp, added=added) as revisions:
             # With user and time in the key, later batches skip the patches outside their period unread.
@@ -90,13 +94,16 @@ def stream_row_rules(
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
 ) -> DataFrame:
-    """Append the alerts of rules that need no history, each in the batch that brings its transaction."""
+    """Append the alerts of rules that need no history, each once, in the batch that first brings its transaction."""
     rules, users = rules or row_rules(), read_table(spark, data_dir, USERS)
     if any(rule.window for rule in rules):
         raise ValueError("a rule with a window needs the history; use watch_window_rule")
 
     def handle(release: Release, batch: DataFrame) -> None:
-        alerts = find_combined_alerts(batch, users, rules)
+        alerts = find_combined_alerts(batch, users, rules).distinct()
+        if ROW_RULE_ALERTS in release:
+            raised = narrow_to(release.read(ROW_RULE_ALERTS), batch, ["txn_id"])
+            alerts = alerts.join(raised, ["rule_name", "txn_id"], "left_anti")
         release.append(ROW_RULE_ALERTS, alerts.withColumn(FLAGGED_AT, run_timestamp()))
 
     arrivals = read_stream(spark, data_dir, TRANSACTIONS, files_per_batch)

@@ -35,23 +35,30 @@ def run_stream(
     """Give each micro-batch to ``handle`` within a release of its own, and return the last release.
 
     The batch's number is published together with its effects. After a stop, Spark repeats the batch it was at;
-    if that had been published, it is skipped.
+    if that had been published, it is not published again.
     """
     mark = f"last_batch/{name}"
 
-    def apply(batch: DataFrame, number: int) -> None:
-        if number > warehouse.current().notes.get(mark, -2):
-            with warehouse.publish() as release:
-                handle(release, batch)
-                release.notes[mark] = number
+    def publish(batch: DataFrame, number: int) -> None:
+        with warehouse.publish() as release:
+            handle(release, batch)
+            release.notes[mark] = number
+
+    def publish_once(batch: DataFrame, number: int) -> None:
+        if number > warehouse.current().notes.get(mark, -1):
+            publish(batch, number)
+        else:
+            # Spark's own state moves past a batch only when every row of it has been read.
+            batch.write.format("noop").mode("append").save()
 
     trigger = {"availableNow": True} if poll_seconds is None else {"processingTime": f"{poll_seconds} seconds"}
-    writer = stream.writeStream.foreachBatch(apply).outputMode(output_mode).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(publish_once).outputMode(output_mode).trigger(**trigger)
     query = writer.option("checkpointLocation", warehouse.folder.path_of(f"_streams/{name}")).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-    # If nothing has ever landed, an empty batch still gives readers their tables.
-    apply(warehouse.spark.createDataFrame([], stream.schema).limit(0), -1)
+    if mark not in warehouse.current().notes:
+        # Nothing has ever landed, but an empty batch still gives readers their tables.
+        publish(warehouse.spark.createDataFrame([], stream.schema).limit(0), -1)
     return warehouse.current()
