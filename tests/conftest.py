@@ -5,12 +5,11 @@ from pathlib import Path
 
 import pytest
 
-from tallyward.operators.skew import MIN_PIECE_SETTING
 from tallyward.schemas import SCHEMAS
 from tallyward.session import get_session, settings
 from tallyward.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import AT_SCALE, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -23,6 +22,8 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "4",
             # A zone whose clocks change within the test data, to show up any result that depends on it.
             "spark.sql.session.timeZone": "America/New_York",
+            # Tables built in memory go through generated code and tasks, as stored ones do.
+            "spark.sql.optimizer.excludedRules": "org.apache.spark.sql.catalyst.optimizer.ConvertToLocalRelation",
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
             "spark.driver.memory": "4g",
@@ -37,8 +38,15 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def at_scale(spark):
-    """Make small tables take the paths of huge ones: nothing fits a broadcast, and a few rows make a key hot."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", MIN_PIECE_SETTING: "1"}):
+    with settings(spark, AT_SCALE):
+        yield
+
+
+@pytest.fixture
+def many_tasks(spark, at_scale):
+    """Enough tasks, left unmerged, to see how evenly a stage is spread."""
+    spread = {"spark.sql.shuffle.partitions": "24", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, spread):
         yield
 
 

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -16,10 +17,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tallyward.operators.skew import MIN_PIECE_SETTING
 from tallyward.schemas import SCHEMAS, TEXT, struct_of
 
 START = datetime(2026, 3, 1)
 
+# Small tables take the paths of huge ones when nothing fits a broadcast and a few rows make a key hot.
+AT_SCALE = {"spark.sql.autoBroadcastJoinThreshold": "-1", MIN_PIECE_SETTING: "1"}
+
 
 def at(days: float = 0, hours: float = 0, micros: int = 0) -> datetime:
     return START + timedelta(days=days, hours=hours, microseconds=micros)
@@ -76,12 +81,20 @@ def run_duckdb(data_dir: str, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
-def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
-    """The rows in a fixed order, nulls first."""
-    fetched = rows.toArrow() if isinstance(rows, DataFrame) else rows
+def _fetched(rows: DataFrame | pa.Table) -> pa.Table:
+    return rows.toArrow() if isinstance(rows, DataFrame) else rows
+
+
+def tuples(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:
+    """The rows, or some of their columns, in a fixed order with nulls first."""
+    fetched = _fetched(rows.select(list(columns)) if columns else rows)
     return in_order(zip(*[column.to_pylist() for column in fetched.flatten().columns]))
 
 
+def values(rows: DataFrame | pa.Table, column: str) -> list:
+    return [value for (value,) in tuples(rows, column)]
+
+
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
     def place(row: tuple) -> list[tuple]:
         return [(value is not None, value) for value in row]
@@ -89,10 +102,9 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(rows, key=place)
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Names, types and values agree; doubles may differ in their last digits."""
-    actual = actual.toArrow()
-    expected = expected.toArrow() if isinstance(expected, DataFrame) else expected
+    actual, expected = _fetched(actual), _fetched(expected)
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
@@ -106,10 +118,16 @@ def _close(a: object, b: object) -> bool:
     return a == b
 
 
-def evaluated(spark: SparkSession, function: Callable[[Column], Column], values: Sequence, data_type=TEXT) -> list:
-    """What a column function makes of each value."""
-    rows = table(spark, [(value,) for value in values], value=data_type)
-    return [row[0] for row in rows.select(function(F.col("value"))).collect()]
+def evaluated(spark: SparkSession, function: Callable[[Column], Column], inputs: Iterable, data_type=TEXT) -> list:
+    """What a column function makes of each input."""
+    rows = table(spark, [(value,) for value in inputs], value=data_type)
+    return rows.select(function(F.col("value"))).toArrow().column(0).to_pylist()
+
+
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task of the last stage yields."""
+    per_task = Counter(values(rows.select(F.spark_partition_id().alias("task"), "*").toArrow(), "task"))
+    return max(per_task.values()) / per_task.total()
 
 
 def plan_of(rows: DataFrame) -> str:

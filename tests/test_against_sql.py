@@ -1,5 +1,8 @@
 """Every job whose result SQL can state, against that statement as DuckDB runs it."""
 
+from concurrent.futures import ThreadPoolExecutor
+from operator import itemgetter
+
 import pytest
 
 from tallyward.catalog import JOBS
@@ -8,8 +11,9 @@ from tallyward.plans.loading import duckdb_sql as loading
 from tallyward.plans.monitoring import duckdb_sql as monitoring
 from tallyward.plans.monitoring.screening import FLAGGED_AT
 from tallyward.plans.wrangling import duckdb_sql as wrangling
+from tallyward.session import settings
 from tallyward.streaming import duckdb_sql as streaming
-from tests.support import assert_same_rows, run_duckdb
+from tests.support import AT_SCALE, assert_same_rows, run_duckdb
 
 STATEMENTS = {
     "monitor_rolling_volume": monitoring.PUBLISHED_VOLUME_ALERTS,
@@ -88,22 +92,34 @@ STATEMENTS = {
     "stream_log_metrics": streaming.DAILY_LOG_METRICS,
 }
 
-pytestmark = pytest.mark.parametrize("job", STATEMENTS)
-
-
-def compare(spark, data_dir, job):
-    expected = run_duckdb(data_dir, STATEMENTS[job])
-    assert_same_rows(JOBS[job](spark, data_dir).drop(FLAGGED_AT), expected)
-    return expected.num_rows
+SETTINGS_BY_TABLES = {
+    "sample_dir": {"spark.sql.ansi.enabled": "false"},
+    "awkward_dir": AT_SCALE,
+    "empty_dir": {},
+}
 
 
-def test_sample_tables(spark, sample_dir, job):
-    compare(spark, sample_dir, job)
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The selected cases' results. Small jobs spend their time on planning, so several run side by side."""
 
+    def run(job, data_dir, values):
+        session = spark.newSession()
+        with settings(session, values):
+            return JOBS[job](session, data_dir).drop(FLAGGED_AT).toArrow()
 
-def test_awkward_tables_with_hot_keys(spark, at_scale, awkward_dir, job):
-    assert compare(spark, awkward_dir, job) > 0
+    chosen = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(5) as pool:
+        yield {
+            (job, tables): pool.submit(run, job, request.getfixturevalue(tables), SETTINGS_BY_TABLES[tables])
+            for job, tables in map(itemgetter("job", "tables"), chosen)
+        }
+        pool.shutdown(cancel_futures=True)
 
 
-def test_empty_tables(spark, empty_dir, job):
-    compare(spark, empty_dir, job)
+@pytest.mark.parametrize("tables", SETTINGS_BY_TABLES)
+@pytest.mark.parametrize("job", STATEMENTS)
+def test_job_equals_its_statement(request, results, job, tables):
+    expected = run_duckdb(request.getfixturevalue(tables), STATEMENTS[job])
+    assert expected.num_rows or tables != "awkward_dir"
+    assert_same_rows(results[job, tables].result(), expected)
