@@ -21,22 +21,25 @@ from tallyward.session import task_count
 POSITION = "position"
 _IS_CONTEXT = "_is_context"
 _OPENS = "_opens"
+_CLOSES = "_closes"
 
 
 @dataclass(frozen=True)
 class HistoryFunction:
-    """A function of one key's history, with what Spark must know to split a history too long for one task.
-
-    ``compute`` gets a frame of rows, oldest first, whose ``position`` column counts the key's rows from 1. It
-    returns a frame, or a dict of arrays, with the columns of ``schema`` and one value per row.
+    """A function of one key's history, with what it takes to split a history too long for one task.
 
     A long history arrives in parts. Each is led by context, whose results are discarded: the row just before
-    the part and at least the rows less than ``lookback`` older. ``needed_later`` keeps that context small: given
-    a part, it returns a mask of the rows that can still affect a later row's result.
-
-    ``inputs`` are SQL expressions for what the function sees besides key, time and tiebreak; by default, every
-    column. ``outputs`` are SQL expressions that finish its results. Between them they can hand Python plain
-    integers, which are many times faster there than decimals.
+    the part and at least the rows less than ``lookback`` older.
+
+    Attributes:
+        compute: gets a frame of rows, oldest first, whose ``position`` column counts the key's rows from 1. It
+            returns a frame, or a dict of arrays, with the columns of ``schema`` and one value per row.
+        needed_later: keeps the context small. Given a part, it returns a mask of the rows that can still affect
+            a later row's result.
+        inputs: SQL expressions for what the functions see besides key, time and tiebreak; by default, every column.
+        outputs: SQL expressions that finish the results. With ``inputs``, they can hand Python plain integers,
+            which are many times faster there than decimals.
+        part_rows: about how many new rows a part holds at most, which bounds the memory that Python needs.
     """
 
     compute: Callable[[pd.DataFrame], pd.DataFrame | Mapping[str, np.ndarray]]
@@ -45,30 +48,22 @@ class HistoryFunction:
     needed_later: Callable[[pd.DataFrame], np.ndarray] | None = None
     inputs: Sequence[str] | None = None
     outputs: Sequence[str] | None = None
+    part_rows: int = 500_000
 
 
 def apply_to_histories(rows: DataFrame, timeline: Timeline, function: HistoryFunction) -> DataFrame:
     """For every row, its tiebreak and key followed by the columns that ``function`` computes."""
     if function.inputs is not None:
         rows = rows.selectExpr(*timeline, *function.inputs)
-    slices = Slices.plan(rows, timeline)
+    slices, task = Slices.plan(rows, timeline), _Task(function, timeline, [*rows.columns, POSITION])
     assigned = slices.assign(rows, [in_micros(function.lookback)])
     members = assigned.withColumns({POSITION: F.lit(0).cast("long"), _IS_CONTEXT: F.lit(False)})
     if slices.cuts:
         members = _counted_from_slice_start(members, slices)
-        members = members.unionByName(_context(members.where(slices.is_hot), slices, function, rows.columns))
-    identity, shown = [timeline.tiebreak, timeline.key], [*rows.columns, POSITION]
-    compute, added = function.compute, function.schema.names
-
-    def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in _whole_parts(batches):
-            results = [compute(part) for part in _parts(frame, shown)]
-            columns = {name: np.concatenate([result[name] for result in results]) for name in added}
-            yield frame[identity].assign(**columns)[~frame[_IS_CONTEXT]]
-
-    schema = T.StructType([*[rows.schema[name] for name in identity], *function.schema])
-    computed = _in_order(members, slices).select(*shown, _IS_CONTEXT, _OPENS).mapInPandas(run, schema)
-    return computed.selectExpr(*identity, *(function.outputs or added))
+        members = members.unionByName(_context(members.where(slices.is_hot), slices, task))
+    schema = T.StructType([*[rows.schema[name] for name in task.identity], *function.schema])
+    computed = _in_order(members, slices).select(*task.shown, _IS_CONTEXT, _OPENS).mapInPandas(task.compute, schema)
+    return computed.selectExpr(*task.identity, *(function.outputs or function.schema.names))
 
 
 def _counted_from_slice_start(members: DataFrame, slices: Slices) -> DataFrame:
@@ -80,32 +75,25 @@ def _counted_from_slice_start(members: DataFrame, slices: Slices) -> DataFrame:
 
 
 def _in_order(members: DataFrame, slices: Slices) -> DataFrame:
-    """The rows slice by slice and oldest first, with their final positions and each slice's first row marked."""
+    """The rows slice by slice and oldest first, with their final positions and each slice's two ends marked."""
     # Python costs more per row than the size of a shuffle suggests, so the number of tasks is fixed.
     placed = members.repartition(task_count(members.sparkSession), *slices.group).withColumns(
         {
             POSITION: F.col(POSITION) + F.count_if(~F.col(_IS_CONTEXT)).over(slices.so_far),
             _OPENS: F.row_number().over(slices.in_order) == 1,
+            _CLOSES: F.lead(MICROS).over(slices.in_order).isNull(),
         }
     )
     return placed.sortWithinPartitions(*slices.group, MICROS, slices.timeline.tiebreak)
 
 
-def _context(hot: DataFrame, slices: Slices, function: HistoryFunction, columns: list[str]) -> DataFrame:
+def _context(hot: DataFrame, slices: Slices, task: _Task) -> DataFrame:
     """Copies of the rows that later slices need, addressed to those slices."""
-    closes = F.lead(_OPENS).over(slices.in_order).isNull()
-    senders = _in_order(hot, slices).withColumn("_closes", closes)
-    if function.needed_later is not None:
-        needed_later, shown = function.needed_later, [*columns, POSITION]
-
-        def keep_needed(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for frame in _whole_parts(batches):
-                needed = np.concatenate([needed_later(part) for part in _parts(frame, shown)])
-                yield frame[needed | frame["_closes"]]
-
-        senders = senders.mapInPandas(keep_needed, senders.schema)
+    senders = _in_order(hot, slices)
+    if task.function.needed_later is not None:
+        senders = senders.mapInPandas(task.keep_needed, senders.schema)
     following = F.col(SLICE) + 1
-    reach = F.greatest(leaving_slice(in_micros(function.lookback)), F.when(F.col("_closes"), following))
+    reach = F.greatest(leaving_slice(in_micros(task.function.lookback)), F.when(F.col(_CLOSES), following))
     return (
         senders.withColumn("_reach", reach)
         .withColumn(SLICE, F.explode(F.when(F.col("_reach") >= following, F.sequence(following, "_reach"))))
@@ -114,22 +102,60 @@ def _context(hot: DataFrame, slices: Slices, function: HistoryFunction, columns:
     )
 
 
-def _whole_parts(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Regroup batches to end where a slice ends. Many short histories then share one transfer to Python."""
-    unfinished = []
-    for batch in batches:
-        openings = np.flatnonzero(batch[_OPENS])
-        if len(openings) and (unfinished or openings[-1]):
-            finished = [*unfinished, batch.iloc[: openings[-1]]]
-            yield pd.concat([frame for frame in finished if len(frame)], ignore_index=True)
-            unfinished = [batch.iloc[openings[-1] :]]
-        else:
-            unfinished.append(batch)
-    if unfinished:
-        yield pd.concat(unfinished, ignore_index=True)
-
-
-def _parts(frame: pd.DataFrame, columns: list[str]) -> Iterator[pd.DataFrame]:
-    shown = frame[columns]
-    for start, stop in pairwise([*np.flatnonzero(frame[_OPENS]), len(frame)]):
-        yield shown.iloc[start:stop]
+@dataclass(frozen=True)
+class _Task:
+    """What runs in Python on a task's sorted rows, of which the caller's functions see the ``shown`` columns."""
+
+    function: HistoryFunction
+    timeline: Timeline
+    shown: list[str]
+
+    @property
+    def identity(self) -> list[str]:
+        return [self.timeline.tiebreak, self.timeline.key]
+
+    def compute(self, batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in self._frames(batches):
+            results = [self.function.compute(part) for part in _parts(frame[self.shown], frame[_OPENS])]
+            added = {name: np.concatenate([found[name] for found in results]) for name in self.function.schema.names}
+            yield frame[self.identity].assign(**added)[~frame[_IS_CONTEXT]]
+
+    def keep_needed(self, batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in self._frames(batches):
+            yield from (self._as_context(part) for part in _parts(frame, frame[_OPENS]) if part[_CLOSES].iloc[-1])
+
+    def _as_context(self, part: pd.DataFrame) -> pd.DataFrame:
+        """The rows of a part that those after it need."""
+        times = part[self.timeline.time]
+        needed = np.array(times > times.iloc[-1] - self.function.lookback)
+        if self.function.needed_later is not None:
+            needed &= self.function.needed_later(part[self.shown])
+        needed[-1] = True
+        return part[needed].assign(**{_IS_CONTEXT: True, _OPENS: np.arange(needed.sum()) == 0})
+
+    def _frames(self, batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Regroup batches to end where a slice ends. One that goes on too long is broken off, and led by context."""
+        held, new_rows = [], 0
+        for batch in batches:
+            if batch[_OPENS].any():
+                last_opening = np.flatnonzero(batch[_OPENS])[-1]
+                if held or last_opening:
+                    yield _joined([*held, batch.iloc[:last_opening]])
+                held, new_rows, batch = [], 0, batch.iloc[last_opening:]
+            elif new_rows >= max(self.function.part_rows, len(held[0])):
+                part = _joined(held)
+                yield part
+                held, new_rows = [self._as_context(part)], 0
+            held.append(batch)
+            new_rows += len(batch)
+        if held:
+            yield _joined(held)
+
+
+def _joined(frames: Iterable[pd.DataFrame]) -> pd.DataFrame:
+    return pd.concat([frame for frame in frames if len(frame)], ignore_index=True)
+
+
+def _parts(frame: pd.DataFrame, opens: pd.Series) -> Iterator[pd.DataFrame]:
+    for start, stop in pairwise([*np.flatnonzero(opens), len(frame)]):
+        yield frame.iloc[start:stop]

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.operators.skew import fits_broadcast, lookup_join
+from tallyward.operators.skew import fits_broadcast, lookup_join, many_to_many_join
 from tallyward.sources.folders import stage
 
 ORPHAN = "_orphan"
@@ -35,7 +35,7 @@ def left_join_children(
     Spark cannot split a hot key on the optional side of an outer join, so the matches and the childless parents
     are found apart.
     """
-    matched = lookup_join(children, parents, key, row_id=child_id)
+    matched = many_to_many_join(children, parents, key, left_id=child_id, right_id=parent_id)
     keys = children.select(key).where(F.col(key).isNotNull()).distinct()
     childless = lookup_join(parents, keys, key, "left_anti", row_id=parent_id)
     return matched.unionByName(childless, allowMissingColumns=True)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.literals import constant_rows
@@ -34,7 +34,7 @@ SPLIT_SKEWED_JOINS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
-_SALT = "_salt"
+_HOT_KEY = "_hot_key"
 _PIECES = "_pieces"
 
 
@@ -97,17 +97,34 @@ def lookup_join(
         raise ValueError(f"a {how} join would return repeated lookup rows")
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), key, how)
-    hot = _hot_keys(facts if like is None else like, key)
+    facts, lookup, salt = _salt(facts, lookup, key, row_id, _hot_keys(facts if like is None else like, key))
+    return facts.join(lookup, [key, *salt], how).drop(*salt)
+
+
+def many_to_many_join(left: DataFrame, right: DataFrame, key: str, *, left_id: str, right_id: str) -> DataFrame:
+    """An inner join in which a key may be hot on either side. One that is hot on both is split into a grid."""
+    if fits_broadcast(right):
+        return left.join(F.broadcast(right), key)
+    hot_left, hot_right = _hot_keys(left, key), _hot_keys(right, key)
+    left, right, left_salt = _salt(left, right, key, left_id, hot_left)
+    right, left, right_salt = _salt(right, left, key, right_id, hot_right)
+    return left.join(right, [key, *left_salt, *right_salt]).drop(*left_salt, *right_salt)
+
+
+def _salt(
+    heavy: DataFrame, light: DataFrame, key: str, row_id: str, hot: DataFrame | None
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Deal the heavy side's hot rows over their pieces and repeat the light side's; also name the added column."""
     if hot is None:
-        return facts.join(lookup, key, how)
+        return heavy, light, []
+    salt, pieces = f"_salt_{row_id}", F.coalesce(_PIECES, F.lit(1))
 
-    def with_pieces(side: DataFrame) -> DataFrame:
-        return side.join(F.broadcast(hot), F.col(key).eqNullSafe(F.col("_hot_key")), "left").drop("_hot_key")
+    def with_salt(side: DataFrame, value: Column) -> DataFrame:
+        counted = side.join(F.broadcast(hot), F.col(key).eqNullSafe(F.col(_HOT_KEY)), "left")
+        return counted.withColumn(salt, value).drop(_HOT_KEY, _PIECES)
 
-    pieces = F.coalesce(_PIECES, F.lit(1))
-    salted = with_pieces(facts).withColumn(_SALT, F.pmod(F.xxhash64(row_id), pieces)).drop(_PIECES)
-    repeated = with_pieces(lookup).withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1))).drop(_PIECES)
-    return salted.join(repeated, [key, _SALT], how).drop(_SALT)
+    dealt = with_salt(heavy, F.pmod(F.xxhash64(row_id), pieces))
+    return dealt, with_salt(light, F.explode(F.sequence(F.lit(0), pieces - 1))), [salt]
 
 
 def _hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
@@ -115,7 +132,7 @@ def _hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
     sample = sample_pieces(rows.select(key))
     if sample is None:
         return None
-    sizes = sample.rows.groupBy(F.col(key).alias("_hot_key"))
+    sizes = sample.rows.groupBy(F.col(key).alias(_HOT_KEY))
     hot = sizes.agg(F.floor(F.count("*") / sample.per_piece).alias(_PIECES)).where(F.col(_PIECES) >= 2)
     found = [row.asDict() for row in hot.collect()]
     return constant_rows(rows.sparkSession, found, hot.schema) if found else None

@@ -15,6 +15,7 @@ from tallyward.sources.warehouse import Warehouse
 DAILY_SKETCHES = "daily_user_sketches"
 # 2**14 registers: a standard error of 0.8% in at most 16 kB per day.
 SKETCH_BITS = 14
+MERGING_TASKS = 1_024
 
 
 def daily_sketches(transactions: DataFrame) -> DataFrame:
@@ -62,7 +63,17 @@ def approx_busiest_users(
         raise ValueError("the error must be positive and smaller than the share")
     # Tracking m items keeps every count within 3.5 / m of the table, which is here below half the allowed error.
     listed, tracked = math.ceil(1 / (share - error)), math.ceil(8 / error)
-    busiest = F.call_function("approx_top_k", F.col("user_id"), F.lit(min(listed, tracked)), F.lit(tracked))
-    summary = read_table(spark, data_dir, TRANSACTIONS).agg(busiest.alias("busiest"), F.count("*").alias("total_count"))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("user_id"), F.lit(tracked))
+    # The sketches of the scanning tasks are merged in two steps, so that no task receives them all.
+    partly_merged = (
+        read_table(spark, data_dir, TRANSACTIONS)
+        .select("user_id", (F.spark_partition_id() % MERGING_TASKS).alias("merger"))
+        .groupBy("merger")
+        .agg(sketch.alias("sketch"), F.count("*").alias("size"))
+    )
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
+    busiest = F.call_function("approx_top_k_estimate", merged, F.lit(min(listed, tracked)))
+    # Spark fails to merge no sketches at all. With a constant group, a task that has none merges nothing.
+    summary = partly_merged.groupBy(F.lit(True)).agg(busiest.alias("busiest"), F.sum("size").alias("total_count"))
     counted = summary.select(F.inline("busiest").alias("user_id", "estimated_count"), "total_count")
     return counted.where(F.col("estimated_count") >= (share - error / 2) * F.col("total_count"))

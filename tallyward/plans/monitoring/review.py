@@ -34,7 +34,7 @@ from tallyward.sources.warehouse import Warehouse
 
 JOINED_EXTRACT = f"SELECT {', '.join(SOURCE_COLUMNS)} FROM bank_transactions JOIN bank_users USING (user_id)"
 
-SHORTLIST_SPARES = 100
+SHORTLIST_SPARES = 20
 SPOT_CHECKS = "spot_checks"
 SPOT_CHECK_EVIDENCE = "spot_check_evidence"
 

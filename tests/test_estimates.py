@@ -62,7 +62,7 @@ def test_active_users(spark, data_dir, target, warehouse):
 
 
 @pytest.mark.parametrize("arrange", [list, reversed, lambda ids: Random(0).sample(ids, len(ids))])
-def test_busiest_users_among_more_than_the_sketch_holds(spark, tmp_path, arrange):
+def test_busiest_users_among_more_than_the_sketch_holds(spark, many_tasks, tmp_path, arrange):
     busy = {"hot": 30_000, "at_share": 500, "under_bound": 399}
     user_ids = [*Counter(busy).elements(), *map(str, range(100_000 - sum(busy.values())))]
     rows = [txn(str(number), 1, user_id=user_id) for number, user_id in enumerate(arrange(user_ids))]

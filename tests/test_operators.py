@@ -14,7 +14,7 @@ from tallyward.operators.merge import BEFORE, differences, insert_ignore, overla
 from tallyward.operators.ordering import number_rows, running_totals, top_n_per_group
 from tallyward.operators.percentiles import SortedValues, above_percentile
 from tallyward.operators.sets import compare_sets, reconcile
-from tallyward.operators.skew import lookup_join
+from tallyward.operators.skew import lookup_join, many_to_many_join
 from tallyward.operators.statistics import describe
 from tallyward.schemas import BIGINT, DOUBLE, INT, MONEY, TEXT
 from tallyward.session import settings
@@ -43,6 +43,13 @@ def test_hot_and_null_keys_are_spread_over_tasks(many_tasks, facts, lookup):
     assert largest_task_share(lookup_join(facts, lookup, "key", "left", row_id="id")) < 0.12
 
 
+def test_a_key_may_be_hot_on_either_side_of_a_join(spark, many_tasks, facts):
+    few = table(spark, [("hot" if n % 2 else f"k{n}", n) for n in range(6)], key=TEXT, label=INT)
+    joined = many_to_many_join(few, facts, "key", left_id="label", right_id="id")
+    assert_same_rows(joined, few.join(facts, "key"))
+    assert largest_task_share(joined) < 0.12
+
+
 def test_a_lookup_is_broadcast_only_within_the_limit(spark, facts, lookup):
     assert "BroadcastHashJoin" in plan_of(lookup_join(facts, lookup, "key", row_id="id"))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100"}):

@@ -1,5 +1,6 @@
 """Trailing windows, runs and history functions against plain loops, with and without sliced histories."""
 
+from dataclasses import replace
 from datetime import timedelta
 from itertools import groupby
 from random import Random
@@ -14,9 +15,11 @@ from tallyward.operators.histories import HistoryFunction, apply_to_histories
 from tallyward.operators.runs import fold_runs
 from tallyward.operators.slices import Slices, Timeline
 from tallyward.operators.trailing import rolling_count, rolling_max, rolling_sum, with_trailing
+from tallyward.plans.monitoring.duckdb_sql import GAPS_AND_WEEKLY_PEAKS
+from tallyward.plans.monitoring.features import GAP_AND_WEEKLY_PEAK, user_history_function
 from tallyward.schemas import BIGINT, INT, TEXT, TIME, struct_of
 from tallyward.session import settings
-from tests.support import at, in_order, largest_task_share, plan_of, table, tuples
+from tests.support import assert_same_rows, at, in_order, largest_task_share, plan_of, run_duckdb, table, tuples
 
 TIMELINE = Timeline("key", "time", "id")
 DAY, WEEK = timedelta(days=1), timedelta(days=7)
@@ -129,6 +132,12 @@ def test_a_pandas_function_sees_enough_of_each_history(spark, at_any_scale, cloc
         history = list(found)
         for n, row in enumerate(history):
             expected.append((row[2], key, n + 1, history[n - 1][2] if n else -1, sum(window_values(rows, row, WEEK))))
-    function = HistoryFunction(compute, struct_of(number=BIGINT, before=BIGINT, sum=BIGINT), lookback=WEEK)
+    function = HistoryFunction(compute, struct_of(number=BIGINT, before=BIGINT, sum=BIGINT), lookback=WEEK, part_rows=20)
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         assert tuples(apply_to_histories(as_table(spark, rows), TIMELINE, function)) == in_order(expected)
+
+
+def test_thinned_context_is_enough_in_short_parts(spark, at_any_scale, awkward_dir):
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        found = user_history_function(spark, awkward_dir, function=replace(GAP_AND_WEEKLY_PEAK, part_rows=4))
+        assert_same_rows(found, run_duckdb(awkward_dir, GAPS_AND_WEEKLY_PEAKS))
