@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from tallyward.functions.literals import constant_rows
 from tallyward.session import task_count
 
-MIN_PIECE_SETTING = "spark.tallyward.minPieceRows"
-MIN_PIECE_ROWS = 20_000
+# One task is done with a key of fewer rows than this sooner than it could be split.
+MIN_HOT_SETTING = "spark.tallyward.minHotRows"
+MIN_HOT_ROWS = 30_000
 LARGE_PIECE_ROWS = 1_000_000
 PIECES_PER_TASK = 8
 # Bounds the sample, the list of hot keys and every per-piece summary, whatever the size of the table.
@@ -39,22 +40,24 @@ _PIECES = "_pieces"
 
 
 class PieceSample(NamedTuple):
-    """A uniform sample in which ``per_piece`` rows stand for one piece of the table."""
+    """A uniform sample in which ``per_piece`` rows stand for one piece, and a key with ``hot_size`` rows is hot."""
 
     rows: DataFrame
     per_piece: int
+    hot_size: float
 
 
 def sample_pieces(rows: DataFrame) -> PieceSample | None:
     """Sample ``rows`` for hot keys; ``None`` when the table is too small to have one."""
     spark = rows.sparkSession
-    row_count = rows.count()
-    pieces = min(max(PIECES_PER_TASK * task_count(spark), row_count // LARGE_PIECE_ROWS), MAX_PIECES)
-    piece_rows = max(row_count // pieces, int(spark.conf.get(MIN_PIECE_SETTING, str(MIN_PIECE_ROWS))))
-    if row_count < 2 * piece_rows:
+    row_count, hot_rows = rows.count(), int(spark.conf.get(MIN_HOT_SETTING, str(MIN_HOT_ROWS)))
+    if row_count < hot_rows:
         return None
+    pieces = min(max(PIECES_PER_TASK * task_count(spark), row_count // LARGE_PIECE_ROWS), MAX_PIECES)
+    piece_rows = max(row_count // pieces, hot_rows // PIECES_PER_TASK, 1)
     per_piece = min(SAMPLED_PER_PIECE, piece_rows)
-    return PieceSample(rows.sample(per_piece / piece_rows, seed=0), per_piece)
+    fraction = per_piece / piece_rows
+    return PieceSample(rows.sample(fraction, seed=0), per_piece, max(2 * per_piece, hot_rows * fraction))
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -132,7 +135,7 @@ def _hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
     sample = sample_pieces(rows.select(key))
     if sample is None:
         return None
-    sizes = sample.rows.groupBy(F.col(key).alias(_HOT_KEY))
-    hot = sizes.agg(F.floor(F.count("*") / sample.per_piece).alias(_PIECES)).where(F.col(_PIECES) >= 2)
+    sizes = sample.rows.groupBy(F.col(key).alias(_HOT_KEY)).count().where(F.col("count") >= sample.hot_size)
+    hot = sizes.select(_HOT_KEY, F.floor(F.col("count") / sample.per_piece).alias(_PIECES))
     found = [row.asDict() for row in hot.collect()]
     return constant_rows(rows.sparkSession, found, hot.schema) if found else None

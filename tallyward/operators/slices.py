@@ -182,6 +182,6 @@ def _sampled_cut_rows(rows: DataFrame, timeline: Timeline) -> list[Row]:
             "_size": F.count("*").over(history),
         }
     )
-    before, step = F.col("_before"), sample.per_piece
-    chosen = placed.where((before % step == 0) & before.between(step, F.col("_size") - step))
+    before, size, step = F.col("_before"), F.col("_size"), sample.per_piece
+    chosen = placed.where((size >= sample.hot_size) & (before % step == 0) & before.between(step, size - step / 2))
     return chosen.select(timeline.key, epoch_micros(F.col(timeline.time)), timeline.tiebreak).collect()

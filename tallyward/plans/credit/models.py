@@ -1,4 +1,4 @@
-"""Logistic models of default, trained by Spark ML on staged per-applicant features."""
+"""Logistic models of default, trained on staged per-applicant features."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.literals import constant_rows
 from tallyward.functions.numbers import finite, or_zero, safe_ratio
+from tallyward.operators.regression import fit_logistic
 from tallyward.plans.credit.features import (
     CUSTOMER,
     INSTABILITY_WEIGHTS,
@@ -32,8 +33,6 @@ RISK_SCORES = "default_risk_scores"
 HOLDOUT_EVERY = 5
 # The ridge penalty on standardised weights. It is fixed for the whole table, so it fades as the data grows.
 RISK_PENALTY = 10.0
-# The gradient, relative to the loss, at which weights count as fitted. Doubles cannot resolve a much smaller one.
-FIT_TOLERANCE = 1e-7
 
 
 def _is_labelled() -> Column:
@@ -48,21 +47,14 @@ def fit_instability_weights(spark: SparkSession, data_dir: str, *, penalty: floa
     """
     labelled = read_instability(spark, data_dir).where(_is_labelled()).select("target", *INSTABILITY_WEIGHTS)
     labelled = stage(labelled, "instability")
-    customers, defaulters = labelled.agg(F.count("*"), F.count_if(defaulted())).first()
-    terms = {}
-    if 0 < defaulters < customers:
-        features = array_to_vector(F.array(*[F.col(name).cast("double") for name in INSTABILITY_WEIGHTS]))
-        trainer = LogisticRegression(
-            labelCol="target", regParam=penalty / customers, standardization=False, tol=FIT_TOLERANCE, maxIter=500
-        )
-        model = trainer.fit(labelled.withColumn("features", features))
-        terms = {"intercept": model.intercept, **dict(zip(INSTABILITY_WEIGHTS, model.coefficients.toArray()))}
-    rows = [dict(term=term, coefficient=float(value), customers=customers) for term, value in terms.items()]
+    terms, customers = fit_logistic(labelled, "target", list(INSTABILITY_WEIGHTS), penalty), labelled.count()
+    rows = [dict(term=term, coefficient=value, customers=customers) for term, value in terms.items()]
     return constant_rows(spark, rows, struct_of(term=TEXT, coefficient=DOUBLE, customers=BIGINT))
 
 
 def risk_inputs(histories: DataFrame) -> DataFrame:
     """Each applicant's id, outcome and split, and in ``inputs`` the model's numbers, null where unknown."""
+    # Like a logarithm, asinh keeps a few extreme applicants from setting the scale; unlike one, it takes any number.
     inputs = {
         "external_score": F.col("external_score"),
         "age_years": F.col("age_years"),
@@ -70,7 +62,7 @@ def risk_inputs(histories: DataFrame) -> DataFrame:
         "credit": F.asinh("credit_amount"),
         "credit_to_income": F.asinh("credit_amount") - F.asinh("income_amount"),
         "refused_share": safe_ratio(F.col("refused_count"), F.col("previous_count")),
-        "active_count": or_zero("active_count"),
+        "active_count": F.asinh(or_zero("active_count")),
         "prolongations": F.asinh("total_prolongations"),
         "payment_delay": F.col("avg_payment_delay"),
     }

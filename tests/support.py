@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tallyward.operators.skew import MIN_PIECE_SETTING
+from tallyward.operators.skew import MIN_HOT_SETTING
 from tallyward.schemas import SCHEMAS, TEXT, struct_of
 
 START = datetime(2026, 3, 1)
 
 # Small tables take the paths of huge ones when nothing fits a broadcast and a few rows make a key hot.
-AT_SCALE = {"spark.sql.autoBroadcastJoinThreshold": "-1", MIN_PIECE_SETTING: "1"}
+AT_SCALE = {"spark.sql.autoBroadcastJoinThreshold": "-1", MIN_HOT_SETTING: "1"}
 
 
 def at(days: float = 0, hours: float = 0, micros: int = 0) -> datetime:

@@ -3,8 +3,11 @@
 from random import Random
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 
+from tallyward.operators.regression import fit_logistic
 from tallyward.plans.credit import models
 from tallyward.plans.credit.duckdb_sql import CUSTOMER_FEATURES
 from tallyward.plans.credit.features import INSTABILITY_WEIGHTS
@@ -30,7 +33,7 @@ def fit_by_newton(features, outcomes, penalty):
     x, y = with_intercept(features), outcomes.to_numpy(float)
     ridge, weights = np.diag([0.0] + [penalty] * features.shape[1]), np.zeros(x.shape[1])
     for _ in range(50):
-        p = 1 / (1 + np.exp(-x @ weights))
+        p = (1 + np.tanh(x @ weights / 2)) / 2
         weights -= np.linalg.solve((x.T * p * (1 - p)) @ x + ridge, x.T @ (p - y) + ridge @ weights)
     return weights
 
@@ -50,6 +53,17 @@ def test_instability_weights_are_the_minimum_of_the_loss(spark, request, tables)
     assert tuples(models.fit_instability_weights(spark, data_dir)) == expected
 
 
+@pytest.mark.parametrize("outcome", [0, 1])
+def test_one_extreme_row_does_not_stop_the_fit_short(spark, outcome):
+    dice = np.random.default_rng(0)
+    rows = pd.DataFrame({"credits": dice.poisson(2, 2_000), "unused": 0.0})
+    rows["target"] = (dice.random(2_000) < 1 / (1 + np.exp(2 - 0.4 * rows["credits"]))).astype(int)
+    rows.loc[0, ["credits", "target"]] = 10**6, outcome
+    expected = fit_by_newton(rows[["credits", "unused"]], rows["target"], penalty=1)
+    fitted = fit_logistic(spark.createDataFrame(pa.table(rows)), "target", ["credits", "unused"], penalty=1)
+    assert list(fitted.values()) == pytest.approx(expected, rel=1e-4, abs=1e-7)
+
+
 def test_the_risk_model_matches_a_simple_one_on_held_out_applicants(spark, larger_dir, target, warehouse):
     scores = models.default_risk_model(spark, larger_dir, target=target).toArrow().to_pandas()
     rows = run_duckdb(larger_dir, SIMPLE_INPUTS).to_pandas().merge(scores, validate="one_to_one")
