@@ -89,6 +89,7 @@ JOBS_BY_SUBJECT: dict[str, list[Job]] = {
         quality.check_declared_types,
         quality.check_foreign_keys,
         quality.verify_load,
+        profiling.query_tables,
         profiling.profile_columns,
         profiling.describe_numeric,
     ],

@@ -32,6 +32,7 @@ def days_late() -> Column:
 
 
 def application_history(previous: DataFrame) -> ChildAggregates:
+    """How often a customer applied before, with what outcomes, and for how much in all."""
     return previous, {
         "previous_count": F.count("*"),
         "approved_count": F.count_if(F.col("status") == "Approved"),
@@ -41,6 +42,7 @@ def application_history(previous: DataFrame) -> ChildAggregates:
 
 
 def bureau_history(bureau: DataFrame) -> ChildAggregates:
+    """A customer's open credits with other lenders, all and recent, and how often any credit was extended."""
     return bureau, {
         "active_count": F.count_if("is_active"),
         "active_last_2y": F.count_if(F.col("is_active") & (F.col("opened_day") >= -RECENT_DAYS)),

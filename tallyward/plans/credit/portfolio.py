@@ -27,7 +27,6 @@ from tallyward.plans.credit.features import (
     read_instability,
     with_histories,
 )
-from tallyward.schemas import CREDIT_TABLES
 from tallyward.sources.tables import read_table, run_sql
 
 GENDER = "code_gender"
@@ -35,7 +34,7 @@ GENDER = "code_gender"
 
 def _answer_in_sql(spark: SparkSession, data_dir: str, question: str, **parameters: Any) -> DataFrame:
     sql = resources.files(__package__).joinpath("sql", f"{question}.sql").read_text()
-    return run_sql(spark, data_dir, sql, [name for name in CREDIT_TABLES if name in sql], **parameters)
+    return run_sql(spark, data_dir, sql, **parameters)
 
 
 def _repeat_applicants(spark: SparkSession, data_dir: str) -> DataFrame:

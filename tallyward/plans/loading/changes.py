@@ -82,7 +82,7 @@ def merge_user_changes(spark: SparkSession, data_dir: str, *, target: str | None
     feed = read_table(spark, data_dir, "bank_changes").where(F.col("entity") == USER.name)
     with Warehouse(spark, target).publish() as release:
         users = _merged(release, data_dir, feed, USER)
-        concurrently(spark, partial(release.replace, USERS, users), partial(quarantine_changes, release, feed))
+        concurrently(spark, partial(release.rewrite, USERS, users), partial(quarantine_changes, release, feed))
     return release.read(USERS).select(*SCHEMAS[USERS].names, CHANGE_SEQ)
 
 
@@ -94,10 +94,10 @@ def merge_transaction_changes(spark: SparkSession, data_dir: str, *, target: str
     feed = read_table(spark, data_dir, "bank_changes")
     with Warehouse(spark, target).publish() as release:
         users, transactions = (_merged(release, data_dir, feed, entity) for entity in ENTITIES)
-        concurrently(spark, partial(release.replace, USERS, users), partial(quarantine_changes, release, feed))
+        concurrently(spark, partial(release.rewrite, USERS, users), partial(quarantine_changes, release, feed))
         owners = release.read(TRANSACTIONS).select("user_id").union(feed.select("txn_row.user_id"))
         marked = mark_orphans(transactions, release.read(USERS), "user_id", child_id="txn_id", like=owners)
-        release.replace(TRANSACTIONS, marked.where(~F.col(ORPHAN)).drop(ORPHAN))
+        release.rewrite(TRANSACTIONS, marked.where(~F.col(ORPHAN)).drop(ORPHAN))
     return release.read(TRANSACTIONS).select(*SCHEMAS[TRANSACTIONS].names, CHANGE_SEQ)
 
 
@@ -118,8 +118,8 @@ def delete_users(release: Release, user_ids: DataFrame) -> DataFrame:
             .withColumns({name: or_zero(name) for name in removed.columns[1:]})
         )
         remaining = cascade_delete(users, transactions, doomed, "user_id", "txn_id")
-        tables = {**dict(zip((USERS, TRANSACTIONS), remaining)), USER_DELETIONS: deletions}
-        concurrently(release.spark, *[partial(release.replace, name, rows) for name, rows in tables.items()])
+        rewrites = [partial(release.rewrite, name, rows) for name, rows in zip((USERS, TRANSACTIONS), remaining)]
+        concurrently(release.spark, *rewrites, partial(release.replace, USER_DELETIONS, deletions))
     return release.read(USER_DELETIONS)
 
 

@@ -133,15 +133,13 @@ def import_database_tables(
 
 
 def compact_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite a warehouse's patched tables whole, so that reading them needs no join, and list the folders in use.
+    """Merge appends and patches into a warehouse's tables, which speeds up reading, and list the folders in use.
 
     Other folders of the warehouse's tables belong to earlier releases, and can expire once nobody reads those.
     """
     with Warehouse(spark, data_dir).publish() as release:
         for name, table in list(release.tables.items()):
-            if table.patches and table.by_day:
-                store_transactions(release, release.read(name), name)
-            elif table.patches:
-                release.replace(name, release.read(name))
+            if table.patches or table.appends:
+                release.rewrite(name, release.read(name))
     in_use = [dict(table_name=name, folder=path) for name, table in release.tables.items() for path in table.folders]
     return constant_rows(spark, in_use, struct_of(table_name=TEXT, folder=TEXT))

@@ -1,4 +1,8 @@
-"""What analysts look at: the latest activity, the rolling-volume alerts, and the cases behind them."""
+"""What analysts look at: the latest activity, the rolling-volume alerts, and the cases behind them.
+
+The reports on a single rule's alerts can also be given the target of a monitoring run as their data folder. They
+then read the published alerts instead of testing the whole history again.
+"""
 
 from __future__ import annotations
 
@@ -16,6 +20,7 @@ from tallyward.operators.ordering import number_rows, top_k
 from tallyward.operators.runs import fold_runs
 from tallyward.operators.skew import SPLIT_SKEWED_JOINS, lookup_join
 from tallyward.operators.trailing import plan_slices, rolling_max, trailing_by_slice
+from tallyward.plans.monitoring.daily import settings_note
 from tallyward.plans.monitoring.rules import Rule, rolling_volume, standard_rules, velocity, volume
 from tallyward.plans.monitoring.screening import (
     SOURCE_COLUMNS,
@@ -26,7 +31,6 @@ from tallyward.plans.monitoring.screening import (
     match_with_windows,
     screen,
 )
-from tallyward.schemas import BANK_TABLES
 from tallyward.session import settings
 from tallyward.sources.folders import stage
 from tallyward.sources.tables import read_bank, run_sql
@@ -50,7 +54,7 @@ def sql_extract(
 
     A distributed result has no order of its own, so ``row_no`` states it. An empty ``order_by`` leaves that out.
     """
-    rows = run_sql(spark, data_dir, sql, BANK_TABLES)
+    rows = run_sql(spark, data_dir, sql)
     with settings(spark, SPLIT_SKEWED_JOINS):
         return number_rows(rows, order_by) if order_by else stage(rows, "extract")
 
@@ -70,20 +74,26 @@ def recent_transactions(spark: SparkSession, data_dir: str, *, k: int = 20) -> D
     return top_k(shown, order, k)
 
 
+def _alerts(spark: SparkSession, data_dir: str, rule: Rule) -> DataFrame:
+    published = Warehouse(spark, data_dir).current()
+    if published.notes.get(settings_note(rule)) == rule.settings:
+        return published.read(rule.table)
+    return find_alerts(*read_bank(spark, data_dir), rule)
+
+
 def top_alerts(
     spark: SparkSession, data_dir: str, *, k: int = 20, days: int = 30, threshold: Number = 10_000
 ) -> DataFrame:
     """The rolling-volume alerts with the largest sums."""
     rule = rolling_volume(days, threshold)
-    alerts = find_alerts(*read_bank(spark, data_dir), rule)
-    shown = alerts.select("txn_id", "user_id", "txn_amount", rule.feature_name, "txn_timestamp")
+    shown = _alerts(spark, data_dir, rule).select("txn_id", "user_id", "txn_amount", rule.feature_name, "txn_timestamp")
     return top_k(shown, [F.desc(rule.feature_name), "txn_id"], k)
 
 
 def alert_report(spark: SparkSession, data_dir: str, *, days: int = 30, threshold: Number = 10_000) -> DataFrame:
     """All rolling-volume alerts with the customer's name, numbered from the largest sum down."""
     rule = rolling_volume(days, threshold)
-    shown = find_alerts(*read_bank(spark, data_dir), rule).select(
+    shown = _alerts(spark, data_dir, rule).select(
         "txn_id",
         "user_id",
         full_name(F.col("first_name"), F.col("last_name")).alias("customer"),
@@ -168,7 +178,7 @@ def velocity_users(spark: SparkSession, data_dir: str, *, hours: int = 24, min_c
     count, time = F.col(rule.feature_name), F.col("txn_timestamp")
     # The last transaction of an instant counts all of that instant, so the maxima are those of whole periods.
     return (
-        find_alerts(*read_bank(spark, data_dir), rule)
+        _alerts(spark, data_dir, rule)
         .groupBy("user_id")
         .agg(
             F.min(time).alias("first_reached_at"),

@@ -8,10 +8,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyward.functions.literals import constant_rows
 from tallyward.operators.sets import append_named, append_rows
 from tallyward.operators.statistics import describe, profile
+from tallyward.schemas import TEXT, struct_of
 from tallyward.session import concurrently
-from tallyward.sources.tables import read_table
+from tallyward.sources.tables import list_tables, read_table, run_sql
 
 PROFILED_TABLES = ("shop_customers", "shop_orders", "bank_users", "bank_transactions")
 DESCRIBED_COLUMNS = (
@@ -23,6 +25,15 @@ DESCRIBED_COLUMNS = (
 )
 
 
+def query_tables(spark: SparkSession, data_dir: str, *, sql: str | None = None) -> DataFrame:
+    """Run any SQL over the tables of a data folder or warehouse; without any, list the tables and their columns."""
+    if sql is not None:
+        return run_sql(spark, data_dir, sql)
+    tables = sorted(list_tables(spark, data_dir).items())
+    listed = [dict(table_name=name, columns=", ".join(table.schema.names)) for name, table in tables]
+    return constant_rows(spark, listed, struct_of(table_name=TEXT, columns=TEXT))
+
+
 def profile_columns(spark: SparkSession, data_dir: str, *, tables: Sequence[str] = PROFILED_TABLES) -> DataFrame:
     """Each column's type and number of values, in one scan per table."""
     return append_named({name: profile(read_table(spark, data_dir, name)) for name in tables})

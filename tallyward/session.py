@@ -51,7 +51,9 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute ``rows`` once for the actions inside the block. Lost blocks are rebuilt from lineage."""
-    rows = rows.persist()
+    # Otherwise a cache keeps every shuffle partition, however empty, and each becomes a file when it is written.
+    with settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
         # Filling the cache first gives the plans that follow its true size.
         rows.count()

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-_LOCAL_FOLDER_SETTING = "spark.tallyward.localFolder"
 
 
 class Folder:
@@ -53,9 +55,15 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    if not spark.conf.get(_LOCAL_FOLDER_SETTING, None):
-        spark.conf.set(_LOCAL_FOLDER_SETTING, tempfile.mkdtemp(prefix="tallyward-"))
-    return spark.conf.get(_LOCAL_FOLDER_SETTING)
+    return f"file:{_local_scratch()}"
+
+
+@cache
+def _local_scratch() -> str:
+    """A new folder of this process's own, which goes when the process ends."""
+    made_here = tempfile.mkdtemp(prefix="tallyward-")
+    atexit.register(shutil.rmtree, made_here, ignore_errors=True)
+    return made_here
 
 
 def fresh_path(spark: SparkSession, purpose: str) -> str:

@@ -5,7 +5,7 @@ A data folder either holds ``<name>.parquet`` files or folders, or is a warehous
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import re
 from datetime import datetime, timedelta
 from typing import Any
 from urllib.parse import unquote
@@ -19,10 +19,20 @@ from tallyward.sources.warehouse import DAY, Release, StoredTable, Warehouse
 
 
 def locate(spark: SparkSession, data_dir: str, name: str) -> StoredTable:
-    """Where the table lies, and its declared schema."""
+    """Where the table lies, and its schema."""
     warehouse = Warehouse(spark, data_dir)
-    published = warehouse.current().tables.get(name)
-    return published or StoredTable(SCHEMAS[name].jsonValue(), warehouse.folder.path_of(f"{name}.parquet"))
+    return warehouse.current().tables.get(name) or _plain_table(warehouse, name)
+
+
+def list_tables(spark: SparkSession, data_dir: str) -> dict[str, StoredTable]:
+    """Every table that the folder holds: the declared ones, and whatever has been published there."""
+    warehouse = Warehouse(spark, data_dir)
+    plain = {name: _plain_table(warehouse, name) for name in SCHEMAS if warehouse.folder.has(f"{name}.parquet")}
+    return plain | warehouse.current().tables
+
+
+def _plain_table(warehouse: Warehouse, name: str) -> StoredTable:
+    return StoredTable(SCHEMAS[name].jsonValue(), warehouse.folder.path_of(f"{name}.parquet"))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -49,12 +59,13 @@ def read_bank(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]
     return read_table(spark, data_dir, TRANSACTIONS), read_table(spark, data_dir, USERS)
 
 
-def run_sql(
-    spark: SparkSession, data_dir: str, sql: str, tables: Iterable[str], **parameters: Any
-) -> DataFrame:
-    """Run SQL text in which ``tables`` are views of their own names and ``:name`` stands for a parameter."""
-    for name in tables:
-        read_table(spark, data_dir, name).createOrReplaceTempView(name)
+def run_sql(spark: SparkSession, data_dir: str, sql: str, **parameters: Any) -> DataFrame:
+    """Run SQL text in which the folder's tables are views of their own names and ``:name`` is a parameter."""
+    words = set(re.findall(r"\w+", sql.lower()))
+    for name, table in list_tables(spark, data_dir).items():
+        # Opening a table lists its files, which is wasted on one that the text never names.
+        if name.lower() in words:
+            table.read(spark).createOrReplaceTempView(name)
     return spark.sql(sql, parameters or None)
 
 

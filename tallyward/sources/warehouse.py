@@ -10,6 +10,7 @@ Nothing is ever deleted, and a warehouse has one writer at a time: of two overla
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -24,6 +25,8 @@ from pyspark.sql import types as T
 from tallyward.operators.merge import DELETED, last_per_key, overlay
 from tallyward.sources.folders import Folder, fresh_path
 
+log = logging.getLogger(__name__)
+
 DAY = "day"
 RELEASES = "_releases"
 # This many appends or patches are folded into one folder, as many of those into a larger one, and so on.
@@ -33,11 +36,15 @@ _PATCH_NO = "_patch_no"
 
 @dataclass(frozen=True)
 class StoredTable:
-    """Where a table's rows lie: a base, folders appended to it, and patches that set or delete rows by key."""
+    """Where a table's rows lie: a base, folders appended to it, and patches that set or delete rows by key.
+
+    With ``day_of``, the base has a folder per day of that column, and the files of each are ``sorted_by`` others.
+    """
 
     columns: dict[str, Any]
     base: str | None = None
-    by_day: bool = False
+    day_of: str | None = None
+    sorted_by: Sequence[str] = ()
     appends: Sequence[str] = ()
     key: Sequence[str] = ()
     patches: Sequence[str] = ()
@@ -55,7 +62,7 @@ class StoredTable:
 
     def read(self, spark: SparkSession, days: Column | None = None) -> DataFrame:
         """The current rows. ``days``, a test of ``DAY``, names the day folders worth opening, if there are any."""
-        if self.by_day:
+        if self.day_of:
             base = _read(spark, self.schema.add(DAY, T.DateType()), [self.base])
             rows = (base if days is None else base.where(days)).drop(DAY)
             rows = rows.unionByName(_read(spark, self.schema, self.appends))
@@ -121,7 +128,15 @@ class Release:
         """
         laid_out = rows.withColumn(DAY, F.col(time).cast("date")).repartitionByRange(DAY, *order)
         path = self._write(name, laid_out.sortWithinPartitions(DAY, *order), DAY)
-        self.tables[name] = StoredTable(rows.schema.jsonValue(), path, by_day=True)
+        self.tables[name] = StoredTable(rows.schema.jsonValue(), path, day_of=time, sorted_by=list(order))
+
+    def rewrite(self, name: str, rows: DataFrame) -> None:
+        """Make ``rows`` the whole of an existing table, laid out as it was."""
+        table = self.tables[name]
+        if table.day_of:
+            self.replace_by_day(name, rows, table.day_of, table.sorted_by)
+        else:
+            self.replace(name, rows)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows with new keys, matching columns by name, and return them as written."""
@@ -199,6 +214,7 @@ class Warehouse:
         yield release
         saved = {"tables": {name: asdict(table) for name, table in release.tables.items()}, "notes": release.notes}
         self.folder.create_text(_release_file(release.number), json.dumps(saved, default=str))
+        log.info("Published release %d of %s", release.number, self.folder.path)
 
     def _newest_number(self) -> int:
         """Releases are numbered without gaps, so a few probes find the last without listing them all."""

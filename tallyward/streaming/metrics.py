@@ -20,10 +20,12 @@ def stream_log_metrics(
     target: str | None = None,
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
+    state_partitions: int = 8,
 ) -> DataFrame:
     """Keep lines, revenue and errors per day and action current as raw log lines arrive.
 
     Spark's state holds one small row per day and action, and each batch publishes only those that it changed.
+    Every partition of the state writes a file per batch, so there are few, whatever the size of the cluster.
     """
     key = ["event_date", "action"]
     metrics = (
@@ -40,6 +42,5 @@ def stream_log_metrics(
     def handle(release: Release, changed: DataFrame) -> None:
         release.upsert(LOG_METRICS, changed, key)
 
-    warehouse = Warehouse(spark, target)
-    published = run_stream(metrics, warehouse, LOG_METRICS, handle, poll_seconds=poll_seconds, output_mode="update")
-    return published.read(LOG_METRICS)
+    options = dict(poll_seconds=poll_seconds, state_partitions=state_partitions)
+    return run_stream(metrics, Warehouse(spark, target), LOG_METRICS, handle, **options).read(LOG_METRICS)

@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.schemas import SCHEMAS
+from tallyward.session import settings
 from tallyward.sources.warehouse import Release, Warehouse
 
 BatchHandler = Callable[[Release, DataFrame], None]
@@ -30,12 +31,14 @@ def run_stream(
     handle: BatchHandler,
     *,
     poll_seconds: int | None = None,
-    output_mode: str = "append",
+    state_partitions: int | None = None,
 ) -> Release:
     """Give each micro-batch to ``handle`` within a release of its own, and return the last release.
 
     The batch's number is published together with its effects. After a stop, Spark repeats the batch it was at;
     if that had been published, it is not published again.
+
+    A stream that aggregates names its ``state_partitions``, and ``handle`` gets the groups that a batch changed.
     """
     mark = f"last_batch/{name}"
 
@@ -52,8 +55,9 @@ def run_stream(
             batch.write.format("noop").mode("append").save()
 
     trigger = {"availableNow": True} if poll_seconds is None else {"processingTime": f"{poll_seconds} seconds"}
-    writer = stream.writeStream.foreachBatch(publish_once).outputMode(output_mode).trigger(**trigger)
-    query = writer.option("checkpointLocation", warehouse.folder.path_of(f"_streams/{name}")).start()
+    writer = stream.writeStream.foreachBatch(publish_once).outputMode("update").trigger(**trigger)
+    with settings(warehouse.spark, {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}):
+        query = writer.option("checkpointLocation", warehouse.folder.path_of(f"_streams/{name}")).start()
     try:
         query.awaitTermination()
     finally:

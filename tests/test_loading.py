@@ -6,7 +6,19 @@ from tallyward.plans.loading import changes, full_loads, uploads
 from tallyward.schemas import BANK_TABLES, CREDIT_TABLES, TRANSACTIONS, USERS
 from tallyward.sources.delimited import write_delimited
 from tallyward.sources.tables import read_table
-from tests.support import START, assert_same_rows, money, tuples, txn, user, user_change, values, write_tables
+from tests.support import (
+    START,
+    assert_same_rows,
+    at,
+    money,
+    tuples,
+    txn,
+    txn_change,
+    user,
+    user_change,
+    values,
+    write_tables,
+)
 
 NOON = "2026-06-01 12:00:00"
 
@@ -96,6 +108,15 @@ def test_deleting_a_user_takes_their_transactions_and_no_others(spark, tmp_path,
     assert warehouse.current().number == 1
 
 
+def test_a_merge_keeps_the_layout_by_day(spark, tmp_path, target):
+    feed = [txn_change(1, "update", txn("a", 9, at(days=1)))]
+    data_dir = write_tables(tmp_path, bank_users=[user()], bank_transactions=[txn("a", 5)], bank_changes=feed)
+    full_loads.transaction_store_by_day(spark, data_dir, target=target)
+    merged = changes.merge_transaction_changes(spark, data_dir, target=target)
+    assert tuples(merged) == [(*txn("a", 9, at(days=1)), 1)]
+    assert ["/day=2026-03-02/" in name for name in merged.inputFiles()] == [True]
+
+
 def test_a_rebuild_is_all_or_nothing(spark, offers_dir, target, warehouse, monkeypatch):
     def rebuilt():
         return tuples(full_loads.rebuild_bank_tables(spark, offers_dir, target=target), "violating", "stored")

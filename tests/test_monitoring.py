@@ -5,6 +5,7 @@ import pytest
 from tallyward.plans.monitoring import daily, incremental, review
 from tallyward.plans.monitoring.rules import profile_rules, rolling_volume
 from tallyward.plans.monitoring.screening import FLAGGED_AT, SOURCE_COLUMNS, find_alerts, find_combined_alerts
+from tallyward.plans.wrangling.profiling import query_tables
 from tallyward.schemas import TRANSACTIONS, USERS
 from tallyward.sources.tables import read_bank
 from tests.awkward import awkward_tables
@@ -115,3 +116,10 @@ def test_recent_transactions_look_past_any_number_of_orphans(spark, tmp_path):
 def test_an_extract_runs_the_callers_sql(spark, tmp_path):
     sql = "SELECT last_name, sum(txn_amount) AS moved FROM bank_transactions NATURAL JOIN bank_users GROUP BY 1"
     assert tuples(review.sql_extract(spark, bank(tmp_path, 1, 2), sql=sql, order_by=())) == [("Quill", 3)]
+
+
+def test_published_alerts_are_reviewed_without_the_history(spark, tmp_path, target):
+    daily.monitor_rolling_volume(spark, bank(tmp_path, 9_000, 1_000, 5), target=target)
+    assert tuples(review.top_alerts(spark, target), "rank_no", "txn_id") == [(1, "t2"), (2, "t1")]
+    assert values(query_tables(spark, target), "table_name") == [ALERTS]
+    assert tuples(query_tables(spark, target, sql=f"SELECT count(*) FROM {ALERTS.upper()}")) == [(2,)]

@@ -132,7 +132,7 @@ def test_a_pandas_function_sees_enough_of_each_history(spark, at_any_scale, cloc
         history = list(found)
         for n, row in enumerate(history):
             expected.append((row[2], key, n + 1, history[n - 1][2] if n else -1, sum(window_values(rows, row, WEEK))))
-    function = HistoryFunction(compute, struct_of(number=BIGINT, before=BIGINT, sum=BIGINT), lookback=WEEK, part_rows=20)
+    function = HistoryFunction(compute, struct_of(number=BIGINT, before=BIGINT, sum=BIGINT), WEEK, part_rows=20)
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         assert tuples(apply_to_histories(as_table(spark, rows), TIMELINE, function)) == in_order(expected)
 
