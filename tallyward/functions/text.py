@@ -52,8 +52,3 @@ def long_words(words: Column, min_length: int = 4) -> Column:
 def reverse_words(words: Column) -> Column:
     """Each word spelt backwards, by code points."""
     return F.transform(words, F.reverse)
-
-
-def unique_words(words: Column) -> Column:
-    """The distinct words in code-point order."""
-    return F.sort_array(F.array_distinct(words))

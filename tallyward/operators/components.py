@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyward.functions.draws import Draws
 from tallyward.operators.skew import lookup_join
 from tallyward.schemas import struct_of
-from tallyward.sources.folders import stage
+from tallyward.staging import stage
 
 # Once no more edges than this remain, one task settles them sooner than a dozen further passes would.
 LAST_PASS_EDGES = 100_000

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.operators.skew import fits_broadcast, lookup_join, many_to_many_join
-from tallyward.sources.folders import stage
+from tallyward.staging import stage
 
 ORPHAN = "_orphan"
 

@@ -17,7 +17,7 @@ from tallyward.functions.numbers import or_zero, total
 from tallyward.operators.skew import MAX_PIECES, PIECES_PER_TASK
 from tallyward.schemas import BIGINT
 from tallyward.session import task_count
-from tallyward.sources.folders import stage
+from tallyward.staging import stage
 
 Order = Sequence[Column | str]
 

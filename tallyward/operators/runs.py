@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.numbers import or_zero
 from tallyward.operators.slices import Slices
-from tallyward.sources.folders import stage
+from tallyward.staging import stage
 
 # An aggregate that can be applied again to its own results, such as sum, min or max, and the value to give it.
 Fold = tuple[Callable[[Column], Column], Column]

@@ -6,7 +6,7 @@ and what a slice needs from earlier ones can be handed over as a small summary.
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -36,13 +36,13 @@ class Timeline(NamedTuple):
 
 
 class Cut(NamedTuple):
-    """The place at which a slice begins. It includes the tiebreak, so even a single instant can be cut.
+    """The place at which a slice begins. Where a single instant has to be cut, all cuts include the tiebreak.
 
     There are two ticks to a microsecond, because rows leave a window before those of the same instant arrive.
     """
 
     tick: int
-    tiebreak: Any
+    tiebreak: Any = None
 
 
 def leaving_slice(width: int) -> str:
@@ -73,10 +73,14 @@ class Slices:
         Each cut is repeated at every window width (in microseconds) later on, so that the rows of a burst
         leave their windows across as many slices as they arrived in.
         """
-        cuts, widths = defaultdict(list), set(widths)
-        for key, micros, tiebreak in _sampled_cut_rows(rows, timeline):
+        # The tiebreak is usually the largest column, so it is read only if an instant turns out to be crowded.
+        places = _sampled_places(rows, timeline.key, timeline.time)
+        if max(Counter(places).values(), default=0) > 1:
+            places = _sampled_places(rows, *timeline)
+        cuts, widths = defaultdict(set), set(widths)
+        for key, micros, *tiebreak in places:
             ticks = [_arrival_tick(micros), *[_leaving_tick(micros, width) for width in widths]]
-            cuts[key].extend(Cut(tick, tiebreak) for tick in ticks)
+            cuts[key].update(Cut(tick, *tiebreak) for tick in ticks)
         return cls(timeline, rows.schema, {key: sorted(cuts[key]) for key in sorted(cuts)})
 
     @property
@@ -133,29 +137,26 @@ class Slices:
         keys = array_literal(list(self.cuts), self.schema[self.timeline.key].dataType)
         return F.when(self.is_hot, _bisect(len(self.cuts) - 1, lambda place: F.get(keys, place) <= key))
 
-    @cached_property
-    def _starts(self) -> tuple[Column, Column]:
-        """For a hot row, the ticks and the tiebreaks at which its key's slices begin."""
-
-        def per_slice(field: str, data_type: T.DataType) -> Column:
-            values = [[None, *[getattr(cut, field) for cut in cuts]] for cuts in self.cuts.values()]
-            return F.get(array_literal(values, T.ArrayType(data_type)), _HOT_NO)
-
-        return per_slice("tick", BIGINT), per_slice("tiebreak", self.schema[self.timeline.tiebreak].dataType)
+    def _starts(self, field: str, data_type: T.DataType) -> Column:
+        """For a hot row, an array with one field of the cut at which each of its key's slices begins."""
+        values = [[None, *[getattr(cut, field) for cut in cuts]] for cuts in self.cuts.values()]
+        return F.get(array_literal(values, T.ArrayType(data_type)), _HOT_NO)
 
     def _slice_at(self, tick: Column) -> Column:
-        """The last slice that has begun. Only a row that shares its tick with a cut needs the slower full test."""
-        ticks, tiebreaks = self._starts
-        highest = max(map(len, self.cuts.values()))
+        """The last slice that has begun. Only a row that shares its tick with a cut needs its tiebreak tested."""
+        ticks, longest = self._starts("tick", BIGINT), max(self.cuts.values(), key=len)
 
         def has_begun(number: Column) -> Column:
-            start = F.get(ticks, number)
-            return (start < tick) | ((start == tick) & (F.get(tiebreaks, number) <= F.col(self.timeline.tiebreak)))
+            start, tiebreak = F.get(ticks, number), self.schema[self.timeline.tiebreak]
+            by_tiebreak = F.get(self._starts("tiebreak", tiebreak.dataType), number) <= F.col(tiebreak.name)
+            return (start < tick) | ((start == tick) & by_tiebreak)
 
         def with_ties_broken(number: Column) -> Column:
-            return F.when(F.get(ticks, number) == tick, _bisect(highest, has_begun)).otherwise(number)
+            if longest[0].tiebreak is None:
+                return number
+            return F.when(F.get(ticks, number) == tick, _bisect(len(longest), has_begun)).otherwise(number)
 
-        found = _bisect(highest, lambda number: F.get(ticks, number) <= tick, with_ties_broken)
+        found = _bisect(len(longest), lambda number: F.get(ticks, number) <= tick, with_ties_broken)
         return or_zero(F.when(F.col(_HOT_NO).isNotNull(), found))
 
 
@@ -170,18 +171,15 @@ def _bisect(highest: int, holds: Callable[[Column], Column], then: Callable[[Col
     return F.aggregate(bits, F.lit(0), try_bit, then)
 
 
-def _sampled_cut_rows(rows: DataFrame, timeline: Timeline) -> list[Row]:
-    """The key, time and tiebreak of the rows that begin a new slice: at most one per piece of the table."""
-    sample = sample_pieces(rows.select(*timeline))
+def _sampled_places(rows: DataFrame, key: str, time: str, *tiebreak: str) -> list[Row]:
+    """These columns of the rows that should begin a new slice: at most one per piece of the table."""
+    sample = sample_pieces(rows.select(key, time, *tiebreak))
     if sample is None:
         return []
-    history = Window.partitionBy(timeline.key)
+    history = Window.partitionBy(key)
     placed = sample.rows.withColumns(
-        {
-            "_before": F.row_number().over(history.orderBy(timeline.time, timeline.tiebreak)) - 1,
-            "_size": F.count("*").over(history),
-        }
+        {"_before": F.row_number().over(history.orderBy(time, *tiebreak)) - 1, "_size": F.count("*").over(history)}
     )
     before, size, step = F.col("_before"), F.col("_size"), sample.per_piece
     chosen = placed.where((size >= sample.hot_size) & (before % step == 0) & before.between(step, size - step / 2))
-    return chosen.select(timeline.key, epoch_micros(F.col(timeline.time)), timeline.tiebreak).collect()
+    return chosen.select(key, epoch_micros(F.col(time)), *tiebreak).collect()

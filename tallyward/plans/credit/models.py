@@ -16,8 +16,8 @@ from tallyward.functions.numbers import finite, or_zero, safe_ratio
 from tallyward.operators.regression import fit_logistic
 from tallyward.plans.credit.features import CUSTOMER, INSTABILITY_WEIGHTS, read_full_histories, read_instability
 from tallyward.schemas import BIGINT, DOUBLE, TEXT, struct_of
-from tallyward.sources.folders import stage
 from tallyward.sources.warehouse import Release, Warehouse
+from tallyward.staging import stage
 
 log = logging.getLogger(__name__)
 

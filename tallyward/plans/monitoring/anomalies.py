@@ -20,9 +20,9 @@ from tallyward.operators.ordering import number_rows
 from tallyward.operators.percentiles import above_percentile
 from tallyward.plans.monitoring.rules import frequency, standard_rules
 from tallyward.plans.monitoring.screening import evaluate, feature_of, is_flagged
-from tallyward.sources.folders import stage
 from tallyward.sources.tables import read_bank
 from tallyward.sources.warehouse import Warehouse
+from tallyward.staging import stage
 
 ANOMALIES = "transaction_anomalies"
 SHOWN = ("txn_id", "user_id", "txn_amount", "transaction_type", "txn_timestamp")

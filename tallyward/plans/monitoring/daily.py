@@ -57,11 +57,6 @@ class RunReport:
         return constant_rows(spark, rows, struct_of(rule_name=TEXT, processed=BIGINT, flagged=BIGINT))
 
 
-def settings_note(rule: Rule) -> str:
-    """The note of a release that says which settings the rule's table was built with."""
-    return f"settings/{rule.table}"
-
-
 def run_rules(
     transactions: DataFrame,
     users: DataFrame,
@@ -77,7 +72,7 @@ def run_rules(
         tables = {rule.table: alerts_of(screened, rule) for rule in rules}
         processed = _replace_unless_idle(release, tables, transactions, users, flagged_at)
         if processed:
-            release.notes.update({settings_note(rule): rule.settings for rule in rules})
+            release.notes.update({rule.settings_note: rule.settings for rule in rules})
         flagged = {rule.name: release.read(rule.table).count() if processed else 0 for rule in rules}
         return _reported(release, RunReport(processed, flagged))
 

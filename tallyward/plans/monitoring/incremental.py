@@ -20,7 +20,6 @@ from tallyward.functions.times import run_timestamp, time_literal
 from tallyward.operators.merge import BEFORE, DELETED, differences, insert_ignore
 from tallyward.operators.skew import lookup_join, narrow_to
 from tallyward.plans.loading.changes import TRANSACTION, USER, deciding_changes, usable_changes
-from tallyward.plans.monitoring.daily import settings_note
 from tallyward.plans.monitoring.rules import Rule, profile_rules, rolling_volume
 from tallyward.plans.monitoring.screening import FLAGGED_AT, alerts_of, find_alerts, find_combined_alerts, screen
 from tallyward.schemas import MONEY_SUM, TRANSACTION_COLUMNS, TRANSACTIONS, USER_COLUMNS, USERS
@@ -79,10 +78,10 @@ def _alert_change() -> Column:
 
 def ensure_alerts(release: Release, history: DataFrame, users: DataFrame, rule: Rule, stamp: Column) -> None:
     """Make the rule's alert table from the history if there is none. One made under other settings is refused."""
-    built_with = release.notes.get(settings_note(rule))
+    built_with = release.notes.get(rule.settings_note)
     if built_with is None:
         release.replace(rule.table, find_alerts(history, users, rule).withColumn(FLAGGED_AT, stamp))
-        release.notes[settings_note(rule)] = rule.settings
+        release.notes[rule.settings_note] = rule.settings
     elif built_with != rule.settings:
         raise ValueError(f"{rule.table} was built with '{built_with}'; changing to '{rule.settings}' takes a full run")
 

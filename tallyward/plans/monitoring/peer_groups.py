@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tallyward.functions.numbers import safe_ratio
 from tallyward.plans.monitoring.rules import is_type
 from tallyward.schemas import TRANSACTIONS
-from tallyward.sources.folders import stage
 from tallyward.sources.tables import read_table
+from tallyward.staging import stage
 
 # Training stops once no centre moves further than this, in standard deviations.
 CENTRE_TOLERANCE = 0.01

@@ -20,7 +20,6 @@ from tallyward.operators.ordering import number_rows, top_k
 from tallyward.operators.runs import fold_runs
 from tallyward.operators.skew import SPLIT_SKEWED_JOINS, lookup_join
 from tallyward.operators.trailing import plan_slices, rolling_max, trailing_by_slice
-from tallyward.plans.monitoring.daily import settings_note
 from tallyward.plans.monitoring.rules import Rule, rolling_volume, standard_rules, velocity, volume
 from tallyward.plans.monitoring.screening import (
     SOURCE_COLUMNS,
@@ -32,9 +31,9 @@ from tallyward.plans.monitoring.screening import (
     screen,
 )
 from tallyward.session import settings
-from tallyward.sources.folders import stage
 from tallyward.sources.tables import read_bank, run_sql
 from tallyward.sources.warehouse import Warehouse
+from tallyward.staging import stage
 
 JOINED_EXTRACT = f"SELECT {', '.join(SOURCE_COLUMNS)} FROM bank_transactions JOIN bank_users USING (user_id)"
 
@@ -76,7 +75,7 @@ def recent_transactions(spark: SparkSession, data_dir: str, *, k: int = 20) -> D
 
 def _alerts(spark: SparkSession, data_dir: str, rule: Rule) -> DataFrame:
     published = Warehouse(spark, data_dir).current()
-    if published.notes.get(settings_note(rule)) == rule.settings:
+    if published.notes.get(rule.settings_note) == rule.settings:
         return published.read(rule.table)
     return find_alerts(*read_bank(spark, data_dir), rule)
 

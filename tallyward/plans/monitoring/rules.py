@@ -69,6 +69,11 @@ class Rule:
         test = f"{'above' if self.strictly_above else 'at least'} {Decimal(str(self.threshold)).normalize():f}"
         return f"{test} within {self.window}" if self.window else test
 
+    @property
+    def settings_note(self) -> str:
+        """The note under which a release records the ``settings`` of the rule's table."""
+        return f"settings/{self.table}"
+
 
 def is_type(transaction_type: str) -> Column:
     """Whether a transaction has exactly this type."""
@@ -82,7 +87,7 @@ def volume(days: int) -> Trailing:
 
 def frequency(width: timedelta) -> Trailing:
     """The number of a user's transactions in the trailing window."""
-    return rolling_count(F.col("txn_id"), width)
+    return rolling_count(F.lit(1), width)
 
 
 def rolling_volume(days: int = 30, threshold: Number = 10_000, sum_type: T.DecimalType | None = None) -> Rule:

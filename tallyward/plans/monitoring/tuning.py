@@ -16,8 +16,8 @@ from tallyward.plans.monitoring.rules import Rule, rolling_volume, standard_rule
 from tallyward.plans.monitoring.screening import evaluate, is_flagged, match_with_windows
 from tallyward.schemas import MONEY_SUM
 from tallyward.session import cached
-from tallyward.sources.folders import stage
 from tallyward.sources.tables import read_bank
+from tallyward.staging import stage
 
 CENT = Decimal("0.01")
 

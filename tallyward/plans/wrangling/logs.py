@@ -10,8 +10,8 @@ from tallyward.functions.parsing import extract_field, to_number, to_timestamp
 from tallyward.operators.components import LAST_PASS_EDGES, connected_components
 from tallyward.operators.skew import fan_out, lookup_join
 from tallyward.schemas import MONEY, MONEY_SUM
-from tallyward.sources.folders import stage
 from tallyward.sources.tables import read_table
+from tallyward.staging import stage
 
 LOG_FIELDS = ("user", "action", "timestamp", "ip", "amount", "item")
 

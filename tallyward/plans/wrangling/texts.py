@@ -16,7 +16,6 @@ from tallyward.functions.text import (
     strip,
     strip_lower,
     title_case,
-    unique_words,
 )
 from tallyward.operators.merge import first_per_key
 from tallyward.operators.skew import fan_out
@@ -39,7 +38,7 @@ def reversed_words(
         fan_out(read_table(spark, data_dir, "documents"))
         .select("doc_id", split_words(cleaned).alias("words"))
         .withColumn("long", long_words(F.col("words"), min_length))
-        .withColumn("unique", unique_words(reverse_words(F.col("long"))))
+        .withColumn("unique", F.sort_array(reverse_words(F.array_distinct("long"))))
         .select(
             "doc_id",
             F.size("words").cast("long").alias("word_count"),

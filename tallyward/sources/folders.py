@@ -2,22 +2,15 @@
 
 from __future__ import annotations
 
-import atexit
-import shutil
-import tempfile
 import uuid
-from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
-
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
+from pyspark.sql import SparkSession
 
 
 class Folder:
     """A folder that may not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         given = self._new_path(str(path))
         self._files = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
@@ -46,35 +39,3 @@ class Folder:
             stream.close()
         if self.has(name) or not self._files.rename(draft, self._new_path(self.path_of(name))):
             raise FileExistsError(self.path_of(name))
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that the cluster names for intermediate tables. Only a local session may do without one."""
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if spark.sparkContext.master.partition("[")[0] != "local":
-        raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    return f"file:{_local_scratch()}"
-
-
-@cache
-def _local_scratch() -> str:
-    """A new folder of this process's own, which goes when the process ends."""
-    made_here = tempfile.mkdtemp(prefix="tallyward-")
-    atexit.register(shutil.rmtree, made_here, ignore_errors=True)
-    return made_here
-
-
-def fresh_path(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing else uses, grouped by application for later expiry."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/tallyward/{application}/{purpose}-{uuid.uuid4().hex}"
-
-
-def stage(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them back, which cuts lineage and outlives any executor."""
-    spark = rows.sparkSession
-    path = fresh_path(spark, purpose)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)

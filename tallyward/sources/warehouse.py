@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyward.operators.merge import DELETED, last_per_key, overlay
-from tallyward.sources.folders import Folder, fresh_path
+from tallyward.sources.folders import Folder
+from tallyward.staging import fresh_path
 
 log = logging.getLogger(__name__)
 

@@ -14,7 +14,6 @@ from tallyward.functions.numbers import Number
 from tallyward.functions.times import run_timestamp
 from tallyward.operators.merge import unstored
 from tallyward.operators.skew import narrow_to
-from tallyward.plans.monitoring.daily import settings_note
 from tallyward.plans.monitoring.incremental import alert_revisions, ensure_alerts
 from tallyward.plans.monitoring.rules import Rule, rolling_volume, row_rules, velocity
 from tallyward.plans.monitoring.screening import FLAGGED_AT, USER_TIMELINE, find_combined_alerts
@@ -39,7 +38,7 @@ def watch_window_rule(
         stamp = run_timestamp()
         if history_table not in release:
             # Alerts that another job left in the target are not those of this stream's history.
-            release.notes.pop(settings_note(rule), None)
+            release.notes.pop(rule.settings_note, None)
             ensure_alerts(release, release.append(history_table, batch.distinct()), users, rule, stamp)
             return
         history = release.read(history_table)

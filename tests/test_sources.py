@@ -12,8 +12,8 @@ from tallyward.schemas import DOUBLE, INT, MONEY, TEXT, TIME, TRANSACTIONS, stru
 from tallyward.session import settings
 from tallyward.sources import warehouse as warehouse_module
 from tallyward.sources.delimited import read_delimited, write_delimited
-from tallyward.sources.folders import shared_folder, stage
 from tallyward.sources.tables import lookup_transactions, preview_table, read_table
+from tallyward.staging import shared_folder, stage
 from tests.support import assert_same_rows, at, money, plan_of, table, tuples, txn, values, write_tables
 
 
