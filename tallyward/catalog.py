@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tallyward.plans.credit import estimates, exploration, models, portfolio
 from tallyward.plans.credit.features import credit_customer_features
-from tallyward.plans.loading import changes, full_loads, quality, uploads
+from tallyward.plans.loading import changes, databases, full_loads, quality, uploads
 from tallyward.plans.monitoring import (
     activity,
     anomalies,
@@ -74,8 +74,9 @@ JOBS_BY_SUBJECT: dict[str, list[Job]] = {
         full_loads.rebuild_bank_tables,
         full_loads.transaction_store_by_day,
         full_loads.load_credit_files,
-        full_loads.import_database_tables,
         full_loads.compact_tables,
+        databases.import_database_tables,
+        databases.export_bank_tables,
         uploads.insert_new_users,
         uploads.load_bank_uploads,
         uploads.load_transaction_batches,

@@ -51,16 +51,22 @@ def _job_list() -> str:
     )
 
 
+def _options(annotation: Any, default: Any) -> dict[str, Any]:
+    """How to read a setting of this type from the command line."""
+    matching = (options for kind, options in _OPTIONS_BY_TYPE.items() if annotation in (kind, kind | None))
+    options = next(matching, _PYTHON_OBJECT)
+    if default is inspect.Parameter.empty:
+        return {**options, "required": True}
+    is_printable = default is not None and options is not _PYTHON_OBJECT
+    return {**options, "default": default, "help": "default: %(default)s" if is_printable else None}
+
+
 def _add_arguments(parser: argparse.ArgumentParser, job: Job) -> None:
     _, source, *job_settings = inspect.signature(job).parameters.values()
     parser.add_argument("source", metavar=source.name.upper())
     types = get_type_hints(job)
     for setting in job_settings:
-        matching = (options for kind, options in _OPTIONS_BY_TYPE.items() if types[setting.name] in (kind, kind | None))
-        options = next(matching, _PYTHON_OBJECT)
-        is_plain = setting.default is not None and options is not _PYTHON_OBJECT
-        flag = "--" + setting.name.replace("_", "-")
-        parser.add_argument(flag, default=setting.default, help="default: %(default)s" if is_plain else None, **options)
+        parser.add_argument("--" + setting.name.replace("_", "-"), **_options(types[setting.name], setting.default))
     result = parser.add_argument_group("result")
     result.add_argument("--output", metavar="NEW_FOLDER", help="write the whole result there as Parquet")
     result.add_argument("--show", type=int, default=20, metavar="ROWS", help="print this many rows (default: 20)")

@@ -68,7 +68,9 @@ def write_tables(folder: Path | str, **tables: Iterable[tuple]) -> str:
     for name, rows in tables.items():
         files = Path(folder) / f"{name}.parquet"
         files.mkdir(parents=True, exist_ok=True)
-        pq.write_table(_arrow(rows, SCHEMAS[name]), files / f"part-{len(list(files.iterdir())):04d}.parquet")
+        # The file gets its name only when it is whole, since a stream may be watching the folder.
+        pq.write_table(_arrow(rows, SCHEMAS[name]), files / "_landing")
+        (files / "_landing").rename(files / f"part-{len(list(files.iterdir())):04d}.parquet")
     return str(folder)
 
 

@@ -15,9 +15,11 @@ from tests.support import tuples, txn, user, values, write_tables
 def test_every_job_parses_to_its_own_defaults():
     parser = build_parser()
     for name, job in JOBS.items():
-        parsed = vars(parser.parse_args([name, "folder"]))
         _, _, *job_settings = inspect.signature(job).parameters.values()
-        assert all(parsed[setting.name] == setting.default for setting in job_settings)
+        defaults = {s.name: s.default for s in job_settings if s.default is not inspect.Parameter.empty}
+        required = [f"--{setting.name}=given" for setting in job_settings if setting.name not in defaults]
+        parsed = vars(parser.parse_args([name, "folder", *required]))
+        assert {setting: parsed[setting] for setting in defaults} == defaults
         assert name in parser.format_help()
 
 
@@ -40,7 +42,7 @@ def test_settings_take_the_types_of_the_jobs_arguments(line, setting, value):
     assert getattr(build_parser().parse_args(line.split()), setting) == value
 
 
-@pytest.mark.parametrize("line", ["no_such_job d", "top_alerts", "top_alerts d --threshold many"])
+@pytest.mark.parametrize("line", ["no_such_job d", "export_bank_tables d", "top_alerts d --threshold many"])
 def test_a_bad_command_stops_before_spark_starts(line):
     with pytest.raises(SystemExit, match="2"):
         main(line.split())

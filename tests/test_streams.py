@@ -1,6 +1,8 @@
 """Streams end in the same tables whatever the order of arrival, the batches and the restarts."""
 
 import itertools
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -75,6 +77,23 @@ def test_an_older_change_cannot_undo_a_delete(spark, tmp_path, target):
         assert tuples(totals, "user_id", "user_income", "txn_count") == expected
 
 
+def test_a_polling_stream_picks_up_files_until_it_is_stopped(spark, tmp_path, target, warehouse):
+    data_dir = write_tables(tmp_path, bank_users=[user()], bank_transactions=[txn("a", 5_000)])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(alerts.stream_row_rules, spark, data_dir, target=target, poll_seconds=1)
+        while not spark.streams.active and not running.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            write_tables(data_dir, bank_transactions=[txn("b", 5_000)])
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert values(running.result(), "txn_id") == ["a", "b"]
+    assert warehouse.current().number == 2
+
+
 def test_a_window_rule_is_refused_where_no_history_is_kept(spark, empty_dir):
     with pytest.raises(ValueError, match="needs the history"):
         alerts.stream_row_rules(spark, empty_dir, rules=[velocity()])
