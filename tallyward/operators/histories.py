@@ -9,9 +9,11 @@ from itertools import pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyward.functions.numbers import or_zero
 from tallyward.functions.times import in_micros
@@ -62,7 +64,7 @@ def apply_to_histories(rows: DataFrame, timeline: Timeline, function: HistoryFun
         members = _counted_from_slice_start(members, slices)
         members = members.unionByName(_context(members.where(slices.is_hot), slices, task))
     schema = T.StructType([*[rows.schema[name] for name in task.identity], *function.schema])
-    computed = _in_order(members, slices).select(*task.shown, _IS_CONTEXT, _OPENS).mapInPandas(task.compute, schema)
+    computed = _map_frames(_in_order(members, slices).select(*task.shown, _IS_CONTEXT, _OPENS), task.compute, schema)
     return computed.selectExpr(*task.identity, *(function.outputs or function.schema.names))
 
 
@@ -91,7 +93,7 @@ def _context(hot: DataFrame, slices: Slices, task: _Task) -> DataFrame:
     """Copies of the rows that later slices need, addressed to those slices."""
     senders = _in_order(hot, slices)
     if task.function.needed_later is not None:
-        senders = senders.mapInPandas(task.keep_needed, senders.schema)
+        senders = _map_frames(senders, task.keep_needed, senders.schema)
     following = F.col(SLICE) + 1
     reach = F.greatest(leaving_slice(in_micros(task.function.lookback)), F.when(F.col(_CLOSES), following))
     return (
@@ -102,6 +104,17 @@ def _context(hot: DataFrame, slices: Slices, task: _Task) -> DataFrame:
     )
 
 
+def _map_frames(rows: DataFrame, function: Callable[..., Iterator[pd.DataFrame]], schema: T.StructType) -> DataFrame:
+    """As ``mapInPandas``, whose nanoseconds would fail the job on any time before 1677 or after 2262."""
+    arrow_schema = to_arrow_schema(schema)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for frame in function(batch.to_pandas() for batch in batches):
+            yield pa.RecordBatch.from_pandas(frame, arrow_schema, preserve_index=False).replace_schema_metadata()
+
+    return rows.mapInArrow(run, schema)
+
+
 @dataclass(frozen=True)
 class _Task:
     """What runs in Python on a task's sorted rows, of which the caller's functions see the ``shown`` columns."""
@@ -126,8 +139,8 @@ class _Task:
 
     def _as_context(self, part: pd.DataFrame) -> pd.DataFrame:
         """The rows of a part that those after it need."""
-        times = part[self.timeline.time]
-        needed = np.array(times > times.iloc[-1] - self.function.lookback)
+        times = part[self.timeline.time].to_numpy()
+        needed = times > times[-1] - np.timedelta64(self.function.lookback)
         if self.function.needed_later is not None:
             needed &= self.function.needed_later(part[self.shown])
         needed[-1] = True

@@ -9,7 +9,7 @@ from random import Random
 
 from tests.support import START, at, money, txn, user
 
-USER_IDS = [f"u{number}" for number in range(14)] + ["U1", " u1", "", "ü", "😀", "￮"]
+USER_IDS = [f"u{number}" for number in range(14)] + ["U1", " u1", "", "ü", "😀", "\uffee"]
 NAMES = ["Ada", "", " padded ", "O'Neil", "Жанна", "x" * 50]
 OCCUPATIONS = ["employee", "unemployed", "retired", "Unemployed", None]
 KINDS = ["purchase", "withdrawal", "withdrawal", "transfer", "refund", "Withdrawal", " transfer", "", None]
@@ -143,15 +143,15 @@ def _credit(dice: Dice) -> dict[str, list[tuple]]:
 
 
 def _shop(dice: Dice) -> dict[str, list[tuple]]:
-    notes = ["fig:2", "FIG : -3", " fig\t:+4", "lime:1234567890", "lime:1:2", ":5", "lime", "Äpfel:1", "", None]
-    names = ["ivy lo", "\tIVY LO ", "ivy  lo", "o'neil-smith", "renée", "r2d2", "", " ", None]
+    notes = ["fig:2", "FIG : -3", "\u00a0fig\t:+4", "lime:1234567890", "lime:1:2", ":5", "lime", "Äpfel:1", "", None]
+    names = ["ivy lo", "\tIVY LO\u2003", "ivy  lo", "o'neil-smith", "rene\u0301e", "r2d2", "", " ", None]
     return {
         "shop_customers": [
             (
                 row_id,
                 dice.pick(*range(12), None),
                 dice.choice(names),
-                dice.pick("41", " 41.0 ", "-2", "4e1", "unknown", None),
+                dice.pick("41", " 41.0\u00a0", "-2", "4e1", "unknown", None),
                 dice.pick("port ash", "PORT ASH", " Elm", "", None),
             )
             for row_id in dice.sample(range(100), 40)
@@ -165,7 +165,7 @@ def _shop(dice: Dice) -> dict[str, list[tuple]]:
                 dice.pick("north", "North", None),
                 dice.pick("toys", "", None),
                 dice.pick(1, -1, 0, None),
-                dice.skewed(["ann", "Ann", "ann ", "bo", "a|b", "", "😀", "￮", None]),
+                dice.skewed(["ann", "Ann", "ann ", "bo", "a|b", "", "😀", "\uffee", None]),
                 dice.pick(50, 50, 50, 51, None),
                 dice.mostly(dice.choices(notes, k=dice.randrange(4)), [None]),
             )
@@ -191,7 +191,7 @@ def _texts(dice: Dice) -> dict[str, list[tuple]]:
         separator = dice.pick(" ", "  ", "\t", "\r\n")
         return dice.mostly(separator.join(dice.sample(fields, dice.randint(3, 6))), ["", "junk", "=", None])
 
-    documents = ["Level, level! LE.VEL 2026 ab.c", "tabs\tand no-break　spaces", "😀😀😀😀 été"]
+    documents = ["Level, level! LE.VEL 2026 ab.c", "tabs\tand\u00a0no-break\u3000spaces", "😀😀😀😀 e\u0301te\u0301"]
     return {
         "shop_logs": [(log_id, line()) for log_id in range(300)],
         "documents": [(n, text, None, None, None) for n, text in enumerate([*documents, " . ! ", "", None])],

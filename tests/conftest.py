@@ -24,6 +24,7 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/New_York",
             # Tables built in memory go through generated code and tasks, as stored ones do.
             "spark.sql.optimizer.excludedRules": "org.apache.spark.sql.catalyst.optimizer.ConvertToLocalRelation",
+            "spark.stage.maxConsecutiveAttempts": "100",
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
             "spark.driver.memory": "4g",

@@ -1,8 +1,10 @@
 """Column functions. The malformed texts are made up for the tests."""
 
+import re
 from collections import Counter
 from datetime import datetime, timedelta, timezone
 from decimal import ROUND_HALF_EVEN, ROUND_HALF_UP, Decimal
+from random import Random
 
 import pytest
 from pyspark.errors import PySparkException
@@ -22,7 +24,7 @@ def assert_maps(spark, function, cases, data_type=TEXT):
 
 
 def test_strip_removes_every_kind_of_outer_white_space(spark):
-    assert_maps(spark, text.strip, {"\t a  b \n": "a  b", "　": "", "​a": "​a", None: None})
+    assert_maps(spark, text.strip, {"\t a  b \n": "a  b", "\u3000": "", "\u200ba": "\u200ba", None: None})
 
 
 def test_strip_is_not_slowed_by_a_long_inner_gap(spark):
@@ -79,6 +81,17 @@ def test_a_field_runs_to_the_next_key(spark):
     assert_maps(spark, lambda line: parsing.extract_field(line, "item"), cases)
 
 
+def test_fields_of_random_lines_equal_those_of_a_plain_split(spark):
+    def item_of(line):
+        pieces = re.split(r"(?<!\S)(\w+)=", line, flags=re.ASCII)
+        items = [value for key, value in zip(pieces[1::2], pieces[2::2]) if key == "item"]
+        return (items[0].strip(parsing.ASCII_WHITE_SPACE) or None) if items else None
+
+    dice, scraps = Random(0), ["item=", "item=", "x=", "=", " ", " ", "\t", "\r\n", "\xa0", "a", "_", "é", "-"]
+    lines = ["".join(dice.choices(scraps, k=dice.randrange(12))) for _ in range(5_000)]
+    assert evaluated(spark, lambda line: parsing.extract_field(line, "item"), lines) == list(map(item_of, lines))
+
+
 def test_a_field_name_cannot_be_a_pattern(spark):
     with pytest.raises(ValueError, match="field name"):
         parsing.extract_field(F.lit(""), "a|b")

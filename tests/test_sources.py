@@ -128,7 +128,7 @@ def test_a_preview_opens_only_enough_files(spark, tmp_path):
 
 
 def test_every_value_survives_delimited_text(spark, tmp_path):
-    texts = [None, "", " a ", '"', '""', "a,b", "a\nb", "a\r\nb", "a\rb", "\\", '\\"', "null", "#x", "﻿", "é😀"]
+    texts = [None, "", " a ", '"', '""', "a,b", "a\nb", "a\r\nb", "a\rb", "\\", '\\"', "null", "#x", "\ufeff", "é😀"]
     doubles = [float("inf"), 1e-300, 0.1 + 0.2, None]
     rows = [(text, doubles[n % 4], money("-0.10"), at(days=7, hours=2.5, micros=1)) for n, text in enumerate(texts)]
     source = table(spark, [*rows, rows[2], (None,) * 4], text=TEXT, double=DOUBLE, amount=MONEY, time=TIME)

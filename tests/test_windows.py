@@ -1,7 +1,7 @@
 """Trailing windows, runs and history functions against plain loops, with and without sliced histories."""
 
 from dataclasses import replace
-from datetime import timedelta
+from datetime import datetime, timedelta
 from itertools import groupby
 from random import Random
 
@@ -19,7 +19,18 @@ from tallyward.plans.monitoring.duckdb_sql import GAPS_AND_WEEKLY_PEAKS
 from tallyward.plans.monitoring.features import GAP_AND_WEEKLY_PEAK, user_history_function
 from tallyward.schemas import BIGINT, INT, TEXT, TIME, struct_of
 from tallyward.session import settings
-from tests.support import assert_same_rows, at, in_order, largest_task_share, plan_of, run_duckdb, table, tuples
+from tests.support import (
+    assert_same_rows,
+    at,
+    in_order,
+    largest_task_share,
+    plan_of,
+    run_duckdb,
+    table,
+    tuples,
+    txn,
+    write_tables,
+)
 
 TIMELINE = Timeline("key", "time", "id")
 DAY, WEEK = timedelta(days=1), timedelta(days=7)
@@ -34,7 +45,7 @@ CLOCKS = {
 def history_rows(clock="edges", size=360):
     """Rows of key, time, id and value. Two keys are hot, and values can be negative or null."""
     dice = Random(clock)
-    keys = ["hot"] * 8 + ["😀"] * 4 + ["￮"] * 3 + list("abc")
+    keys = ["hot"] * 8 + ["😀"] * 4 + ["\uffee"] * 3 + list("abc")
     return [(dice.choice(keys), CLOCKS[clock](dice), n, dice.choice([None, *range(-5, 40)])) for n in range(size)]
 
 
@@ -141,3 +152,9 @@ def test_thinned_context_is_enough_in_short_parts(spark, at_any_scale, awkward_d
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
         found = user_history_function(spark, awkward_dir, function=replace(GAP_AND_WEEKLY_PEAK, part_rows=4))
         assert_same_rows(found, run_duckdb(awkward_dir, GAPS_AND_WEEKLY_PEAKS))
+
+
+def test_a_history_function_takes_times_of_any_year(spark, at_scale, tmp_path):
+    rows = [txn(f"t{n}", n, time) for n, time in enumerate([datetime.min, at(), datetime.max] * 2)]
+    data_dir = write_tables(tmp_path, bank_transactions=rows)
+    assert_same_rows(user_history_function(spark, data_dir), run_duckdb(data_dir, GAPS_AND_WEEKLY_PEAKS))
