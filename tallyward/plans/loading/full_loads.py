@@ -116,7 +116,7 @@ def compact_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     with Warehouse(spark, data_dir).publish() as release:
         for name, table in list(release.tables.items()):
-            if table.patches or table.appends:
+            if table.patches or table.appends or table.adopted_bytes is not None:
                 release.rewrite(name, release.read(name))
     in_use = [dict(table_name=name, folder=path) for name, table in release.tables.items() for path in table.folders]
     return constant_rows(spark, in_use, struct_of(table_name=TEXT, folder=TEXT))

@@ -22,6 +22,10 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._new_path(self.path_of(name)))
 
+    def size(self) -> int:
+        """The bytes of all files within."""
+        return self._files.getContentSummary(self._new_path(self.path)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._new_path(self.path_of(name)))
         try:

@@ -40,10 +40,12 @@ class StoredTable:
     """Where a table's rows lie: a base, folders appended to it, and patches that set or delete rows by key.
 
     With ``day_of``, the base has a folder per day of that column, and the files of each are ``sorted_by`` others.
+    A base that is shared with another table has ``adopted_bytes``, its size when the sharing began.
     """
 
     columns: dict[str, Any]
     base: str | None = None
+    adopted_bytes: int | None = None
     day_of: str | None = None
     sorted_by: Sequence[str] = ()
     appends: Sequence[str] = ()
@@ -99,6 +101,7 @@ class Release:
         return name in self.tables
 
     def read(self, name: str) -> DataFrame:
+        """The table as it now stands in this release; later changes do not show in the result."""
         return self.tables[name].read(self.spark)
 
     def create(self, name: str, schema: T.StructType) -> None:
@@ -110,11 +113,15 @@ class Release:
         self.tables.pop(name, None)
 
     def adopt(self, name: str, source: StoredTable, **more_columns: T.DataType) -> None:
-        """Start a missing table as a copy of ``source``, sharing its files, which are never changed.
+        """Start a missing table as a copy of ``source``. It shares the files, so those must stay as they are.
 
         Missing or not, the table gains any of ``more_columns`` that it lacks, null in the rows already written.
         """
         table = self.tables.get(name, source)
+        if table.adopted_bytes is not None and table.adopted_bytes != Folder(self.spark, table.base).size():
+            raise ValueError(f"{table.base} has changed since {name} was started from it")
+        if name not in self and table.base:
+            table = replace(table, adopted_bytes=Folder(self.spark, table.base).size())
         added = [T.StructField(*column) for column in more_columns.items() if column[0] not in table.schema.names]
         self.tables[name] = replace(table, columns=T.StructType([*table.schema, *added]).jsonValue())
 
@@ -205,6 +212,7 @@ class Warehouse:
         return Release(self.spark, self.folder.path, number, tables, saved["notes"])
 
     def read(self, name: str) -> DataFrame:
+        """The table as last published."""
         return self.current().read(name)
 
     @contextmanager

@@ -11,10 +11,12 @@ from tallyward.operators.regression import fit_logistic
 from tallyward.plans.credit import models
 from tallyward.plans.credit.duckdb_sql import CUSTOMER_FEATURES
 from tallyward.plans.credit.features import INSTABILITY_WEIGHTS
-from tallyward.plans.monitoring.anomalies import transaction_anomaly_model
+from tallyward.plans.monitoring import anomalies
 from tallyward.plans.monitoring.duckdb_sql import ALL_RULE_ALERTS
 from tallyward.plans.monitoring.peer_groups import user_peer_groups
 from tallyward.schemas import CREDIT_TABLES
+from tallyward.sources.tables import read_bank
+from tallyward.staging import stage
 from tests.support import at, run_duckdb, tuples, txn, user, values, write_tables
 
 SIMPLE_INPUTS = """
@@ -119,15 +121,24 @@ def test_anomalies_that_no_rule_flags_are_ranked_first(spark, tmp_path):
     usual = [txn(f"t{n}", dice.randint(15, 60), at(days=dice.uniform(0, 60)), f"u{n % 50}") for n in range(1_000)]
     planted = [txn(f"odd{n}", 3_000, at(days=61), f"u{n}") for n in range(3)] + [txn("flagged", 6_000, user_id="u9")]
     data_dir = write_tables(tmp_path, bank_users=users, bank_transactions=usual + planted)
-    ranked = tuples(transaction_anomaly_model(spark, data_dir), "rank_no", "txn_id", "main_reason")
+    ranked = tuples(anomalies.transaction_anomaly_model(spark, data_dir), "rank_no", "txn_id", "main_reason")
     assert [row[0] for row in ranked] == list(range(1, 12))
     assert {row[1] for row in ranked[:3]} == {"odd0", "odd1", "odd2"}
     assert all(row[2].startswith("amount") for row in ranked[:3])
     assert "flagged" not in [row[1] for row in ranked]
 
 
+def test_the_anomaly_score_is_the_mahalanobis_distance(spark, awkward_dir):
+    described = stage(anomalies.describe_unflagged(*read_bank(spark, awkward_dir)), "traits")
+    traits = described.toArrow().sort_by("txn_id").drop(list(anomalies.SHOWN)).to_pandas()
+    offsets = (traits - traits.mean()).fillna(0).to_numpy()
+    covariance = np.cov(offsets.T, bias=True) + anomalies.VARIANCE_FLOOR * np.eye(offsets.shape[1])
+    scored = tuples(anomalies.NormalBehaviour.fit(described).score(described), "txn_id", "anomaly_score")
+    assert [score for _, score in scored] == pytest.approx((offsets @ np.linalg.inv(covariance) * offsets).sum(1))
+
+
 def test_anomalies_are_scored_despite_odd_values_and_never_repeat_an_alert(spark, awkward_dir, empty_dir):
-    found = transaction_anomaly_model(spark, awkward_dir, normal_share=0.5).toArrow()
+    found = anomalies.transaction_anomaly_model(spark, awkward_dir, normal_share=0.5).toArrow()
     assert found.num_rows and np.isfinite(values(found, "anomaly_score")).all()
     assert not set(values(found, "txn_id")) & set(values(run_duckdb(awkward_dir, ALL_RULE_ALERTS), "txn_id"))
-    assert transaction_anomaly_model(spark, empty_dir).count() == 0
+    assert anomalies.transaction_anomaly_model(spark, empty_dir).count() == 0

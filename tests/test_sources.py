@@ -12,7 +12,7 @@ from tallyward.schemas import DOUBLE, INT, MONEY, TEXT, TIME, TRANSACTIONS, stru
 from tallyward.session import settings
 from tallyward.sources import warehouse as warehouse_module
 from tallyward.sources.delimited import read_delimited, write_delimited
-from tallyward.sources.tables import lookup_transactions, preview_table, read_table
+from tallyward.sources.tables import locate, lookup_transactions, preview_table, read_table
 from tallyward.staging import shared_folder, stage
 from tests.support import assert_same_rows, at, money, plan_of, table, tuples, txn, values, write_tables
 
@@ -92,6 +92,16 @@ def test_rows_must_keep_to_a_tables_types_and_key(spark, warehouse):
             release.upsert("a", pairs(spark, ("k", 1)), ["value"])
 
 
+def test_a_copy_refuses_to_go_on_once_its_source_has_changed(spark, tmp_path, warehouse):
+    source = locate(spark, write_tables(tmp_path, bank_transactions=[txn("a", 1)]), TRANSACTIONS)
+    for _ in range(2):
+        with warehouse.publish() as release:
+            release.adopt(TRANSACTIONS, source)
+    write_tables(tmp_path, bank_transactions=[txn("b", 1)])
+    with pytest.raises(ValueError, match="has changed"), warehouse.publish() as release:
+        release.adopt(TRANSACTIONS, source)
+
+
 def test_staged_rows_lie_in_the_shared_folder(spark):
     files = stage(spark.range(3), "trial").inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in name for name in files)
