@@ -6,7 +6,7 @@ and what a slice needs from earlier ones can be handed over as a small summary.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -54,17 +54,21 @@ def _arrival_tick(micros: Column | int) -> Column | int:
     return micros * 2 + 1
 
 
-def _leaving_tick(micros: Column | int, width: int) -> Column | int:
+def _leaving_tick(micros: Column | int, width: Column | int) -> Column | int:
     return (micros + width) * 2
 
 
 @dataclass(frozen=True)
 class Slices:
-    """The cuts of a table's hot keys. A row's slice follows from its own values, so a retried task finds the same."""
+    """The cuts of a table's hot keys. A row's slice follows from its own values, so a retried task finds the same.
+
+    Each hot key's last slice begins at ``end``, a tick after the table's newest row, and so holds no rows.
+    """
 
     timeline: Timeline
     schema: T.StructType
     cuts: Mapping[Any, Sequence[Cut]]
+    end: int | None = None
 
     @classmethod
     def plan(cls, rows: DataFrame, timeline: Timeline, widths: Iterable[int] = ()) -> Slices:
@@ -77,11 +81,14 @@ class Slices:
         places = _sampled_places(rows, timeline.key, timeline.time)
         if max(Counter(places).values(), default=0) > 1:
             places = _sampled_places(rows, *timeline)
-        cuts, widths = defaultdict(set), set(widths)
+        if not places:
+            return cls(timeline, rows.schema, {})
+        end = _arrival_tick(rows.agg(epoch_micros(F.max(timeline.time))).first()[0] + 1)
+        cuts, widths = {key: {Cut(end, *tiebreak)} for key, _, *tiebreak in places}, set(widths)
         for key, micros, *tiebreak in places:
             ticks = [_arrival_tick(micros), *[_leaving_tick(micros, width) for width in widths]]
-            cuts[key].update(Cut(tick, *tiebreak) for tick in ticks)
-        return cls(timeline, rows.schema, {key: sorted(cuts[key]) for key in sorted(cuts)})
+            cuts[key].update(Cut(tick, *tiebreak) for tick in ticks if tick < end)
+        return cls(timeline, rows.schema, {key: sorted(cuts[key]) for key in sorted(cuts)}, end)
 
     @property
     def group(self) -> list[str]:
@@ -119,6 +126,10 @@ class Slices:
         ticked = timed.withColumns({**ticks, _HOT_NO: self._hot_no})
         return ticked.withColumns({name: self._slice_at(F.col(name)) for name in ticks}).drop(_HOT_NO)
 
+    def leaves_in_time(self, width: Column) -> Column:
+        """Whether an assigned row drops out of a window of ``width`` microseconds before the rows end."""
+        return _leaving_tick(F.col(MICROS), width) < self.end
+
     def join(self, rows: DataFrame, lookup: DataFrame) -> DataFrame:
         """Inner-join assigned rows to a table keyed like them, reusing the shuffle of a window before it."""
         if self.cuts:

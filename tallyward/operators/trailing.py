@@ -184,7 +184,7 @@ def _with_leaving_copies(assigned: DataFrame, slices: Slices, terms: Sequence[_T
         if name not in (*slices.group, MICROS)
     }
     has_value = reduce(or_, [(width == term.width) & F.col(term.name).isNotNull() for term in terms])
-    kept = copies.where(is_own | (has_value & (F.col(_DESTINATION) > F.col(SLICE))))
+    kept = copies.where(is_own | (has_value & (F.col(_DESTINATION) > F.col(SLICE)) & slices.leaves_in_time(width)))
     return kept.withColumns({**slimmed, SLICE: F.col(_DESTINATION)}).drop(_DESTINATION)
 
 

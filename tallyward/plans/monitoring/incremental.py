@@ -9,14 +9,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import replace
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.functions.numbers import Number
-from tallyward.functions.times import run_timestamp, time_literal
+from tallyward.functions.times import EPOCH, run_timestamp, time_literal
 from tallyward.operators.merge import BEFORE, DELETED, differences, insert_ignore
 from tallyward.operators.skew import lookup_join, narrow_to
 from tallyward.plans.loading.changes import TRANSACTION, USER, deciding_changes, usable_changes
@@ -25,17 +25,23 @@ from tallyward.plans.monitoring.screening import FLAGGED_AT, alerts_of, find_ale
 from tallyward.schemas import MONEY_SUM, TRANSACTION_COLUMNS, TRANSACTIONS, USER_COLUMNS, USERS
 from tallyward.session import cached, concurrently
 from tallyward.sources.tables import locate, read_table
-from tallyward.sources.warehouse import Release, Warehouse
+from tallyward.sources.warehouse import Release, StoredTable, Warehouse
 
 ALERT_CHANGES = "alert_changes"
 PROFILE_ALERTS = "profile_alerts"
 PROFILE_ALERT_CHANGES = "profile_alert_changes"
 
 
+def period_of(transactions: DataFrame, margin: timedelta = timedelta(0)) -> tuple[Column, Column]:
+    """Two constants, which a scan can use, that enclose the transactions' times and a margin on either side."""
+    first, last = transactions.agg(F.min("txn_timestamp"), F.max("txn_timestamp")).first()
+    return time_literal(first or EPOCH) - F.lit(margin), time_literal(last or EPOCH) + F.lit(margin)
+
+
 @contextmanager
 def alert_revisions(
     alerts: DataFrame,
-    history: DataFrame,
+    history: StoredTable,
     users: DataFrame,
     rule: Rule,
     stamp: Column,
@@ -53,16 +59,13 @@ def alert_revisions(
     added = added.select(*TRANSACTION_COLUMNS)
     touched = added if removed is None else added.unionByName(removed.select(*TRANSACTION_COLUMNS))
     with cached(touched.groupBy("user_id").agg(F.min(time).alias("_first"), F.max(time).alias("_last"))) as spans:
-        first, last = spans.agg(F.min("_first"), F.max("_last")).first()
+        period = period_of(touched, rule.window)
 
         def near_changes(rows: DataFrame) -> DataFrame:
-            if first is not None:
-                # Constant bounds reach the scan, which can then skip whole files.
-                rows = rows.where((time > time_literal(first) - width) & (time < time_literal(last) + width))
-            spanned = lookup_join(rows, spans, "user_id", row_id="txn_id")
+            spanned = lookup_join(rows.where(time.between(*period)), spans, "user_id", row_id="txn_id")
             return spanned.where((time > F.col("_first") - width) & (time < F.col("_last") + width))
 
-        kept = near_changes(history.select(*TRANSACTION_COLUMNS))
+        kept = near_changes(history.read(alerts.sparkSession, period).select(*TRANSACTION_COLUMNS))
         if removed is not None:
             kept = kept.join(removed.select("txn_id"), "txn_id", "left_anti")
         affected = time >= F.col("_first")
@@ -121,13 +124,13 @@ def monitor_incremental(
     inserts = usable_changes(read_table(spark, data_dir, "bank_changes").where(F.col("op") == "insert"), TRANSACTION)
     with Warehouse(spark, target).publish() as release:
         release.adopt(TRANSACTIONS, locate(spark, data_dir, TRANSACTIONS))
-        history = release.read(TRANSACTIONS)
+        stored, history = release.tables[TRANSACTIONS], release.read(TRANSACTIONS)
         _, added = concurrently(
             spark,
             partial(ensure_alerts, release, history, users, rule, stamp),
             partial(release.append, TRANSACTIONS, insert_ignore(history, inserts, "txn_id", "change_seq")),
         )
-        with alert_revisions(release.read(rule.table), history, users, rule, stamp, added=added) as revisions:
+        with alert_revisions(release.read(rule.table), stored, users, rule, stamp, added=added) as revisions:
             logged = _apply_and_log(release, revisions, rule, stamp)
     new_ids = added.select("txn_id", F.lit(True).alias("is_new_txn"))
     return (
@@ -159,7 +162,7 @@ def monitor_corrections(
     changes = deciding_changes(read_table(spark, data_dir, "bank_changes"), TRANSACTION)
     with Warehouse(spark, target).publish() as release:
         release.adopt(TRANSACTIONS, locate(spark, data_dir, TRANSACTIONS))
-        history = release.read(TRANSACTIONS)
+        stored, history = release.tables[TRANSACTIONS], release.read(TRANSACTIONS)
         _, changes = concurrently(
             spark,
             partial(ensure_alerts, release, history, users, rule, stamp),
@@ -168,7 +171,7 @@ def monitor_corrections(
         alerts, added = release.read(rule.table), changes.where(~F.col(DELETED))
         with (
             cached(history.join(changes.select("txn_id"), "txn_id", "left_semi")) as removed,
-            alert_revisions(alerts, history, users, rule, stamp, added=added, removed=removed) as revisions,
+            alert_revisions(alerts, stored, users, rule, stamp, added=added, removed=removed) as revisions,
         ):
             logged = _apply_and_log(release, revisions, rule, stamp)
     return logged.select("txn_id", "alert_change", "old_sum", "new_sum")

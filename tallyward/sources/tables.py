@@ -6,16 +6,16 @@ A data folder either holds ``<name>.parquet`` files or folders, or is a warehous
 from __future__ import annotations
 
 import re
-from datetime import datetime, timedelta
+from datetime import datetime
 from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyward.functions.times import time_literal
+from tallyward.functions.times import MICROSECOND, time_literal
 from tallyward.schemas import SCHEMAS, TRANSACTIONS, USERS
-from tallyward.sources.warehouse import DAY, Release, StoredTable, Warehouse
+from tallyward.sources.warehouse import Release, StoredTable, Warehouse
 
 
 def locate(spark: SparkSession, data_dir: str, name: str) -> StoredTable:
@@ -78,8 +78,6 @@ def lookup_transactions(
     spark: SparkSession, data_dir: str, *, start: datetime, end: datetime, user_id: str | None = None
 ) -> DataFrame:
     """The transactions from ``start`` up to but not including ``end``, of one user or of all."""
-    days = F.col(DAY).between(start.date(), (end - timedelta(microseconds=1)).date())
-    time = F.col("txn_timestamp")
-    rows = locate(spark, data_dir, TRANSACTIONS).read(spark, days)
-    rows = rows.where((time >= time_literal(start)) & (time < time_literal(end)))
+    period = time_literal(start), time_literal(end - MICROSECOND)
+    rows = locate(spark, data_dir, TRANSACTIONS).read(spark, period).where(F.col("txn_timestamp").between(*period))
     return rows if user_id is None else rows.where(F.col("user_id") == user_id)

@@ -39,7 +39,8 @@ _PATCH_NO = "_patch_no"
 class StoredTable:
     """Where a table's rows lie: a base, folders appended to it, and patches that set or delete rows by key.
 
-    With ``day_of``, the base has a folder per day of that column, and the files of each are ``sorted_by`` others.
+    With ``day_of``, rows are stored with the ``DAY`` of that column and ``sorted_by`` others within it, and the base
+    has a folder per day. Spark skips Parquet data by dates, but not by timestamps without a zone.
     A base that is shared with another table has ``adopted_bytes``, its size when the sharing began.
     """
 
@@ -63,12 +64,19 @@ class StoredTable:
         """Every folder that the table still needs."""
         return [*filter(None, [self.base]), *self.appends, *self.patches]
 
-    def read(self, spark: SparkSession, days: Column | None = None) -> DataFrame:
-        """The current rows. ``days``, a test of ``DAY``, names the day folders worth opening, if there are any."""
+    @property
+    def file_schema(self) -> T.StructType:
+        """The columns of the base and the appends."""
+        return self.schema.add(DAY, T.DateType()) if self.day_of else self.schema
+
+    def read(self, spark: SparkSession, period: tuple[Column, Column] | None = None) -> DataFrame:
+        """The current rows. Given a ``period`` of two constant times, those of other days may be left out."""
         if self.day_of:
-            base = _read(spark, self.schema.add(DAY, T.DateType()), [self.base])
-            rows = (base if days is None else base.where(days)).drop(DAY)
-            rows = rows.unionByName(_read(spark, self.schema, self.appends))
+            base = _read(spark, self.file_schema, [self.base] if self.base else [])
+            rows = base.unionByName(_read(spark, self.file_schema, self.appends))
+            if period:
+                rows = rows.where(F.col(DAY).between(*[time.cast("date") for time in period]))
+            rows = rows.drop(DAY)
         else:
             rows = _read(spark, self.schema, [*filter(None, [self.base]), *self.appends])
         if not self.patches:
@@ -104,9 +112,9 @@ class Release:
         """The table as it now stands in this release; later changes do not show in the result."""
         return self.tables[name].read(self.spark)
 
-    def create(self, name: str, schema: T.StructType) -> None:
+    def create(self, name: str, schema: T.StructType, day_of: str | None = None) -> None:
         """Drop the table if there is one, and create it empty."""
-        self.tables[name] = StoredTable(schema.jsonValue())
+        self.tables[name] = StoredTable(schema.jsonValue(), day_of=day_of)
 
     def drop(self, name: str) -> None:
         """Leave the table, if there is one, out of this release and those that follow."""
@@ -152,8 +160,11 @@ class Release:
         if table.patches:
             # An appended row would stay hidden behind an earlier patch that deleted its key.
             return self.upsert(name, rows, table.key)
-        path, count = self._write(name, rows.select(_conformed(rows, table.schema))), table.append_count + 1
-        appends = self._folded(name, [*table.appends, path], count, partial(_read, self.spark, table.schema))
+        rows = rows.select(_conformed(rows, table.schema))
+        if table.day_of:
+            rows = rows.withColumn(DAY, F.col(table.day_of).cast("date")).sortWithinPartitions(DAY, *table.sorted_by)
+        path, count = self._write(name, rows), table.append_count + 1
+        appends = self._folded(name, [*table.appends, path], count, partial(_read, self.spark, table.file_schema))
         self.tables[name] = replace(table, appends=appends, append_count=count)
         return _read(self.spark, table.schema, [path])
 

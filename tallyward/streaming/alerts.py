@@ -14,7 +14,7 @@ from tallyward.functions.numbers import Number
 from tallyward.functions.times import run_timestamp
 from tallyward.operators.merge import unstored
 from tallyward.operators.skew import narrow_to
-from tallyward.plans.monitoring.incremental import alert_revisions, ensure_alerts
+from tallyward.plans.monitoring.incremental import alert_revisions, ensure_alerts, period_of
 from tallyward.plans.monitoring.rules import Rule, rolling_volume, row_rules, velocity
 from tallyward.plans.monitoring.screening import FLAGGED_AT, USER_TIMELINE, find_combined_alerts
 from tallyward.schemas import TRANSACTIONS, USERS
@@ -37,15 +37,17 @@ def watch_window_rule(
     def handle(release: Release, batch: DataFrame) -> None:
         stamp = run_timestamp()
         if history_table not in release:
+            release.create(history_table, batch.schema, day_of="txn_timestamp")
             # Alerts that another job left in the target are not those of this stream's history.
             release.notes.pop(rule.settings_note, None)
             ensure_alerts(release, release.append(history_table, batch.distinct()), users, rule, stamp)
             return
-        history = release.read(history_table)
-        ensure_alerts(release, history, users, rule, stamp)
-        added = release.append(history_table, unstored(batch.distinct(), history, "txn_id"))
+        ensure_alerts(release, release.read(history_table), users, rule, stamp)
+        history = release.tables[history_table]
+        same_days = history.read(release.spark, period_of(batch))
+        added = release.append(history_table, unstored(batch.distinct(), same_days, "txn_id"))
         with alert_revisions(release.read(rule.table), history, users, rule, stamp, added=added) as revisions:
-            # With user and time in the key, later batches skip the patches outside their period unread.
+            # With user and time in the key, later batches drop patches outside their period before merging them.
             release.upsert(rule.table, revisions, USER_TIMELINE)
 
     return run_stream(transactions, warehouse, rule.name, handle, poll_seconds=poll_seconds).read(rule.table)

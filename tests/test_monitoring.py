@@ -1,7 +1,11 @@
 """What monitoring jobs leave in their target: after a first run, a repeated one and a failed one."""
 
+from pathlib import Path
+
 import pytest
 
+from tallyward.functions.times import run_timestamp
+from tallyward.plans.loading.full_loads import transaction_store_by_day
 from tallyward.plans.monitoring import daily, incremental, review
 from tallyward.plans.monitoring.rules import profile_rules, rolling_volume
 from tallyward.plans.monitoring.screening import FLAGGED_AT, SOURCE_COLUMNS, find_alerts, find_combined_alerts
@@ -81,6 +85,19 @@ def test_an_increment_carries_on_from_a_daily_run_and_restamps_only_what_it_alte
     ]
 
 
+def test_an_increment_opens_only_the_days_near_it(spark, tmp_path, target, warehouse):
+    rows = [txn("far", 9_000), txn("near", 9_000, at(days=40))]
+    transaction_store_by_day(spark, write_tables(bank(tmp_path), bank_transactions=rows), target=target)
+    transactions, users = read_bank(spark, str(tmp_path))
+    added = spark.createDataFrame([txn("new", 1_000, at(days=41))], transactions.schema)
+    (far_day,) = Path(target).glob("*/*/day=2026-03-01/*.parquet")
+    far_day.write_text("corrupted for the test, so that opening it would fail")
+    rule, history = rolling_volume(), warehouse.current().tables[TRANSACTIONS]
+    alerts = find_alerts(transactions, users, rule)
+    with incremental.alert_revisions(alerts, history, users, rule, run_timestamp(), added=added) as revisions:
+        assert tuples(revisions, "txn_id", "rolling_30d_sum") == [("new", 10_000)]
+
+
 def test_alerts_are_not_revised_under_other_settings(spark, tmp_path, target):
     data_dir = bank(tmp_path, 10_000, bank_changes=[])
     daily.monitor_rolling_volume(spark, data_dir, target=target)
