@@ -3,6 +3,7 @@
 import itertools
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -69,6 +70,14 @@ def test_a_transaction_delivered_again_is_ignored(spark, tmp_path, job):
     assert values(job(spark, data_dir, files_per_batch=1), "txn_id") == ["a"]
 
 
+def test_windows_reach_across_batches_at_the_ends_of_the_calendar(spark, tmp_path):
+    write_tables(tmp_path, bank_users=[user()])
+    for batch in "ab":
+        rows = [txn(f"{batch}{end.year}", 5_000, end) for end in (datetime.min, datetime.max)]
+        data_dir = write_tables(tmp_path, bank_transactions=rows)
+    assert values(alerts.stream_rolling_volume(spark, data_dir, files_per_batch=1), "txn_id") == ["b1", "b9999"]
+
+
 def test_an_older_change_cannot_undo_a_delete(spark, tmp_path, target):
     data_dir = write_tables(tmp_path, bank_users=[user()], bank_transactions=[txn("a", 5)])
     for seq, op, expected in [(5, "delete", []), (4, "update", []), (6, "insert", [("u", 6, 1)])]:
