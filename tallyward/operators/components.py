@@ -6,36 +6,26 @@ chains included, by a constant factor, so the number of passes grows with the lo
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.draws import Draws
-from tallyward.operators.skew import lookup_join
-from tallyward.schemas import struct_of
+from tallyward.operators.skew import fits_broadcast, lookup_join
 from tallyward.staging import stage
 
-# Once no more edges than this remain, one task settles them sooner than a dozen further passes would.
-LAST_PASS_EDGES = 100_000
-
 
-def connected_components(edges: DataFrame, last_pass_edges: int = LAST_PASS_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """For edges in columns ``a`` and ``b``: each ``vertex`` that has a neighbour, and its ``component``.
 
     A component is named after one of its vertices, but which one is left open.
     """
     merges = []
     edges = stage(_simplified(edges), "edges")
-    while edges.count() > last_pass_edges:
+    while not edges.isEmpty():
         merges.append(stage(_merge_with_neighbour(edges, seed=len(merges)), "merges"))
         edges = stage(_simplified(_renamed(edges, merges[-1])), "edges")
 
-    vertex_type = edges.schema["a"].dataType
-    settled = edges.coalesce(1).mapInPandas(_settle, struct_of(vertex=vertex_type, component=vertex_type))
-    components = stage(settled, "components")
+    components = (merges.pop() if merges else edges).toDF("vertex", "component")
     for merged in reversed(merges):
         joined = lookup_join(merged, components.toDF("into", "component"), "into", "left", row_id="vertex")
         components = stage(joined.select("vertex", F.coalesce("component", "into").alias("component")), "components")
@@ -56,20 +46,8 @@ def _merge_with_neighbour(edges: DataFrame, seed: int) -> DataFrame:
 
 def _renamed(edges: DataFrame, merged: DataFrame) -> DataFrame:
     """The edges between merged vertices. A hub's edges are told apart, and so salted, by their other end."""
-    half = lookup_join(edges, merged.toDF("a", "new_a"), "a", row_id="b").select("new_a", "b").distinct()
-    whole = lookup_join(stage(half, "edges"), merged.toDF("b", "new_b"), "b", row_id="new_a")
+    half = lookup_join(edges, merged.toDF("a", "new_a"), "a", row_id="b").select("new_a", "b")
+    if not fits_broadcast(merged):
+        half = stage(half.distinct(), "edges")
+    whole = lookup_join(half, merged.toDF("b", "new_b"), "b", row_id="new_a")
     return whole.select(F.col("new_a").alias("a"), F.col("new_b").alias("b"))
-
-
-def _settle(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Label a bounded remainder of the graph by hooking trees to their lowest neighbour and flattening them."""
-    frames = list(batches)
-    if not frames:
-        return
-    ends, vertices = pd.factorize(pd.concat(frames)[["a", "b"]].to_numpy().ravel())
-    a, b, root = ends[0::2], ends[1::2], np.arange(len(vertices))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root != root[root]).any():
-            root = root[root]
-    yield pd.DataFrame({"vertex": vertices, "component": vertices[root]})

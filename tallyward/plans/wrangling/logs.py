@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.numbers import total
 from tallyward.functions.parsing import extract_field, to_number, to_timestamp
-from tallyward.operators.components import LAST_PASS_EDGES, connected_components
+from tallyward.operators.components import connected_components
 from tallyward.operators.skew import fan_out, lookup_join
 from tallyward.schemas import MONEY, MONEY_SUM
 from tallyward.sources.tables import read_table
@@ -78,7 +78,7 @@ def log_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def linked_log_users(spark: SparkSession, data_dir: str, *, last_pass_edges: int = LAST_PASS_EDGES) -> DataFrame:
+def linked_log_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the users who share an address, directly or through others; a group goes by its lowest user name.
 
     Linking each user to just the lowest user of an address gives the same groups as linking all its users to
@@ -88,7 +88,7 @@ def linked_log_users(spark: SparkSession, data_dir: str, *, last_pass_edges: int
     seen = stage(seen, "addresses").where(F.col("user_name").isNotNull())
     lowest = seen.where(F.col("ip").isNotNull()).groupBy("ip").agg(F.min("user_name").alias("b"))
     edges = lookup_join(seen, lowest, "ip", row_id="user_name").select(F.col("user_name").alias("a"), "b")
-    linked = connected_components(edges, last_pass_edges).withColumnRenamed("vertex", "user_name")
+    linked = connected_components(edges).withColumnRenamed("vertex", "user_name")
     groups = linked.groupBy("component").agg(F.min("user_name").alias("group_id"), F.count("*").alias("group_size"))
     grouped = lookup_join(linked, groups, "component", row_id="user_name")
     return (

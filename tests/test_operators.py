@@ -143,11 +143,10 @@ def test_reconciling_counts_repeats_and_forgives_last_digits(spark):
     assert tuples(reconcile(a, b)) == [(3, 1, 2)]
 
 
-@pytest.mark.parametrize("last_pass_edges", [15, 10_000])
-def test_components_of_a_chain_a_star_and_a_cycle(spark, last_pass_edges):
+def test_components_of_a_chain_a_star_and_a_cycle(spark):
     chain, star, cycle = Random(0).sample(range(120), 120), range(200, 260), [300, 301, 302]
     edges = [*zip(chain, chain[1:]), *[(230, leaf) for leaf in star], *zip(cycle, cycle[1:] + cycle[:1]), (400, 400)]
     members = {}
-    for vertex, component in tuples(connected_components(table(spark, edges, a=INT, b=INT), last_pass_edges)):
+    for vertex, component in tuples(connected_components(table(spark, edges, a=INT, b=INT))):
         members.setdefault(component, []).append(vertex)
     assert sorted(members.values()) == [sorted(chain), list(star), cycle]

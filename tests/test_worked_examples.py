@@ -71,5 +71,5 @@ def test_a_log_summary_counts_bad_fields_but_not_missing_ones(spark, tmp_path):
 
 
 def test_linked_users_are_the_same_when_the_graph_is_contracted_first(spark, at_scale, awkward_dir):
-    linked = logs.linked_log_users(spark, awkward_dir, last_pass_edges=10)
+    linked = logs.linked_log_users(spark, awkward_dir)
     assert_same_rows(linked, run_duckdb(awkward_dir, LINKED_USERS))
