@@ -57,7 +57,8 @@ def sample_pieces(rows: DataFrame) -> PieceSample | None:
     piece_rows = max(row_count // pieces, hot_rows // PIECES_PER_TASK, 1)
     per_piece = min(SAMPLED_PER_PIECE, piece_rows)
     fraction = per_piece / piece_rows
-    return PieceSample(rows.sample(fraction, seed=0), per_piece, max(2 * per_piece, hot_rows * fraction))
+    # The seed is honoured only when the fraction is a keyword too.
+    return PieceSample(rows.sample(fraction=fraction, seed=0), per_piece, max(2 * per_piece, hot_rows * fraction))
 
 
 def estimated_bytes(rows: DataFrame) -> int:
