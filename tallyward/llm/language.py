@@ -36,14 +36,19 @@ def fit_language_model(
     The sample has up to ``per_language`` texts of each language and ``max_documents`` in all, and each gives an
     excerpt from a random place. It depends only on the texts and the ``seed``, so reruns learn the same weights.
     """
+    labelled = labelled.select(F.col("lang").cast("string"), "text").where(F.col("lang").isNotNull())
+    # No more languages than documents can be in the sample, which bounds this broadcast.
+    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_documents)
     draws, raw = Draws(seed, "text"), F.col("text").cast("binary")
+    # Drawing lots within the tasks first spares a language's ranking all but a few more texts than it needs.
+    is_shortlisted = F.pmod(draws.bits("shortlist"), "count") < 2 * per_language
     offset = F.pmod(draws.bits("excerpt"), F.greatest(F.length(raw) - EXCERPT_BYTES, F.lit(0)) + 1).cast("int")
-    excerpts = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER)).select(
-        F.col("lang").cast("string"),
-        draws.bits("sample").alias("lot"),
-        F.substring(raw, offset + 1, EXCERPT_BYTES).alias("excerpt"),
+    excerpts = (
+        labelled.join(F.broadcast(sizes), "lang")
+        .where(is_shortlisted & F.col("text").rlike(_LETTER))
+        .select("lang", draws.bits("sample").alias("lot"), F.substring(raw, offset + 1, EXCERPT_BYTES).alias("excerpt"))
     )
-    ranked = top_n_per_group(excerpts, ["lang"], ["lot"], per_language)
+    ranked = top_n_per_group(excerpts.distinct(), ["lang"], ["lot"], per_language)
     sample = ranked.orderBy("rank_no", "lang").limit(max_documents).toArrow()
     if not sample.num_rows:
         return LanguageModel([], None)
