@@ -1,118 +1,97 @@
-"""Running a caller's pandas function over each key's time-ordered history, for what no window can express."""
+"""Running a caller's pandas function over each key's time-ordered history, for what no window can express.
+
+A history is never shortened. Either the function gets all of it at once, or it declares a small state that stands
+for earlier rows; only then is a history handed over in parts, and a hot key's parts to different tasks.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import timedelta
-from itertools import pairwise
+from functools import reduce
+from itertools import accumulate, groupby, pairwise
+from typing import Any, NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tallyward.functions.numbers import or_zero
-from tallyward.functions.times import in_micros
-from tallyward.operators.slices import MICROS, SLICE, Slices, Timeline, leaving_slice
+from tallyward.operators.slices import SLICE, Slices, Timeline
+from tallyward.schemas import INT
 from tallyward.session import task_count
 
-POSITION = "position"
-_IS_CONTEXT = "_is_context"
-_OPENS = "_opens"
-_CLOSES = "_closes"
+_STATE = "_state"
+_ROWS_PER_BATCH = 10_000
+
+Result = pd.DataFrame | Mapping[str, Sequence[Any]]
+
+
+class Carry(NamedTuple):
+    """How a state stands for consecutive rows of a history.
+
+    ``summarise`` gives the state of a part, and ``merge`` that of an earlier and a later state together, which must
+    equal the state of their rows taken as one part. A state of more than ``max_bytes`` fails the job.
+    """
+
+    summarise: Callable[[pd.DataFrame], Any]
+    merge: Callable[[Any, Any], Any]
+    max_bytes: int = 64 << 20
 
 
 @dataclass(frozen=True)
 class HistoryFunction:
-    """A function of one key's history, with what it takes to split a history too long for one task.
-
-    A long history arrives in parts. Each is led by context, whose results are discarded: the row just before
-    the part and at least the rows less than ``lookback`` older.
+    """A function of one key's history.
 
     Attributes:
-        compute: gets a frame of rows, oldest first, whose ``position`` column counts the key's rows from 1. It
-            returns a frame, or a dict of arrays, with the columns of ``schema`` and one value per row.
-        needed_later: keeps the context small. Given a part, it returns a mask of the rows that can still affect
-            a later row's result.
+        compute: gets a frame of rows, oldest first, and returns a frame or a dict of arrays with the columns of
+            ``schema`` and any number of rows. With a ``carry`` it gets a part of the history and, as a second
+            argument, the state of all rows before it, or ``None`` at the start.
+        carry: lets a history of any length be split.
+        max_rows: without a ``carry``, a longer history fails the job rather than the task's memory.
         inputs: SQL expressions for what the functions see besides key, time and tiebreak; by default, every column.
-        outputs: SQL expressions that finish the results. With ``inputs``, they can hand Python plain integers,
-            which are many times faster there than decimals.
-        part_rows: about how many new rows a part holds at most, which bounds the memory that Python needs.
+        outputs: SQL expressions over the key and ``schema`` that finish the results. With ``inputs``, they can hand
+            Python plain integers, which are many times faster there than decimals.
     """
 
-    compute: Callable[[pd.DataFrame], pd.DataFrame | Mapping[str, np.ndarray]]
+    compute: Callable[..., Result]
     schema: T.StructType
-    lookback: timedelta
-    needed_later: Callable[[pd.DataFrame], np.ndarray] | None = None
+    carry: Carry | None = None
+    max_rows: int = 1_000_000
     inputs: Sequence[str] | None = None
     outputs: Sequence[str] | None = None
-    part_rows: int = 500_000
 
 
 def apply_to_histories(rows: DataFrame, timeline: Timeline, function: HistoryFunction) -> DataFrame:
-    """For every row, its tiebreak and key followed by the columns that ``function`` computes."""
+    """The rows that ``function`` returns for each history, led by its key."""
     if function.inputs is not None:
         rows = rows.selectExpr(*timeline, *function.inputs)
-    slices, task = Slices.plan(rows, timeline), _Task(function, timeline, [*rows.columns, POSITION])
-    assigned = slices.assign(rows, [in_micros(function.lookback)])
-    members = assigned.withColumns({POSITION: F.lit(0).cast("long"), _IS_CONTEXT: F.lit(False)})
+    slices = Slices.plan(rows, timeline) if function.carry else Slices(timeline, rows.schema, {})
+    task = _Task(function, rows.schema[timeline.key], rows.columns)
+
+    def in_order(members: DataFrame) -> DataFrame:
+        # Python costs more per row than the size of a shuffle suggests, so the number of tasks is fixed.
+        placed = members.repartition(task_count(rows.sparkSession), *slices.group)
+        return placed.sortWithinPartitions(*slices.group, timeline.time, timeline.tiebreak)
+
+    members = slices.assign(rows).select(*rows.columns, SLICE)
     if slices.cuts:
-        members = _counted_from_slice_start(members, slices)
-        members = members.unionByName(_context(members.where(slices.is_hot), slices, task))
-    schema = T.StructType([*[rows.schema[name] for name in task.identity], *function.schema])
-    computed = _map_frames(_in_order(members, slices).select(*task.shown, _IS_CONTEXT, _OPENS), task.compute, schema)
-    return computed.selectExpr(*task.identity, *(function.outputs or function.schema.names))
-
-
-def _counted_from_slice_start(members: DataFrame, slices: Slices) -> DataFrame:
-    """Set ``position`` to the number of the key's rows in earlier slices."""
-    sizes = members.where(slices.is_hot).groupBy(*slices.group).count()
-    earlier = F.sum("count").over(slices.across) - F.col("count")
-    counted = slices.attach(members, sizes.select(*slices.group, earlier.alias("_earlier")))
-    return counted.withColumn(POSITION, or_zero("_earlier")).drop("_earlier")
-
-
-def _in_order(members: DataFrame, slices: Slices) -> DataFrame:
-    """The rows slice by slice and oldest first, with their final positions and each slice's two ends marked."""
-    # Python costs more per row than the size of a shuffle suggests, so the number of tasks is fixed.
-    placed = members.repartition(task_count(members.sparkSession), *slices.group).withColumns(
-        {
-            POSITION: F.col(POSITION) + F.count_if(~F.col(_IS_CONTEXT)).over(slices.so_far),
-            _OPENS: F.row_number().over(slices.in_order) == 1,
-            _CLOSES: F.lead(MICROS).over(slices.in_order).isNull(),
-        }
-    )
-    return placed.sortWithinPartitions(*slices.group, MICROS, slices.timeline.tiebreak)
-
-
-def _context(hot: DataFrame, slices: Slices, task: _Task) -> DataFrame:
-    """Copies of the rows that later slices need, addressed to those slices."""
-    senders = _in_order(hot, slices)
-    if task.function.needed_later is not None:
-        senders = _map_frames(senders, task.keep_needed, senders.schema)
-    following = F.col(SLICE) + 1
-    reach = F.greatest(leaving_slice(in_micros(task.function.lookback)), F.when(F.col(_CLOSES), following))
-    return (
-        senders.withColumn("_reach", reach)
-        .withColumn(SLICE, F.explode(F.when(F.col("_reach") >= following, F.sequence(following, "_reach"))))
-        .withColumn(_IS_CONTEXT, F.lit(True))
-        .select(hot.columns)
-    )
-
-
-def _map_frames(rows: DataFrame, function: Callable[..., Iterator[pd.DataFrame]], schema: T.StructType) -> DataFrame:
-    """As ``mapInPandas``, whose nanoseconds would fail the job on any time before 1677 or after 2262."""
-    arrow_schema = to_arrow_schema(schema)
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for frame in function(batch.to_pandas() for batch in batches):
-            yield pa.RecordBatch.from_pandas(frame, arrow_schema, preserve_index=False).replace_schema_metadata()
-
-    return rows.mapInArrow(run, schema)
+        summaries = in_order(members.where(slices.is_hot)).mapInArrow(task.summarise_slices, task.states)
+        openings = summaries.groupBy(timeline.key).applyInArrow(lambda each: task.open_slices(each), task.states)
+        # A state has no time, and so comes before the rows of its slice.
+        members = members.unionByName(openings, allowMissingColumns=True)
+    computed = in_order(members).mapInArrow(task.compute, task.results)
+    return computed.selectExpr(*function.outputs) if function.outputs else computed
+
+
+class _Part(NamedTuple):
+    key: Any
+    slice: int
+    opening: bytes | None
+    rows: pd.DataFrame
 
 
 @dataclass(frozen=True)
@@ -120,55 +99,87 @@ class _Task:
     """What runs in Python on a task's sorted rows, of which the caller's functions see the ``shown`` columns."""
 
     function: HistoryFunction
-    timeline: Timeline
+    key: T.StructField
     shown: list[str]
 
     @property
-    def identity(self) -> list[str]:
-        return [self.timeline.tiebreak, self.timeline.key]
-
-    def compute(self, batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in self._frames(batches):
-            results = [self.function.compute(part) for part in _parts(frame[self.shown], frame[_OPENS])]
-            added = {name: np.concatenate([found[name] for found in results]) for name in self.function.schema.names}
-            yield frame[self.identity].assign(**added)[~frame[_IS_CONTEXT]]
-
-    def keep_needed(self, batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in self._frames(batches):
-            yield from (self._as_context(part) for part in _parts(frame, frame[_OPENS]) if part[_CLOSES].iloc[-1])
-
-    def _as_context(self, part: pd.DataFrame) -> pd.DataFrame:
-        """The rows of a part that those after it need."""
-        times = part[self.timeline.time].to_numpy()
-        needed = times > times[-1] - np.timedelta64(self.function.lookback)
-        if self.function.needed_later is not None:
-            needed &= self.function.needed_later(part[self.shown])
-        needed[-1] = True
-        return part[needed].assign(**{_IS_CONTEXT: True, _OPENS: np.arange(needed.sum()) == 0})
-
-    def _frames(self, batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Regroup batches to end where a slice ends. One that goes on too long is broken off, and led by context."""
-        held, new_rows = [], 0
+    def states(self) -> T.StructType:
+        return T.StructType().add(self.key.name, self.key.dataType).add(SLICE, INT).add(_STATE, T.BinaryType())
+
+    @property
+    def results(self) -> T.StructType:
+        return T.StructType([self.key, *[column for column in self.function.schema if column.name != self.key.name]])
+
+    def summarise_slices(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The state of each slice on its own."""
+        summarise, merge, _ = self.function.carry
+        for (key, number), parts in self._slices(batches):
+            state = reduce(merge, (summarise(part.rows) for part in parts))
+            yield pa.record_batch([[key], [number], [self._saved(key, state)]], to_arrow_schema(self.states))
+
+    def open_slices(self, summaries: pa.Table) -> pa.Table:
+        """For each but the first of one key's slices, the state of all those before it."""
+        summaries = summaries.sort_by(SLICE)
+        states = accumulate(map(cloudpickle.loads, summaries[_STATE].to_pylist()[:-1]), self.function.carry.merge)
+        saved = [self._saved(summaries[self.key.name][0], state) for state in states]
+        return summaries.slice(1).drop(_STATE).append_column(_STATE, pa.array(saved, pa.binary()))
+
+    def compute(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, found, schema = [], [], to_arrow_schema(self.results)
+
+        def batch() -> pa.RecordBatch:
+            columns = [keys, *(np.concatenate([each[name] for each in found]) for name in schema.names[1:])]
+            return pa.record_batch([pa.array(*typed, from_pandas=True) for typed in zip(columns, schema.types)], schema)
+
+        for (key, _), parts in self._slices(batches):
+            for result in self._in_parts(parts) if self.function.carry else [self._at_once(parts)]:
+                if size := len(result[self.function.schema.names[0]]):
+                    keys += [key] * size
+                    found.append(result)
+                if len(keys) >= _ROWS_PER_BATCH:
+                    yield batch()
+                    keys, found = [], []
+        if keys:
+            yield batch()
+
+    def _in_parts(self, parts: Iterator[_Part]) -> Iterator[Result]:
+        summarise, merge, _ = self.function.carry
+        earlier = next(parts)
+        state = None if earlier.opening is None else cloudpickle.loads(earlier.opening)
+        yield self.function.compute(earlier.rows, state)
+        for part in parts:
+            state = summarise(earlier.rows) if state is None else merge(state, summarise(earlier.rows))
+            yield self.function.compute(part.rows, state)
+            earlier = part
+
+    def _at_once(self, parts: Iterator[_Part]) -> Result:
+        frames, limit = [], self.function.max_rows
+        for part in parts:
+            frames.append(part.rows)
+            if sum(map(len, frames)) > limit:
+                raise ValueError(f"the history of {part.key} has over {limit} rows; the function needs a carry")
+        return self.function.compute(pd.concat(frames, ignore_index=True))
+
+    def _slices(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[Any, int], Iterator[_Part]]]:
+        return groupby(self._parts(batches), key=lambda part: (part.key, part.slice))
+
+    def _parts(self, batches: Iterable[pa.RecordBatch]) -> Iterator[_Part]:
+        """The rows of each batch, cut where a new slice begins."""
+        openings = {}
         for batch in batches:
-            if batch[_OPENS].any():
-                last_opening = np.flatnonzero(batch[_OPENS])[-1]
-                if held or last_opening:
-                    yield _joined([*held, batch.iloc[:last_opening]])
-                held, new_rows, batch = [], 0, batch.iloc[last_opening:]
-            elif new_rows >= max(self.function.part_rows, len(held[0])):
-                part = _joined(held)
-                yield part
-                held, new_rows = [self._as_context(part)], 0
-            held.append(batch)
-            new_rows += len(batch)
-        if held:
-            yield _joined(held)
-
-
-def _joined(frames: Iterable[pd.DataFrame]) -> pd.DataFrame:
-    return pd.concat([frame for frame in frames if len(frame)], ignore_index=True)
-
-
-def _parts(frame: pd.DataFrame, opens: pd.Series) -> Iterator[pd.DataFrame]:
-    for start, stop in pairwise([*np.flatnonzero(opens), len(frame)]):
-        yield frame.iloc[start:stop]
+            if _STATE in batch.schema.names:
+                for key, number, state in zip(*batch.select(self.states.names).drop_null().to_pydict().values()):
+                    openings[key, number] = state
+                batch = batch.filter(batch[_STATE].is_null())
+            frame = batch.select(self.shown).to_pandas()
+            keys, numbers = frame[self.key.name].to_numpy(), batch[SLICE].to_numpy()
+            changes = np.flatnonzero((keys[1:] != keys[:-1]) | (numbers[1:] != numbers[:-1])) + 1
+            for start, stop in pairwise([0, *changes, len(frame)] if len(frame) else []):
+                place = batch[self.key.name][start].as_py(), int(numbers[start])
+                yield _Part(*place, openings.pop(place, None), frame.iloc[start:stop])
+
+    def _saved(self, key: Any, state: Any) -> bytes:
+        saved, limit = cloudpickle.dumps(state), self.function.carry.max_bytes
+        if len(saved) > limit:
+            raise ValueError(f"the state of {key} has grown beyond {limit} bytes")
+        return saved

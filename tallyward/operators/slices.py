@@ -77,13 +77,14 @@ class Slices:
         Each cut is repeated at every window width (in microseconds) later on, so that the rows of a burst
         leave their windows across as many slices as they arrived in.
         """
+        size, newest = rows.agg(F.count("*"), epoch_micros(F.max(timeline.time))).first()
         # The tiebreak is usually the largest column, so it is read only if an instant turns out to be crowded.
-        places = _sampled_places(rows, timeline.key, timeline.time)
+        places = _sampled_places(rows, size, timeline.key, timeline.time)
         if max(Counter(places).values(), default=0) > 1:
-            places = _sampled_places(rows, *timeline)
+            places = _sampled_places(rows, size, *timeline)
         if not places:
             return cls(timeline, rows.schema, {})
-        end = _arrival_tick(rows.agg(epoch_micros(F.max(timeline.time))).first()[0] + 1)
+        end = _arrival_tick(newest + 1)
         cuts, widths = {key: {Cut(end, *tiebreak)} for key, _, *tiebreak in places}, set(widths)
         for key, micros, *tiebreak in places:
             ticks = [_arrival_tick(micros), *[_leaving_tick(micros, width) for width in widths]]
@@ -182,9 +183,9 @@ def _bisect(highest: int, holds: Callable[[Column], Column], then: Callable[[Col
     return F.aggregate(bits, F.lit(0), try_bit, then)
 
 
-def _sampled_places(rows: DataFrame, key: str, time: str, *tiebreak: str) -> list[Row]:
+def _sampled_places(rows: DataFrame, row_count: int, key: str, time: str, *tiebreak: str) -> list[Row]:
     """These columns of the rows that should begin a new slice: at most one per piece of the table."""
-    sample = sample_pieces(rows.select(key, time, *tiebreak))
+    sample = sample_pieces(rows.select(key, time, *tiebreak), row_count)
     if sample is None:
         return []
     history = Window.partitionBy(key)

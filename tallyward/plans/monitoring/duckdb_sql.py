@@ -26,7 +26,7 @@ def _window_sum(value: str, hours: int, result_type: str = "DECIMAL(22, 2)") ->
     return f"({earlier} + sum({value}) OVER {_SAME_INSTANT})::{result_type}"
 
 
-def _volumes(transactions: str) -> str:
+def volumes_of(transactions: str) -> str:
     volume = _window_sum("txn_amount", 720)
     return f"SELECT {_SOURCE}, {volume} AS rolling_30d_sum FROM {transactions} JOIN bank_users USING (user_id)"
 
@@ -50,7 +50,7 @@ def _flags(rows: str, rules: tuple[str, ...]) -> str:
     return "\nUNION ALL ".join(f"SELECT '{r}' AS rule_name, {columns} FROM {rows} WHERE {_TESTS[r]}" for r in rules)
 
 
-WITH_VOLUMES = f"""WITH volumes AS ({_volumes("bank_transactions")}),
+WITH_VOLUMES = f"""WITH volumes AS ({volumes_of("bank_transactions")}),
 alerts AS (SELECT * FROM volumes WHERE {_TESTS["rolling_volume"]})"""
 
 _WITH_FEATURES = f"""{WITH_VOLUMES}, features AS (
@@ -245,7 +245,7 @@ ALERTS_FROM_NEW_TRANSACTIONS = f"""{WITH_VOLUMES}, arrivals AS (
     WHERE entity = 'transaction' AND op = 'insert' AND row_key NOT IN (SELECT txn_id FROM bank_transactions)
       AND txn_row.user_id IS NOT NULL AND txn_row.txn_amount IS NOT NULL AND txn_row.txn_timestamp IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY row_key ORDER BY change_seq) = 1
-), afterwards AS ({_volumes("(FROM bank_transactions UNION ALL FROM arrivals)")})
+), afterwards AS ({volumes_of("(FROM bank_transactions UNION ALL FROM arrivals)")})
 SELECT txn_id, a.user_id, a.txn_timestamp, a.rolling_30d_sum, b.rolling_30d_sum AS previous_sum,
        txn_id IN (SELECT txn_id FROM arrivals) AS is_new_txn
 FROM afterwards AS a LEFT JOIN alerts AS b USING (txn_id)
@@ -253,7 +253,7 @@ WHERE a.rolling_30d_sum >= 10000 AND a.rolling_30d_sum IS DISTINCT FROM b.rollin
 """
 
 CORRECTED_ALERTS = f"""{WITH_VOLUMES}, {MERGED_TABLES},
-afterwards AS (FROM ({_volumes("merged_transactions")}) WHERE rolling_30d_sum >= 10000)
+afterwards AS (FROM ({volumes_of("merged_transactions")}) WHERE rolling_30d_sum >= 10000)
 SELECT txn_id, CASE WHEN old_sum IS NULL THEN 'raised' WHEN new_sum IS NULL THEN 'withdrawn' ELSE 'changed' END
        AS alert_change, old_sum, new_sum
 FROM (SELECT txn_id, rolling_30d_sum AS old_sum FROM alerts)
@@ -268,3 +268,37 @@ SELECT rule_name, txn_id, user_id, 'raised' AS alert_change FROM (FROM later EXC
 UNION ALL
 SELECT rule_name, txn_id, user_id, 'withdrawn' FROM (FROM earlier EXCEPT FROM later)
 """
+
+LIFETIME_VOLUME_LEVELS = """WITH summed AS (
+    SELECT *, row_number() OVER history AS txn_no, (sum(txn_amount) OVER history)::DECIMAL(22, 2) AS lifetime_sum
+    FROM bank_transactions WINDOW history AS (PARTITION BY user_id ORDER BY txn_timestamp, txn_id)
+), levels AS (SELECT (10000::HUGEINT << doublings)::DECIMAL(22, 2) AS volume_level FROM range(50) AS t(doublings))
+SELECT user_id, volume_level, txn_id, txn_no, txn_timestamp, lifetime_sum
+FROM summed JOIN levels ON lifetime_sum >= volume_level
+QUALIFY txn_no = min(txn_no) OVER (PARTITION BY user_id, volume_level)
+"""
+
+
+def _evidence(rule: str, hours: int, counting: str = "true") -> str:
+    return f"""
+    SELECT '{rule}' AS rule_name, *, {_window_sum("1", hours, "BIGINT")} AS window_count,
+           {_window_sum("txn_amount", hours)} AS window_amount,
+           coalesce(min(txn_timestamp) OVER {_earlier_instants(hours)}, txn_timestamp) AS window_first_time
+    FROM bank_transactions WHERE {counting}"""
+
+
+REVIEWED_ALERTS = f"""WITH flagged AS (
+    SELECT *, window_count::DECIMAL(22, 2) AS feature_value FROM ({_evidence("velocity", 24)}) WHERE window_count >= 5
+    UNION ALL
+    SELECT *, window_amount FROM ({_evidence("withdrawal_spike", 168, "transaction_type = 'withdrawal'")})
+    WHERE window_amount >= 3000
+    UNION ALL
+    SELECT 'large_single_txn', *, 1, txn_amount, txn_timestamp, txn_amount FROM bank_transactions
+    WHERE txn_amount >= 5000
+)
+SELECT rule_name,
+       row_number() OVER (PARTITION BY rule_name ORDER BY feature_value DESC, txn_timestamp, txn_id) AS rank_no,
+       txn_id, user_id, first_name || ' ' || last_name AS customer, txn_amount, transaction_type, txn_timestamp,
+       feature_value, window_count, window_amount, window_first_time
+FROM flagged JOIN bank_users USING (user_id)
+"""

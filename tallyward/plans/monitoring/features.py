@@ -3,20 +3,25 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from decimal import Decimal
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyward.operators.histories import POSITION, HistoryFunction, apply_to_histories
+from tallyward.operators.histories import Carry, HistoryFunction, apply_to_histories
 from tallyward.operators.trailing import rolling_count, rolling_sum, with_trailing
 from tallyward.plans.monitoring.rules import frequency, is_type, volume
 from tallyward.plans.monitoring.screening import USER_TIMELINE
-from tallyward.schemas import BIGINT, TRANSACTIONS, struct_of
+from tallyward.schemas import BIGINT, MONEY_SUM, TEXT, TIME, TRANSACTIONS, struct_of
 from tallyward.sources.tables import read_table
 
 WEEK = timedelta(days=7)
+FIRST_LEVEL = 10_000
+
+_IN_CENTS = ["CAST(txn_amount * 100 AS BIGINT) AS cents"]
 
 
 def rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,13 +37,35 @@ def rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return measured.select("txn_id", "user_id", "txn_timestamp", *features)
 
 
-def _gap_and_weekly_peak(history: pd.DataFrame) -> dict[str, np.ndarray]:
-    times = history["txn_timestamp"].to_numpy("datetime64[us]")
-    oldest = np.searchsorted(times, times - np.timedelta64(WEEK), side="right")
+class _Recent(NamedTuple):
+    """A number of transactions, and the times and amounts of some of them, the last included."""
+
+    count: int
+    times: np.ndarray
+    cents: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pd.DataFrame) -> _Recent:
+        return cls(len(rows), rows["txn_timestamp"].to_numpy("datetime64[us]"), rows["cents"].to_numpy())
+
+    def followed_by(self, later: _Recent) -> _Recent:
+        return _Recent(self.count + later.count, np.append(self.times, later.times), np.append(self.cents, later.cents))
+
+    def thinned(self) -> _Recent:
+        """Without the amounts that are a week old or that a later one reaches, and so can be no maximum again."""
+        later_peaks = np.maximum.accumulate(self.cents[::-1])[::-1]
+        kept = np.append(self.cents[:-1] > later_peaks[1:], True) & (self.times > self.times[-1] - np.timedelta64(WEEK))
+        return _Recent(self.count, self.times[kept], self.cents[kept])
+
+
+def _gap_and_weekly_peak(rows: pd.DataFrame, earlier: _Recent | None) -> dict[str, np.ndarray]:
+    count, times, cents = earlier.followed_by(_Recent.of(rows)) if earlier else _Recent.of(rows)
+    oldest, own = np.searchsorted(times, times - np.timedelta64(WEEK), side="right"), slice(-len(rows), None)
     return {
-        "txn_no": history[POSITION].to_numpy(),
-        "gap_micros": np.ediff1d(times.view("int64"), to_begin=0),
-        "peak_cents": _maxima_since(history["cents"].to_numpy(), oldest),
+        "txn_id": rows["txn_id"].to_numpy(),
+        "txn_no": np.arange(count - len(rows), count) + 1,
+        "gap_micros": np.ediff1d(times.view("int64"), to_begin=0)[own],
+        "peak_cents": _maxima_since(cents, oldest)[own],
     }
 
 
@@ -53,20 +80,14 @@ def _maxima_since(values: np.ndarray, oldest: np.ndarray) -> np.ndarray:
     return maxima
 
 
-def _exceeds_all_later(history: pd.DataFrame) -> np.ndarray:
-    """An amount that a later one equals or beats can never again be a window's maximum."""
-    amounts = history["cents"].to_numpy()
-    later_peaks = np.maximum.accumulate(amounts[::-1])[::-1]
-    return np.append(amounts[:-1] > later_peaks[1:], True)
-
-
 GAP_AND_WEEKLY_PEAK = HistoryFunction(
     compute=_gap_and_weekly_peak,
-    schema=struct_of(txn_no=BIGINT, gap_micros=BIGINT, peak_cents=BIGINT),
-    lookback=WEEK,
-    needed_later=_exceeds_all_later,
-    inputs=["CAST(txn_amount * 100 AS BIGINT) AS cents"],
+    schema=struct_of(txn_id=TEXT, txn_no=BIGINT, gap_micros=BIGINT, peak_cents=BIGINT),
+    carry=Carry(lambda rows: _Recent.of(rows).thinned(), lambda earlier, later: earlier.followed_by(later).thinned()),
+    inputs=_IN_CENTS,
     outputs=[
+        "txn_id",
+        "user_id",
         "txn_no",
         "CAST(IF(txn_no > 1, gap_micros * 0.000001, NULL) AS DECIMAL(18, 6)) AS gap_seconds",
         "CAST(peak_cents * 0.01 AS DECIMAL(12, 2)) AS max_amount_7d",
@@ -74,6 +95,46 @@ GAP_AND_WEEKLY_PEAK = HistoryFunction(
 )
 
 
+class _Volume(NamedTuple):
+    """A number of transactions, their sum in cents, and the highest that the sum has been on the way."""
+
+    count: int = 0
+    total: int = 0
+    peak: int = 0
+
+    @classmethod
+    def of(cls, rows: pd.DataFrame) -> _Volume:
+        sums = rows["cents"].to_numpy().cumsum()
+        return cls(len(sums), int(sums[-1]), int(sums.max()))
+
+    def followed_by(self, later: _Volume) -> _Volume:
+        return _Volume(self.count + later.count, self.total + later.total, max(self.peak, self.total + later.peak))
+
+
+def _levels_reached(rows: pd.DataFrame, earlier: _Volume | None) -> dict[str, list | np.ndarray]:
+    count, total, peak = earlier or _Volume()
+    sums = rows["cents"].to_numpy().cumsum()
+    highs, first_level = np.maximum.accumulate(sums), FIRST_LEVEL * 100
+    passed, reached = ((max(high, 0) // first_level).bit_length() for high in (peak, total + int(highs[-1])))
+    levels = [first_level << doublings for doublings in range(passed, reached)]
+    firsts = np.searchsorted(highs, np.array([level - total for level in levels], np.int64))
+    return {
+        "volume_level": [Decimal(level).scaleb(-2) for level in levels],
+        "txn_id": rows["txn_id"].to_numpy()[firsts],
+        "txn_no": count + firsts + 1,
+        "txn_timestamp": rows["txn_timestamp"].to_numpy()[firsts],
+        "lifetime_sum": [Decimal(total + so_far).scaleb(-2) for so_far in sums[firsts].tolist()],
+    }
+
+
+VOLUME_LEVELS = HistoryFunction(
+    compute=_levels_reached,
+    schema=struct_of(volume_level=MONEY_SUM, txn_id=TEXT, txn_no=BIGINT, txn_timestamp=TIME, lifetime_sum=MONEY_SUM),
+    carry=Carry(_Volume.of, _Volume.followed_by),
+    inputs=_IN_CENTS,
+)
+
+
 def user_history_function(
     spark: SparkSession, data_dir: str, *, function: HistoryFunction = GAP_AND_WEEKLY_PEAK
 ) -> DataFrame:
@@ -82,3 +143,13 @@ def user_history_function(
     The default numbers the transactions and adds the gap since the one before and the week's largest amount.
     """
     return apply_to_histories(read_table(spark, data_dir, TRANSACTIONS), USER_TIMELINE, function)
+
+
+def whole_history_function(
+    spark: SparkSession, data_dir: str, *, function: HistoryFunction = VOLUME_LEVELS
+) -> DataFrame:
+    """Apply a pandas function that depends on all of a user's earlier transactions and returns any number of rows.
+
+    The default finds the transaction at which a user's lifetime volume first reaches 10,000, 20,000, 40,000 and so on.
+    """
+    return user_history_function(spark, data_dir, function=function)

@@ -1,22 +1,21 @@
 """Trailing windows, runs and history functions against plain loops, with and without sliced histories."""
 
-from dataclasses import replace
 from datetime import datetime, timedelta
-from itertools import groupby
+from itertools import accumulate, groupby
+from operator import add
 from random import Random
 
-import numpy as np
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tallyward.operators import trailing
-from tallyward.operators.histories import HistoryFunction, apply_to_histories
+from tallyward.operators.histories import Carry, HistoryFunction, apply_to_histories
 from tallyward.operators.runs import fold_runs
 from tallyward.operators.slices import Slices, Timeline
 from tallyward.operators.trailing import rolling_count, rolling_max, rolling_sum, with_trailing
-from tallyward.plans.monitoring.duckdb_sql import GAPS_AND_WEEKLY_PEAKS
-from tallyward.plans.monitoring.features import GAP_AND_WEEKLY_PEAK, user_history_function
+from tallyward.plans.monitoring.duckdb_sql import GAPS_AND_WEEKLY_PEAKS, LIFETIME_VOLUME_LEVELS
+from tallyward.plans.monitoring.features import user_history_function, whole_history_function
 from tallyward.schemas import BIGINT, INT, TEXT, TIME, struct_of
 from tallyward.session import settings
 from tests.support import (
@@ -131,27 +130,63 @@ def test_runs_join_up_across_slices(spark, at_any_scale, lowest):
     assert tuples(fold_runs(slices.assign(source), slices, F.col("value") >= lowest, "run_no", folds)) == expected
 
 
-@pytest.mark.parametrize("clock", ["edges", "bursts"])
-def test_a_pandas_function_sees_enough_of_each_history(spark, at_any_scale, clock):
-    def compute(history):
-        weekly = history.fillna(0).rolling(WEEK, on="time")["value"].sum().astype("int64")
-        return {"number": history["position"], "before": np.append(-1, history["id"].to_numpy()[:-1]), "sum": weekly}
+def running_sum(**splitting):
+    def compute(rows, before=None):
+        sums = rows["value"].fillna(0).astype("int64").cumsum() + (before or 0)
+        return {"id": rows["id"], "sum": sums, "frame_rows": [len(rows)] * len(rows)}
+
+    return HistoryFunction(compute, struct_of(id=BIGINT, sum=BIGINT, frame_rows=BIGINT), **splitting)
+
+
+SUM_SO_FAR = Carry(lambda rows: int(rows["value"].sum()), add)
 
+
+@pytest.mark.parametrize("carry", [None, SUM_SO_FAR], ids=["whole", "in_parts"])
+@pytest.mark.parametrize("clock", ["edges", "bursts"])
+def test_a_pandas_function_takes_in_all_of_each_history(spark, at_any_scale, clock, carry):
     rows = history_rows(clock)
     expected = []
     for key, found in groupby(in_order(rows), lambda row: row[0]):
-        history = list(found)
-        for n, row in enumerate(history):
-            expected.append((row[2], key, n + 1, history[n - 1][2] if n else -1, sum(window_values(rows, row, WEEK))))
-    function = HistoryFunction(compute, struct_of(number=BIGINT, before=BIGINT, sum=BIGINT), WEEK, part_rows=20)
+        _, _, ids, amounts = zip(*found)
+        expected += [(key, *summed) for summed in zip(ids, accumulate(amount or 0 for amount in amounts))]
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
-        assert tuples(apply_to_histories(as_table(spark, rows), TIMELINE, function)) == in_order(expected)
+        found = apply_to_histories(as_table(spark, rows), TIMELINE, running_sum(carry=carry))
+        assert tuples(found.drop("frame_rows")) == in_order(expected)
+
 
+@pytest.mark.parametrize("size", [29_000, 60_000])
+def test_a_running_sum_is_the_same_below_and_above_the_size_of_a_hot_key(spark, size):
+    rows = as_table(spark, [("hot", at(hours=n), n, 1) for n in range(size)])
+    for _ in range(2):
+        found = tuples(apply_to_histories(rows, TIMELINE, running_sum(carry=SUM_SO_FAR)))
+        assert [row[2] for row in found] == list(range(1, size + 1))
+        assert max(row[3] for row in found) <= 10_000
 
-def test_thinned_context_is_enough_in_short_parts(spark, at_any_scale, awkward_dir):
+
+@pytest.mark.parametrize(
+    ("splitting", "message"),
+    [({"max_rows": 100}, "needs a carry"), ({"carry": SUM_SO_FAR._replace(max_bytes=1)}, "has grown beyond")],
+)
+def test_a_history_that_cannot_be_bounded_fails_the_job(spark, at_scale, splitting, message):
+    with pytest.raises(Exception, match=message):
+        apply_to_histories(as_table(spark, history_rows()), TIMELINE, running_sum(**splitting)).collect()
+
+
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [(user_history_function, GAPS_AND_WEEKLY_PEAKS), (whole_history_function, LIFETIME_VOLUME_LEVELS)],
+    ids=["weekly_peaks", "volume_levels"],
+)
+def test_the_carried_state_is_enough_in_short_parts(spark, at_any_scale, awkward_dir, job, sql):
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
-        found = user_history_function(spark, awkward_dir, function=replace(GAP_AND_WEEKLY_PEAK, part_rows=4))
-        assert_same_rows(found, run_duckdb(awkward_dir, GAPS_AND_WEEKLY_PEAKS))
+        assert_same_rows(job(spark, awkward_dir), run_duckdb(awkward_dir, sql))
+
+
+def test_a_level_is_reached_once_and_one_transaction_can_reach_several(spark, tmp_path):
+    amounts = ["9999.99", "0.01", -5_000, 5_000, 30_000]
+    data_dir = write_tables(tmp_path, bank_transactions=[txn(f"t{n}", amount) for n, amount in enumerate(amounts)])
+    found = tuples(whole_history_function(spark, data_dir), "volume_level", "txn_no", "lifetime_sum")
+    assert found == [(10_000, 2, 10_000), (20_000, 5, 40_000), (40_000, 5, 40_000)]
 
 
 def test_a_history_function_takes_times_of_any_year(spark, at_scale, tmp_path):
