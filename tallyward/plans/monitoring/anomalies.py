@@ -7,6 +7,7 @@ train, and splits into a share per trait, so every finding comes with a reason.
 
 from __future__ import annotations
 
+import math
 from dataclasses import asdict, dataclass
 from datetime import timedelta
 from itertools import combinations_with_replacement
@@ -17,7 +18,6 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.numbers import or_zero
 from tallyward.operators.ordering import number_rows
-from tallyward.operators.percentiles import above_percentile
 from tallyward.plans.monitoring.rules import frequency, standard_rules
 from tallyward.plans.monitoring.screening import evaluate, feature_of, is_flagged
 from tallyward.sources.tables import read_bank
@@ -92,11 +92,17 @@ def describe_unflagged(transactions: DataFrame, users: DataFrame) -> DataFrame:
 def transaction_anomaly_model(
     spark: SparkSession, data_dir: str, *, normal_share: float = 0.99, target: str | None = None
 ) -> DataFrame:
-    """Learn what unflagged transactions look like, and publish the model and the least usual of them, ranked."""
+    """Learn what unflagged transactions look like, and publish the model and all of them, the least usual first.
+
+    ``is_unusual`` marks those beyond the ``normal_share``, and any that score as high as the last of them.
+    """
     described = stage(describe_unflagged(*read_bank(spark, data_dir)), "traits")
     model = NormalBehaviour.fit(described)
-    unusual = above_percentile(model.score(described), "anomaly_score", normal_share)
+    ranked = number_rows(model.score(described), [F.desc("anomaly_score"), "txn_id"], "rank_no")
+    size = described.count()
+    beyond = ranked.where(F.col("rank_no") <= size - math.floor(normal_share * size))
+    cutoff = beyond.agg(F.coalesce(F.min("anomaly_score"), F.lit(math.inf))).first()[0]
     with Warehouse(spark, target).publish() as release:
-        release.replace(ANOMALIES, number_rows(unusual, [F.desc("anomaly_score"), "txn_id"], "rank_no"))
+        release.replace(ANOMALIES, ranked.withColumn("is_unusual", F.col("anomaly_score") >= cutoff))
         release.notes["normal_behaviour"] = asdict(model)
     return release.read(ANOMALIES)

@@ -122,12 +122,20 @@ def test_anomalies_that_no_rule_flags_are_ranked_first(spark, tmp_path):
     planted = [txn(f"odd{n}", 3_000, at(days=61), f"u{n}") for n in range(3)] + [txn("flagged", 6_000, user_id="u9")]
     data_dir = write_tables(tmp_path, bank_users=users, bank_transactions=usual + planted)
     ranked = tuples(anomalies.transaction_anomaly_model(spark, data_dir), "rank_no", "txn_id", "main_reason")
-    assert [row[0] for row in ranked] == list(range(1, 12))
+    assert [row[0] for row in ranked] == list(range(1, 1_004))
     assert {row[1] for row in ranked[:3]} == {"odd0", "odd1", "odd2"}
     assert all(row[2].startswith("amount") for row in ranked[:3])
     assert "flagged" not in [row[1] for row in ranked]
 
 
+def test_equal_anomalies_all_rank_first_however_many_they_are(spark, tmp_path):
+    rows = [txn(f"t{n}", 3_000 if n < 20 else 15 + n % 40, user_id=f"u{n}") for n in range(1_000)]
+    data_dir = write_tables(tmp_path, bank_users=[user(f"u{n}") for n in range(1_000)], bank_transactions=rows)
+    ranked = tuples(anomalies.transaction_anomaly_model(spark, data_dir), "rank_no", "txn_amount", "is_unusual")
+    assert len(ranked) == 1_000
+    assert [row for row in ranked if row[2]] == [(rank, 3_000, True) for rank in range(1, 21)]
+
+
 def test_the_anomaly_score_is_the_mahalanobis_distance(spark, awkward_dir):
     described = stage(anomalies.describe_unflagged(*read_bank(spark, awkward_dir)), "traits")
     traits = described.toArrow().sort_by("txn_id").drop(list(anomalies.SHOWN)).to_pandas()
