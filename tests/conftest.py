@@ -57,14 +57,20 @@ def at_any_scale(request):
         request.getfixturevalue("at_scale")
 
 
+def tables_at(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return tables_at("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return tables_at("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -73,3 +73,43 @@ def test_a_log_summary_counts_bad_fields_but_not_missing_ones(spark, tmp_path):
 def test_linked_users_are_the_same_when_the_graph_is_contracted_first(spark, at_scale, awkward_dir):
     linked = logs.linked_log_users(spark, awkward_dir)
     assert_same_rows(linked, run_duckdb(awkward_dir, LINKED_USERS))
+
+
+def test_segments_tie_with_nulls_last_and_round_half_up(spark, tmp_path):
+    others = [(4, 1, None, "b", None, *[None] * 4), (5, 1, "M", "b", money("0.49"), *[None] * 4)]
+    rows = [applicant(1, 1, 2), applicant(2, 0, 3), applicant(3, None), *others]
+    assert tuples(portfolio.default_rate_by_segment(spark, write_tables(tmp_path, application_train=rows))) == [
+        (1, "M", "b", 1, 100, 0),
+        (2, None, "b", 1, 100, None),
+        (3, "F", None, 3, money("33.33"), 3),
+    ]
+
+
+def test_score_bands_include_their_lower_edge(spark, tmp_path):
+    # The scores are exactly 10, 9, 0 for want of any history, and -3.
+    data_dir = write_tables(
+        tmp_path,
+        application_train=[applicant(1), applicant(2), applicant(3, None), applicant(4, 0)],
+        bureau=[],
+        installments_payments=[*payments(1, 3, 3, 4), *payments(2, 3, None), *payments(4, -1)],
+    )
+    bands = portfolio.default_rate_by_score_band(spark, data_dir)
+    assert tuples(bands) == [(-10, 1, 0, 0, 100), (0, 2, 1, 50, 100), (10, 1, 1, 100, 50)]
+
+
+def test_cities_count_orders_once_per_customer_row_and_only_above_200_as_high(spark, tmp_path):
+    customers = [(1, 1, "Oslo"), (2, 1, "Oslo"), (3, 2, None), (4, None, "oslo")]
+    orders = [(1, 200), (1, "200.01"), (1, None), (2, -5), (None, 999), (7, 999)]
+    data_dir = write_tables(
+        tmp_path,
+        shop_customers=[(row_id, customer, None, None, city) for row_id, customer, city in customers],
+        shop_orders=[(n, customer, money(amount), *[None] * 7) for n, (customer, amount) in enumerate(orders)],
+    )
+    summary = sales.city_order_summary(spark, data_dir)
+    assert tuples(summary) == [(None, -5, 0), ("Oslo", money("800.02"), 2), ("oslo", 0, 0)]
+
+
+def test_notes_are_tallied_whatever_their_case_if_they_are_well_formed(spark, tmp_path):
+    baskets = [["Fig:2", " fig : +3 ", "FIG:-1", "Fig:2"], None, [None, ":1", "a:b:1", "x:1234567890", "x:123456789"]]
+    data_dir = write_tables(tmp_path, shop_orders=[(n, *[None] * 8, basket) for n, basket in enumerate(baskets)])
+    assert tuples(texts.tally_pairs(spark, data_dir)) == [("fig", 6, 4), ("x", 123_456_789, 1)]
