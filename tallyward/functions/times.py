@@ -23,11 +23,14 @@ def epoch_micros(time: Column) -> Column:
     return F.call_function("div", time - time_literal(EPOCH), F.lit(MICROSECOND))
 
 
+def without_zone(moment: datetime) -> datetime:
+    """``moment`` as the tables have it: one that has a zone is taken in UTC."""
+    return moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment
+
+
 def time_literal(moment: datetime) -> Column:
-    """``moment`` as a constant; one that has a zone is taken in UTC."""
-    if moment.tzinfo is not None:
-        moment = moment.astimezone(timezone.utc).replace(tzinfo=None)
-    return F.lit(moment.isoformat(sep=" ")).cast(TIME)
+    """``moment``, without a zone, as a constant."""
+    return F.lit(without_zone(moment).isoformat(sep=" ")).cast(TIME)
 
 
 def run_timestamp(at: datetime | None = None) -> Column:

@@ -42,10 +42,10 @@ def insert_ignore(stored: DataFrame, offered: DataFrame, key: str, order: str) -
 def superseding(
     offered: DataFrame, stored: DataFrame, key: Sequence[str], order: str, beats: Callable[[Column, Column], Column]
 ) -> DataFrame:
-    """The offered rows, one per key, whose key is new or whose ``order`` beats that of the stored row."""
-    held = narrow_to(stored, offered, key).select(*key, F.col(order).alias("_held"))
-    compared = offered.join(held, list(key), "left")
-    return compared.where(F.col("_held").isNull() | beats(F.col(order), F.col("_held"))).select(offered.columns)
+    """The offered rows, one per key, whose ``order`` beats that of every stored row of their key."""
+    held = narrow_to(stored, offered, key).select([F.col(name).alias(f"_held_{name}") for name in (*key, order)])
+    same_key = [F.col(name) == F.col(f"_held_{name}") for name in key]
+    return offered.join(held, [*same_key, ~beats(F.col(order), F.col(f"_held_{order}"))], "left_anti")
 
 
 def overlay(base: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:

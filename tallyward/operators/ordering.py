@@ -52,7 +52,8 @@ def top_n_per_group(rows: DataFrame, keys: Sequence[str], order: Order, n: int,
 def number_rows(rows: DataFrame, order: Order, name: str = "row_no") -> DataFrame:
     """All rows, led by their number from 1 in ``order``.
 
-    The table is sorted in ranges and staged, which fixes the ranges for both of the reads that follow.
+    The table is sorted in ranges and staged, which fixes the ranges for both of the reads that follow. Choosing
+    the ranges reads ``rows`` once more, so stage them first if they are costly to compute.
     """
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     within_range = F.monotonically_increasing_id().bitwiseAND(_ROW_BITS) + 1

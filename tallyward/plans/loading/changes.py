@@ -1,13 +1,13 @@
 """Applying a change feed to the bank tables.
 
 The feed may repeat and reorder its rows, so only ``change_seq`` counts: a key's usable change with the highest
-one decides. A delete removes the row; an insert or update sets it whole, whether or not it was stored.
+one decides, also across feeds. A delete removes the row; an insert or update sets it whole, stored or not.
 """
 
 from __future__ import annotations
 
 from functools import partial, reduce
-from operator import or_
+from operator import ge, gt, or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,15 +16,17 @@ from pyspark.sql import functions as F
 from tallyward.functions.numbers import or_zero
 from tallyward.operators.constraints import REASON
 from tallyward.operators.joins import ORPHAN, mark_orphans
-from tallyward.operators.merge import DELETED, cascade_delete, last_per_key, overlay
+from tallyward.operators.merge import DELETED, cascade_delete, last_per_key, overlay, superseding
 from tallyward.operators.skew import narrow_to
 from tallyward.plans.loading.validation import quarantine
 from tallyward.schemas import BANK_TABLES, BIGINT, SCHEMAS, TRANSACTIONS, USERS
 from tallyward.session import cached, concurrently
 from tallyward.sources.tables import locate, read_table
 from tallyward.sources.warehouse import Release, Warehouse
+from tallyward.staging import stage
 
 CHANGE_SEQ = "change_seq"
+APPLIED_CHANGES = "applied_changes"
 USER_DELETIONS = "user_deletions"
 
 
@@ -61,9 +63,21 @@ def usable_changes(feed: DataFrame, entity: Entity) -> DataFrame:
     )
 
 
-def deciding_changes(feed: DataFrame, entity: Entity) -> DataFrame:
-    """Each key's last usable change."""
-    return last_per_key(usable_changes(feed, entity), [entity.key], CHANGE_SEQ)
+def newer_changes(release: Release, feed: DataFrame, *, or_equal: bool = False) -> DataFrame:
+    """Each key's last usable change, unless the target has had a later one. They now count as applied.
+
+    ``APPLIED_CHANGES`` remembers the sequence numbers, also of deleted rows, in buckets by key.
+    """
+    key = ["entity", "row_key"]
+    latest = stage(last_per_key(feed.where(unusable_reason().isNull()), key, CHANGE_SEQ), "changes")
+    if APPLIED_CHANGES in release:
+        applied = release.read_around(APPLIED_CHANGES, latest)
+        latest = stage(superseding(latest, applied, key, CHANGE_SEQ, ge if or_equal else gt), "changes")
+        release.append(APPLIED_CHANGES, superseding(latest, applied, key, CHANGE_SEQ, gt) if or_equal else latest)
+    else:
+        release.create(APPLIED_CHANGES, latest.select(*key, CHANGE_SEQ).schema, bucket_of="row_key")
+        release.append(APPLIED_CHANGES, latest)
+    return latest
 
 
 def quarantine_changes(release: Release, feed: DataFrame) -> None:
@@ -72,16 +86,16 @@ def quarantine_changes(release: Release, feed: DataFrame) -> None:
     quarantine(release, "changes", unusable.distinct(), CHANGE_SEQ)
 
 
-def _merged(release: Release, data_dir: str, feed: DataFrame, entity: Entity) -> DataFrame:
+def _merged(release: Release, data_dir: str, changes: DataFrame, entity: Entity) -> DataFrame:
     release.adopt(entity.table, locate(release.spark, data_dir, entity.table), change_seq=BIGINT)
-    return overlay(release.read(entity.table), deciding_changes(feed, entity), [entity.key])
+    return overlay(release.read(entity.table), usable_changes(changes, entity), [entity.key])
 
 
 def merge_user_changes(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
     """Publish the users table with the feed merged in; a changed user shows the ``change_seq`` that decided."""
     feed = read_table(spark, data_dir, "bank_changes").where(F.col("entity") == USER.name)
     with Warehouse(spark, target).publish() as release:
-        users = _merged(release, data_dir, feed, USER)
+        users = _merged(release, data_dir, newer_changes(release, feed), USER)
         concurrently(spark, partial(release.rewrite, USERS, users), partial(quarantine_changes, release, feed))
     return release.read(USERS).select(*SCHEMAS[USERS].names, CHANGE_SEQ)
 
@@ -93,9 +107,10 @@ def merge_transaction_changes(spark: SparkSession, data_dir: str, *, target: str
     """
     feed = read_table(spark, data_dir, "bank_changes")
     with Warehouse(spark, target).publish() as release:
-        users, transactions = (_merged(release, data_dir, feed, entity) for entity in ENTITIES)
+        newer = newer_changes(release, feed)
+        users, transactions = (_merged(release, data_dir, newer, entity) for entity in ENTITIES)
         concurrently(spark, partial(release.rewrite, USERS, users), partial(quarantine_changes, release, feed))
-        owners = release.read(TRANSACTIONS).select("user_id").union(feed.select("txn_row.user_id"))
+        owners = release.read(TRANSACTIONS).select("user_id").union(newer.select("txn_row.user_id"))
         marked = mark_orphans(transactions, release.read(USERS), "user_id", child_id="txn_id", like=owners)
         release.rewrite(TRANSACTIONS, marked.where(~F.col(ORPHAN)).drop(ORPHAN))
     return release.read(TRANSACTIONS).select(*SCHEMAS[TRANSACTIONS].names, CHANGE_SEQ)

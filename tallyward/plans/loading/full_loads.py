@@ -90,7 +90,12 @@ def transaction_store_by_day(spark: SparkSession, data_dir: str, *, target: str
 
 
 def load_credit_files(
-    spark: SparkSession, data_dir: str, *, separator: str = ",", line_breaks: bool = True, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    separator: str = ",",
+    line_breaks: bool | None = None,
+    target: str | None = None,
 ) -> DataFrame:
     """Replace the four credit tables from ``<name>.csv`` files or folders, and profile what was loaded.
 
@@ -116,7 +121,8 @@ def compact_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     with Warehouse(spark, data_dir).publish() as release:
         for name, table in list(release.tables.items()):
-            if table.patches or table.appends or table.adopted_bytes is not None:
+            is_scattered = table.patches or table.appends or any(len(part) > 1 for part in table.parts.values())
+            if is_scattered or table.adopted_bytes is not None:
                 release.rewrite(name, release.read(name))
     in_use = [dict(table_name=name, folder=path) for name, table in release.tables.items() for path in table.folders]
     return constant_rows(spark, in_use, struct_of(table_name=TEXT, folder=TEXT))

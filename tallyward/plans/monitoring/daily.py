@@ -7,7 +7,7 @@ without alerts leaves an empty table. No input at all is more likely a failed lo
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import nullcontext
 from dataclasses import asdict, dataclass
 from datetime import datetime
@@ -27,11 +27,10 @@ from tallyward.plans.monitoring.rules import Rule
 from tallyward.plans.monitoring.screening import (
     FLAGGED_AT,
     alerts_of,
-    count_matched,
+    combined_alerts_of,
     evaluate,
-    find_combined_alerts,
     is_flagged,
-    screen,
+    screen_and_count,
 )
 from tallyward.schemas import BIGINT, LARGE_MONEY, MONEY_SUM, TEXT, struct_of
 from tallyward.session import cached, concurrently
@@ -67,12 +66,13 @@ def run_rules(
     """Replace each rule's own alert table, all in one release."""
     if len({rule.table for rule in rules}) < len(rules):
         raise ValueError("rules that run together need different tables")
-    screened = screen(transactions, users, rules)
-    with warehouse.publish() as release, (cached if len(rules) > 1 else nullcontext)(screened) as screened:
-        tables = {rule.table: alerts_of(screened, rule) for rule in rules}
-        processed = _replace_unless_idle(release, tables, transactions, users, flagged_at)
-        if processed:
-            release.notes.update({rule.settings_note: rule.settings for rule in rules})
+    tables = {rule.table: partial(alerts_of, rule=rule) for rule in rules}
+    with warehouse.publish() as release:
+        processed = _replace_unless_idle(release, tables, transactions, users, rules, flagged_at)
+        for rule in rules if processed else ():
+            release.notes[rule.settings_note] = rule.settings
+            # These alerts stand for the given transactions, and not for a history that the target may keep.
+            release.notes.pop(rule.inputs_note, None)
         flagged = {rule.name: release.read(rule.table).count() if processed else 0 for rule in rules}
         return _reported(release, RunReport(processed, flagged))
 
@@ -86,24 +86,30 @@ def run_rules_combined(
     table: str = ALL_ALERTS,
 ) -> RunReport:
     """Replace a single table that holds the alerts of all rules."""
-    tables = {table: find_combined_alerts(transactions, users, rules)}
+    tables = {table: partial(combined_alerts_of, rules=rules)}
     with warehouse.publish() as release:
-        processed = _replace_unless_idle(release, tables, transactions, users, flagged_at)
+        processed = _replace_unless_idle(release, tables, transactions, users, rules, flagged_at)
         counts = dict(release.read(table).groupBy("rule_name").count().collect()) if processed else {}
         return _reported(release, RunReport(processed, {rule.name: counts.get(rule.name, 0) for rule in rules}))
 
 
 def _replace_unless_idle(
     release: Release,
-    tables: Mapping[str, DataFrame],
+    tables: Mapping[str, Callable[[DataFrame], DataFrame]],
     transactions: DataFrame,
     users: DataFrame,
+    rules: Sequence[Rule],
     flagged_at: datetime | None,
 ) -> int:
-    """Write the stamped tables while the input is counted, and fall back on the old ones if it had no rows."""
+    """Make and stamp each table from the screened transactions, and fall back on the old ones if there were none."""
     stamp, old_tables = run_timestamp(flagged_at), dict(release.tables)
-    writes = [partial(release.replace, name, alerts.withColumn(FLAGGED_AT, stamp)) for name, alerts in tables.items()]
-    *_, processed = concurrently(release.spark, *writes, partial(count_matched, transactions, users))
+
+    def write(screened: DataFrame) -> None:
+        with (cached if len(tables) > 1 else nullcontext)(screened) as rows:
+            stamped = {name: alerts_in(rows).withColumn(FLAGGED_AT, stamp) for name, alerts_in in tables.items()}
+            concurrently(release.spark, *[partial(release.replace, *table) for table in stamped.items()])
+
+    processed = screen_and_count(transactions, users, rules, write)
     if not processed:
         log.warning("No transactions to monitor; keeping the old %s", ", ".join(tables))
         release.tables.update(old_tables)

@@ -6,107 +6,147 @@ and log change in one release, so running a job again with the same changes find
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-from dataclasses import replace
-from datetime import datetime, timedelta
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyward.functions.literals import constant_rows
 from tallyward.functions.numbers import Number
-from tallyward.functions.times import EPOCH, run_timestamp, time_literal
-from tallyward.operators.merge import BEFORE, DELETED, differences, insert_ignore
+from tallyward.functions.times import run_timestamp
+from tallyward.operators.merge import BEFORE, DELETED, differences, first_per_key, overlay, unstored
 from tallyward.operators.skew import lookup_join, narrow_to
-from tallyward.plans.loading.changes import TRANSACTION, USER, deciding_changes, usable_changes
+from tallyward.plans.loading.changes import (
+    APPLIED_CHANGES,
+    CHANGE_SEQ,
+    TRANSACTION,
+    USER,
+    newer_changes,
+    usable_changes,
+)
+from tallyward.plans.monitoring.revisions import WindowAlerts
 from tallyward.plans.monitoring.rules import Rule, profile_rules, rolling_volume
-from tallyward.plans.monitoring.screening import FLAGGED_AT, alerts_of, find_alerts, find_combined_alerts, screen
-from tallyward.schemas import MONEY_SUM, TRANSACTION_COLUMNS, TRANSACTIONS, USER_COLUMNS, USERS
-from tallyward.session import cached, concurrently
-from tallyward.sources.tables import locate, read_table
-from tallyward.sources.warehouse import Release, StoredTable, Warehouse
+from tallyward.plans.monitoring.screening import FLAGGED_AT, USER_TIMELINE, find_combined_alerts
+from tallyward.schemas import BIGINT, INT, MONEY_SUM, SCHEMAS, TRANSACTIONS, USER_COLUMNS, USERS, struct_of
+from tallyward.session import concurrently
+from tallyward.sources.arrivals import ARRIVAL, new_rows
+from tallyward.sources.tables import locate, read_table, store_transactions
+from tallyward.sources.warehouse import Release, Warehouse
+from tallyward.staging import stage
 
+TRANSACTION_KEYS = "transaction_keys"
 ALERT_CHANGES = "alert_changes"
+RAISED_ALERTS = "raised_alerts"
+RUN_LOG = "monitoring_runs"
 PROFILE_ALERTS = "profile_alerts"
 PROFILE_ALERT_CHANGES = "profile_alert_changes"
 
+_KEY_COLUMNS = ("txn_id", "txn_timestamp")
+_KEYS_NOTE = f"inputs/{TRANSACTION_KEYS}"
 
-def period_of(transactions: DataFrame, margin: timedelta = timedelta(0)) -> tuple[Column, Column]:
-    """Two constants, which a scan can use, that enclose the transactions' times and a margin on either side."""
-    first, last = transactions.agg(F.min("txn_timestamp"), F.max("txn_timestamp")).first()
-    return time_literal(first or EPOCH) - F.lit(margin), time_literal(last or EPOCH) + F.lit(margin)
 
+class MonitoredHistory:
+    """A target's transactions with a window rule's alerts on them, brought up to date with the data folder.
 
-@contextmanager
-def alert_revisions(
-    alerts: DataFrame,
-    history: StoredTable,
-    users: DataFrame,
-    rule: Rule,
-    stamp: Column,
-    *,
-    added: DataFrame,
-    removed: DataFrame | None = None,
-) -> Iterator[DataFrame]:
-    """The upserts that keep a window rule's ``alerts`` right when ``history`` gains and loses rows.
+    ``TRANSACTION_KEYS`` lists every id that the history has ever had, with its times. It is stored in buckets by id,
+    so neither telling whether an id is new nor finding its day opens the history.
 
-    A row affects only its user's transactions of the following window, and those need one more window before
-    them to be recomputed. An alert that comes out the same keeps its row and its old stamp.
+    Attributes:
+        loaded: the transactions that came from files of the data folder which the target had not seen.
+        raised: the alerts that those raised, or all of them if they had to be built anew.
     """
-    rule = replace(rule, feature_type=alerts.schema[rule.feature_name].dataType)
-    time, width = F.col("txn_timestamp"), F.lit(rule.window)
-    added = added.select(*TRANSACTION_COLUMNS)
-    touched = added if removed is None else added.unionByName(removed.select(*TRANSACTION_COLUMNS))
-    with cached(touched.groupBy("user_id").agg(F.min(time).alias("_first"), F.max(time).alias("_last"))) as spans:
-        period = period_of(touched, rule.window)
-
-        def near_changes(rows: DataFrame) -> DataFrame:
-            spanned = lookup_join(rows.where(time.between(*period)), spans, "user_id", row_id="txn_id")
-            return spanned.where((time > F.col("_first") - width) & (time < F.col("_last") + width))
-
-        kept = near_changes(history.read(alerts.sparkSession, period).select(*TRANSACTION_COLUMNS))
-        if removed is not None:
-            kept = kept.join(removed.select("txn_id"), "txn_id", "left_anti")
-        affected = time >= F.col("_first")
-        with cached(kept.unionByName(near_changes(added))) as context:
-            fresh = alerts_of(screen(context, narrow_to(users, spans, ["user_id"]), [rule]).where(affected), rule)
-            yield differences(near_changes(alerts).where(affected), fresh, ["txn_id"]).withColumn(FLAGGED_AT, stamp)
-
 
-def _alert_change() -> Column:
-    change = F.when(F.col(DELETED), "withdrawn").when(F.col(BEFORE).isNull(), "raised").otherwise("changed")
-    return change.alias("alert_change")
+    def __init__(self, release: Release, data_dir: str, rule: Rule, stamp: Column) -> None:
+        self._release, self._rule, self._stamp = release, rule, stamp
+        self._alerts = WindowAlerts(release, TRANSACTIONS, read_table(release.spark, data_dir, USERS), rule, stamp)
+        arrived = new_rows(release, data_dir, TRANSACTIONS, CHANGE_SEQ)
+        if TRANSACTIONS in release:
+            self.loaded, self.raised = self._carry_on(arrived)
+        else:
+            self.loaded, self.raised = self._start(arrived)
 
+    def insert(self, offered: DataFrame, order: str) -> tuple[DataFrame, DataFrame]:
+        """Add the first offer in ``order`` of each new id; return those, and the revisions of the alerts."""
+        release, offered = self._release, stage(first_per_key(offered, ["txn_id"], order), "offers")
+        added = stage(unstored(offered, release.read_around(TRANSACTION_KEYS, offered), "txn_id"), "added")
+        appends = [partial(release.append, name, added) for name in (TRANSACTIONS, TRANSACTION_KEYS)]
+        concurrently(release.spark, *appends)
+        return added, self._revised(added)
 
-def ensure_alerts(release: Release, history: DataFrame, users: DataFrame, rule: Rule, stamp: Column) -> None:
-    """Make the rule's alert table from the history if there is none. One made under other settings is refused."""
-    built_with = release.notes.get(rule.settings_note)
-    if built_with is None:
-        release.replace(rule.table, find_alerts(history, users, rule).withColumn(FLAGGED_AT, stamp))
-        release.notes[rule.settings_note] = rule.settings
-    elif built_with != rule.settings:
-        raise ValueError(f"{rule.table} was built with '{built_with}'; changing to '{rule.settings}' takes a full run")
+    def correct(self, changes: DataFrame) -> DataFrame:
+        """Set or delete one transaction per row of ``changes``, and return the revisions of the alerts."""
+        release = self._release
 
+        def changed(rows: DataFrame) -> DataFrame:
+            return narrow_to(rows, changes, ["txn_id"]).join(changes.select("txn_id"), "txn_id", "left_semi")
 
-def _apply_and_log(release: Release, revisions: DataFrame, rule: Rule, stamp: Column) -> DataFrame:
-    """Upsert the revisions, and log and return those that raise or withdraw an alert or change its sum."""
-    with cached(revisions) as revisions:
-        entries = revisions.select(
-            "txn_id",
-            "user_id",
-            "txn_timestamp",
-            _alert_change(),
-            F.col(BEFORE)[rule.feature_name].cast(MONEY_SUM).alias("old_sum"),
-            F.when(~F.col(DELETED), F.col(rule.feature_name)).cast(MONEY_SUM).alias("new_sum"),
-            stamp.alias("logged_at"),
-        ).where(~F.col("old_sum").eqNullSafe(F.col("new_sum")))
-        _, logged = concurrently(
+        old_days = release.tables[TRANSACTIONS].parts_of(changed(release.read_around(TRANSACTION_KEYS, changes)))
+        removed = stage(changed(release.read(TRANSACTIONS, old_days)).select(*USER_TIMELINE), "removed")
+        concurrently(
             release.spark,
-            partial(release.upsert, rule.table, revisions, ["txn_id"]),
-            partial(release.append, ALERT_CHANGES, entries),
+            partial(release.update_parts, TRANSACTIONS, changes, ["txn_id"], removed),
+            partial(release.append, TRANSACTION_KEYS, changes),
         )
-    return logged
+        return self._revised(removed.unionByName(changes.where(~F.col(DELETED)).select(*USER_TIMELINE)))
+
+    def _start(self, arrived: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+        release = self._release
+        release.create(TRANSACTIONS, SCHEMAS[TRANSACTIONS], day_of=USER_TIMELINE.time, sorted_by=USER_TIMELINE)
+        if arrived is not None:
+            release.append(TRANSACTIONS, first_per_key(arrived, ["txn_id"], ARRIVAL))
+        concurrently(release.spark, self._ensure_keys, self._alerts.ensure)
+        return release.read(TRANSACTIONS), release.read(self._rule.table)
+
+    def _carry_on(self, arrived: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+        release = self._release
+        if not release.tables[TRANSACTIONS].day_of or release.tables[TRANSACTIONS].patches:
+            # A history that shares the data folder's files may since have gained ids twice.
+            rows = release.read(TRANSACTIONS)
+            store_transactions(release, first_per_key(rows, ["txn_id"], USER_TIMELINE.time))
+        if arrived is not None and TRANSACTION_KEYS not in release and USERS in release:
+            # Another job made the history, and the transactions of users whom it deleted must not return.
+            arrived = lookup_join(arrived, release.read(USERS).select("user_id"), "user_id", row_id="txn_id")
+        _, rebuilt = concurrently(release.spark, self._ensure_keys, self._alerts.ensure)
+        loaded, raised = release.read(TRANSACTIONS, ()), release.read(self._rule.table, ())
+        if arrived is not None:
+            loaded, revisions = self.insert(arrived, ARRIVAL)
+            raised = revisions.where(F.col(BEFORE).isNull())
+        return loaded, release.read(self._rule.table) if rebuilt else raised
+
+    def _ensure_keys(self) -> None:
+        release = self._release
+        if release.notes.get(_KEYS_NOTE) != release.tables[TRANSACTIONS].version:
+            keys = release.read(TRANSACTIONS).select(*_KEY_COLUMNS)
+            if APPLIED_CHANGES in release:
+                decided = release.read(APPLIED_CHANGES).where(F.col("entity") == TRANSACTION.name)
+                keys = keys.unionByName(decided.select(F.col("row_key").alias("txn_id")), allowMissingColumns=True)
+            release.create(TRANSACTION_KEYS, keys.schema, bucket_of="txn_id")
+            release.append(TRANSACTION_KEYS, keys)
+            release.notes[_KEYS_NOTE] = release.tables[TRANSACTIONS].version
+
+    def _revised(self, touched: DataFrame) -> DataFrame:
+        self._release.notes[_KEYS_NOTE] = self._release.tables[TRANSACTIONS].version
+        revisions = self._alerts.revise(touched)
+        self._release.append(ALERT_CHANGES, _log_entries(revisions, self._rule).withColumn("logged_at", self._stamp))
+        return revisions
+
+
+def _alert_change() -> Column:
+    change = F.when(F.col(DELETED), "withdrawn").when(F.col(BEFORE).isNull(), "raised").otherwise("changed")
+    return change.alias("alert_change")
+
+
+def _log_entries(revisions: DataFrame, rule: Rule) -> DataFrame:
+    """The revisions that raise or withdraw an alert or change its sum."""
+    return revisions.select(
+        "txn_id",
+        "user_id",
+        "txn_timestamp",
+        _alert_change(),
+        F.col(BEFORE)[rule.feature_name].cast(MONEY_SUM).alias("old_sum"),
+        F.when(~F.col(DELETED), F.col(rule.feature_name)).cast(MONEY_SUM).alias("new_sum"),
+    ).where(~F.col("old_sum").eqNullSafe(F.col("new_sum")))
 
 
 def monitor_incremental(
@@ -118,24 +158,19 @@ def monitor_incremental(
     target: str | None = None,
     flagged_at: datetime | None = None,
 ) -> DataFrame:
-    """Add the change feed's new transactions, however late, and list the rolling-volume alerts they raise or alter."""
-    rule, stamp = rolling_volume(days, threshold), run_timestamp(flagged_at)
-    users = read_table(spark, data_dir, USERS)
+    """Add the change feed's new transactions, however late, and list the rolling-volume alerts they raise or alter.
+
+    New files of the transactions table are taken in first.
+    """
+    rule = rolling_volume(days, threshold)
     inserts = usable_changes(read_table(spark, data_dir, "bank_changes").where(F.col("op") == "insert"), TRANSACTION)
     with Warehouse(spark, target).publish() as release:
-        release.adopt(TRANSACTIONS, locate(spark, data_dir, TRANSACTIONS))
-        stored, history = release.tables[TRANSACTIONS], release.read(TRANSACTIONS)
-        _, added = concurrently(
-            spark,
-            partial(ensure_alerts, release, history, users, rule, stamp),
-            partial(release.append, TRANSACTIONS, insert_ignore(history, inserts, "txn_id", "change_seq")),
-        )
-        with alert_revisions(release.read(rule.table), stored, users, rule, stamp, added=added) as revisions:
-            logged = _apply_and_log(release, revisions, rule, stamp)
-    new_ids = added.select("txn_id", F.lit(True).alias("is_new_txn"))
+        history = MonitoredHistory(release, data_dir, rule, run_timestamp(flagged_at))
+        added, revisions = history.insert(inserts, CHANGE_SEQ)
     return (
-        logged.where(F.col("new_sum").isNotNull())
-        .join(new_ids, "txn_id", "left")
+        _log_entries(revisions, rule)
+        .where(F.col("new_sum").isNotNull())
+        .join(added.select("txn_id", F.lit(True).alias("is_new_txn")), "txn_id", "left")
         .select(
             "txn_id",
             "user_id",
@@ -156,25 +191,51 @@ def monitor_corrections(
     target: str | None = None,
     flagged_at: datetime | None = None,
 ) -> DataFrame:
-    """Apply the feed's inserts, corrections and deletes, and list the alerts raised, changed or withdrawn by them."""
+    """Apply the feed's inserts, corrections and deletes, and list the alerts raised, changed or withdrawn by them.
+
+    A change that is older than one already applied to its transaction is passed over.
+    """
+    rule = rolling_volume(days, threshold)
+    feed = read_table(spark, data_dir, "bank_changes").where(F.col("entity") == TRANSACTION.name)
+    with Warehouse(spark, target).publish() as release:
+        history = MonitoredHistory(release, data_dir, rule, run_timestamp(flagged_at))
+        revisions = history.correct(usable_changes(newer_changes(release, feed), TRANSACTION))
+    return _log_entries(revisions, rule).select("txn_id", "alert_change", "old_sum", "new_sum")
+
+
+def monitor_growing_source(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    days: int = 30,
+    threshold: Number = 10_000,
+    target: str | None = None,
+    flagged_at: datetime | None = None,
+) -> DataFrame:
+    """Load the transaction files that are new since the last run, and keep the rolling-volume alerts current.
+
+    An id that is known is passed over. Among a run's offers of one id the lowest ``change_seq`` wins, if the files
+    have that column, and then the oldest file. Each run adds its counts to ``monitoring_runs``. The result lists
+    all alerts, each with the run that first raised it and its sum at that time.
+    """
     rule, stamp = rolling_volume(days, threshold), run_timestamp(flagged_at)
-    users = read_table(spark, data_dir, USERS)
-    changes = deciding_changes(read_table(spark, data_dir, "bank_changes"), TRANSACTION)
+    total = F.col(rule.feature_name).cast(MONEY_SUM)
     with Warehouse(spark, target).publish() as release:
-        release.adopt(TRANSACTIONS, locate(spark, data_dir, TRANSACTIONS))
-        stored, history = release.tables[TRANSACTIONS], release.read(TRANSACTIONS)
-        _, changes = concurrently(
-            spark,
-            partial(ensure_alerts, release, history, users, rule, stamp),
-            partial(release.upsert, TRANSACTIONS, changes, ["txn_id"]),
-        )
-        alerts, added = release.read(rule.table), changes.where(~F.col(DELETED))
-        with (
-            cached(history.join(changes.select("txn_id"), "txn_id", "left_semi")) as removed,
-            alert_revisions(alerts, stored, users, rule, stamp, added=added, removed=removed) as revisions,
-        ):
-            logged = _apply_and_log(release, revisions, rule, stamp)
-    return logged.select("txn_id", "alert_change", "old_sum", "new_sum")
+        history = MonitoredHistory(release, data_dir, rule, stamp)
+        run_no = release.notes[RUN_LOG] = release.notes.get(RUN_LOG, 0) + 1
+        raised = history.raised.select("txn_id", F.lit(run_no).alias("first_run_no"), total.alias("first_sum"))
+        if RAISED_ALERTS in release:
+            raised = unstored(raised, release.read(RAISED_ALERTS), "txn_id")
+        counted = {
+            "loaded": history.loaded,
+            "newly_flagged": release.append(RAISED_ALERTS, raised),
+            "flagged": release.read(rule.table),
+        }
+        counts = dict(zip(counted, concurrently(spark, *[rows.count for rows in counted.values()])), run_no=run_no)
+        entry = constant_rows(spark, [counts], struct_of(run_no=INT, **dict.fromkeys(counted, BIGINT)))
+        release.append(RUN_LOG, entry.withColumn("run_at", stamp))
+    alerts = release.read(rule.table).select("txn_id", "user_id", "txn_amount", "txn_timestamp", total)
+    return alerts.join(release.read(RAISED_ALERTS), "txn_id", "left")
 
 
 def rescreen_changed_users(
@@ -183,6 +244,7 @@ def rescreen_changed_users(
     """Apply the feed's user changes, and list the income, occupation and age alerts that those users gain or lose."""
     rules, stamp, key = profile_rules(), run_timestamp(flagged_at), ["rule_name", "txn_id"]
     transactions = read_table(spark, data_dir, TRANSACTIONS)
+    feed = read_table(spark, data_dir, "bank_changes").where(F.col("entity") == USER.name)
 
     def alerts_for(users: DataFrame) -> DataFrame:
         return find_combined_alerts(transactions, users.select(*USER_COLUMNS), rules)
@@ -190,17 +252,19 @@ def rescreen_changed_users(
     with Warehouse(spark, target).publish() as release:
         release.adopt(USERS, locate(spark, data_dir, USERS))
         if PROFILE_ALERTS not in release:
-            release.replace(PROFILE_ALERTS, alerts_for(release.read(USERS)).withColumn(FLAGGED_AT, stamp))
-        feed = read_table(spark, data_dir, "bank_changes")
-        changes = release.upsert(USERS, deciding_changes(feed, USER), ["user_id"])
+            alerts = alerts_for(release.read(USERS)).withColumn(FLAGGED_AT, stamp)
+            release.replace_by_day(PROFILE_ALERTS, alerts, USER_TIMELINE.time, USER_TIMELINE)
+        # A merge may have applied the same change to the users table without looking at the alerts.
+        changes = usable_changes(newer_changes(release, feed, or_equal=True), USER)
         stale = lookup_join(release.read(PROFILE_ALERTS), changes.select("user_id"), "user_id", row_id="txn_id")
         # Matching against the changed profiles alone is what leaves every other user's transactions untested.
         fresh = alerts_for(changes.where(~F.col(DELETED)))
-        with cached(differences(stale, fresh, key).withColumn(FLAGGED_AT, stamp)) as revisions:
-            entries = revisions.select(*key, "user_id", _alert_change(), stamp.alias("logged_at"))
-            _, logged = concurrently(
-                spark,
-                partial(release.upsert, PROFILE_ALERTS, revisions, key),
-                partial(release.append, PROFILE_ALERT_CHANGES, entries.where(F.col("alert_change") != "changed")),
-            )
+        revisions = stage(differences(stale, fresh, key).withColumn(FLAGGED_AT, stamp), "revisions")
+        entries = revisions.select(*key, "user_id", _alert_change(), stamp.alias("logged_at"))
+        *_, logged = concurrently(
+            spark,
+            partial(release.rewrite, USERS, overlay(release.read(USERS), changes, ["user_id"])),
+            partial(release.update_parts, PROFILE_ALERTS, revisions.drop(BEFORE), key),
+            partial(release.append, PROFILE_ALERT_CHANGES, entries.where(F.col("alert_change") != "changed")),
+        )
     return logged.drop("logged_at")

@@ -74,6 +74,11 @@ class Rule:
         """The note under which a release records the ``settings`` of the rule's table."""
         return f"settings/{self.table}"
 
+    @property
+    def inputs_note(self) -> str:
+        """The note under which a release records the versions of the history and users that the table stands for."""
+        return f"inputs/{self.table}"
+
 
 def is_type(transaction_type: str) -> Column:
     """Whether a transaction has exactly this type."""

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
-from functools import reduce
+from functools import partial, reduce
 from operator import and_, or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyward.functions.numbers import checked_cast, exact, safe_ratio, total
@@ -15,6 +15,7 @@ from tallyward.operators.skew import fits_broadcast, lookup_join
 from tallyward.operators.slices import Timeline
 from tallyward.operators.trailing import Trailing, plan_slices, trailing_by_slice
 from tallyward.plans.monitoring.rules import Ratio, Rule
+from tallyward.session import concurrently
 
 # At equal times, the lower id is the earlier transaction.
 USER_TIMELINE = Timeline(key="user_id", time="txn_timestamp", tiebreak="txn_id")
@@ -88,6 +89,23 @@ def screen(transactions: DataFrame, users: DataFrame, rules: Sequence[Rule]) ->
     return evaluate(transactions, users, rules).where(is_flagged(*rules))
 
 
+def screen_and_count(
+    transactions: DataFrame, users: DataFrame, rules: Sequence[Rule], write: Callable[[DataFrame], object]
+) -> int:
+    """Have ``write`` run once through what ``screen`` gives, and return how many transactions have a user.
+
+    Where all of them pass through a window, they are counted on the way. Otherwise filters reach the scan, and the
+    count reads the id column beside it.
+    """
+    if not any(rule.window and rule.only is None for rule in rules):
+        writing = partial(write, screen(transactions, users, rules))
+        return concurrently(users.sparkSession, writing, partial(count_matched, transactions, users))[1]
+    seen = Observation()
+    write(evaluate(transactions, users, rules).observe(seen, F.count("*").alias("matched")).where(is_flagged(*rules)))
+    # Spark drops the count from a plan that turns out to have no rows.
+    return seen.get["matched"] if seen._jo.getRow().size() else count_matched(transactions, users)
+
+
 def alerts_of(evaluated: DataFrame, rule: Rule) -> DataFrame:
     """The rows of one rule's alert table, yet to be stamped."""
     label = [F.lit(rule.name).alias("rule_name")] if rule.labelled else []
@@ -101,8 +119,13 @@ def find_alerts(transactions: DataFrame, users: DataFrame, rule: Rule) -> DataFr
 
 def find_combined_alerts(transactions: DataFrame, users: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """One row per rule and transaction that it flags, showing the features of all rules."""
+    return combined_alerts_of(screen(transactions, users, rules), rules)
+
+
+def combined_alerts_of(evaluated: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The rows of a table that holds the alerts of all the rules, yet to be stamped."""
     names = F.explode(F.array(*[F.when(is_flagged(rule), rule.name) for rule in rules])).alias("rule_name")
-    alerts = screen(transactions, users, rules).select(names, *SOURCE_COLUMNS, *_feature_columns(rules))
+    alerts = evaluated.select(names, *SOURCE_COLUMNS, *_feature_columns(rules))
     return alerts.where(F.col("rule_name").isNotNull())
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # RFC 4180 quoting. Spark's defaults escape with a backslash and trim values on writing.
@@ -24,13 +25,16 @@ def write_delimited(rows: DataFrame, path: str, *, separator: str = ",") -> None
 
 
 def read_delimited(
-    spark: SparkSession, path: str, schema: T.StructType, *, separator: str = ",", line_breaks: bool = True
+    spark: SparkSession, path: str, schema: T.StructType, *, separator: str = ",", line_breaks: bool | None = None
 ) -> DataFrame:
     """Read files under a declared schema. A wrong header, or a value not of its type, fails the read.
 
-    A file whose values may hold line breaks is read by one task. Pass ``line_breaks=False`` to have large
-    files without any split across the cluster.
+    Files are split across the cluster unless a value holds ``line_breaks``; then each is read by one task. If the
+    caller does not say, a first pass looks for a line that ends within quotes.
     """
+    if line_breaks is None:
+        quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+        line_breaks = spark.read.text(path).where(quotes % 2 == 1).count() > 0
     reader = spark.read.schema(schema).options(**_DIALECT, sep=separator, multiLine=line_breaks)
     # Spark reads "" as null too unless null has a marker of its own, so it gets one that no file holds.
     return reader.csv(path, nullValue=uuid.uuid4().hex, enforceSchema=False, mode="FAILFAST")

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
 
+def without_wildcards(path: str) -> str:
+    """``path`` as a pattern that matches only itself, since Spark's readers take every path for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))
+
+
 class Folder:
     """A folder that may not exist yet."""
 
@@ -22,6 +28,10 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._new_path(self.path_of(name)))
 
+    def children(self) -> list[str]:
+        """The names of the files and folders directly within."""
+        return [status.getPath().getName() for status in self._files.listStatus(self._new_path(self.path))]
+
     def size(self) -> int:
         """The bytes of all files within."""
         return self._files.getContentSummary(self._new_path(self.path)).getLength()

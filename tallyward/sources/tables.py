@@ -5,6 +5,7 @@ A data folder either holds ``<name>.parquet`` files or folders, or is a warehous
 
 from __future__ import annotations
 
+import hashlib
 import re
 from datetime import datetime
 from typing import Any
@@ -13,15 +14,31 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyward.functions.times import MICROSECOND, time_literal
+from tallyward.functions.times import MICROSECOND, time_literal, without_zone
+from tallyward.operators.skew import estimated_bytes
 from tallyward.schemas import SCHEMAS, TRANSACTIONS, USERS
+from tallyward.sources.columns import require_columns
 from tallyward.sources.warehouse import Release, StoredTable, Warehouse
 
 
 def locate(spark: SparkSession, data_dir: str, name: str) -> StoredTable:
-    """Where the table lies, and its schema."""
+    """Where the table lies, and its schema. A plain table is refused if any of its files lacks a declared column."""
+    return _opened(spark, data_dir, name)[0]
+
+
+def _opened(spark: SparkSession, data_dir: str, name: str) -> tuple[StoredTable, DataFrame]:
     warehouse = Warehouse(spark, data_dir)
-    return warehouse.current().tables.get(name) or _plain_table(warehouse, name)
+    published = warehouse.current().tables.get(name)
+    table = published or _plain_table(warehouse, name)
+    rows = table.read(spark)
+    if not published:
+        require_columns(spark, name, rows.inputFiles())
+    return table, rows
+
+
+def version_of(rows: DataFrame) -> str:
+    """A digest of the names and the total size of a stored table's files, by which to notice that it has changed."""
+    return hashlib.sha256(repr((sorted(rows.inputFiles()), estimated_bytes(rows))).encode()).hexdigest()
 
 
 def list_tables(spark: SparkSession, data_dir: str) -> dict[str, StoredTable]:
@@ -37,7 +54,7 @@ def _plain_table(warehouse: Warehouse, name: str) -> StoredTable:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The whole table, in its declared columns."""
-    return locate(spark, data_dir, name).read(spark).select(SCHEMAS[name].names)
+    return _opened(spark, data_dir, name)[1].select(SCHEMAS[name].names)
 
 
 def preview_table(spark: SparkSession, data_dir: str, name: str, size: int) -> DataFrame:
@@ -62,10 +79,10 @@ def read_bank(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]
 def run_sql(spark: SparkSession, data_dir: str, sql: str, **parameters: Any) -> DataFrame:
     """Run SQL text in which the folder's tables are views of their own names and ``:name`` is a parameter."""
     words = set(re.findall(r"\w+", sql.lower()))
-    for name, table in list_tables(spark, data_dir).items():
+    for name in list_tables(spark, data_dir):
         # Opening a table lists its files, which is wasted on one that the text never names.
         if name.lower() in words:
-            table.read(spark).createOrReplaceTempView(name)
+            _opened(spark, data_dir, name)[1].createOrReplaceTempView(name)
     return spark.sql(sql, parameters or None)
 
 
@@ -78,6 +95,7 @@ def lookup_transactions(
     spark: SparkSession, data_dir: str, *, start: datetime, end: datetime, user_id: str | None = None
 ) -> DataFrame:
     """The transactions from ``start`` up to but not including ``end``, of one user or of all."""
-    period = time_literal(start), time_literal(end - MICROSECOND)
-    rows = locate(spark, data_dir, TRANSACTIONS).read(spark, period).where(F.col("txn_timestamp").between(*period))
+    table, first, last = locate(spark, data_dir, TRANSACTIONS), without_zone(start), without_zone(end) - MICROSECOND
+    days = [day for day in table.parts if first.date().isoformat() <= day <= last.date().isoformat()]
+    rows = table.read(spark, days).where(F.col("txn_timestamp").between(time_literal(first), time_literal(last)))
     return rows if user_id is None else rows.where(F.col("user_id") == user_id)

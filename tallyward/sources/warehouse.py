@@ -9,13 +9,14 @@ Nothing is ever deleted, and a warehouse has one writer at a time: of two overla
 
 from __future__ import annotations
 
+import hashlib
 import json
 import logging
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
-from functools import partial
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,10 +29,10 @@ from tallyward.staging import fresh_path
 
 log = logging.getLogger(__name__)
 
-DAY = "day"
 RELEASES = "_releases"
 # This many appends or patches are folded into one folder, as many of those into a larger one, and so on.
 FOLD_EVERY = 16
+KEY_BUCKETS = 32
 _PATCH_NO = "_patch_no"
 
 
@@ -39,8 +40,8 @@ _PATCH_NO = "_patch_no"
 class StoredTable:
     """Where a table's rows lie: a base, folders appended to it, and patches that set or delete rows by key.
 
-    With ``day_of``, rows are stored with the ``DAY`` of that column and ``sorted_by`` others within it, and the base
-    has a folder per day. Spark skips Parquet data by dates, but not by timestamps without a zone.
+    A table that is partitioned by the ``day_of`` a time or the ``bucket_of`` a key has folders for each of its
+    ``parts`` instead of a base and appends, with their rows ``sorted_by`` some columns.
     A base that is shared with another table has ``adopted_bytes``, its size when the sharing began.
     """
 
@@ -48,7 +49,9 @@ class StoredTable:
     base: str | None = None
     adopted_bytes: int | None = None
     day_of: str | None = None
+    bucket_of: str | None = None
     sorted_by: Sequence[str] = ()
+    parts: Mapping[str, Sequence[str]] = field(default_factory=dict)
     appends: Sequence[str] = ()
     key: Sequence[str] = ()
     patches: Sequence[str] = ()
@@ -62,23 +65,32 @@ class StoredTable:
     @property
     def folders(self) -> list[str]:
         """Every folder that the table still needs."""
-        return [*filter(None, [self.base]), *self.appends, *self.patches]
+        return [*self._row_folders(self.parts), *self.patches]
 
     @property
-    def file_schema(self) -> T.StructType:
-        """The columns of the base and the appends."""
-        return self.schema.add(DAY, T.DateType()) if self.day_of else self.schema
+    def version(self) -> str:
+        """A digest that changes whenever the table does."""
+        return hashlib.sha256("\n".join(sorted(self.folders)).encode()).hexdigest()
 
-    def read(self, spark: SparkSession, period: tuple[Column, Column] | None = None) -> DataFrame:
-        """The current rows. Given a ``period`` of two constant times, those of other days may be left out."""
+    @property
+    def part(self) -> Column | None:
+        """The name of a row's part: an ISO date, or the number of a bucket."""
         if self.day_of:
-            base = _read(spark, self.file_schema, [self.base] if self.base else [])
-            rows = base.unionByName(_read(spark, self.file_schema, self.appends))
-            if period:
-                rows = rows.where(F.col(DAY).between(*[time.cast("date") for time in period]))
-            rows = rows.drop(DAY)
-        else:
-            rows = _read(spark, self.schema, [*filter(None, [self.base]), *self.appends])
+            return F.col(self.day_of).cast("date").cast("string")
+        return F.pmod(F.xxhash64(self.bucket_of), F.lit(KEY_BUCKETS)).cast("string") if self.bucket_of else None
+
+    def parts_of(self, *tables: DataFrame) -> set[str]:
+        """The parts that these rows would lie in. There are only so many days and buckets."""
+        found = reduce(DataFrame.union, [rows.select(self.part.alias("part")) for rows in tables])
+        return set(found.agg(F.collect_set("part")).first()[0])
+
+    def _row_folders(self, parts: Collection[str]) -> list[str]:
+        in_parts = [folder for part in sorted(parts) for folder in self.parts.get(part, ())]
+        return [*filter(None, [self.base]), *self.appends, *in_parts]
+
+    def read(self, spark: SparkSession, parts: Collection[str] | None = None) -> DataFrame:
+        """The current rows. Given some ``parts``, the others are not opened."""
+        rows = _read(spark, self.schema, self._row_folders(self.parts if parts is None else parts))
         if not self.patches:
             return rows
         return overlay(rows, self.read_patches(spark, self.patches).drop(_PATCH_NO), self.key)
@@ -108,13 +120,17 @@ class Release:
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
-    def read(self, name: str) -> DataFrame:
-        """The table as it now stands in this release; later changes do not show in the result."""
-        return self.tables[name].read(self.spark)
+    def read(self, name: str, parts: Collection[str] | None = None) -> DataFrame:
+        """The table, or some ``parts``, as it now stands in this release; later changes do not show in the result."""
+        return self.tables[name].read(self.spark, parts)
 
-    def create(self, name: str, schema: T.StructType, day_of: str | None = None) -> None:
-        """Drop the table if there is one, and create it empty."""
-        self.tables[name] = StoredTable(schema.jsonValue(), day_of=day_of)
+    def read_around(self, name: str, rows: DataFrame) -> DataFrame:
+        """The parts of a partitioned table that ``rows`` would lie in."""
+        return self.read(name, self.tables[name].parts_of(rows))
+
+    def create(self, name: str, schema: T.StructType, **layout: Any) -> None:
+        """Drop the table if there is one, and create it empty, partitioned as a ``StoredTable`` may be."""
+        self.tables[name] = StoredTable(schema.jsonValue(), **layout)
 
     def drop(self, name: str) -> None:
         """Leave the table, if there is one, out of this release and those that follow."""
@@ -138,33 +154,40 @@ class Release:
         self.tables[name] = StoredTable(rows.schema.jsonValue(), self._write(name, rows))
 
     def replace_by_day(self, name: str, rows: DataFrame, time: str, order: Sequence[str]) -> None:
-        """Make ``rows`` the whole table, in one folder per day of ``time`` and sorted by ``order`` within it.
-
-        Ranges of the sort order are the units of work, so neither a busy day nor a busy key lands in one task.
-        """
-        laid_out = rows.withColumn(DAY, F.col(time).cast("date")).repartitionByRange(DAY, *order)
-        path = self._write(name, laid_out.sortWithinPartitions(DAY, *order), DAY)
-        self.tables[name] = StoredTable(rows.schema.jsonValue(), path, day_of=time, sorted_by=list(order))
+        """Make ``rows`` the whole table, in one folder per day of ``time`` and sorted by ``order`` in each file."""
+        self.create(name, rows.schema, day_of=time, sorted_by=list(order))
+        self._write_parts(name, rows)
 
     def rewrite(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole of an existing table, laid out as it was."""
         table = self.tables[name]
-        if table.day_of:
-            self.replace_by_day(name, rows, table.day_of, table.sorted_by)
-        else:
+        if table.part is None:
             self.replace(name, rows)
+        else:
+            self.create(name, rows.schema, day_of=table.day_of, bucket_of=table.bucket_of, sorted_by=table.sorted_by)
+            self._write_parts(name, rows)
+
+    def update_parts(self, name: str, changes: DataFrame, key: Sequence[str], *old_rows: DataFrame) -> None:
+        """Set one row per key, or delete it where ``DELETED`` is true, by rewriting only the parts concerned.
+
+        Those are the parts of ``changes`` and, for rows that move or whose deletion does not say, of ``old_rows``.
+        """
+        if parts := self.tables[name].parts_of(changes, *old_rows):
+            self._write_parts(name, overlay(self.read(name, parts), changes, key), replacing=parts)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows with new keys, matching columns by name, and return them as written."""
+        """Add rows with new keys, matching columns by name, and return them in the table's columns."""
         table = self.tables.get(name) or StoredTable(rows.schema.jsonValue())
         if table.patches:
             # An appended row would stay hidden behind an earlier patch that deleted its key.
             return self.upsert(name, rows, table.key)
-        rows = rows.select(_conformed(rows, table.schema))
-        if table.day_of:
-            rows = rows.withColumn(DAY, F.col(table.day_of).cast("date")).sortWithinPartitions(DAY, *table.sorted_by)
-        path, count = self._write(name, rows), table.append_count + 1
-        appends = self._folded(name, [*table.appends, path], count, partial(_read, self.spark, table.file_schema))
+        if table.part is not None:
+            self._write_parts(name, rows)
+            if crowded := [part for part, folders in self.tables[name].parts.items() if len(folders) > FOLD_EVERY]:
+                self._write_parts(name, self.read(name, crowded), replacing=crowded)
+            return rows.select(_conformed(rows, table.schema))
+        path, count = self._write(name, rows.select(_conformed(rows, table.schema))), table.append_count + 1
+        appends = self._folded(name, [*table.appends, path], count, partial(_read, self.spark, table.schema))
         self.tables[name] = replace(table, appends=appends, append_count=count)
         return _read(self.spark, table.schema, [path])
 
@@ -190,6 +213,18 @@ class Release:
             count //= FOLD_EVERY
         return folders
 
+    def _write_parts(self, name: str, rows: DataFrame, replacing: Collection[str] = ()) -> None:
+        """Give each part that ``rows`` have another folder. Rebalancing spreads a busy part over several tasks."""
+        table = self.tables[name]
+        column, order = ("day", table.sorted_by) if table.day_of else ("bucket", [table.bucket_of])
+        laid_out = rows.select(*_conformed(rows, table.schema), table.part.alias(column)).hint("rebalance", column)
+        folder = Folder(self.spark, self._write(name, laid_out.sortWithinPartitions(column, *order), column))
+        parts = {part: folders for part, folders in table.parts.items() if part not in replacing}
+        for child in folder.children():
+            if part := child.partition("=")[2]:
+                parts[part] = [*parts.get(part, ()), folder.path_of(child)]
+        self.tables[name] = replace(table, parts=parts)
+
     def _write(self, name: str, rows: DataFrame, *partition_by: str) -> str:
         path = f"{self.root}/{name}/{self.number:08d}-{uuid.uuid4().hex}"
         rows.write.parquet(path, partitionBy=list(partition_by) or None)

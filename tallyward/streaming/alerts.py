@@ -14,16 +14,19 @@ from tallyward.functions.numbers import Number
 from tallyward.functions.times import run_timestamp
 from tallyward.operators.merge import unstored
 from tallyward.operators.skew import narrow_to
-from tallyward.plans.monitoring.incremental import alert_revisions, ensure_alerts, period_of
+from tallyward.plans.monitoring.revisions import WindowAlerts
 from tallyward.plans.monitoring.rules import Rule, rolling_volume, row_rules, velocity
 from tallyward.plans.monitoring.screening import FLAGGED_AT, USER_TIMELINE, find_combined_alerts
 from tallyward.schemas import TRANSACTIONS, USERS
+from tallyward.session import cached
 from tallyward.sources.tables import read_table
 from tallyward.sources.warehouse import Release, Warehouse
 from tallyward.streaming.runner import read_stream, run_stream
 
 ROW_RULE_ALERTS = "row_rule_alerts"
 
+_BY_DAY = {"day_of": USER_TIMELINE.time, "sorted_by": USER_TIMELINE}
+
 
 def watch_window_rule(
     transactions: DataFrame, users: DataFrame, rule: Rule, warehouse: Warehouse, poll_seconds: int | None = None
@@ -35,20 +38,18 @@ def watch_window_rule(
     history_table = f"{rule.name}_history"
 
     def handle(release: Release, batch: DataFrame) -> None:
-        stamp = run_timestamp()
+        alerts = WindowAlerts(release, history_table, users, rule, run_timestamp())
         if history_table not in release:
-            release.create(history_table, batch.schema, day_of="txn_timestamp")
+            release.create(history_table, batch.schema, **_BY_DAY)
+            release.append(history_table, batch.distinct())
             # Alerts that another job left in the target are not those of this stream's history.
             release.notes.pop(rule.settings_note, None)
-            ensure_alerts(release, release.append(history_table, batch.distinct()), users, rule, stamp)
+            alerts.ensure()
             return
-        ensure_alerts(release, release.read(history_table), users, rule, stamp)
-        history = release.tables[history_table]
-        same_days = history.read(release.spark, period_of(batch))
-        added = release.append(history_table, unstored(batch.distinct(), same_days, "txn_id"))
-        with alert_revisions(release.read(rule.table), history, users, rule, stamp, added=added) as revisions:
-            # With user and time in the key, later batches drop patches outside their period before merging them.
-            release.upsert(rule.table, revisions, USER_TIMELINE)
+        alerts.ensure()
+        with cached(batch.distinct()) as offered:
+            with cached(unstored(offered, release.read_around(history_table, offered), "txn_id")) as added:
+                alerts.revise(release.append(history_table, added))
 
     return run_stream(transactions, warehouse, rule.name, handle, poll_seconds=poll_seconds).read(rule.table)
 
@@ -101,11 +102,13 @@ def stream_row_rules(
         raise ValueError("a rule with a window needs the history; use watch_window_rule")
 
     def handle(release: Release, batch: DataFrame) -> None:
-        alerts = find_combined_alerts(batch, users, rules).distinct()
+        alerts = find_combined_alerts(batch, users, rules).distinct().withColumn(FLAGGED_AT, run_timestamp())
         if ROW_RULE_ALERTS in release:
-            raised = narrow_to(release.read(ROW_RULE_ALERTS), batch, ["txn_id"])
+            raised = narrow_to(release.read_around(ROW_RULE_ALERTS, batch), batch, ["txn_id"])
             alerts = alerts.join(raised, ["rule_name", "txn_id"], "left_anti")
-        release.append(ROW_RULE_ALERTS, alerts.withColumn(FLAGGED_AT, run_timestamp()))
+        else:
+            release.create(ROW_RULE_ALERTS, alerts.schema, **_BY_DAY)
+        release.append(ROW_RULE_ALERTS, alerts)
 
     arrivals = read_stream(spark, data_dir, TRANSACTIONS, files_per_batch)
     published = run_stream(arrivals, Warehouse(spark, target), ROW_RULE_ALERTS, handle, poll_seconds=poll_seconds)

@@ -3,24 +3,26 @@
 from __future__ import annotations
 
 from functools import partial
-from operator import gt, lt
+from operator import lt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.functions.numbers import or_zero
 from tallyward.operators.joins import join_child_aggregates
-from tallyward.operators.merge import insert_ignore, last_per_key, superseding
-from tallyward.plans.loading.changes import CHANGE_SEQ, ENTITIES, quarantine_changes, unusable_reason, usable_changes
+from tallyward.operators.merge import first_per_key, superseding
+from tallyward.plans.loading.changes import APPLIED_CHANGES, ENTITIES, newer_changes, quarantine_changes, usable_changes
 from tallyward.plans.loading.validation import TRANSACTION_FIELDS, UPLOAD_SEQ, quarantine, valid_rows, vet_transactions
 from tallyward.schemas import BIGINT, TRANSACTION_COLUMNS, TRANSACTIONS, USERS
 from tallyward.session import cached, concurrently
-from tallyward.sources.tables import locate, read_bank
+from tallyward.sources.tables import locate, read_bank, version_of
 from tallyward.sources.warehouse import Release, Warehouse
 from tallyward.streaming.runner import read_stream, run_stream
 
 LOADED_TRANSACTIONS = "loaded_transactions"
-APPLIED_CHANGES = "applied_changes"
+TAKEN_IDS = "taken_ids"
+
+_BEFORE_ANY_UPLOAD = -(2**63)
 
 
 def stream_load_transactions(
@@ -33,20 +35,30 @@ def stream_load_transactions(
 ) -> DataFrame:
     """Validate uploaded transactions as they arrive, and keep one typed row for each id that the bank lacks.
 
-    The valid offer with the lowest ``upload_seq`` wins, even if it arrives after another.
+    The valid offer with the lowest ``upload_seq`` wins, even if it arrives after another. A batch looks its ids up
+    in their buckets of a narrow table, and opens neither the bank's transactions nor the loaded ones.
     """
     stored, users = read_bank(spark, data_dir)
+    stored_version, note = version_of(stored), f"inputs/{TAKEN_IDS}"
+
+    def list_taken_ids(release: Release) -> None:
+        taken = stored.select("txn_id", F.lit(_BEFORE_ANY_UPLOAD).alias(UPLOAD_SEQ))
+        if LOADED_TRANSACTIONS in release:
+            taken = taken.unionByName(release.read(LOADED_TRANSACTIONS).select(taken.columns))
+        release.create(TAKEN_IDS, taken.schema, bucket_of="txn_id")
+        release.append(TAKEN_IDS, taken)
+        release.notes[note] = stored_version
 
     def handle(release: Release, batch: DataFrame) -> None:
+        if release.notes.get(note) != stored_version:
+            list_taken_ids(release)
         with cached(vet_transactions(batch, users)) as vetted:
-            offers = valid_rows(vetted, TRANSACTION_FIELDS).select(*TRANSACTION_COLUMNS, UPLOAD_SEQ)
-            winners = insert_ignore(stored, offers, "txn_id", UPLOAD_SEQ)
-            if LOADED_TRANSACTIONS in release:
-                winners = superseding(winners, release.read(LOADED_TRANSACTIONS), ["txn_id"], UPLOAD_SEQ, lt)
+            valid = valid_rows(vetted, TRANSACTION_FIELDS).select(*TRANSACTION_COLUMNS, UPLOAD_SEQ)
+            with cached(first_per_key(valid, ["txn_id"], UPLOAD_SEQ)) as offers:
+                winners = superseding(offers, release.read_around(TAKEN_IDS, offers), ["txn_id"], UPLOAD_SEQ, lt)
+                winners = release.upsert(LOADED_TRANSACTIONS, winners, ["txn_id"])
             concurrently(
-                spark,
-                partial(release.upsert, LOADED_TRANSACTIONS, winners, ["txn_id"]),
-                partial(quarantine, release, "txn_uploads", vetted),
+                spark, partial(release.append, TAKEN_IDS, winners), partial(quarantine, release, "txn_uploads", vetted)
             )
 
     uploads = read_stream(spark, data_dir, "txn_uploads", files_per_batch)
@@ -67,21 +79,14 @@ def stream_apply_changes(
     The last ``change_seq`` applied to each key is remembered, also for a deleted row, so that an older change
     that arrives late cannot undo a newer one.
     """
-    key = ["entity", "row_key"]
+    sources = {entity.table: locate(spark, data_dir, entity.table) for entity in ENTITIES}
 
     def handle(release: Release, batch: DataFrame) -> None:
-        for entity in ENTITIES:
-            release.adopt(entity.table, locate(spark, data_dir, entity.table), change_seq=BIGINT)
-        latest = last_per_key(batch.where(unusable_reason().isNull()), key, CHANGE_SEQ)
-        if APPLIED_CHANGES in release:
-            latest = superseding(latest, release.read(APPLIED_CHANGES), key, CHANGE_SEQ, gt)
-        with cached(latest) as newer:
-            concurrently(
-                spark,
-                *[partial(release.upsert, e.table, usable_changes(newer, e), [e.key]) for e in ENTITIES],
-                partial(release.upsert, APPLIED_CHANGES, newer.select(*key, CHANGE_SEQ), key),
-                partial(quarantine_changes, release, batch),
-            )
+        for name, source in sources.items():
+            release.adopt(name, source, change_seq=BIGINT)
+        newer = newer_changes(release, batch)
+        upserts = [partial(release.upsert, e.table, usable_changes(newer, e), [e.key]) for e in ENTITIES]
+        concurrently(spark, *upserts, partial(quarantine_changes, release, batch))
 
     feed = read_stream(spark, data_dir, "bank_changes", files_per_batch)
     published = run_stream(feed, Warehouse(spark, target), APPLIED_CHANGES, handle, poll_seconds=poll_seconds)

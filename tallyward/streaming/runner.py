@@ -2,26 +2,31 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.schemas import SCHEMAS
 from tallyward.session import settings
+from tallyward.sources.folders import Folder, without_wildcards
+from tallyward.sources.tables import locate
 from tallyward.sources.warehouse import Release, Warehouse
 
 BatchHandler = Callable[[Release, DataFrame], None]
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """The files of ``<name>.parquet``, present and future, under the table's declared schema."""
+    """The files of ``<name>.parquet``, present and future, under the table's declared schema.
+
+    The stream does not start if one of those present lacks a declared column.
+    """
+    if Folder(spark, data_dir).has(f"{name}.parquet"):
+        locate(spark, data_dir, name)
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A plain path would have to be a folder; a pattern matches a single file as well.
-    folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(data_dir))
-    return reader.parquet(f"{folder}/{name}[.]parquet")
+    return reader.parquet(f"{without_wildcards(data_dir)}/{name}[.]parquet")
 
 
 def run_stream(

@@ -14,7 +14,19 @@ from tallyward.sources import warehouse as warehouse_module
 from tallyward.sources.delimited import read_delimited, write_delimited
 from tallyward.sources.tables import locate, lookup_transactions, preview_table, read_table
 from tallyward.staging import shared_folder, stage
-from tests.support import assert_same_rows, at, money, plan_of, table, tuples, txn, values, write_tables
+from tests.support import (
+    assert_same_rows,
+    at,
+    in_order,
+    largest_task_share,
+    money,
+    plan_of,
+    table,
+    tuples,
+    txn,
+    values,
+    write_tables,
+)
 
 
 def pairs(spark, *rows):
@@ -151,3 +163,22 @@ def test_a_wrong_header_or_value_fails_the_read(spark, tmp_path, content):
     (tmp_path / "file.csv").write_text(content)
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         read_delimited(spark, str(tmp_path / "file.csv"), struct_of(key=TEXT, value=INT)).collect()
+
+
+def test_a_file_without_line_breaks_in_its_values_is_split(spark, tmp_path):
+    (tmp_path / "file.csv").write_text("key,value\n" + "".join(f'"a ""b"", c",{n}\n"",\n,{n}\n' for n in range(500)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        rows = read_delimited(spark, str(tmp_path / "file.csv"), struct_of(key=TEXT, value=INT))
+        assert largest_task_share(rows) < 0.2
+        assert tuples(rows) == in_order(row for n in range(500) for row in [('a "b", c', n), ("", None), (None, n)])
+
+
+def test_a_lookup_by_key_opens_one_bucket_whose_folders_stay_few(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "FOLD_EVERY", 2)
+    with warehouse.publish() as release:
+        release.create("a", pairs(spark).schema, bucket_of="key")
+        for number in range(3):
+            release.append("a", pairs(spark, ("wanted", number), ("other", number)))
+    found = warehouse.current().read_around("a", pairs(spark, ("wanted", None)))
+    assert tuples(found) == [("wanted", number) for number in range(3)]
+    assert len(found.inputFiles()) == 1

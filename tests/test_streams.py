@@ -4,6 +4,7 @@ import itertools
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,7 +15,7 @@ from tallyward.schemas import TRANSACTIONS
 from tallyward.sources.folders import Folder
 from tallyward.streaming import alerts, duckdb_sql, loads, metrics
 from tests.awkward import awkward_tables
-from tests.support import assert_same_rows, run_duckdb, tuples, txn, user, user_change, values, write_tables
+from tests.support import assert_same_rows, at, run_duckdb, tuples, txn, user, user_change, values, write_tables
 
 STREAMS = [
     (alerts.stream_rolling_volume, TRANSACTIONS, ROLLING_VOLUME_ALERTS),
@@ -70,6 +71,19 @@ def test_a_transaction_delivered_again_is_ignored(spark, tmp_path, job):
     assert values(job(spark, data_dir, files_per_batch=1), "txn_id") == ["a"]
 
 
+@pytest.mark.parametrize("job", [alerts.stream_rolling_volume, alerts.stream_row_rules])
+def test_a_batch_opens_only_the_days_near_it(spark, tmp_path, target, job):
+    data_dir = write_tables(tmp_path, bank_users=[user()], bank_transactions=[txn("far", 10_000)])
+    job(spark, data_dir, target=target)
+    sound = {file: file.read_bytes() for file in Path(target).glob("*/*/day=*/*.parquet")}
+    for file in sound:
+        file.write_text("corrupted for the test, so that opening it would fail")
+    job(spark, write_tables(data_dir, bank_transactions=[txn("new", 10_000, at(days=40))]), target=target)
+    for file, content in sound.items():
+        file.write_bytes(content)
+    assert sound and values(job(spark, data_dir, target=target), "txn_id") == ["far", "new"]
+
+
 def test_windows_reach_across_batches_at_the_ends_of_the_calendar(spark, tmp_path):
     write_tables(tmp_path, bank_users=[user()])
     for batch in "ab":
