@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tallyward.plans.credit import estimates, exploration, models, portfolio
 from tallyward.plans.credit.features import credit_customer_features
-from tallyward.plans.loading import changes, databases, full_loads, quality, uploads
+from tallyward.plans.loading import changes, databases, full_loads, quality, uploads, versions
 from tallyward.plans.monitoring import (
     activity,
     anomalies,
@@ -20,7 +20,7 @@ from tallyward.plans.monitoring import (
     review,
     tuning,
 )
-from tallyward.plans.synthetic import generators, planting
+from tallyward.plans.synthetic import generators, planting, trials
 from tallyward.plans.wrangling import logs, profiling, sales, texts
 from tallyward.streaming import alerts, loads, metrics
 
@@ -42,6 +42,7 @@ JOBS_BY_SUBJECT: dict[str, list[Job]] = {
         database.monitor_database,
         incremental.monitor_incremental,
         incremental.monitor_corrections,
+        incremental.monitor_growing_source,
         incremental.rescreen_changed_users,
     ],
     "Alert review": [
@@ -49,6 +50,7 @@ JOBS_BY_SUBJECT: dict[str, list[Job]] = {
         review.recent_transactions,
         review.top_alerts,
         review.alert_report,
+        review.review_any_rule,
         review.alert_spot_check,
         review.alert_episodes,
         review.alert_cases,
@@ -65,6 +67,7 @@ JOBS_BY_SUBJECT: dict[str, list[Job]] = {
     "User behaviour": [
         features.rolling_features,
         features.user_history_function,
+        features.whole_history_function,
         activity.approx_active_users,
         activity.approx_busiest_users,
         peer_groups.user_peer_groups,
@@ -83,6 +86,7 @@ JOBS_BY_SUBJECT: dict[str, list[Job]] = {
         changes.merge_user_changes,
         changes.merge_transaction_changes,
         changes.cascade_delete_users,
+        versions.user_profile_history,
     ],
     "Data quality": [
         quality.check_primary_keys,
@@ -133,6 +137,7 @@ JOBS_BY_SUBJECT: dict[str, list[Job]] = {
         generators.synth_transactions,
         generators.shuffle_transactions,
         planting.plant_test_records,
+        trials.rule_trial_run,
     ],
     "Streams": [
         alerts.stream_rolling_volume,

@@ -36,6 +36,7 @@ _OPTIONS_BY_TYPE: dict[Any, dict[str, Any]] = {
     Sequence[int]: dict(type=int, nargs="+"),
     Sequence[str]: dict(nargs="*"),
     Sequence[Rule]: dict(metavar="TOML_FILE"),
+    Rule | str: dict(metavar="NAME_OR_TOML_FILE"),
 }
 _PYTHON_OBJECT = dict(type=pkgutil.resolve_name, metavar="MODULE:NAME")
 

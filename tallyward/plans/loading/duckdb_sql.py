@@ -204,3 +204,19 @@ MISSING_PARENTS = "\nUNION ALL\n".join(
     ]
     for child in children
 )
+
+PROFILE_VERSIONS = """WITH states AS (
+    SELECT DISTINCT row_key AS user_id, if(op = 'delete', NULL, user_row) AS profile, change_seq, changed_at
+    FROM bank_changes WHERE entity = 'user' AND (op = 'delete'
+        OR op IN ('insert', 'update') AND user_row.first_name IS NOT NULL AND user_row.last_name IS NOT NULL)
+    UNION ALL
+    SELECT user_id, struct_pack(first_name, last_name, user_age, user_income, occupation), NULL, NULL FROM bank_users
+), altering AS (
+    FROM states
+    QUALIFY profile IS DISTINCT FROM lag(profile) OVER (PARTITION BY user_id ORDER BY change_seq NULLS FIRST)
+)
+SELECT user_id, count(profile) OVER versions AS version_no, profile.*, change_seq, changed_at AS valid_from,
+       lead(changed_at) OVER versions AS valid_to,
+       lead(if(profile IS NULL, 'delete', 'update')) OVER versions AS ended_by
+FROM altering WINDOW versions AS (PARTITION BY user_id ORDER BY change_seq NULLS FIRST) QUALIFY profile IS NOT NULL
+"""

@@ -1,7 +1,8 @@
-"""What analysts look at: the latest activity, the rolling-volume alerts, and the cases behind them.
+"""What analysts look at: the latest activity, the alerts, and the cases behind them.
 
 The reports on a single rule's alerts can also be given the target of a monitoring run as their data folder. They
-then read the published alerts instead of testing the whole history again.
+then read the published alerts instead of testing the whole history again. Their ``rule`` is rolling volume unless
+another is given: a ``Rule``, the name of a standard one, or the path of a file that declares one.
 """
 
 from __future__ import annotations
@@ -9,30 +10,52 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.functions.draws import Draws
 from tallyward.functions.numbers import Number, exact
 from tallyward.functions.text import full_name
-from tallyward.functions.times import shift_time
-from tallyward.operators.ordering import number_rows, top_k
+from tallyward.functions.times import EPOCH, time_literal
+from tallyward.operators.ordering import number_rows, top_k, top_n_per_group
+from tallyward.operators.ranges import ROWS_BEFORE, rank_within
 from tallyward.operators.runs import fold_runs
+from tallyward.operators.sets import append_rows
 from tallyward.operators.skew import SPLIT_SKEWED_JOINS, lookup_join
-from tallyward.operators.trailing import plan_slices, rolling_max, trailing_by_slice
-from tallyward.plans.monitoring.rules import Rule, rolling_volume, standard_rules, velocity, volume
+from tallyward.operators.trailing import (
+    Trailing,
+    plan_slices,
+    rolling_count,
+    rolling_max,
+    rolling_sum,
+    trailing_by_slice,
+    with_trailing,
+)
+from tallyward.plans.monitoring.daily import run_rules
+from tallyward.plans.monitoring.rule_files import find_rule
+from tallyward.plans.monitoring.rules import (
+    Rule,
+    large_single,
+    rolling_volume,
+    standard_rules,
+    velocity,
+    volume,
+    withdrawal_spike,
+)
 from tallyward.plans.monitoring.screening import (
     SOURCE_COLUMNS,
     USER_TIMELINE,
+    feature_of,
     find_alerts,
     is_flagged,
     match_users,
     match_with_windows,
     screen,
 )
+from tallyward.schemas import MONEY_SUM, TRANSACTIONS
 from tallyward.session import settings
-from tallyward.sources.tables import read_bank, run_sql
-from tallyward.sources.warehouse import Warehouse
+from tallyward.sources.tables import read_bank, read_table, run_sql
+from tallyward.sources.warehouse import Release, Warehouse
 from tallyward.staging import stage
 
 JOINED_EXTRACT = f"SELECT {', '.join(SOURCE_COLUMNS)} FROM bank_transactions JOIN bank_users USING (user_id)"
@@ -55,7 +78,8 @@ def sql_extract(
     """
     rows = run_sql(spark, data_dir, sql)
     with settings(spark, SPLIT_SKEWED_JOINS):
-        return number_rows(rows, order_by) if order_by else stage(rows, "extract")
+        rows = stage(rows, "extract")
+    return number_rows(rows, order_by) if order_by else rows
 
 
 def recent_transactions(spark: SparkSession, data_dir: str, *, k: int = 20) -> DataFrame:
@@ -73,35 +97,121 @@ def recent_transactions(spark: SparkSession, data_dir: str, *, k: int = 20) -> D
     return top_k(shown, order, k)
 
 
-def _alerts(spark: SparkSession, data_dir: str, rule: Rule) -> DataFrame:
-    published = Warehouse(spark, data_dir).current()
-    if published.notes.get(rule.settings_note) == rule.settings:
-        return published.read(rule.table)
-    return find_alerts(*read_bank(spark, data_dir), rule)
+def _is_published(release: Release, rule: Rule) -> bool:
+    return release.notes.get(rule.settings_note) == rule.settings
+
+
+def _feature_name(rule: Rule) -> str:
+    return rule.feature_name or "feature_value"
+
+
+def _with_feature(alerts: DataFrame, rule: Rule) -> DataFrame:
+    """A feature that has no column of its own follows from the source columns, unless it is a window."""
+    if rule.window and not rule.feature_name:
+        raise ValueError(f"rule {rule.name} needs a feature_name for its alerts to be reviewed")
+    return alerts if rule.feature_name else alerts.withColumn(_feature_name(rule), feature_of(rule))
+
+
+def _alerts(spark: SparkSession, data_dir: str, rule: Rule, target: str | None = None) -> DataFrame:
+    for folder in filter(None, (target, data_dir)):
+        if _is_published(release := Warehouse(spark, folder).current(), rule):
+            return _with_feature(release.read(rule.table), rule)
+    return _with_feature(find_alerts(*read_bank(spark, data_dir), rule), rule)
+
+
+def _customer() -> Column:
+    return full_name(F.col("first_name"), F.col("last_name")).alias("customer")
 
 
 def top_alerts(
-    spark: SparkSession, data_dir: str, *, k: int = 20, days: int = 30, threshold: Number = 10_000
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    k: int = 20,
+    rule: Rule | str | None = None,
+    days: int = 30,
+    threshold: Number = 10_000,
 ) -> DataFrame:
-    """The rolling-volume alerts with the largest sums."""
-    rule = rolling_volume(days, threshold)
-    shown = _alerts(spark, data_dir, rule).select("txn_id", "user_id", "txn_amount", rule.feature_name, "txn_timestamp")
-    return top_k(shown, [F.desc(rule.feature_name), "txn_id"], k)
+    """The alerts of one rule that have the highest values of its feature."""
+    rule = find_rule(rule or rolling_volume(days, threshold))
+    feature = _feature_name(rule)
+    shown = _alerts(spark, data_dir, rule).select("txn_id", "user_id", "txn_amount", feature, "txn_timestamp")
+    return top_k(shown, [F.desc(feature), "txn_id"], k)
 
 
-def alert_report(spark: SparkSession, data_dir: str, *, days: int = 30, threshold: Number = 10_000) -> DataFrame:
-    """All rolling-volume alerts with the customer's name, numbered from the largest sum down."""
-    rule = rolling_volume(days, threshold)
+def alert_report(
+    spark: SparkSession, data_dir: str, *, rule: Rule | str | None = None, days: int = 30, threshold: Number = 10_000
+) -> DataFrame:
+    """All alerts of one rule with the customer's name, numbered from the highest value of its feature down."""
+    rule = find_rule(rule or rolling_volume(days, threshold))
+    feature = _feature_name(rule)
     shown = _alerts(spark, data_dir, rule).select(
-        "txn_id",
-        "user_id",
-        full_name(F.col("first_name"), F.col("last_name")).alias("customer"),
-        "txn_amount",
-        rule.feature_name,
-        "txn_timestamp",
-        "transaction_type",
+        "txn_id", "user_id", _customer(), "txn_amount", feature, "txn_timestamp", "transaction_type"
     )
-    return number_rows(shown, [F.desc(rule.feature_name), "txn_timestamp", "txn_id"])
+    return number_rows(stage(shown, "alerts"), [F.desc(feature), "txn_timestamp", "txn_id"])
+
+
+def review_any_rule(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    rules: Sequence[Rule] | None = None,
+    top: int | None = None,
+    target: str | None = None,
+) -> DataFrame:
+    """Rank each rule's published alerts by its own feature, with the customer and what each alert's window holds.
+
+    The alerts come from the rules' tables in the target; a rule that has none there yet is run first. ``top`` keeps
+    only so many per rule. The default rules are those for large transactions, velocity and withdrawal spikes.
+    """
+    rules = rules or [large_single(), velocity(), withdrawal_spike()]
+    (transactions, users), warehouse = read_bank(spark, data_dir), Warehouse(spark, target)
+    if unpublished := [rule for rule in rules if not _is_published(warehouse.current(), rule)]:
+        run_rules(transactions, users, unpublished, warehouse)
+    published, time = warehouse.current(), F.col("txn_timestamp")
+    alerts = append_rows(
+        _with_feature(published.read(rule.table), rule).select(
+            F.lit(rule.name).alias("rule_name"),
+            *["txn_id", "user_id", _customer(), "txn_amount", "transaction_type", time],
+            F.col(_feature_name(rule)).cast(MONEY_SUM).alias("feature_value"),
+        )
+        for rule in rules
+    )
+    # Without a window, the evidence is the transaction alone.
+    shown, evidence = alerts.columns[1:], _evidence(F.lit(1), F.col("txn_amount"), time)
+    if windows := {name: window for rule in rules if rule.window for name, window in _evidence_windows(rule).items()}:
+        measured = with_trailing(transactions, USER_TIMELINE, windows)
+        alerts = alerts.join(measured.select("txn_id", *windows), "txn_id", "left")
+    for rule in (rule for rule in rules if rule.window):
+        count, amount, age = map(F.col, _evidence_windows(rule))
+        of_rule = _evidence(count, amount, time_literal(EPOCH) - age)
+        evidence = F.when(F.col("rule_name") == rule.name, of_rule).otherwise(evidence)
+
+    reviewed = stage(alerts.select("rule_name", *shown, evidence.alias("evidence")), "review")
+    reviewed, ties = reviewed.withColumn("_lowness", -F.col("feature_value")), ["txn_timestamp", "txn_id"]
+    if top is not None:
+        reviewed = top_n_per_group(reviewed, ["rule_name"], ["_lowness", *ties], top)
+    ranked = rank_within(reviewed, ["rule_name"], ["_lowness"], ties)
+    return ranked.select("rule_name", (F.col(ROWS_BEFORE) + 1).alias("rank_no"), *shown, "evidence.*")
+
+
+def _evidence(count: Column, amount: Column, first_time: Column) -> Column:
+    return F.struct(
+        count.cast("long").alias("window_count"),
+        amount.cast(MONEY_SUM).alias("window_amount"),
+        first_time.alias("window_first_time"),
+    )
+
+
+def _evidence_windows(rule: Rule) -> dict[str, Trailing]:
+    """The number and the sum of the transactions that count in a window, and how long before 1970 the first was."""
+    counts = F.lit(True) if rule.only is None else rule.only
+    age = time_literal(EPOCH) - F.col("txn_timestamp")
+    return {
+        f"_count_{rule.name}": rolling_count(F.when(counts, 1), rule.window),
+        f"_amount_{rule.name}": rolling_sum(F.when(counts, F.col("txn_amount")), rule.window),
+        f"_age_{rule.name}": rolling_max(F.when(counts, age), rule.window),
+    }
 
 
 def alert_spot_check(
@@ -110,6 +220,7 @@ def alert_spot_check(
     *,
     size: int = 5,
     seed: int = 0,
+    rule: Rule | str | None = None,
     days: int = 30,
     threshold: Number = 10_000,
     target: str | None = None,
@@ -118,17 +229,19 @@ def alert_spot_check(
 
     The evidence comes from a plain join, not from the window operator whose work it is there to check.
     """
-    rule = rolling_volume(days, threshold)
-    transactions, users = read_bank(spark, data_dir)
-    alerts = find_alerts(transactions, users, rule).select("txn_id", "user_id", "txn_timestamp", rule.feature_name)
+    rule = find_rule(rule or rolling_volume(days, threshold))
+    transactions = read_table(spark, data_dir, TRANSACTIONS).where(F.lit(True) if rule.only is None else rule.only)
+    alerts = _alerts(spark, data_dir, rule, target).select("txn_id", "user_id", "txn_timestamp", _feature_name(rule))
     time, end = F.col("txn_timestamp"), F.col("alert_time")
     not_later = (time < end) | ((time == end) & (F.col("txn_id") <= F.col("alert_txn_id")))
+    is_itself = F.col("txn_id") == F.col("alert_txn_id")
+    in_window = not_later & (time > end - F.lit(rule.window)) if rule.window else is_itself
     with Warehouse(spark, target).publish() as release:
         release.replace(SPOT_CHECKS, top_k(alerts, [Draws(seed, "txn_id").bits("lot"), "txn_id"], size, "sample_no"))
         drawn = release.read(SPOT_CHECKS)
         ends = drawn.select("sample_no", "user_id", F.col("txn_id").alias("alert_txn_id"), time.alias("alert_time"))
         of_users = lookup_join(transactions, ends, "user_id", row_id="txn_id")
-        release.replace(SPOT_CHECK_EVIDENCE, of_users.where(not_later & (time > shift_time(end, days=-days))))
+        release.replace(SPOT_CHECK_EVIDENCE, of_users.where(in_window))
     evidence = release.read(SPOT_CHECK_EVIDENCE).groupBy("sample_no")
     windows = evidence.agg(F.count("*").alias("window_count"), F.min(time).alias("window_first_time"))
     return drawn.join(windows, "sample_no")
@@ -168,7 +281,7 @@ def alert_cases(spark: SparkSession, data_dir: str, *, rules: Sequence[Rule] | N
             F.max("txn_timestamp").alias("last_alert_time"),
         )
     )
-    return number_rows(cases, [F.desc("rule_count"), F.desc("flagged_amount"), "user_id"], "case_no")
+    return number_rows(stage(cases, "cases"), [F.desc("rule_count"), F.desc("flagged_amount"), "user_id"], "case_no")
 
 
 def velocity_users(spark: SparkSession, data_dir: str, *, hours: int = 24, min_count: int = 5) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyward.operators.trailing import Trailing, rolling_count, rolling_max, rolling_sum
-from tallyward.plans.monitoring.rules import Ratio, Rule
+from tallyward.plans.monitoring.rules import Ratio, Rule, standard_rules, structuring
 
 _WINDOW_FEATURES = {"sum": rolling_sum, "count": rolling_count, "max": rolling_max}
 
@@ -30,6 +30,16 @@ def read_rules(path: str | Path) -> list[Rule]:
     return parse_rules(Path(path).read_text(encoding="utf-8"))
 
 
+def find_rule(rule: Rule | str) -> Rule:
+    """The rule itself, the standard rule of that name, or the only rule of the file at that path."""
+    if isinstance(rule, Rule):
+        return rule
+    found = [known for known in (*standard_rules(), structuring()) if known.name == rule] or read_rules(rule)
+    if len(found) > 1:
+        raise ValueError(f"{rule} declares {len(found)} rules where one is needed")
+    return found[0]
+
+
 def example_rules() -> list[Rule]:
     """The rules of ``example_rules.toml``, which comes with the library."""
     return parse_rules(resources.files(__package__).joinpath("example_rules.toml").read_text(encoding="utf-8"))

@@ -19,12 +19,15 @@ from tallyward.sources.warehouse import Warehouse
 # The inclusive ranges from which users and their transactions are drawn.
 AGES = (18, 75)
 INCOMES = (25_000, 180_000)
-TRANSACTIONS_PER_USER = (10, 20)
 EVERYDAY_AMOUNTS = (5, 1_200)
 LARGE_AMOUNTS = (2_500, 9_500)
 LARGE_SHARE = 0.1
 PERIOD = (datetime(2026, 4, 1), datetime(2026, 5, 31))
 
+# A user has so many transactions on average, and at most so many more or fewer.
+PER_USER = 15
+PER_USER_SPREAD = 5
+
 # Names are put together from these syllables.
 _OPENINGS = ("Al", "Bran", "Cor", "Del", "Ev", "Fen", "Gal", "Hal", "Is", "Jor", "Kel", "Lor", "Mar", "Nor", "Tam")
 _MIDDLES = ("a", "e", "i", "o", "u", "ari", "eli", "ino", "ora", "uve")
@@ -51,10 +54,10 @@ def invent_users(spark: SparkSession, size: int, seed: int = 0) -> DataFrame:
 
 
 def invent_transactions(
-    users: DataFrame, start: datetime = PERIOD[0], end: datetime = PERIOD[1], seed: int = 0
+    users: DataFrame, start: datetime = PERIOD[0], end: datetime = PERIOD[1], seed: int = 0, per_user: int = PER_USER
 ) -> DataFrame:
-    """Ten to twenty transactions per user at whole seconds of the period, most of them small and a few large."""
-    count = Draws(seed, "user_id").integer("count", *TRANSACTIONS_PER_USER)
+    """About ``per_user`` transactions per user, at least one, at whole seconds of the period; a few are large."""
+    count = Draws(seed, "user_id").integer("count", max(per_user - PER_USER_SPREAD, 1), per_user + PER_USER_SPREAD)
     slots = users.select("user_id", F.explode(F.sequence(F.lit(1), count)).alias("slot"))
     draws = Draws(seed, "user_id", "slot")
     amount = F.when(draws.chance("is_large", LARGE_SHARE), draws.money("amount", *LARGE_AMOUNTS))
@@ -85,6 +88,7 @@ def synth_transactions(
     spark: SparkSession,
     data_dir: str,
     *,
+    per_user: int = PER_USER,
     start: datetime = PERIOD[0],
     end: datetime = PERIOD[1],
     seed: int = 0,
@@ -93,7 +97,7 @@ def synth_transactions(
     """Publish a table of invented transactions for every user of the data folder."""
     users = fan_out(read_table(spark, data_dir, USERS).select("user_id"))
     with Warehouse(spark, target).publish() as release:
-        release.replace(TRANSACTIONS, invent_transactions(users, start, end, seed))
+        release.replace(TRANSACTIONS, invent_transactions(users, start, end, seed, per_user))
     return release.read(TRANSACTIONS)
 
 

@@ -15,17 +15,19 @@ from tallyward.functions.literals import constant_rows
 from tallyward.functions.text import format_id
 from tallyward.functions.times import shift_time, time_literal
 from tallyward.operators.skew import lookup_join
-from tallyward.operators.trailing import with_trailing
 from tallyward.plans.loading.full_loads import rebuild_bank
-from tallyward.plans.monitoring.rules import rolling_volume
-from tallyward.plans.monitoring.screening import USER_TIMELINE
-from tallyward.plans.synthetic.generators import invent_transactions, invent_users
+from tallyward.plans.monitoring.rule_files import find_rule
+from tallyward.plans.monitoring.rules import Rule, rolling_volume
+from tallyward.plans.monitoring.screening import evaluate, feature_of, is_flagged
+from tallyward.plans.synthetic.generators import PER_USER, invent_transactions, invent_users
 from tallyward.schemas import INT, MONEY, TEXT, TIME, TRANSACTIONS, USERS, struct_of
 from tallyward.sources.tables import locate, read_table
 from tallyward.sources.warehouse import Warehouse
 
 PLANTED_HISTORY = "planted_history"
-RECORD_SCHEMA = struct_of(user_id=TEXT, record_no=INT, txn_amount=MONEY, transaction_type=TEXT, txn_timestamp=TIME)
+RECORD_SCHEMA = struct_of(
+    txn_id=TEXT, user_id=TEXT, record_no=INT, txn_amount=MONEY, transaction_type=TEXT, txn_timestamp=TIME
+)
 
 # A burst is eight transfers two days apart, which come to at least 11,200 within 15 days.
 BURST_START = datetime(2026, 5, 1)
@@ -52,12 +54,12 @@ def bursts(users: DataFrame, start: datetime = BURST_START, seed: int = 0) -> Da
 
 
 def with_unused_ids(records: DataFrame, history: DataFrame) -> DataFrame:
-    """Give records, unique in user and number, ids that mark them as tests and that the history cannot hold."""
+    """Give records, unique in user and number, that lack an id one that marks a test and that the history lacks."""
     series = 1
     while not history.where(F.col("txn_id").startswith(f"TEST{series}-")).isEmpty():
         series += 1
     txn_id = F.concat(F.lit(f"TEST{series}-"), F.md5("user_id"), format_id("-", F.col("record_no"), 2))
-    return records.withColumn("txn_id", txn_id)
+    return records.withColumn("txn_id", F.coalesce("txn_id", txn_id) if "txn_id" in records.columns else txn_id)
 
 
 def plant_test_records(
@@ -66,39 +68,50 @@ def plant_test_records(
     *,
     burst_users: int = 3,
     records: Sequence[Mapping[str, Any]] | None = None,
+    rule: Rule | str | None = None,
     seed: int = 0,
     target: str | None = None,
 ) -> DataFrame:
-    """Publish the history with test records added, and show the rolling 30-day volume at each of them.
+    """Publish the history with test records added, and show a rule's feature at each of them.
 
     The users with the lowest ids get a burst each. ``records`` are further transactions, as mappings of
-    ``user_id``, ``txn_amount``, ``transaction_type`` and ``txn_timestamp``; by default, a large withdrawal by
-    the lowest user.
+    ``user_id``, ``txn_amount``, ``transaction_type``, ``txn_timestamp`` and, if wanted, an unused ``txn_id``; by
+    default, a large withdrawal by the lowest user. The feature is the rolling 30-day volume, or that of a given
+    ``rule``, whose verdict is then shown too as ``is_flagged``. Records of unknown users have neither.
     """
-    user_ids = read_table(spark, data_dir, USERS).select("user_id").orderBy("user_id")
+    users = read_table(spark, data_dir, USERS)
+    user_ids = users.select("user_id").orderBy("user_id")
     if records is None:
         records = [{"user_id": lowest.user_id, **LARGE_WITHDRAWAL} for lowest in user_ids.take(1)]
-    numbered = [{**record, "record_no": BURST_LENGTH + place} for place, record in enumerate(records)]
-    planted = bursts(user_ids.limit(burst_users), seed=seed).unionByName(constant_rows(spark, numbered, RECORD_SCHEMA))
+    own = constant_rows(spark, [{**row, "record_no": n} for n, row in enumerate(records, BURST_LENGTH)], RECORD_SCHEMA)
+    planted = bursts(user_ids.limit(burst_users), seed=seed).unionByName(own, allowMissingColumns=True)
     with Warehouse(spark, target).publish() as release:
         # Every run starts again from the real history, so that records do not pile up.
         release.drop(PLANTED_HISTORY)
         release.adopt(PLANTED_HISTORY, locate(spark, data_dir, TRANSACTIONS), record_no=INT)
-        planted = release.append(PLANTED_HISTORY, with_unused_ids(planted, release.read(PLANTED_HISTORY)))
-    rule, history = rolling_volume(), release.read(PLANTED_HISTORY)
+        real, own_ids = release.read(PLANTED_HISTORY), [record["txn_id"] for record in records if "txn_id" in record]
+        if len(set(own_ids)) < len(own_ids) or not real.where(F.col("txn_id").isin(own_ids)).isEmpty():
+            raise ValueError("each test record needs a txn_id that no other transaction has")
+        planted = release.append(PLANTED_HISTORY, with_unused_ids(planted, real))
+
+    tested, history = find_rule(rule or rolling_volume()), release.read(PLANTED_HISTORY)
     theirs = lookup_join(history, planted.select("user_id"), "user_id", "left_semi", row_id="txn_id")
-    measured = with_trailing(theirs, USER_TIMELINE, {rule.feature_name: rule.feature})
-    return measured.where(F.col("record_no").isNotNull()).select(
-        "user_id", "record_no", "txn_id", "txn_amount", "transaction_type", "txn_timestamp", rule.feature_name
-    )
+    findings = [feature_of(tested).alias(tested.feature_name or "feature_value")]
+    if rule:
+        findings.append(F.coalesce(is_flagged(tested), F.lit(False)).alias("is_flagged"))
+    found = evaluate(theirs, users, [tested]).where(F.col("record_no").isNotNull()).select("txn_id", *findings)
+    shown = ["user_id", "record_no", "txn_id", "txn_amount", "transaction_type", "txn_timestamp"]
+    return planted.join(found, "txn_id", "left").select(*shown, *found.columns[1:])
 
 
-def synth_bank(spark: SparkSession, data_dir: str, *, size: int = 50, burst_users: int = 3, seed: int = 0) -> DataFrame:
+def synth_bank(
+    spark: SparkSession, data_dir: str, *, size: int = 50, per_user: int = PER_USER, burst_users: int = 3, seed: int = 0
+) -> DataFrame:
     """Fill a new data folder with an invented bank in which the first users are sure to raise alerts."""
     warehouse = Warehouse(spark, data_dir)
     if warehouse.current().tables or warehouse.folder.has(f"{USERS}.parquet"):
         raise FileExistsError(f"{data_dir} already holds tables, which invented ones would replace")
     users = invent_users(spark, size, seed)
-    everyday = invent_transactions(users, seed=seed)
+    everyday = invent_transactions(users, seed=seed, per_user=per_user)
     planted = with_unused_ids(bursts(invent_users(spark, min(burst_users, size), seed), seed=seed), everyday)
     return rebuild_bank(everyday.unionByName(planted.drop("record_no")), users, warehouse)

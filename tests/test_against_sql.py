@@ -34,6 +34,7 @@ STATEMENTS = {
     "recent_transactions": monitoring.RECENT_TRANSACTIONS,
     "top_alerts": monitoring.TOP_ALERTS,
     "alert_report": monitoring.ALERT_REPORT,
+    "review_any_rule": monitoring.REVIEWED_ALERTS,
     "alert_episodes": monitoring.ALERT_EPISODES,
     "alert_cases": monitoring.ALERT_CASES,
     "velocity_users": monitoring.VELOCITY_USERS,
@@ -45,6 +46,7 @@ STATEMENTS = {
     "alert_rate_by_segment": monitoring.SEGMENT_ALERT_RATES,
     "rolling_features": monitoring.ROLLING_FEATURES,
     "user_history_function": monitoring.GAPS_AND_WEEKLY_PEAKS,
+    "whole_history_function": monitoring.LIFETIME_VOLUME_LEVELS,
     "rebuild_bank_tables": loading.REBUILD_ACCOUNT,
     "transaction_store_by_day": loading.TRANSACTIONS_PER_DAY,
     "insert_new_users": loading.USERS_AFTER_INSERT,
@@ -53,6 +55,7 @@ STATEMENTS = {
     "merge_user_changes": loading.MERGED_USERS,
     "merge_transaction_changes": loading.MERGED_TRANSACTIONS,
     "cascade_delete_users": loading.USER_DELETIONS,
+    "user_profile_history": loading.PROFILE_VERSIONS,
     "check_primary_keys": loading.KEY_PROBLEMS,
     "check_column_constraints": loading.RULE_PROBLEMS,
     "check_declared_types": loading.TYPE_PROBLEMS,

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tallyward.plans.loading import changes, full_loads, uploads
+from tallyward.plans.loading import changes, full_loads, uploads, versions
 from tallyward.schemas import BANK_TABLES, CREDIT_TABLES, TRANSACTIONS, USERS
 from tallyward.sources.delimited import write_delimited
 from tallyward.sources.tables import read_table
@@ -141,3 +141,38 @@ def test_credit_files_load_whole_or_not_at_all(spark, awkward_dir, tmp_path, tar
         full_loads.load_credit_files(spark, str(tmp_path), target=target)
     for name, rows in sources.items():
         assert_same_rows(warehouse.read(name).replace(float("nan"), -1.0), rows.replace(float("nan"), -1.0))
+
+
+@pytest.mark.parametrize("job", [changes.merge_user_changes, changes.merge_transaction_changes])
+def test_an_older_feed_undoes_neither_an_update_nor_a_delete(spark, tmp_path, target, warehouse, job):
+    def merged(seq, op, amount):
+        feed = [
+            user_change(seq, "update", user(income=amount)),
+            user_change(seq + 1, op, user("gone")),
+            txn_change(seq + 2, "update", txn("a", amount)),
+            txn_change(seq + 3, op, txn("b", amount)),
+        ]
+        stored = dict(bank_users=[user(), user("gone")], bank_transactions=[txn("a", 1), txn("b", 1)])
+        return tuples(job(spark, write_tables(tmp_path / op, **stored, bank_changes=feed), target=target))
+
+    assert merged(10, "delete", 90) == merged(1, "update", 40)
+    assert tuples(warehouse.read(USERS)) == [(*user(income=90), 10)]
+
+
+def test_an_older_change_takes_its_place_among_a_users_versions(spark, tmp_path, target, warehouse):
+    def history(folder, *feed):
+        timed = [(change[0], at(days=change[0]), *change[2:]) for change in feed]
+        data_dir = write_tables(tmp_path / folder, bank_users=[user(income=None)], bank_changes=timed * 2)
+        found = versions.user_profile_history(spark, data_dir, target=target)
+        return tuples(found, "version_no", "user_income", "change_seq", "valid_to", "ended_by")
+
+    same, unusable = user_change(3, "update", user(income=None)), user_change(4, "update", user(first=None))
+    back = [user_change(seq, op, user(income=7)) for seq, op in [(5, "delete"), (6, "delete"), (7, "insert")]]
+    assert history("first", same, unusable, *back) == [(1, None, None, at(days=5), "delete"), (2, 7, 7, None, None)]
+    assert history("late", user_change(2, "update", user(income=2)), unusable, back[-1]) == [
+        (1, None, None, at(days=2), "update"),
+        (2, 2, 2, at(days=3), "update"),
+        (3, None, 3, at(days=5), "delete"),
+        (4, 7, 7, None, None),
+    ]
+    assert values(warehouse.read("rejected_changes"), "change_seq") == [4]

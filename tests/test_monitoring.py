@@ -1,19 +1,22 @@
 """What monitoring jobs leave in their target: after a first run, a repeated one and a failed one."""
 
+import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from tallyward.functions.times import run_timestamp
-from tallyward.plans.loading.full_loads import transaction_store_by_day
+from tallyward.plans.loading.changes import cascade_delete_users
 from tallyward.plans.monitoring import daily, incremental, review
+from tallyward.plans.monitoring.rule_files import parse_rules
 from tallyward.plans.monitoring.rules import profile_rules, rolling_volume
 from tallyward.plans.monitoring.screening import FLAGGED_AT, SOURCE_COLUMNS, find_alerts, find_combined_alerts
 from tallyward.plans.wrangling.profiling import query_tables
 from tallyward.schemas import TRANSACTIONS, USERS
+from tallyward.sources.columns import MissingColumn
 from tallyward.sources.tables import read_bank
 from tests.awkward import awkward_tables
-from tests.support import assert_same_rows, at, tuples, txn, txn_change, user, values, write_tables
+from tests.support import assert_same_rows, at, tuples, txn, txn_change, user, user_change, values, write_tables
 
 ALERTS = "high_value_monitored"
 
@@ -85,17 +88,102 @@ def test_an_increment_carries_on_from_a_daily_run_and_restamps_only_what_it_alte
     ]
 
 
-def test_an_increment_opens_only_the_days_near_it(spark, tmp_path, target, warehouse):
-    rows = [txn("far", 9_000), txn("near", 9_000, at(days=40))]
-    transaction_store_by_day(spark, write_tables(bank(tmp_path), bank_transactions=rows), target=target)
-    transactions, users = read_bank(spark, str(tmp_path))
-    added = spark.createDataFrame([txn("new", 1_000, at(days=41))], transactions.schema)
-    (far_day,) = Path(target).glob("*/*/day=2026-03-01/*.parquet")
-    far_day.write_text("corrupted for the test, so that opening it would fail")
-    rule, history = rolling_volume(), warehouse.current().tables[TRANSACTIONS]
-    alerts = find_alerts(transactions, users, rule)
-    with incremental.alert_revisions(alerts, history, users, rule, run_timestamp(), added=added) as revisions:
-        assert tuples(revisions, "txn_id", "rolling_30d_sum") == [("new", 10_000)]
+@pytest.mark.parametrize(
+    ("job", "change", "total"),
+    [
+        (incremental.monitor_incremental, txn_change(1, "insert", txn("new", 1_000, at(days=41))), 10_000),
+        (incremental.monitor_corrections, txn_change(1, "update", txn("near", 12_000, at(days=41))), 12_000),
+    ],
+)
+def test_an_update_opens_only_the_days_near_it(spark, tmp_path, target, warehouse, job, change, total):
+    rows = [txn("before", 10_000), txn("near", 9_000, at(days=40)), txn("after", 10_000, at(days=80))]
+    data_dir = write_tables(bank(tmp_path, bank_changes=[]), bank_transactions=rows)
+    job(spark, data_dir, target=target)
+    far = [file for day in (at(), at(days=80)) for file in Path(target).glob(f"*/*/day={day.date()}/*.parquet")]
+    assert len(far) == 4
+    for file in (*far, *tmp_path.glob(f"{TRANSACTIONS}.parquet/*")):
+        stamp = file.stat().st_mtime_ns
+        # Corrupted for the test, so that opening it would fail.
+        file.write_bytes(b"x" * file.stat().st_size)
+        os.utime(file, ns=(stamp, stamp))
+    assert job(spark, write_tables(data_dir, bank_changes=[change]), target=target).count() == 1
+    assert values(warehouse.current().read(ALERTS, [str(at(days=41).date())]), "rolling_30d_sum") == [total]
+
+
+def test_changes_far_apart_leave_the_alerts_between_them_alone(spark, tmp_path, target, warehouse):
+    rows = [txn("unread", 9_000, at(days=50)), txn("between", 1_000, at(days=75))]
+    feed = [txn_change(day, "insert", txn(f"new{day}", 1, at(days=day))) for day in (0, 100)]
+    data_dir = write_tables(bank(tmp_path, bank_changes=feed), bank_transactions=rows)
+    incremental.monitor_incremental(spark, data_dir, target=target)
+    assert values(warehouse.read(ALERTS), "txn_id") == ["between"]
+
+
+def test_a_daily_run_between_increments_loses_no_alert(spark, tmp_path, target, warehouse):
+    data_dir = bank(tmp_path, 9_000, bank_changes=[txn_change(1, "insert", txn("fed", 2_000, at(days=1)))])
+    for job in (incremental.monitor_incremental, daily.monitor_rolling_volume, incremental.monitor_incremental):
+        job(spark, data_dir, target=target)
+    assert tuples(warehouse.read(ALERTS), "txn_id", "rolling_30d_sum") == [("fed", 11_000)]
+
+    write_tables(data_dir, bank_transactions=[txn("landed", 1_000), txn("t0", 1)])
+    incremental.monitor_incremental(spark, data_dir, target=target)
+    assert tuples(warehouse.read(ALERTS), "txn_id", "rolling_30d_sum") == [("fed", 12_000), ("t0", 10_000)]
+
+
+def test_an_increment_does_not_bring_back_a_deleted_user(spark, tmp_path, target, warehouse):
+    data_dir = bank(tmp_path, 10_000, bank_changes=[user_change(1, "delete", user())])
+    cascade_delete_users(spark, data_dir, target=target)
+    incremental.monitor_incremental(spark, data_dir, target=target)
+    assert warehouse.read(TRANSACTIONS).count() == warehouse.read(ALERTS).count() == 0
+
+
+def test_an_older_correction_changes_nothing(spark, tmp_path, target, warehouse):
+    newer = [txn_change(9, "update", txn("t0", 20_000)), txn_change(10, "delete", txn("t1", 0))]
+    older = [txn_change(4, "update", txn("t0", 5)), txn_change(5, "insert", txn("t1", 5))]
+    incremental.monitor_corrections(spark, bank(tmp_path / "newer", 1, 1, bank_changes=newer), target=target)
+    late = incremental.monitor_corrections(spark, bank(tmp_path / "older", 1, 1, bank_changes=older), target=target)
+    assert late.count() == 0
+    assert tuples(warehouse.read(ALERTS), "txn_id", "rolling_30d_sum") == [("t0", 20_000)]
+
+
+def test_a_growing_source_is_followed_and_audited_around_a_daily_run(spark, tmp_path, target, warehouse):
+    def run():
+        alerts = incremental.monitor_growing_source(spark, data_dir, target=target)
+        return tuples(alerts, "txn_id", "rolling_30d_sum", "first_run_no", "first_sum")
+
+    data_dir = bank(tmp_path / "with space", 9_000, 1_000)
+    assert run() == run() == [("t1", 10_000, 1, 10_000)]
+    write_tables(data_dir, bank_transactions=[txn("late", 1_000, at(days=-1))])
+    daily.monitor_rolling_volume(spark, data_dir, target=target)
+    assert run() == [("t0", 10_000, 3, 10_000), ("t1", 11_000, 1, 10_000)]
+    assert tuples(warehouse.read(incremental.RUN_LOG).drop("run_at")) == [(1, 2, 1, 1), (2, 0, 0, 1), (3, 1, 1, 2)]
+
+
+@pytest.mark.parametrize("job", [daily.monitor_rolling_volume, incremental.monitor_growing_source])
+def test_one_file_with_a_renamed_column_fails_the_run_and_keeps_the_alerts(spark, tmp_path, target, warehouse, job):
+    job(spark, bank(tmp_path, 10_000), target=target)
+    files = tmp_path / f"{TRANSACTIONS}.parquet"
+    pq.write_table(pq.read_table(files).rename_columns({"txn_amount": "amount"}), files / "renamed.parquet")
+    with pytest.raises(MissingColumn, match="bank_transactions has no column txn_amount"):
+        job(spark, str(tmp_path), target=target)
+    assert values(warehouse.read(ALERTS), "txn_id") == ["t0"]
+
+
+def test_a_callers_own_rule_is_reviewed_from_its_published_table(spark, tmp_path, target):
+    (rule,) = parse_rules('[own]\nsum = "txn_amount"\nonly = "txn_amount > 1"\nwindow = { days = 3 }\nat_least = 7')
+    data_dir = bank(tmp_path, 3, 1, 4, 5)
+    daily.monitor_custom_rules(spark, data_dir, rules=[rule], target=target)
+    write_tables(data_dir, bank_transactions=[txn("since", 99, at(days=9))])
+    evidence = ("txn_id", "window_count", "window_first_time")
+    reviewed = review.review_any_rule(spark, data_dir, rules=[rule], top=1, target=target)
+    assert tuples(reviewed, "rank_no", "feature_value", *evidence) == [(1, 9, "t3", 2, at(days=2))]
+    drawn = review.alert_spot_check(spark, data_dir, rule=rule, target=target)
+    assert tuples(drawn, *evidence) == [("t2", 2, at()), ("t3", 2, at(days=2))]
+    assert tuples(review.alert_report(spark, target, rule=rule), "row_no", "own_value") == [(1, 9), (2, 7)]
+
+
+def test_a_standard_rule_is_reviewed_by_its_name(spark, tmp_path):
+    top = review.top_alerts(spark, bank(tmp_path, 5_000, 1, 6_000), rule="large_single_txn")
+    assert tuples(top, "rank_no", "feature_value") == [(1, 6_000), (2, 5_000)]
 
 
 def test_alerts_are_not_revised_under_other_settings(spark, tmp_path, target):

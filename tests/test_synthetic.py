@@ -1,5 +1,6 @@
 """Invented data has the promised shape, and depends on nothing but its seed."""
 
+from collections import Counter
 from datetime import datetime, timedelta
 from decimal import Decimal
 
@@ -7,7 +8,7 @@ import numpy as np
 import pytest
 
 from tallyward.plans.monitoring.daily import monitor_rolling_volume
-from tallyward.plans.synthetic import generators, planting
+from tallyward.plans.synthetic import generators, planting, trials
 from tallyward.schemas import OCCUPATIONS, TRANSACTION_TYPES, TRANSACTIONS
 from tallyward.sources.tables import read_table
 from tests.support import assert_same_rows, tuples, txn, user, values, write_tables
@@ -91,3 +92,35 @@ def test_an_invented_bank_passes_its_constraints_and_raises_alerts(spark, target
     assert {"U0001", "U0002", "U0003"} <= set(values(monitor_rolling_volume(spark, target), "user_id"))
     with pytest.raises(FileExistsError):
         planting.synth_bank(spark, target)
+
+
+def test_a_record_keeps_its_own_id_and_is_tested_against_the_callers_rule(spark, tmp_path):
+    data_dir = write_tables(tmp_path, bank_users=[user()], bank_transactions=[txn("taken", 1)])
+    own, clashing = ({"txn_id": txn_id, "user_id": "u", **planting.LARGE_WITHDRAWAL} for txn_id in ("mine", "taken"))
+    found = planting.plant_test_records(spark, data_dir, burst_users=0, records=[own], rule="large_single_txn")
+    assert tuples(found, "txn_id", "feature_value", "is_flagged") == [("mine", 7_500, True)]
+    with pytest.raises(ValueError, match="no other transaction has"):
+        planting.plant_test_records(spark, data_dir, records=[clashing])
+
+
+def test_a_trial_flags_what_a_plain_loop_does_and_reports_what_slipped_through(spark, empty_dir, target, warehouse):
+    small = {**trials.TEST_RECORDS[0], "txn_id": "SMALL", "txn_amount": 1, "txn_timestamp": datetime(2020, 1, 1)}
+    trial = trials.rule_trial_run(
+        spark, empty_dir, records=[*trials.TEST_RECORDS, small], size=60, per_user=20, target=target
+    )
+    rows = tuples(trial, "user_id", "txn_timestamp", "txn_id", "txn_amount", "origin", "large_alert", "volume_alert")
+    assert set(Counter(row[0] for row in rows if row[4] == "random").values()) == set(range(15, 26))
+    assert Counter(row[4] for row in rows if row[4] != "random") == {"burst": 24, "caller": 2}
+    for place, (user_id, time, _, amount, _, *flags) in enumerate(rows):
+        window = [row[3] for row in rows[: place + 1] if row[0] == user_id and row[1] > time - timedelta(days=30)]
+        assert flags == [amount >= 5_000, sum(window) >= 10_000]
+    assert warehouse.current().notes["trial"] == {
+        "loaded": {"bank_users": 60, TRANSACTIONS: len(rows)},
+        "flagged": {"large": sum(row[5] for row in rows), "volume": sum(row[6] for row in rows)},
+        "uncaught": ["SMALL"],
+    }
+
+
+def test_a_test_record_that_breaks_a_constraint_fails_the_trial(spark, empty_dir):
+    with pytest.raises(ValueError, match="break a constraint"):
+        trials.rule_trial_run(spark, empty_dir, records=[{**trials.TEST_RECORDS[0], "user_id": "nobody"}])
