@@ -47,7 +47,7 @@ def near_duplicate_groups(
     result, and a group with only null ids has a null id. Other columns are ignored.
     """
     prints, groups = _grouped(docs, shingle_words, max_distance)
-    firsts = groups.groupBy("component").agg(F.min("first")["doc_id"].alias("component_id"))
+    firsts = stage(groups.groupBy("component").agg(F.min("first")["doc_id"].alias("component_id")), "groups")
     named = lookup_join(groups, firsts, "component", row_id="fingerprint").select("fingerprint", "component_id")
     return lookup_join(prints, named, "fingerprint", row_id="row_id").select("doc_id", "fingerprint", "component_id")
 
