@@ -49,11 +49,16 @@ def top_n_per_group(rows: DataFrame, keys: Sequence[str], order: Order, n: int,
     return best(rows, *keys)
 
 
+def computed_once(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` behind a shuffle on a unique ``key``, so that a range sort samples its files and redoes no work."""
+    return rows.hint("rebalance", key)
+
+
 def number_rows(rows: DataFrame, order: Order, name: str = "row_no") -> DataFrame:
     """All rows, led by their number from 1 in ``order``.
 
     The table is sorted in ranges and staged, which fixes the ranges for both of the reads that follow. Choosing
-    the ranges reads ``rows`` once more, so stage them first if they are costly to compute.
+    the ranges reads ``rows`` once more, so pass costly ones through ``computed_once``.
     """
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     within_range = F.monotonically_increasing_id().bitwiseAND(_ROW_BITS) + 1

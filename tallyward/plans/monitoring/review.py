@@ -17,7 +17,7 @@ from tallyward.functions.draws import Draws
 from tallyward.functions.numbers import Number, exact
 from tallyward.functions.text import full_name
 from tallyward.functions.times import EPOCH, time_literal
-from tallyward.operators.ordering import number_rows, top_k, top_n_per_group
+from tallyward.operators.ordering import computed_once, number_rows, top_k, top_n_per_group
 from tallyward.operators.ranges import ROWS_BEFORE, rank_within
 from tallyward.operators.runs import fold_runs
 from tallyward.operators.sets import append_rows
@@ -148,7 +148,7 @@ def alert_report(
     shown = _alerts(spark, data_dir, rule).select(
         "txn_id", "user_id", _customer(), "txn_amount", feature, "txn_timestamp", "transaction_type"
     )
-    return number_rows(stage(shown, "alerts"), [F.desc(feature), "txn_timestamp", "txn_id"])
+    return number_rows(computed_once(shown, "txn_id"), [F.desc(feature), "txn_timestamp", "txn_id"])
 
 
 def review_any_rule(
@@ -281,7 +281,8 @@ def alert_cases(spark: SparkSession, data_dir: str, *, rules: Sequence[Rule] | N
             F.max("txn_timestamp").alias("last_alert_time"),
         )
     )
-    return number_rows(stage(cases, "cases"), [F.desc("rule_count"), F.desc("flagged_amount"), "user_id"], "case_no")
+    order = [F.desc("rule_count"), F.desc("flagged_amount"), "user_id"]
+    return number_rows(computed_once(cases, "user_id"), order, "case_no")
 
 
 def velocity_users(spark: SparkSession, data_dir: str, *, hours: int = 24, min_count: int = 5) -> DataFrame:

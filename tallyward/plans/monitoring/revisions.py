@@ -111,4 +111,5 @@ def _days_near(days: Iterable[str], changed: Collection[str], before: int, after
     def is_near(number: int) -> bool:
         return bisect_left(numbers, number - after) < bisect_left(numbers, number + before + 1)
 
-    return {day for day in days if is_near(date.fromisoformat(day).toordinal())}
+    # Rows without a time lie in a part whose name is no date.
+    return {day for day in days if day[0].isdigit() and is_near(date.fromisoformat(day).toordinal())}

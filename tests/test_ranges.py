@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tallyward.operators.ordering import computed_once, number_rows
 from tallyward.operators.ranges import ROWS_BEFORE, ROWS_BELOW, last_before, rank_within
 from tallyward.operators.skew import sample_pieces
 from tallyward.schemas import INT, TEXT
@@ -39,3 +40,15 @@ def test_a_value_is_handed_on_through_ranges_without_one(many_tasks, rows):
 def test_hot_keys_are_sought_in_the_same_sample_every_time(spark):
     first, second = (values(sample_pieces(spark.range(100_000)).rows, "id") for _ in range(2))
     assert first == second
+
+
+def test_choosing_ranges_does_not_repeat_costly_work(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def costly(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    number_rows(computed_once(spark.range(100).mapInArrow(costly, "id long"), "id"), ["id"])
+    assert computed.value == 100
