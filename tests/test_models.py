@@ -122,7 +122,9 @@ def test_anomalies_that_no_rule_flags_are_ranked_first(spark, tmp_path):
     planted = [txn(f"odd{n}", 3_000, at(days=61), f"u{n}") for n in range(3)] + [txn("flagged", 6_000, user_id="u9")]
     data_dir = write_tables(tmp_path, bank_users=users, bank_transactions=usual + planted)
     ranked = tuples(anomalies.transaction_anomaly_model(spark, data_dir), "rank_no", "txn_id", "main_reason")
-    assert [row[0] for row in ranked] == list(range(1, 1_004))
+    unflagged = {row[0] for row in usual + planted} - set(values(run_duckdb(data_dir, ALL_RULE_ALERTS), "txn_id"))
+    assert {row[1] for row in ranked} == unflagged
+    assert [row[0] for row in ranked] == list(range(1, len(unflagged) + 1))
     assert {row[1] for row in ranked[:3]} == {"odd0", "odd1", "odd2"}
     assert all(row[2].startswith("amount") for row in ranked[:3])
     assert "flagged" not in [row[1] for row in ranked]

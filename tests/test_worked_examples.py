@@ -70,9 +70,14 @@ def test_a_log_summary_counts_bad_fields_but_not_missing_ones(spark, tmp_path):
     assert tuples(summary) == [(3, 540, "lev", "purchase", 2)]
 
 
-def test_linked_users_are_the_same_when_the_graph_is_contracted_first(spark, at_scale, awkward_dir):
-    linked = logs.linked_log_users(spark, awkward_dir)
-    assert_same_rows(linked, run_duckdb(awkward_dir, LINKED_USERS))
+def test_users_are_linked_through_a_chain_of_shared_addresses(spark, tmp_path):
+    lines = ["user=c ip=1", "user=b ip=1", "user=b ip=2", "user=a ip=2", "user=d ip=", "user=e ip=", "ip=1", None]
+    linked = logs.linked_log_users(spark, write_tables(tmp_path, shop_logs=list(enumerate(lines))))
+    assert tuples(linked) == [("a", "a", 3), ("b", "a", 3), ("c", "a", 3), ("d", "d", 1), ("e", "e", 1)]
+
+
+def test_linked_users_equal_their_statement_when_every_join_is_salted(spark, at_scale, awkward_dir):
+    assert_same_rows(logs.linked_log_users(spark, awkward_dir), run_duckdb(awkward_dir, LINKED_USERS))
 
 
 def test_segments_tie_with_nulls_last_and_round_half_up(spark, tmp_path):
