@@ -67,7 +67,8 @@ def _later_copies(docs: DataFrame, min_chars: int) -> DataFrame:
     intervals = members.groupBy("interval").agg(
         F.min(position).alias("first"), F.min("shared").alias("n_lines"), F.count("*").alias("copies")
     )
-    joined = lookup_join(members, intervals.where(F.col("copies") > 1), "interval", row_id="place")
+    # Staged, the intervals share no shuffle with the join, which leaves Spark free to split a large one.
+    joined = lookup_join(members, stage(intervals.where(F.col("copies") > 1), "intervals"), "interval", row_id="place")
 
     end = F.col("line") + F.col("n_lines")
     in_document = Window.partitionBy(*KEY).orderBy("line", F.desc("n_lines"))
