@@ -1,6 +1,7 @@
 """One session for all tests, and the data folders that they share."""
 
 import os
+import threading
 from pathlib import Path
 
 import pytest
@@ -11,6 +12,9 @@ from tallyward.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
 from tests.support import AT_SCALE, write_tables
 
+LOSSES = 15
+SECONDS_BETWEEN_LOSSES = 0.4
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -57,6 +61,27 @@ def at_any_scale(request):
         request.getfixturevalue("at_scale")
 
 
+@pytest.fixture
+def losing_executors(spark):
+    """Make Spark forget all shuffle output and cached blocks at intervals, as it does when an executor dies."""
+    context, finished = spark.sparkContext._jsc, threading.Event()
+    environment = context.sc().env()
+
+    def lose_repeatedly():
+        for _ in range(LOSSES):
+            if finished.wait(SECONDS_BETWEEN_LOSSES):
+                return
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            for cache_id in list(context.getPersistentRDDs()):
+                environment.blockManager().master().removeRdd(cache_id, False)
+
+    saboteur = threading.Thread(target=lose_repeatedly)
+    saboteur.start()
+    yield
+    finished.set()
+    saboteur.join()
+
+
 def tables_at(scale):
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)

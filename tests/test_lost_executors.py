@@ -1,7 +1,5 @@
 """Jobs give the same rows when everything that executors hold is lost again and again while they run."""
 
-import threading
-
 import pytest
 
 from tallyward.plans.loading.duckdb_sql import UPLOAD_OUTCOMES
@@ -11,30 +9,6 @@ from tallyward.plans.monitoring.incremental import monitor_corrections
 from tallyward.plans.monitoring.review import alert_report
 from tests.support import assert_same_rows, run_duckdb
 
-LOSSES = 15
-SECONDS_BETWEEN_LOSSES = 0.4
-
-
-@pytest.fixture
-def losing_executors(spark):
-    """Make Spark forget all shuffle output and cached blocks at intervals, as it does when an executor dies."""
-    context, finished = spark.sparkContext._jsc, threading.Event()
-    environment = context.sc().env()
-
-    def lose_repeatedly():
-        for _ in range(LOSSES):
-            if finished.wait(SECONDS_BETWEEN_LOSSES):
-                return
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-            for cache_id in list(context.getPersistentRDDs()):
-                environment.blockManager().master().removeRdd(cache_id, False)
-
-    saboteur = threading.Thread(target=lose_repeatedly)
-    saboteur.start()
-    yield
-    finished.set()
-    saboteur.join()
-
 
 @pytest.mark.parametrize(
     ("job", "sql"),
