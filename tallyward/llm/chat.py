@@ -39,6 +39,7 @@ _WINDOWS = pa.schema(
         "n_repeated": pa.int32(),
         "n_tokens": pa.int64(),
         "over_budget": pa.bool_(),
+        "is_whole": pa.bool_(),
     }
 )
 _DIGESTS = pa.schema(
@@ -64,6 +65,8 @@ class Budget(NamedTuple):
 
 
 class _Turn(NamedTuple):
+    """A turn in a block. Whether it ``opens`` its conversation is known only where that has several blocks."""
+
     conv_id: int | None
     block: int
     is_context: bool
@@ -73,12 +76,26 @@ class _Turn(NamedTuple):
     tokens: int
 
 
+class _Parsed(NamedTuple):
+    """What a window says and teaches, or the digests of that if it ``is_whole``."""
+
+    conv_id: int | None
+    first_turn: int
+    is_whole: bool
+    said: str
+    taught: str
+    n_turns: int
+    loss_chars: int
+    formatted_chars: int
+
+
 def format_conversations(turns: DataFrame, encoder: TextEncoder, budget: Budget = Budget()) -> DataFrame:
     """The windows of the conversations whose ``conv_id``, ``turn``, ``role`` and ``text`` are given.
 
     A window has its formatted ``text`` and the ``loss_spans`` in it, in code points up to but not including ``end``.
     Its first ``n_repeated`` turns are context, and ``first_turn`` counts the turns of its conversation that come
     before the others. A turn is never cut: if it does not fit beside the system turn, its window is ``over_budget``.
+    ``is_whole`` tells that the window is its conversation's only one.
 
     Null texts and roles are empty. Turns are ordered by ``turn``, null last, and then by role and text; a repeated
     row is another turn. Rows without a ``conv_id`` form one conversation. Other columns are ignored.
@@ -105,19 +122,24 @@ def read_back(windows: DataFrame) -> DataFrame:
     """Parse formatted windows and digest each conversation, to show that nothing was lost, changed or taught twice.
 
     ``turns_sha256`` covers each turn's role and text, each followed by a line break, and ``loss_sha256`` the texts
-    under the mask. A digest cannot be split, so one task reads a conversation, a window at a time.
+    under the mask. A digest cannot be split, so a conversation of several windows streams through one task.
     """
     turns, targets = parsed_turns(F.col("text")), masked_texts(F.col("text"), F.col("loss_spans"))
     own = F.filter(turns, lambda _, at: at >= F.col("n_repeated"))
     lines = F.transform(own, lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    ordered = windows.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
-    parsed = ordered.select("conv_id", lines, F.array_join(targets, ""), F.length("text"))
+    parsed = windows.withColumns({"lines": lines, "taught": F.array_join(targets, "")})
+    said = F.array_join("lines", "")
+    # A window that is whole is digested where it lies, so its text is not shuffled.
+    sent = [F.when(F.col("is_whole"), F.sha2(text, 256)).otherwise(text) for text in (said, F.col("taught"))]
+    sizes = [F.size("lines"), F.length("taught"), F.length("text")]
+    parts = parsed.select("conv_id", "first_turn", "is_whole", *sent, *sizes)
 
     def digests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-        return _batched((_digest(*group) for group in groupby(rows, key=lambda row: row[0])), _DIGESTS)
+        rows = (_Parsed(**row) for batch in batches for row in batch.to_pylist())
+        return _batched((_digest(*group) for group in groupby(rows, key=lambda row: row.conv_id)), _DIGESTS)
 
-    return parsed.toDF("conv_id", "turns", "targets", "chars").mapInArrow(digests, from_arrow_schema(_DIGESTS))
+    ordered = parts.toDF(*_Parsed._fields).repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
+    return ordered.mapInArrow(digests, from_arrow_schema(_DIGESTS))
 
 
 def _in_blocks(turns: DataFrame, budget: Budget) -> DataFrame:
@@ -162,7 +184,8 @@ def _windows(turns: Sequence[_Turn], budget: Budget) -> Iterator[tuple]:
         text, spans = _formatted(repeated, turns[first:stop])
         tokens = before[retained] + before[stop] - before[start]
         number = turns[0].block * budget.block_turns + first - context
-        yield turns[0].conv_id, number, text, spans, len(repeated), tokens, tokens > budget.tokens
+        is_whole = turns[0].opens is None and stop - first == len(turns)
+        yield turns[0].conv_id, number, text, spans, len(repeated), tokens, tokens > budget.tokens, is_whole
         first = stop
 
 
@@ -176,17 +199,19 @@ def _formatted(repeated: Sequence[_Turn], new: Sequence[_Turn]) -> tuple[str, li
     return "".join(turn.rendered for turn in (*repeated, *new)), spans
 
 
-def _digest(conv_id: int | None, windows: Iterable[tuple]) -> tuple:
-    all_turns, all_targets = hashlib.sha256(), hashlib.sha256()
+def _digest(conv_id: int | None, windows: Iterable[_Parsed]) -> tuple:
+    said, taught = hashlib.sha256(), hashlib.sha256()
     n_turns = loss_chars = formatted_chars = n_windows = 0
-    for _, turns, targets, chars in windows:
-        all_turns.update("".join(turns).encode())
-        all_targets.update(targets.encode())
-        n_turns += len(turns)
-        loss_chars += len(targets)
-        formatted_chars += chars
+    for window in windows:
+        if window.is_whole:
+            return conv_id, window.n_turns, window.said, window.loss_chars, window.taught, window.formatted_chars, 1
+        said.update(window.said.encode())
+        taught.update(window.taught.encode())
+        n_turns += window.n_turns
+        loss_chars += window.loss_chars
+        formatted_chars += window.formatted_chars
         n_windows += 1
-    return conv_id, n_turns, all_turns.hexdigest(), loss_chars, all_targets.hexdigest(), formatted_chars, n_windows
+    return conv_id, n_turns, said.hexdigest(), loss_chars, taught.hexdigest(), formatted_chars, n_windows
 
 
 def _batched(rows: Iterator[Sequence[Any]], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
