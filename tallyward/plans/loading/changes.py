@@ -64,22 +64,25 @@ def usable_changes(feed: DataFrame, entity: Entity) -> DataFrame:
 
 
 def newer_changes(release: Release, feed: DataFrame, *, or_equal: bool = False) -> DataFrame:
-    """Each key's last usable change, unless the target has had a later one. They now count as applied.
-
-    ``APPLIED_CHANGES`` remembers the sequence numbers, also of deleted rows, in buckets by key.
-    """
+    """Each key's last usable change, unless the target has had a later one. They now count as applied."""
     key = ["entity", "row_key"]
-    latest = stage(last_per_key(feed.where(unusable_reason().isNull()), key, CHANGE_SEQ), "changes")
+    latest = unrecorded = stage(last_per_key(feed.where(unusable_reason().isNull()), key, CHANGE_SEQ), "changes")
     if APPLIED_CHANGES in release:
         applied = release.read_around(APPLIED_CHANGES, latest)
         latest = stage(superseding(latest, applied, key, CHANGE_SEQ, ge if or_equal else gt), "changes")
-        release.append(APPLIED_CHANGES, superseding(latest, applied, key, CHANGE_SEQ, gt) if or_equal else latest)
-    else:
-        release.create(APPLIED_CHANGES, latest.select(*key, CHANGE_SEQ).schema, bucket_of="row_key")
-        release.append(APPLIED_CHANGES, latest)
+        unrecorded = superseding(latest, applied, key, CHANGE_SEQ, gt) if or_equal else latest
+    record_applied(release, unrecorded)
     return latest
 
 
+def record_applied(release: Release, changes: DataFrame) -> None:
+    """Remember the sequence numbers of ``changes``, also of deletes, in buckets by key."""
+    numbers = changes.select("entity", "row_key", CHANGE_SEQ)
+    if APPLIED_CHANGES not in release:
+        release.create(APPLIED_CHANGES, numbers.schema, bucket_of="row_key")
+    release.append(APPLIED_CHANGES, numbers)
+
+
 def quarantine_changes(release: Release, feed: DataFrame) -> None:
     """Keep each unusable change once, with its reason."""
     unusable = feed.withColumn(REASON, unusable_reason()).where(F.col(REASON).isNotNull())

@@ -23,6 +23,7 @@ from tallyward.plans.loading.changes import (
     TRANSACTION,
     USER,
     newer_changes,
+    record_applied,
     usable_changes,
 )
 from tallyward.plans.monitoring.revisions import WindowAlerts
@@ -167,6 +168,7 @@ def monitor_incremental(
     with Warehouse(spark, target).publish() as release:
         history = MonitoredHistory(release, data_dir, rule, run_timestamp(flagged_at))
         added, revisions = history.insert(inserts, CHANGE_SEQ)
+        record_applied(release, added.withColumns({"entity": F.lit(TRANSACTION.name), "row_key": F.col("txn_id")}))
     return (
         _log_entries(revisions, rule)
         .where(F.col("new_sum").isNotNull())

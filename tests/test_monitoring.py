@@ -145,6 +145,13 @@ def test_an_older_correction_changes_nothing(spark, tmp_path, target, warehouse)
     assert tuples(warehouse.read(ALERTS), "txn_id", "rolling_30d_sum") == [("t0", 20_000)]
 
 
+def test_an_older_correction_does_not_undo_an_increment(spark, tmp_path, target, warehouse):
+    runs = [(incremental.monitor_incremental, 9, "insert"), (incremental.monitor_corrections, 4, "delete")]
+    for job, seq, op in runs:
+        job(spark, bank(tmp_path / op, bank_changes=[txn_change(seq, op, txn("fed", 20_000))]), target=target)
+    assert values(warehouse.read(ALERTS), "txn_id") == ["fed"]
+
+
 def test_a_growing_source_is_followed_and_audited_around_a_daily_run(spark, tmp_path, target, warehouse):
     def run():
         alerts = incremental.monitor_growing_source(spark, data_dir, target=target)
