@@ -30,7 +30,8 @@ def sort_suffixes(text: np.ndarray, depth: int | None = None) -> np.ndarray:
         slab_end = pointers[order[unsorted[min(_SLAB, len(unsorted)) - 1]]]
         places, unsorted = np.split(unsorted, [np.searchsorted(unsorted, slab_end, "right")])
         offset = GRAM
-        while len(places) and (depth is None or offset < depth):
+        # The one step past the depth parts suffixes that end before it from those that go on with zeros.
+        while len(places) and (depth is None or offset < depth + GRAM):
             places = _refine(order, places, offset, pointers)
             offset += GRAM
     return order

@@ -6,7 +6,7 @@ from random import Random
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from tallyward.llm import bucket_pointers
@@ -35,6 +35,7 @@ def dedup_by_dictionary(rows, length):
 
 @settings(deadline=None, database=None)
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=30), st.sampled_from([1, 7, 999]))
+@example([b"\0" * 9, b"ab" * 6] * 2, 1)
 def test_suffixes_are_sorted(parts, slab):
     text = b"".join(parts)
     expected = sorted(range(len(text)), key=lambda at: text[at:])
