@@ -2,6 +2,7 @@
 
 The feed may repeat and reorder its rows, so only ``change_seq`` counts: a key's usable change with the highest
 one decides, also across feeds. A delete removes the row; an insert or update sets it whole, stored or not.
+Each job first takes in the files that its tables have gained in the data folder.
 """
 
 from __future__ import annotations
@@ -12,22 +13,25 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyward.functions.numbers import or_zero
 from tallyward.operators.constraints import REASON
 from tallyward.operators.joins import ORPHAN, mark_orphans
-from tallyward.operators.merge import DELETED, cascade_delete, last_per_key, overlay, superseding
-from tallyward.operators.skew import narrow_to
+from tallyward.operators.merge import DELETED, cascade_delete, insert_ignore, last_per_key, overlay, superseding
+from tallyward.operators.skew import lookup_join, narrow_to
 from tallyward.plans.loading.validation import quarantine
-from tallyward.schemas import BANK_TABLES, BIGINT, SCHEMAS, TRANSACTIONS, USERS
+from tallyward.schemas import BIGINT, SCHEMAS, TRANSACTIONS, USERS
 from tallyward.session import cached, concurrently
-from tallyward.sources.tables import locate, read_table
+from tallyward.sources.arrivals import ARRIVAL, follow
+from tallyward.sources.tables import read_table
 from tallyward.sources.warehouse import Release, Warehouse
 from tallyward.staging import stage
 
 CHANGE_SEQ = "change_seq"
 APPLIED_CHANGES = "applied_changes"
 USER_DELETIONS = "user_deletions"
+DELETED_USERS = "deleted_users"
 
 
 class Entity(NamedTuple):
@@ -89,8 +93,34 @@ def quarantine_changes(release: Release, feed: DataFrame) -> None:
     quarantine(release, "changes", unusable.distinct(), CHANGE_SEQ)
 
 
-def _merged(release: Release, data_dir: str, changes: DataFrame, entity: Entity) -> DataFrame:
-    release.adopt(entity.table, locate(release.spark, data_dir, entity.table), change_seq=BIGINT)
+def catch_up(release: Release, data_dir: str, *entities: Entity, **more_columns: T.DataType) -> bool:
+    """Start the entities' tables from the data folder, or take in its new files; tell whether there were any.
+
+    A new file only adds keys. A stored row wins, what a change has decided stands, and neither a deleted user nor
+    their transactions return. The tables gain any of ``more_columns`` that they lack.
+    """
+    following = [partial(follow, release, data_dir, each.table, CHANGE_SEQ, **more_columns) for each in entities]
+    arrivals = concurrently(release.spark, *following)
+    for entity, arrived in zip(entities, arrivals):
+        if arrived is not None:
+            known = release.read(entity.table).select(entity.key).union(_decided_keys(release, entity))
+            added = insert_ignore(known, arrived, entity.key, ARRIVAL)
+            if entity is TRANSACTION and USERS in release:
+                gone = _decided_keys(release, USER).distinct().join(release.read(USERS), "user_id", "left_anti")
+                added = lookup_join(added, stage(gone, "users"), "user_id", "left_anti", row_id="txn_id", like=arrived)
+            release.append(entity.table, added)
+    return any(arrived is not None for arrived in arrivals)
+
+
+def _decided_keys(release: Release, entity: Entity) -> DataFrame:
+    """The keys that a change or a cascading delete has ever been applied to."""
+    keys = release.read(entity.table).select(entity.key).limit(0)
+    if APPLIED_CHANGES in release:
+        keys = keys.union(release.read(APPLIED_CHANGES).where(F.col("entity") == entity.name).select("row_key"))
+    return keys.union(release.read(DELETED_USERS)) if entity is USER and DELETED_USERS in release else keys
+
+
+def _merged(release: Release, changes: DataFrame, entity: Entity) -> DataFrame:
     return overlay(release.read(entity.table), usable_changes(changes, entity), [entity.key])
 
 
@@ -98,7 +128,8 @@ def merge_user_changes(spark: SparkSession, data_dir: str, *, target: str | None
     """Publish the users table with the feed merged in; a changed user shows the ``change_seq`` that decided."""
     feed = read_table(spark, data_dir, "bank_changes").where(F.col("entity") == USER.name)
     with Warehouse(spark, target).publish() as release:
-        users = _merged(release, data_dir, newer_changes(release, feed), USER)
+        catch_up(release, data_dir, USER, change_seq=BIGINT)
+        users = _merged(release, newer_changes(release, feed), USER)
         concurrently(spark, partial(release.rewrite, USERS, users), partial(quarantine_changes, release, feed))
     return release.read(USERS).select(*SCHEMAS[USERS].names, CHANGE_SEQ)
 
@@ -110,8 +141,9 @@ def merge_transaction_changes(spark: SparkSession, data_dir: str, *, target: str
     """
     feed = read_table(spark, data_dir, "bank_changes")
     with Warehouse(spark, target).publish() as release:
+        catch_up(release, data_dir, *ENTITIES, change_seq=BIGINT)
         newer = newer_changes(release, feed)
-        users, transactions = (_merged(release, data_dir, newer, entity) for entity in ENTITIES)
+        users, transactions = (_merged(release, newer, entity) for entity in ENTITIES)
         concurrently(spark, partial(release.rewrite, USERS, users), partial(quarantine_changes, release, feed))
         owners = release.read(TRANSACTIONS).select("user_id").union(newer.select("txn_row.user_id"))
         marked = mark_orphans(transactions, release.read(USERS), "user_id", child_id="txn_id", like=owners)
@@ -137,7 +169,8 @@ def delete_users(release: Release, user_ids: DataFrame) -> DataFrame:
         )
         remaining = cascade_delete(users, transactions, doomed, "user_id", "txn_id")
         rewrites = [partial(release.rewrite, name, rows) for name, rows in zip((USERS, TRANSACTIONS), remaining)]
-        concurrently(release.spark, *rewrites, partial(release.replace, USER_DELETIONS, deletions))
+        records = partial(release.replace, USER_DELETIONS, deletions), partial(release.append, DELETED_USERS, doomed)
+        concurrently(release.spark, *rewrites, *records)
     return release.read(USER_DELETIONS)
 
 
@@ -146,6 +179,5 @@ def cascade_delete_users(spark: SparkSession, data_dir: str, *, target: str | No
     feed = read_table(spark, data_dir, "bank_changes")
     deletes = feed.where((F.col("entity") == USER.name) & (F.col("op") == "delete"))
     with Warehouse(spark, target).publish() as release:
-        for name in BANK_TABLES:
-            release.adopt(name, locate(spark, data_dir, name))
+        catch_up(release, data_dir, *ENTITIES)
         return delete_users(release, deletes.select(F.col("row_key").alias("user_id")))

@@ -2,7 +2,7 @@
 
 A target that lacks the tables starts from those of the data folder, and only the new rows are written. They
 keep their ``upload_seq``, so each can be traced to its upload. Keys that are stored are skipped, which makes every
-load safe to repeat.
+load safe to repeat. Files that the data folder's tables have gained since the last load are taken in first.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from tallyward.functions.numbers import or_zero
 from tallyward.operators.constraints import REASON
 from tallyward.operators.merge import insert_ignore
 from tallyward.operators.skew import lookup_join
+from tallyward.plans.loading.changes import ENTITIES, TRANSACTION, USER, catch_up
 from tallyward.plans.loading.validation import (
     UPLOAD_FIELDS,
     UPLOAD_SEQ,
@@ -27,7 +28,7 @@ from tallyward.plans.loading.validation import (
 )
 from tallyward.schemas import BIGINT, TRANSACTIONS, USER_COLUMNS, USERS
 from tallyward.session import cached, concurrently
-from tallyward.sources.tables import locate, read_table
+from tallyward.sources.tables import read_table
 from tallyward.sources.warehouse import Release, Warehouse
 
 log = logging.getLogger(__name__)
@@ -67,7 +68,7 @@ def insert_new_users(spark: SparkSession, data_dir: str, *, target: str | None =
     """Add the valid uploaded users whose ids are new, quarantine the invalid ones, and return the users table."""
     uploads = read_table(spark, data_dir, "user_uploads")
     with Warehouse(spark, target).publish() as release, cached(vet_users(uploads)) as vetted:
-        release.adopt(USERS, locate(spark, data_dir, USERS), upload_seq=BIGINT)
+        catch_up(release, data_dir, USER, upload_seq=BIGINT)
         _insert(release, "user_uploads", vetted)
     return release.read(USERS).select(*USER_COLUMNS, UPLOAD_SEQ)
 
@@ -75,8 +76,7 @@ def insert_new_users(spark: SparkSession, data_dir: str, *, target: str | None =
 def load_bank_uploads(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
     """Load uploaded users and then transactions as one unit, and account for every offered row."""
     with Warehouse(spark, target).publish() as release:
-        for table in _DESTINATIONS.values():
-            release.adopt(table, locate(spark, data_dir, table), upload_seq=BIGINT)
+        catch_up(release, data_dir, *ENTITIES, upload_seq=BIGINT)
         with cached(vet_users(read_table(spark, data_dir, "user_uploads"))) as users:
             of_users = _outcomes("user_uploads", users, _insert(release, "user_uploads", users))
             with cached(vet_transactions(read_table(spark, data_dir, "txn_uploads"), release.read(USERS))) as txns:
@@ -96,7 +96,7 @@ def load_transaction_batches(spark: SparkSession, data_dir: str, *, target: str
     """
     uploads = vet_transactions(read_table(spark, data_dir, "txn_uploads"), read_table(spark, data_dir, USERS))
     with Warehouse(spark, target).publish() as release, cached(uploads) as vetted:
-        release.adopt(TRANSACTIONS, locate(spark, data_dir, TRANSACTIONS), upload_seq=BIGINT, batch_id=BIGINT)
+        catch_up(release, data_dir, TRANSACTION, upload_seq=BIGINT, batch_id=BIGINT)
         batches = vetted.groupBy("batch_id").agg(F.count("*").alias("offered"), F.count(REASON).alias("invalid"))
         refused = batches.where(F.col("invalid") > 0).select("batch_id")
         admitted = lookup_join(vetted, refused, "batch_id", "left_anti", row_id=UPLOAD_SEQ)

@@ -22,6 +22,7 @@ from tallyward.plans.loading.changes import (
     CHANGE_SEQ,
     TRANSACTION,
     USER,
+    catch_up,
     newer_changes,
     record_applied,
     usable_changes,
@@ -32,7 +33,7 @@ from tallyward.plans.monitoring.screening import FLAGGED_AT, USER_TIMELINE, find
 from tallyward.schemas import BIGINT, INT, MONEY_SUM, SCHEMAS, TRANSACTIONS, USER_COLUMNS, USERS, struct_of
 from tallyward.session import concurrently
 from tallyward.sources.arrivals import ARRIVAL, new_rows
-from tallyward.sources.tables import locate, read_table, store_transactions
+from tallyward.sources.tables import read_table, store_transactions, version_of
 from tallyward.sources.warehouse import Release, Warehouse
 from tallyward.staging import stage
 
@@ -45,6 +46,7 @@ PROFILE_ALERT_CHANGES = "profile_alert_changes"
 
 _KEY_COLUMNS = ("txn_id", "txn_timestamp")
 _KEYS_NOTE = f"inputs/{TRANSACTION_KEYS}"
+_PROFILE_NOTE = f"inputs/{PROFILE_ALERTS}"
 
 
 class MonitoredHistory:
@@ -243,7 +245,11 @@ def monitor_growing_source(
 def rescreen_changed_users(
     spark: SparkSession, data_dir: str, *, target: str | None = None, flagged_at: datetime | None = None
 ) -> DataFrame:
-    """Apply the feed's user changes, and list the income, occupation and age alerts that those users gain or lose."""
+    """Apply the feed's user changes, and list the income, occupation and age alerts that those users gain or lose.
+
+    If the data folder has gained users or transactions, the alerts are first rebuilt under the old profiles, so that
+    only what the changes bring about is listed.
+    """
     rules, stamp, key = profile_rules(), run_timestamp(flagged_at), ["rule_name", "txn_id"]
     transactions = read_table(spark, data_dir, TRANSACTIONS)
     feed = read_table(spark, data_dir, "bank_changes").where(F.col("entity") == USER.name)
@@ -252,8 +258,9 @@ def rescreen_changed_users(
         return find_combined_alerts(transactions, users.select(*USER_COLUMNS), rules)
 
     with Warehouse(spark, target).publish() as release:
-        release.adopt(USERS, locate(spark, data_dir, USERS))
-        if PROFILE_ALERTS not in release:
+        has_new_users, history = catch_up(release, data_dir, USER), version_of(transactions)
+        if has_new_users or release.notes.get(_PROFILE_NOTE) != history:
+            release.notes[_PROFILE_NOTE] = history
             alerts = alerts_for(release.read(USERS)).withColumn(FLAGGED_AT, stamp)
             release.replace_by_day(PROFILE_ALERTS, alerts, USER_TIMELINE.time, USER_TIMELINE)
         # A merge may have applied the same change to the users table without looking at the alerts.

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyward.schemas import BIGINT, SCHEMAS
 from tallyward.sources.columns import require_columns
-from tallyward.sources.folders import without_wildcards
+from tallyward.sources.folders import Folder, without_wildcards
+from tallyward.sources.tables import locate
 from tallyward.sources.warehouse import Release, Warehouse
 from tallyward.staging import stage
 
@@ -23,24 +26,68 @@ def new_rows(release: Release, data_dir: str, name: str, sequence: str) -> DataF
     ``ARRIVAL`` orders the rows: by the column ``sequence`` where a file has it, and then by file and place in it.
     A file that was written anew counts as new, and so does all of a published table whenever it has changed.
     """
-    spark, source, seen = release.spark, Warehouse(release.spark, data_dir), f"files_of_{name}"
+    spark, source, seen = release.spark, Warehouse(release.spark, data_dir), _seen(name)
     if published := source.current().tables.get(name):
         known, release.notes[seen] = release.notes.get(seen), published.version
         rows = published.read(spark).select(*SCHEMAS[name].names, F.lit(0).alias(ARRIVAL))
         return None if known == published.version else rows
 
-    listing = spark.read.format("binaryFile").load(without_wildcards(source.folder.path_of(f"{name}.parquet")))
-    files = listing.select("_metadata.file_path", "length", "modificationTime")
+    folder = source.folder.path_of(f"{name}.parquet")
+    files = _listing(spark, folder)
     files = stage(files.join(release.read(seen), files.columns, "left_anti") if seen in release else files, "files")
     paths = [file.file_path for file in files.select("file_path").collect()]
     if not paths:
         return None
     require_columns(spark, name, paths)
     release.append(seen, files)
-    reader = spark.read.schema(T.StructType([*SCHEMAS[name], T.StructField(sequence, BIGINT)]))
-    if any("=" in path.removeprefix(source.folder.path) for path in paths):
-        reader = reader.option("basePath", source.folder.path_of(f"{name}.parquet"))
-    rows = reader.parquet(*[without_wildcards(unquote(path)) for path in paths])
+    rows = _read_files(spark, folder, paths, T.StructType([*SCHEMAS[name], T.StructField(sequence, BIGINT)]))
     file = F.col("_metadata")
     order = F.struct(sequence, file["file_modification_time"], F.xxhash64(file["file_path"]), file["row_index"])
     return rows.select(*SCHEMAS[name].names, order.alias(ARRIVAL))
+
+
+def follow(release: Release, data_dir: str, name: str, sequence: str, **more_columns: T.DataType) -> DataFrame | None:
+    """Start a missing table from the data folder's, sharing its files; on later calls, return the ``new_rows``.
+
+    A table that was not made from a data folder's files follows none.
+    """
+    spark, seen = release.spark, _seen(name)
+    source = locate(spark, data_dir, name)
+    is_followed = name in release and (seen in release or seen in release.notes)
+    if name in release:
+        _stop_sharing_if_grown(release, name)
+    elif name in Warehouse(spark, data_dir).current():
+        release.notes[seen] = source.version
+    else:
+        release.replace(seen, _listing(spark, source.base))
+    release.adopt(name, source, **more_columns)
+    return new_rows(release, data_dir, name, sequence) if is_followed else None
+
+
+def _stop_sharing_if_grown(release: Release, name: str) -> None:
+    """Copy the shared files once others lie among them. If one is gone or altered, ``adopt`` is left to refuse."""
+    spark, table = release.spark, release.tables[name]
+    if table.adopted_bytes is None or _seen(name) not in release:
+        return
+    if table.adopted_bytes == Folder(spark, table.base).size():
+        return
+    shared = {file for file in release.read(_seen(name)).collect() if unquote(file.file_path).startswith(table.base)}
+    if shared and shared <= set(_listing(spark, table.base).collect()):
+        release.replace(name, _read_files(spark, table.base, sorted(file.file_path for file in shared), table.schema))
+        release.tables[name] = replace(table, base=release.tables[name].base, adopted_bytes=None)
+
+
+def _seen(name: str) -> str:
+    return f"files_of_{name}"
+
+
+def _listing(spark: SparkSession, folder: str) -> DataFrame:
+    files = spark.read.format("binaryFile").load(without_wildcards(folder))
+    return files.select("_metadata.file_path", "length", "modificationTime")
+
+
+def _read_files(spark: SparkSession, folder: str, paths: Sequence[str], schema: T.StructType) -> DataFrame:
+    reader = spark.read.schema(schema)
+    if any("=" in path.removeprefix(folder) for path in paths):
+        reader = reader.option("basePath", folder)
+    return reader.parquet(*[without_wildcards(unquote(path)) for path in paths])

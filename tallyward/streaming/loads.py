@@ -11,11 +11,18 @@ from pyspark.sql import functions as F
 from tallyward.functions.numbers import or_zero
 from tallyward.operators.joins import join_child_aggregates
 from tallyward.operators.merge import first_per_key, superseding
-from tallyward.plans.loading.changes import APPLIED_CHANGES, ENTITIES, newer_changes, quarantine_changes, usable_changes
+from tallyward.plans.loading.changes import (
+    APPLIED_CHANGES,
+    ENTITIES,
+    catch_up,
+    newer_changes,
+    quarantine_changes,
+    usable_changes,
+)
 from tallyward.plans.loading.validation import TRANSACTION_FIELDS, UPLOAD_SEQ, quarantine, valid_rows, vet_transactions
 from tallyward.schemas import BIGINT, TRANSACTION_COLUMNS, TRANSACTIONS, USERS
 from tallyward.session import cached, concurrently
-from tallyward.sources.tables import locate, read_bank, version_of
+from tallyward.sources.tables import read_bank, version_of
 from tallyward.sources.warehouse import Release, Warehouse
 from tallyward.streaming.runner import read_stream, run_stream
 
@@ -79,11 +86,9 @@ def stream_apply_changes(
     The last ``change_seq`` applied to each key is remembered, also for a deleted row, so that an older change
     that arrives late cannot undo a newer one.
     """
-    sources = {entity.table: locate(spark, data_dir, entity.table) for entity in ENTITIES}
 
     def handle(release: Release, batch: DataFrame) -> None:
-        for name, source in sources.items():
-            release.adopt(name, source, change_seq=BIGINT)
+        catch_up(release, data_dir, *ENTITIES, change_seq=BIGINT)
         newer = newer_changes(release, batch)
         upserts = [partial(release.upsert, e.table, usable_changes(newer, e), [e.key]) for e in ENTITIES]
         concurrently(spark, *upserts, partial(quarantine_changes, release, batch))
