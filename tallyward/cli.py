@@ -6,17 +6,19 @@ import argparse
 import inspect
 import logging
 import pkgutil
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from decimal import Decimal, InvalidOperation
 from typing import Any, get_type_hints
 
-from tallyward.catalog import JOBS, JOBS_BY_SUBJECT, Job
+from tallyward.catalog import JOBS_BY_SUBJECT, Job
 from tallyward.functions.numbers import Number
 from tallyward.plans.monitoring.rule_files import read_rules
 from tallyward.plans.monitoring.rules import Rule
 from tallyward.session import get_session
 
+Catalog = Mapping[str, Sequence[Job]]
+
 
 def number(text: str) -> Decimal:
     """An exact amount or ratio."""
@@ -45,10 +47,14 @@ def _summary(job: Job) -> str:
     return inspect.getdoc(job).splitlines()[0]
 
 
-def _job_list() -> str:
+def _by_name(catalog: Catalog) -> dict[str, Job]:
+    return {job.__name__: job for jobs in catalog.values() for job in jobs}
+
+
+def _job_list(catalog: Catalog) -> str:
     return "\n\n".join(
-        "\n".join([f"{subject}:", *[f"  {job.__name__:<28}{_summary(job)}" for job in jobs]])
-        for subject, jobs in JOBS_BY_SUBJECT.items()
+        "\n".join([f"{subject}:", *[f"  {job.__name__:<30}{_summary(job)}" for job in jobs]])
+        for subject, jobs in catalog.items()
     )
 
 
@@ -73,19 +79,22 @@ def _add_arguments(parser: argparse.ArgumentParser, job: Job) -> None:
     result.add_argument("--show", type=int, default=20, metavar="ROWS", help="print this many rows (default: 20)")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one command per job."""
+def build_parser(catalog: Catalog = JOBS_BY_SUBJECT, program: str = __package__) -> argparse.ArgumentParser:
+    """A parser with one command per job of the ``catalog``, which lists them by subject."""
     verbatim = argparse.RawDescriptionHelpFormatter
-    parser = argparse.ArgumentParser("tallyward", description=__doc__, epilog=_job_list(), formatter_class=verbatim)
+    usage = f"Run one job: python -m {program} JOB SOURCE [settings]. JOB --help lists its settings."
+    parser = argparse.ArgumentParser(program, description=usage, epilog=_job_list(catalog), formatter_class=verbatim)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in _by_name(catalog).items():
         _add_arguments(commands.add_parser(name, description=inspect.getdoc(job), formatter_class=verbatim), job)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, catalog: Catalog = JOBS_BY_SUBJECT, program: str = __package__
+) -> None:
     """Run the job that the arguments name. A failure raises, so a scheduler sees a non-zero exit and can retry."""
-    chosen = vars(build_parser().parse_args(arguments))
+    chosen = vars(build_parser(catalog, program).parse_args(arguments))
     job, source, output, shown = (chosen.pop(name) for name in ("job", "source", "output", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
@@ -93,7 +102,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if chosen.get("rules"):
         # Rules hold column expressions, which need the session.
         chosen["rules"] = read_rules(chosen["rules"])
-    result = JOBS[job](spark, source, **chosen)
+    result = _by_name(catalog)[job](spark, source, **chosen)
     if output:
         result.write.parquet(output)
         result = spark.read.schema(result.schema).parquet(output)
