@@ -173,7 +173,10 @@ def _windows(turns: Sequence[_Turn], budget: Budget) -> Iterator[tuple]:
     while first < len(turns):
         retained = int(has_system and first > 0)
         room = budget.tokens - before[retained]
-        for_history = min(budget.history_tokens, room - turns[first].tokens)
+        # History gives way to the next answer, without which the window would teach nothing.
+        answer = next((at for at in range(first, len(turns)) if turns[at].role == ASSISTANT), first)
+        exchange = before[answer + 1] - before[first]
+        for_history = min(budget.history_tokens, room - (exchange if exchange <= room else turns[first].tokens))
         affordable = bisect_left(before, before[first] - for_history)
         start = min(first, max(retained, first - budget.history_turns, affordable))
         stop = max(first + 1, bisect_right(before, before[start] + room) - 1)
