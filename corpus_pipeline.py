@@ -16,7 +16,8 @@ from tallyward.llm.mixing import plan_mix
 from tallyward.llm.quality import keep_quality
 from tallyward.llm.simhash import drop_near_duplicates
 from tallyward.llm.tables import read_corpus
-from tallyward.staging import stage
+from tallyward.sources.tables import version_of
+from tallyward.sources.warehouse import Warehouse
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,9 +54,20 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each one's result is written to the shared folder and read back."""
+def run(spark: SparkSession, sf_dir: str, *, target: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents. Each one's result is written as Parquet and read back.
+
+    The results are published under the stages' names in the warehouse ``target``, by default a new one in the shared
+    folder. Run again on the same target, the pipeline skips each stage that has finished on the same input files, so
+    a failed run resumes where it stopped. After changing a stage's code, give a new target.
+    """
+    warehouse, labels = Warehouse(spark, target), version_of(read_corpus(spark, sf_dir, "labels"))
     docs = read_corpus(spark, sf_dir, "documents")
     for name, apply_stage in STAGES:
-        docs = stage(apply_stage(spark, docs, sf_dir), name)
+        note, inputs = f"inputs/{name}", [version_of(docs), labels]
+        if warehouse.current().notes.get(note) != inputs:
+            with warehouse.publish() as release:
+                release.replace(name, apply_stage(spark, docs, sf_dir))
+                release.notes[note] = inputs
+        docs = warehouse.read(name)
     return docs

@@ -4,6 +4,7 @@ from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from tallyward.schemas import BIGINT, TEXT
@@ -42,6 +43,30 @@ def test_each_stages_decisions_take_effect(spark, tmp_path):
     assert values(corpus_pipeline.pack_sequences(spark, docs, data_dir), "doc_id") == values(docs, "doc_id")
 
 
+def test_a_failed_run_resumes_and_new_documents_start_it_over(spark, tmp_path, target, monkeypatch):
+    started = []
+
+    def dropping(doc_id):
+        def apply_stage(spark, docs, data_dir):
+            started.append(doc_id)
+            if started == [0, 1]:
+                raise ConnectionError
+            return docs.where(docs["doc_id"] != doc_id)
+
+        return f"without_{doc_id}", apply_stage
+
+    def kept():
+        return values(corpus_pipeline.run(spark, data_dir, target=target), "doc_id")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [dropping(0), dropping(1)])
+    data_dir = write_tables(with_labels(tmp_path, []), documents=[(n, "", None, None, 0) for n in range(3)])
+    with pytest.raises(ConnectionError):
+        kept()
+    assert (kept(), kept(), started) == ([2], [2], [0, 1, 1])
+    write_tables(data_dir, documents=[(3, "", None, None, 0)])
+    assert (kept(), started) == ([2, 3], [0, 1, 1, 0, 1])
+
+
 def test_no_documents(spark, tmp_path):
     packed = corpus_pipeline.run(spark, write_tables(with_labels(tmp_path, []), documents=[]))
     assert packed.collect() == []
