@@ -77,13 +77,13 @@ class _Turn(NamedTuple):
 
 
 class _Parsed(NamedTuple):
-    """What a window says and teaches, or the digests of that if it ``is_whole``."""
+    """What a window says and teaches in UTF-8, or the digests of that if it ``is_whole``."""
 
     conv_id: int | None
     first_turn: int
     is_whole: bool
-    said: str
-    taught: str
+    said: bytes
+    taught: bytes
     n_turns: int
     loss_chars: int
     formatted_chars: int
@@ -128,9 +128,9 @@ def read_back(windows: DataFrame) -> DataFrame:
     own = F.filter(turns, lambda _, at: at >= F.col("n_repeated"))
     lines = F.transform(own, lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     parsed = windows.withColumns({"lines": lines, "taught": F.array_join(targets, "")})
-    said = F.array_join("lines", "")
+    texts = [text.cast("binary") for text in (F.array_join("lines", ""), F.col("taught"))]
     # A window that is whole is digested where it lies, so its text is not shuffled.
-    sent = [F.when(F.col("is_whole"), F.sha2(text, 256)).otherwise(text) for text in (said, F.col("taught"))]
+    sent = [F.when(F.col("is_whole"), F.unhex(F.sha2(text, 256))).otherwise(text) for text in texts]
     sizes = [F.size("lines"), F.length("taught"), F.length("text")]
     parts = parsed.select("conv_id", "first_turn", "is_whole", *sent, *sizes)
 
@@ -207,9 +207,10 @@ def _digest(conv_id: int | None, windows: Iterable[_Parsed]) -> tuple:
     n_turns = loss_chars = formatted_chars = n_windows = 0
     for window in windows:
         if window.is_whole:
-            return conv_id, window.n_turns, window.said, window.loss_chars, window.taught, window.formatted_chars, 1
-        said.update(window.said.encode())
-        taught.update(window.taught.encode())
+            said_hex, taught_hex = window.said.hex(), window.taught.hex()
+            return conv_id, window.n_turns, said_hex, window.loss_chars, taught_hex, window.formatted_chars, 1
+        said.update(window.said)
+        taught.update(window.taught)
         n_turns += window.n_turns
         loss_chars += window.loss_chars
         formatted_chars += window.formatted_chars
