@@ -16,6 +16,7 @@ from tallyward.functions.numbers import Number
 from tallyward.plans.monitoring.rule_files import read_rules
 from tallyward.plans.monitoring.rules import Rule
 from tallyward.session import get_session
+from tallyward.staging import temporary_staging
 
 Catalog = Mapping[str, Sequence[Job]]
 
@@ -102,9 +103,10 @@ def main(
     if chosen.get("rules"):
         # Rules hold column expressions, which need the session.
         chosen["rules"] = read_rules(chosen["rules"])
-    result = _by_name(catalog)[job](spark, source, **chosen)
-    if output:
-        result.write.parquet(output)
-        result = spark.read.schema(result.schema).parquet(output)
-    if shown:
-        result.show(shown, truncate=60)
+    with temporary_staging(spark):
+        result = _by_name(catalog)[job](spark, source, **chosen)
+        if output:
+            result.write.parquet(output)
+            result = spark.read.schema(result.schema).parquet(output)
+        if shown:
+            result.show(shown, truncate=60)

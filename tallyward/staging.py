@@ -3,15 +3,24 @@
 from __future__ import annotations
 
 import atexit
+import logging
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_temporary_tables: ContextVar[list[str] | None] = ContextVar("temporary_tables", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for intermediate tables. Only a local session may do without one."""
@@ -41,5 +50,27 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back, which cuts lineage and gives their true size."""
     spark = rows.sparkSession
     path = fresh_path(spark, purpose)
+    if (temporary := _temporary_tables.get()) is not None:
+        temporary.append(path)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def temporary_staging(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that ``stage`` makes inside the block when it ends, so write every result before that.
+
+    Nothing else in the shared folder is touched. A table that cannot be removed is left there, with a warning.
+    """
+    made_here: list[str] = []
+    outer = _temporary_tables.set(made_here)
+    try:
+        yield
+    finally:
+        _temporary_tables.reset(outer)
+        for path in made_here:
+            try:
+                folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+                folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+            except Py4JError as error:
+                log.warning("Could not remove %s: %s", path, error)

@@ -11,6 +11,7 @@ from tallyward.session import settings
 from tallyward.sources.folders import Folder, without_wildcards
 from tallyward.sources.tables import locate
 from tallyward.sources.warehouse import Release, Warehouse
+from tallyward.staging import temporary_staging
 
 BatchHandler = Callable[[Release, DataFrame], None]
 
@@ -41,14 +42,14 @@ def run_stream(
     """Give each micro-batch to ``handle`` within a release of its own, and return the last release.
 
     The batch's number is published together with its effects. After a stop, Spark repeats the batch it was at;
-    if that had been published, it is not published again.
+    if that had been published, it is not published again. What a batch stages is removed when it ends.
 
     A stream that aggregates names its ``state_partitions``, and ``handle`` gets the groups that a batch changed.
     """
     mark = f"last_batch/{name}"
 
     def publish(batch: DataFrame, number: int) -> None:
-        with warehouse.publish() as release:
+        with temporary_staging(warehouse.spark), warehouse.publish() as release:
             handle(release, batch)
             release.notes[mark] = number
 

@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterable
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pyarrow as pa
@@ -132,5 +133,12 @@ def largest_task_share(rows: DataFrame) -> float:
     return max(per_task.values()) / per_task.total()
 
 
+def files_of(rows: DataFrame) -> list[Path]:
+    """The files, at least one, that a stored table had when it was opened."""
+    files = [Path(unquote(urlparse(uri).path)) for uri in rows.inputFiles()]
+    assert files
+    return files
+
+
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()

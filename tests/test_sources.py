@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 from tallyward.operators.merge import DELETED
 from tallyward.plans.loading.full_loads import compact_tables, transaction_store_by_day
 from tallyward.schemas import DOUBLE, INT, MONEY, TEXT, TIME, TRANSACTIONS, struct_of
-from tallyward.session import settings
+from tallyward.session import concurrently, settings
 from tallyward.sources import warehouse as warehouse_module
 from tallyward.sources.delimited import read_delimited, write_delimited
 from tallyward.sources.tables import locate, lookup_transactions, preview_table, read_table
-from tallyward.staging import shared_folder, stage
+from tallyward.staging import shared_folder, stage, temporary_staging
 from tests.support import (
     assert_same_rows,
     at,
+    files_of,
     in_order,
     largest_task_share,
     money,
@@ -119,6 +120,20 @@ def test_staged_rows_lie_in_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in name for name in files)
 
 
+def test_temporary_staging_removes_only_what_its_own_block_staged(spark, warehouse):
+    before = stage(spark.range(1), "trial")
+    with temporary_staging(spark):
+        (outer,) = concurrently(spark, lambda: stage(spark.range(2), "trial"))
+        with pytest.raises(ConnectionError), temporary_staging(spark):
+            inner = stage(outer, "trial")
+            raise ConnectionError
+        assert not any(file.exists() for file in files_of(inner))
+        with warehouse.publish() as release:
+            release.replace("a", outer)
+    assert not any(file.exists() for file in files_of(outer))
+    assert (before.count(), warehouse.read("a").count()) == (1, 2)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

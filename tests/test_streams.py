@@ -13,6 +13,7 @@ from tallyward.plans.monitoring.duckdb_sql import ROLLING_VOLUME_ALERTS
 from tallyward.plans.monitoring.rules import velocity
 from tallyward.schemas import TRANSACTIONS
 from tallyward.sources.folders import Folder
+from tallyward.staging import shared_folder
 from tallyward.streaming import alerts, duckdb_sql, loads, metrics
 from tests.awkward import awkward_tables
 from tests.support import assert_same_rows, at, run_duckdb, tuples, txn, user, user_change, values, write_tables
@@ -117,6 +118,16 @@ def test_a_polling_stream_picks_up_files_until_it_is_stopped(spark, tmp_path, ta
     assert warehouse.current().number == 2
 
 
+def test_batches_leave_no_intermediate_tables(spark, tmp_path, target):
+    shared = Path(shared_folder(spark))
+    before = set(shared.glob("*/*/*"))
+    data_dir = write_tables(tmp_path, bank_users=[user()], bank_transactions=[txn("a", 5)])
+    for seq in (1, 2):
+        write_tables(data_dir, bank_changes=[user_change(seq, "update", user(income=seq))])
+    assert values(loads.stream_apply_changes(spark, data_dir, target=target, files_per_batch=1), "user_income") == [2]
+    assert set(shared.glob("*/*/*")) == before
+
+
 def test_a_window_rule_is_refused_where_no_history_is_kept(spark, empty_dir):
     with pytest.raises(ValueError, match="needs the history"):
         alerts.stream_row_rules(spark, empty_dir, rules=[velocity()])
