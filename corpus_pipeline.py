@@ -18,6 +18,7 @@ from tallyward.llm.simhash import drop_near_duplicates
 from tallyward.llm.tables import read_corpus
 from tallyward.sources.tables import version_of
 from tallyward.sources.warehouse import Warehouse
+from tallyward.staging import temporary_staging
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,14 +60,15 @@ def run(spark: SparkSession, sf_dir: str, *, target: str | None = None) -> DataF
 
     The results are published under the stages' names in the warehouse ``target``, by default a new one in the shared
     folder. Run again on the same target, the pipeline skips each stage that has finished on the same input files, so
-    a failed run resumes where it stopped. After changing a stage's code, give a new target.
+    a failed run resumes where it stopped. After changing a stage's code, give a new target. A stage's intermediate
+    tables are removed as soon as it has ended.
     """
     warehouse, labels = Warehouse(spark, target), version_of(read_corpus(spark, sf_dir, "labels"))
     docs = read_corpus(spark, sf_dir, "documents")
     for name, apply_stage in STAGES:
         note, inputs = f"inputs/{name}", [version_of(docs), labels]
         if warehouse.current().notes.get(note) != inputs:
-            with warehouse.publish() as release:
+            with temporary_staging(spark), warehouse.publish() as release:
                 release.replace(name, apply_stage(spark, docs, sf_dir))
                 release.notes[note] = inputs
         docs = warehouse.read(name)

@@ -1,6 +1,7 @@
 """The stages of the corpus pipeline, each on what the one before it kept."""
 
 from collections import Counter
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -8,7 +9,7 @@ import pytest
 
 import corpus_pipeline
 from tallyward.schemas import BIGINT, TEXT
-from tallyward.staging import stage
+from tallyward.staging import shared_folder, stage
 from tests.llm.corpus import ODD_ROWS, assert_clashes_untouched, documents, prose
 from tests.support import tuples, values, write_tables
 
@@ -67,6 +68,16 @@ def test_a_failed_run_resumes_and_new_documents_start_it_over(spark, tmp_path, t
     assert (kept(), started) == ([2, 3], [0, 1, 1, 0, 1])
 
 
+def test_a_run_leaves_only_its_stages_results(spark, tmp_path, target, warehouse):
+    shared = Path(shared_folder(spark))
+    before = set(shared.glob("*/*/*"))
+    rows = [(n, f"{prose(n, 50)}\n{FOOTER}", None, "a", 0) for n in range(3)]
+    packed = corpus_pipeline.run(spark, write_tables(with_labels(tmp_path, []), documents=rows), target=target)
+    assert set(shared.glob("*/*/*")) == before
+    assert values(packed, "doc_id") == [0, 1, 2]
+    assert all(warehouse.read(name).count() == 3 for name, _ in corpus_pipeline.STAGES)
+
+
 def test_no_documents(spark, tmp_path):
     packed = corpus_pipeline.run(spark, write_tables(with_labels(tmp_path, []), documents=[]))
     assert packed.collect() == []
