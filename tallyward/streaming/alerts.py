@@ -6,7 +6,8 @@ is kept as a table, where a hot user's rows are spread over many tasks; per-key
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,7 +22,7 @@ from tallyward.schemas import TRANSACTIONS, USERS
 from tallyward.session import cached
 from tallyward.sources.tables import read_table
 from tallyward.sources.warehouse import Release, Warehouse
-from tallyward.streaming.runner import read_stream, run_stream
+from tallyward.streaming.runner import Feed, read_stream, run_stream
 
 ROW_RULE_ALERTS = "row_rule_alerts"
 
@@ -29,16 +30,21 @@ _BY_DAY = {"day_of": USER_TIMELINE.time, "sorted_by": USER_TIMELINE}
 
 
 def watch_window_rule(
-    transactions: DataFrame, users: DataFrame, rule: Rule, warehouse: Warehouse, poll_seconds: int | None = None
+    transactions: Feed,
+    read_users: Callable[[], DataFrame],
+    rule: Rule,
+    warehouse: Warehouse,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep a window rule's alert table equal to a full run over all that the stream has delivered.
 
-    A transaction that is delivered again is ignored.
+    A transaction that is delivered again is ignored. Each batch reads the users as they then are, and rebuilds the
+    alerts if they have changed.
     """
     history_table = f"{rule.name}_history"
 
     def handle(release: Release, batch: DataFrame) -> None:
-        alerts = WindowAlerts(release, history_table, users, rule, run_timestamp())
+        alerts = WindowAlerts(release, history_table, read_users(), rule, run_timestamp())
         if history_table not in release:
             release.create(history_table, batch.schema, **_BY_DAY)
             release.append(history_table, batch.distinct())
@@ -65,9 +71,9 @@ def stream_rolling_volume(
     poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep the rolling-volume alerts current as transactions arrive, revising those that a late one affects."""
-    arrivals, users = read_stream(spark, data_dir, TRANSACTIONS, files_per_batch), read_table(spark, data_dir, USERS)
-    alerts = watch_window_rule(arrivals, users, rolling_volume(days, threshold), Warehouse(spark, target), poll_seconds)
-    return alerts.drop(FLAGGED_AT)
+    rule, read_users = rolling_volume(days, threshold), partial(read_table, spark, data_dir, USERS)
+    arrivals = read_stream(spark, data_dir, TRANSACTIONS, files_per_batch)
+    return watch_window_rule(arrivals, read_users, rule, Warehouse(spark, target), poll_seconds).drop(FLAGGED_AT)
 
 
 def stream_velocity(
@@ -81,9 +87,9 @@ def stream_velocity(
     poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep the velocity alerts current as transactions arrive, revising those that a late one affects."""
-    rule = velocity(hours, min_count)
-    arrivals, users = read_stream(spark, data_dir, TRANSACTIONS, files_per_batch), read_table(spark, data_dir, USERS)
-    alerts = watch_window_rule(arrivals, users, rule, Warehouse(spark, target), poll_seconds)
+    rule, read_users = velocity(hours, min_count), partial(read_table, spark, data_dir, USERS)
+    arrivals = read_stream(spark, data_dir, TRANSACTIONS, files_per_batch)
+    alerts = watch_window_rule(arrivals, read_users, rule, Warehouse(spark, target), poll_seconds)
     return alerts.select("txn_id", "user_id", "txn_amount", "txn_timestamp", rule.feature_name)
 
 
@@ -97,11 +103,12 @@ def stream_row_rules(
     poll_seconds: int | None = None,
 ) -> DataFrame:
     """Append the alerts of rules that need no history, each once, in the batch that first brings its transaction."""
-    rules, users = rules or row_rules(), read_table(spark, data_dir, USERS)
+    rules = rules or row_rules()
     if any(rule.window for rule in rules):
         raise ValueError("a rule with a window needs the history; use watch_window_rule")
 
     def handle(release: Release, batch: DataFrame) -> None:
+        users = read_table(spark, data_dir, USERS)
         alerts = find_combined_alerts(batch, users, rules).distinct().withColumn(FLAGGED_AT, run_timestamp())
         if ROW_RULE_ALERTS in release:
             raised = narrow_to(release.read_around(ROW_RULE_ALERTS, batch), batch, ["txn_id"])

@@ -22,7 +22,7 @@ from tallyward.plans.loading.changes import (
 from tallyward.plans.loading.validation import TRANSACTION_FIELDS, UPLOAD_SEQ, quarantine, valid_rows, vet_transactions
 from tallyward.schemas import BIGINT, TRANSACTION_COLUMNS, TRANSACTIONS, USERS
 from tallyward.session import cached, concurrently
-from tallyward.sources.tables import read_bank, version_of
+from tallyward.sources.tables import read_table, version_of
 from tallyward.sources.warehouse import Release, Warehouse
 from tallyward.streaming.runner import read_stream, run_stream
 
@@ -43,9 +43,10 @@ def stream_load_transactions(
     """Validate uploaded transactions as they arrive, and keep one typed row for each id that the bank lacks.
 
     The valid offer with the lowest ``upload_seq`` wins, even if it arrives after another. A batch looks its ids up
-    in their buckets of a narrow table, and opens neither the bank's transactions nor the loaded ones.
+    in their buckets of a narrow table, and opens neither the bank's transactions nor the loaded ones. It is
+    vetted against the users as they are when it arrives.
     """
-    stored, users = read_bank(spark, data_dir)
+    stored = read_table(spark, data_dir, TRANSACTIONS)
     stored_version, note = version_of(stored), f"inputs/{TAKEN_IDS}"
 
     def list_taken_ids(release: Release) -> None:
@@ -59,7 +60,7 @@ def stream_load_transactions(
     def handle(release: Release, batch: DataFrame) -> None:
         if release.notes.get(note) != stored_version:
             list_taken_ids(release)
-        with cached(vet_transactions(batch, users)) as vetted:
+        with cached(vet_transactions(batch, read_table(spark, data_dir, USERS))) as vetted:
             valid = valid_rows(vetted, TRANSACTION_FIELDS).select(*TRANSACTION_COLUMNS, UPLOAD_SEQ)
             with cached(first_per_key(valid, ["txn_id"], UPLOAD_SEQ)) as offers:
                 winners = superseding(offers, release.read_around(TAKEN_IDS, offers), ["txn_id"], UPLOAD_SEQ, lt)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyward.functions.numbers import total
 from tallyward.plans.wrangling.logs import parse_lines, revenue
 from tallyward.sources.warehouse import Release, Warehouse
-from tallyward.streaming.runner import read_stream, run_stream
+from tallyward.streaming.runner import Feed, read_stream, run_stream
 
 LOG_METRICS = "log_metrics"
 
@@ -27,9 +27,9 @@ def stream_log_metrics(
     Spark's state holds one small row per day and action, and each batch publishes only those that it changed.
     Every partition of the state writes a file per batch, so there are few, whatever the size of the cluster.
     """
-    key = ["event_date", "action"]
+    key, lines = ["event_date", "action"], read_stream(spark, data_dir, "shop_logs", files_per_batch)
     metrics = (
-        parse_lines(read_stream(spark, data_dir, "shop_logs", files_per_batch))
+        parse_lines(lines.rows)
         .withColumn("event_date", F.col("event_time").cast("date"))
         .groupBy(*key)
         .agg(
@@ -43,4 +43,5 @@ def stream_log_metrics(
         release.upsert(LOG_METRICS, changed, key)
 
     options = dict(poll_seconds=poll_seconds, state_partitions=state_partitions)
-    return run_stream(metrics, Warehouse(spark, target), LOG_METRICS, handle, **options).read(LOG_METRICS)
+    published = run_stream(Feed(metrics, lines.check), Warehouse(spark, target), LOG_METRICS, handle, **options)
+    return published.read(LOG_METRICS)

@@ -3,35 +3,51 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.schemas import SCHEMAS
 from tallyward.session import settings
+from tallyward.sources.columns import require_columns
 from tallyward.sources.folders import Folder, without_wildcards
-from tallyward.sources.tables import locate
 from tallyward.sources.warehouse import Release, Warehouse
 from tallyward.staging import temporary_staging
 
 BatchHandler = Callable[[Release, DataFrame], None]
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+class Feed(NamedTuple):
+    """Streaming ``rows``, and a ``check`` of their source that raises to stop the stream before a batch."""
+
+    rows: DataFrame
+    check: Callable[[], None] = lambda: None
+
+
+def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> Feed:
     """The files of ``<name>.parquet``, present and future, under the table's declared schema.
 
-    The stream does not start if one of those present lacks a declared column.
+    A file that lacks a declared column keeps the stream from starting, or stops it before the next batch is
+    published. Once the file is mended under its own name, the stream can resume.
     """
-    if Folder(spark, data_dir).has(f"{name}.parquet"):
-        locate(spark, data_dir, name)
+    # A plain path would have to be a folder; a pattern matches a single file as well.
+    pattern, checked = f"{without_wildcards(data_dir)}/{name}[.]parquet", set()
+
+    def check_new_files() -> None:
+        if Folder(spark, data_dir).has(f"{name}.parquet"):
+            landed = set(spark.read.schema(SCHEMAS[name]).parquet(pattern).inputFiles()) - checked
+            require_columns(spark, name, sorted(landed))
+            checked.update(landed)
+
+    check_new_files()
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A plain path would have to be a folder; a pattern matches a single file as well.
-    return reader.parquet(f"{without_wildcards(data_dir)}/{name}[.]parquet")
+    return Feed(reader.parquet(pattern), check_new_files)
 
 
 def run_stream(
-    stream: DataFrame,
+    feed: Feed,
     warehouse: Warehouse,
     name: str,
     handle: BatchHandler,
@@ -49,6 +65,7 @@ def run_stream(
     mark = f"last_batch/{name}"
 
     def publish(batch: DataFrame, number: int) -> None:
+        feed.check()
         with temporary_staging(warehouse.spark), warehouse.publish() as release:
             handle(release, batch)
             release.notes[mark] = number
@@ -61,7 +78,7 @@ def run_stream(
             batch.write.format("noop").mode("append").save()
 
     trigger = {"availableNow": True} if poll_seconds is None else {"processingTime": f"{poll_seconds} seconds"}
-    writer = stream.writeStream.foreachBatch(publish_once).outputMode("update").trigger(**trigger)
+    writer = feed.rows.writeStream.foreachBatch(publish_once).outputMode("update").trigger(**trigger)
     with settings(warehouse.spark, {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}):
         query = writer.option("checkpointLocation", warehouse.folder.path_of(f"_streams/{name}")).start()
     try:
@@ -70,5 +87,5 @@ def run_stream(
         query.stop()
     if mark not in warehouse.current().notes:
         # Nothing has ever landed, but an empty batch still gives readers their tables.
-        publish(warehouse.spark.createDataFrame([], stream.schema).limit(0), -1)
+        publish(warehouse.spark.createDataFrame([], feed.rows.schema).limit(0), -1)
     return warehouse.current()

@@ -6,12 +6,13 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyward.plans.monitoring.duckdb_sql import ROLLING_VOLUME_ALERTS
 from tallyward.plans.monitoring.rules import velocity
-from tallyward.schemas import TRANSACTIONS
+from tallyward.schemas import SCHEMAS, TRANSACTIONS
 from tallyward.sources.folders import Folder
 from tallyward.staging import shared_folder
 from tallyward.streaming import alerts, duckdb_sql, loads, metrics
@@ -42,6 +43,18 @@ def crash_around_publishing(monkeypatch):
     monkeypatch.setattr(Folder, "create_text", unreliably)
 
 
+def after_first_batch(monkeypatch, happen):
+    """Have something happen while the next stream is running, just after it has published a batch."""
+    publish, attempts = Folder.create_text, itertools.count(1)
+
+    def eventfully(*arguments):
+        publish(*arguments)
+        if next(attempts) == 1:
+            happen()
+
+    monkeypatch.setattr(Folder, "create_text", eventfully)
+
+
 @pytest.mark.parametrize(("job", "source", "sql"), STREAMS, ids=[job.__name__ for job, *_ in STREAMS])
 def test_a_stream_stays_right_through_batches_and_crashes(
     spark, tmp_path, target, warehouse, monkeypatch, job, source, sql
@@ -118,6 +131,42 @@ def test_a_polling_stream_picks_up_files_until_it_is_stopped(spark, tmp_path, ta
     assert warehouse.current().number == 2
 
 
+@pytest.mark.parametrize(
+    ("job", "source", "rows"),
+    [
+        (alerts.stream_row_rules, TRANSACTIONS, [txn("a", 5_000), txn("b", 5_000)]),
+        (metrics.stream_log_metrics, "shop_logs", [(1, "action=view"), (2, "action=login")]),
+    ],
+)
+def test_a_file_without_a_column_stops_a_running_stream_until_it_is_mended(
+    spark, tmp_path, target, warehouse, monkeypatch, job, source, rows
+):
+    write_tables(tmp_path, bank_users=[user()], **{source: rows[:1]})
+    data_dir, column = write_tables(tmp_path, **{source: []}), SCHEMAS[source].names[-1]
+    sound = pq.read_table(Path(write_tables(tmp_path / "later", **{source: rows[1:]}), f"{source}.parquet"))
+    late_file = tmp_path / f"{source}.parquet" / "late.parquet"
+    after_first_batch(monkeypatch, lambda: pq.write_table(sound.drop_columns(column), late_file))
+    with pytest.raises(StreamingQueryException, match=f"{source} has no column {column}"):
+        job(spark, data_dir, target=target, files_per_batch=1)
+    assert warehouse.current().number == 1
+    pq.write_table(sound, late_file)
+    assert job(spark, data_dir, target=target).count() == 2
+
+
+@pytest.mark.parametrize("job", [alerts.stream_rolling_volume, alerts.stream_row_rules, loads.stream_load_transactions])
+def test_a_running_stream_knows_a_user_who_was_added_since_it_started(spark, tmp_path, monkeypatch, job):
+    data_dir = write_tables(tmp_path, bank_users=[user("old")])
+    for seq, name in enumerate(["old", "new"]):
+        upload = (seq, seq, at(), name, name, "10000", None, "2026-03-01 00:00:00")
+        is_upload = job is loads.stream_load_transactions
+        write_tables(data_dir, bank_transactions=[] if is_upload else [txn(name, 10_000, user_id=name)])
+        write_tables(data_dir, txn_uploads=[upload])
+        # Spark takes files in the order of their modification times.
+        time.sleep(0.05)
+    after_first_batch(monkeypatch, lambda: write_tables(data_dir, bank_users=[user("new")]))
+    assert values(job(spark, data_dir, files_per_batch=1), "txn_id") == ["new", "old"]
+
+
 def test_batches_leave_no_intermediate_tables(spark, tmp_path, target):
     shared = Path(shared_folder(spark))
     before = set(shared.glob("*/*/*"))
