@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyward.llm import jobs
 from tallyward.llm.chat import Budget, format_conversations
-from tallyward.llm.line_dedup import MIN_CHARS, dedup_lines
+from tallyward.llm.line_dedup import dedup_lines
 from tallyward.llm.mixing import MAX_EPOCHS, plan_mix
 from tallyward.llm.packing import CAPACITY, END_ID, assemble_sequences, cut_pieces, place_pieces
 from tallyward.llm.quality import MIN_SCORE, keep_quality
@@ -44,7 +44,7 @@ def drop_copies(
     return drop_near_duplicates(docs, shingle_words=shingle_words, max_distance=max_distance)
 
 
-def cut_lines(spark: SparkSession, data_dir: str, *, min_chars: int = MIN_CHARS) -> DataFrame:
+def cut_lines(spark: SparkSession, data_dir: str, *, min_chars: int | None = None) -> DataFrame:
     """The documents without later copies of repeated lines, leaving out those that had nothing else."""
     trimmed = dedup_lines(read_corpus(spark, data_dir, "documents"), min_chars=min_chars, drop_emptied=True)
     return trimmed.withColumn("n_chars", F.length("text").cast("long"))

@@ -1,9 +1,10 @@
 """Deleting later copies of repeated runs of lines, found in a suffix array over line ids.
 
 Lines end at ``\\n`` and are told apart by their length and a 64-bit hash. A line goes if it lies in a run of
-consecutive lines that holds at least ``min_chars`` characters, a line break for each line included, and that also
-starts earlier: in a document with a lower id, or higher up in the same one. So boilerplate and copied passages go,
-their first copy stays, and so do short lines that merely happen to recur. Only built-in functions are used.
+consecutive lines that holds a word, however short, and that also starts earlier: in a document with a lower id, or
+higher up in the same one. So boilerplate and copied passages go, and their first copy stays. A run of white space
+alone counts from ``MIN_BLANK_CHARS`` characters, a line break for each line included, which keeps the breaks between
+a document's own paragraphs. Only built-in functions are used.
 """
 
 from __future__ import annotations
@@ -17,17 +18,18 @@ from tallyward.operators.ranges import last_before
 from tallyward.operators.skew import lookup_join
 from tallyward.staging import stage
 
-MIN_CHARS = 40
+MIN_BLANK_CHARS = 40
 
 
 def dedup_lines(
-    docs: DataFrame, *, min_chars: int = MIN_CHARS, drop_emptied: bool = False, count_as: str | None = None
+    docs: DataFrame, *, min_chars: int | None = None, drop_emptied: bool = False, count_as: str | None = None
 ) -> DataFrame:
     """``docs`` without the later copies of repeated runs of lines in their ``text``; other columns are unchanged.
 
     ``drop_emptied`` leaves out documents that lost lines and have no word left. ``count_as`` names a column for the
     number of lines that a document lost. Null and empty texts stay as they are. Rows that are equal in id and text
-    are one document, and each of them gets its result; a null id comes last.
+    are one document, and each of them gets its result; a null id comes last. To spare short repeats, give
+    ``min_chars``: a run then counts from that many characters, with or without a word.
     """
     lost = F.flatten(F.collect_list(F.sequence("uncovered", F.col("line") + F.col("n_lines") - 1)))
     deletions = _later_copies(docs, min_chars).groupBy(*KEY).agg(lost.alias("lost"))
@@ -47,7 +49,7 @@ def dedup_lines(
     return result.select(f"{ROW}.*")
 
 
-def repeated_runs(docs: DataFrame, *, min_chars: int = MIN_CHARS) -> DataFrame:
+def repeated_runs(docs: DataFrame, *, min_chars: int | None = None) -> DataFrame:
     """The runs that ``dedup_lines`` deletes, leaving out any that lies within a longer one.
 
     Each has its ``doc_id``, its first ``line`` from zero and ``n_lines``, the number of ``copies`` in the corpus,
@@ -57,12 +59,13 @@ def repeated_runs(docs: DataFrame, *, min_chars: int = MIN_CHARS) -> DataFrame:
     return _later_copies(docs, min_chars).select("doc_id", "line", "n_lines", "copies", *first)
 
 
-def _later_copies(docs: DataFrame, min_chars: int) -> DataFrame:
+def _later_copies(docs: DataFrame, min_chars: int | None) -> DataFrame:
     """All but the first member of each interval; ``uncovered`` is a run's first line that no run before it holds."""
-    if min_chars < 2:
+    if min_chars is not None and min_chars < 2:
         raise ValueError("min_chars must be at least 2, or an empty text would be a run")
-    lines = stage(_repeatable_stretches(docs, min_chars), "stretches")
-    members = _interval_members(suffix_array(lines).join(lines, ["sequence", "pos"]), min_chars)
+    min_weight = min_chars or MIN_BLANK_CHARS
+    lines = stage(_repeatable_stretches(docs, min_weight, any_word=min_chars is None), "stretches")
+    members = _interval_members(suffix_array(lines).join(lines, ["sequence", "pos"]), min_weight)
     position = F.struct(*KEY, "line", "doc_id")
     intervals = members.groupBy("interval").agg(
         F.min(position).alias("first"), F.min("shared").alias("n_lines"), F.count("*").alias("copies")
@@ -77,15 +80,17 @@ def _later_copies(docs: DataFrame, min_chars: int) -> DataFrame:
     return later.where(F.col("uncovered") < end)
 
 
-def _repeatable_stretches(docs: DataFrame, min_chars: int) -> DataFrame:
+def _repeatable_stretches(docs: DataFrame, min_weight: int, *, any_word: bool) -> DataFrame:
     """The sequences to index. No repeat crosses a line that occurs once, so they are the stretches between those.
 
-    ``shortest`` is the number of lines from this one on that reach ``min_chars``. A run that is longer than
+    A line weighs its characters; with ``any_word``, one that holds a word weighs ``min_weight`` and is a run by itself.
+    ``shortest`` is the number of lines from this one on that reach ``min_weight``. A run that is longer than
     ``longest`` reaches it without its first line, and so is made of runs that later lines stand for.
     """
 
     def line_id(line: Column) -> Column:
-        return F.struct(F.xxhash64(line).alias("hash"), (F.length(line) + 1).alias("chars"))
+        suffices = (line.rlike(WORD) if any_word else F.lit(False)).alias("suffices")
+        return F.struct(F.xxhash64(line).alias("hash"), (F.length(line) + 1).alias("chars"), suffices)
 
     ids = keyed(docs).select(*KEY, "doc_id", F.transform(F.split(TEXT, "\n"), line_id).alias("ids")).distinct()
     lines = stage(ids, "line-ids").select(*KEY, "doc_id", F.posexplode("ids").alias("line", "symbol"))
@@ -96,10 +101,11 @@ def _repeatable_stretches(docs: DataFrame, min_chars: int) -> DataFrame:
     )
     repeated = lines.join(counted.where(F.col("copies") == 1), position, "left_anti")
 
-    chars, in_document = F.col("symbol.chars"), Window.partitionBy(*KEY).orderBy("line")
+    weight = F.when(F.col("symbol.suffices"), min_weight).otherwise(F.col("symbol.chars"))
+    in_document = Window.partitionBy(*KEY).orderBy("line")
     so_far = in_document.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     placed = repeated.withColumns(
-        {"stretch": F.col("line") - F.row_number().over(in_document), "offset": F.sum(chars).over(so_far) - chars}
+        {"stretch": F.col("line") - F.row_number().over(in_document), "offset": F.sum(weight).over(so_far) - weight}
     ).withColumn("row_id", F.monotonically_increasing_id())
     whole = Window.partitionBy(*KEY, "stretch")
     measured = placed.withColumns(
@@ -107,20 +113,20 @@ def _repeatable_stretches(docs: DataFrame, min_chars: int) -> DataFrame:
             "sequence": F.min("row_id").over(whole),
             "pos": F.col("line") - F.min("line").over(whole),
             "length": F.count("*").over(whole).cast("int"),
-            "all_chars": F.sum(chars).over(whole),
-            "chars_left": F.max(F.col("offset") + chars).over(whole) - F.col("offset"),
+            "all_weight": F.sum(weight).over(whole),
+            "weight_left": F.max(F.col("offset") + weight).over(whole) - F.col("offset"),
         }
-    ).where(F.col("all_chars") >= min_chars)
+    ).where(F.col("all_weight") >= min_weight)
 
     onward = whole.orderBy("offset")
-    needed = F.count("*").over(onward.rangeBetween(Window.currentRow, min_chars - 1)).cast("int")
-    reaching = measured.withColumn("shortest", F.when(F.col("chars_left") >= min_chars, needed))
+    needed = F.count("*").over(onward.rangeBetween(Window.currentRow, min_weight - 1)).cast("int")
+    reaching = measured.withColumn("shortest", F.when(F.col("weight_left") >= min_weight, needed))
     longest = F.greatest("shortest", F.coalesce(F.lead("shortest").over(onward), F.col("length") - F.col("pos")))
     indexed = ["sequence", "pos", "length", "symbol"]
     return reaching.select(*position, "doc_id", *indexed, "shortest", longest.alias("longest"))
 
 
-def _interval_members(suffixes: DataFrame, min_chars: int) -> DataFrame:
+def _interval_members(suffixes: DataFrame, min_weight: int) -> DataFrame:
     """Each suffix with its LCP interval at each depth that it stands for, two per suffix at most on average.
 
     An interval is a longest span of the suffix array whose members all share ``depth`` lines. The least of their
@@ -129,7 +135,7 @@ def _interval_members(suffixes: DataFrame, min_chars: int) -> DataFrame:
     depths = F.explode(F.sequence("shortest", "longest")).alias("depth")
     nested = suffixes.select(*KEY, "line", "doc_id", "place", "lcp", depths)
     opens = F.col("lcp") < F.col("depth")
-    # No depth exceeds min_chars, so this number stands for both the place and the depth.
-    nested = nested.withColumn("opened", F.when(opens, F.col("place") * (min_chars + 1) + F.col("depth")))
+    # No depth exceeds min_weight, so this number stands for both the place and the depth.
+    nested = nested.withColumn("opened", F.when(opens, F.col("place") * (min_weight + 1) + F.col("depth")))
     members = last_before(nested, ["depth"], ["place"], "opened", "entered")
     return members.withColumns({"interval": F.coalesce("opened", "entered"), "shared": F.when(~opens, F.col("lcp"))})

@@ -44,6 +44,12 @@ def test_each_stages_decisions_take_effect(spark, tmp_path):
     assert values(corpus_pipeline.pack_sequences(spark, docs, data_dir), "doc_id") == values(docs, "doc_id")
 
 
+def test_short_repeated_lines_are_removed_and_the_rest_recounted(spark, tmp_path):
+    docs = documents(spark, [(1, "one\nHome", 8), (2, "two\nHome", 8), (3, "Home", 4)], n_chars=BIGINT)
+    kept = corpus_pipeline.remove_repeated_lines(spark, docs, str(tmp_path))
+    assert tuples(kept, "doc_id", "text", "n_chars") == [(1, "one\nHome", 8), (2, "two", 3)]
+
+
 def test_a_failed_run_resumes_and_new_documents_start_it_over(spark, tmp_path, target, monkeypatch):
     started = []
 
