@@ -115,13 +115,13 @@ def load_credit_files(
 
 
 def compact_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge appends and patches into a warehouse's tables, which speeds up reading, and list the folders in use.
+    """Merge appends into a warehouse's tables, which speeds up reading, and list the folders in use.
 
     Other folders of the warehouse's tables belong to earlier releases, and can expire once nobody reads those.
     """
     with Warehouse(spark, data_dir).publish() as release:
         for name, table in list(release.tables.items()):
-            is_scattered = table.patches or table.appends or any(len(part) > 1 for part in table.parts.values())
+            is_scattered = table.appends or any(len(part) > 1 for part in table.parts.values())
             if is_scattered or table.adopted_bytes is not None:
                 release.rewrite(name, release.read(name))
     in_use = [dict(table_name=name, folder=path) for name, table in release.tables.items() for path in table.folders]

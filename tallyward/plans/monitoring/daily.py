@@ -36,6 +36,7 @@ from tallyward.schemas import BIGINT, LARGE_MONEY, MONEY_SUM, TEXT, struct_of
 from tallyward.session import cached, concurrently
 from tallyward.sources.tables import read_bank
 from tallyward.sources.warehouse import Release, Warehouse
+from tallyward.staging import stage
 
 log = logging.getLogger(__name__)
 
@@ -297,6 +298,7 @@ def monitor_daily_audit(
     totals = running_totals(per_day, ["run_date"], {"processed": F.col("arrived"), "flagged": F.col("newly_flagged")})
     counts = ["run_date", "processed", "flagged", "newly_flagged"]
     settings = {"window_days": F.lit(days), "threshold": exact(threshold).cast(MONEY_SUM)}
+    logged = stage(totals.select(counts).withColumns(settings), "audit")
     with Warehouse(spark, target).publish() as release:
-        logged = release.upsert(AUDIT_LOG, totals.select(counts).withColumns(settings), ["run_date", *settings])
+        release.merge(AUDIT_LOG, logged, ["run_date", *settings], bucket_of="run_date")
     return logged.select(counts)

@@ -103,7 +103,7 @@ class MonitoredHistory:
 
     def _carry_on(self, arrived: DataFrame | None) -> tuple[DataFrame, DataFrame]:
         release = self._release
-        if not release.tables[TRANSACTIONS].day_of or release.tables[TRANSACTIONS].patches:
+        if not release.tables[TRANSACTIONS].day_of:
             # A history that shares the data folder's files may since have gained ids twice.
             rows = release.read(TRANSACTIONS)
             store_transactions(release, first_per_key(rows, ["txn_id"], USER_TIMELINE.time))

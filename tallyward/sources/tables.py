@@ -61,7 +61,7 @@ def preview_table(spark: SparkSession, data_dir: str, name: str, size: int) -> D
     """Any ``size`` rows. A limit alone would take that many from every file, so only enough files are opened."""
     table = locate(spark, data_dir, name)
     rows = table.read(spark).select(SCHEMAS[name].names)
-    files = [] if table.patches else sorted(map(unquote, rows.inputFiles()))
+    files = sorted(map(unquote, rows.inputFiles()))
     opened = 1
     while opened < len(files):
         head = spark.read.schema(SCHEMAS[name]).parquet(*files[:opened])

@@ -13,32 +13,31 @@ import hashlib
 import json
 import logging
 import uuid
-from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field, replace
-from functools import partial, reduce
+from dataclasses import asdict, dataclass, field, fields, replace
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyward.operators.merge import DELETED, last_per_key, overlay
+from tallyward.operators.merge import DELETED, overlay
 from tallyward.sources.folders import Folder
 from tallyward.staging import fresh_path
 
 log = logging.getLogger(__name__)
 
 RELEASES = "_releases"
-# This many appends or patches are folded into one folder, as many of those into a larger one, and so on.
+# This many appends are folded into one folder, as many of those into a larger one, and so on.
 FOLD_EVERY = 16
 KEY_BUCKETS = 32
-_PATCH_NO = "_patch_no"
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """Where a table's rows lie: a base, folders appended to it, and patches that set or delete rows by key.
+    """Where a table's rows lie: a base, and folders appended to it.
 
     A table that is partitioned by the ``day_of`` a time or the ``bucket_of`` a key has folders for each of its
     ``parts`` instead of a base and appends, with their rows ``sorted_by`` some columns.
@@ -53,10 +52,7 @@ class StoredTable:
     sorted_by: Sequence[str] = ()
     parts: Mapping[str, Sequence[str]] = field(default_factory=dict)
     appends: Sequence[str] = ()
-    key: Sequence[str] = ()
-    patches: Sequence[str] = ()
     append_count: int = 0
-    patch_count: int = 0
 
     @property
     def schema(self) -> T.StructType:
@@ -65,7 +61,7 @@ class StoredTable:
     @property
     def folders(self) -> list[str]:
         """Every folder that the table still needs."""
-        return [*self._row_folders(self.parts), *self.patches]
+        return self._row_folders(self.parts)
 
     @property
     def version(self) -> str:
@@ -90,15 +86,7 @@ class StoredTable:
 
     def read(self, spark: SparkSession, parts: Collection[str] | None = None) -> DataFrame:
         """The current rows. Given some ``parts``, the others are not opened."""
-        rows = _read(spark, self.schema, self._row_folders(self.parts if parts is None else parts))
-        if not self.patches:
-            return rows
-        return overlay(rows, self.read_patches(spark, self.patches).drop(_PATCH_NO), self.key)
-
-    def read_patches(self, spark: SparkSession, folders: Sequence[str]) -> DataFrame:
-        """The newest row of each key that these patches set or delete."""
-        rows = _read(spark, self.schema.add(DELETED, T.BooleanType()).add(_PATCH_NO, T.IntegerType()), folders)
-        return last_per_key(rows, self.key, _PATCH_NO) if len(folders) > 1 else rows
+        return _read(spark, self.schema, self._row_folders(self.parts if parts is None else parts))
 
 
 def _read(spark: SparkSession, schema: T.StructType, paths: Sequence[str]) -> DataFrame:
@@ -175,44 +163,34 @@ class Release:
         if parts := self.tables[name].parts_of(changes, *old_rows):
             self._write_parts(name, overlay(self.read(name, parts), changes, key), replacing=parts)
 
+    def merge(self, name: str, changes: DataFrame, key: Sequence[str], *old_rows: DataFrame, **layout: Any) -> None:
+        """Like ``update_parts``, but a table that is missing or has no parts yet is written whole, in ``layout``."""
+        if DELETED not in changes.columns:
+            changes = changes.withColumn(DELETED, F.lit(False))
+        table = self.tables.get(name) or StoredTable(changes.drop(DELETED).schema.jsonValue())
+        if table.part is None:
+            self.create(name, table.schema, **layout)
+            self._write_parts(name, overlay(table.read(self.spark), changes, key))
+        else:
+            self.update_parts(name, changes, key, *old_rows)
+
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows with new keys, matching columns by name, and return them in the table's columns."""
         table = self.tables.get(name) or StoredTable(rows.schema.jsonValue())
-        if table.patches:
-            # An appended row would stay hidden behind an earlier patch that deleted its key.
-            return self.upsert(name, rows, table.key)
         if table.part is not None:
             self._write_parts(name, rows)
             if crowded := [part for part, folders in self.tables[name].parts.items() if len(folders) > FOLD_EVERY]:
                 self._write_parts(name, self.read(name, crowded), replacing=crowded)
             return rows.select(_conformed(rows, table.schema))
         path, count = self._write(name, rows.select(_conformed(rows, table.schema))), table.append_count + 1
-        appends = self._folded(name, [*table.appends, path], count, partial(_read, self.spark, table.schema))
+        appends, carry = [*table.appends, path], count
+        # Folding as a counter carries keeps both the folders and a row's rewrites to the log of the count.
+        while carry % FOLD_EVERY == 0:
+            appends[-FOLD_EVERY:] = [self._write(name, _read(self.spark, table.schema, appends[-FOLD_EVERY:]))]
+            carry //= FOLD_EVERY
         self.tables[name] = replace(table, appends=appends, append_count=count)
         return _read(self.spark, table.schema, [path])
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Set one row per key, or delete it where ``DELETED`` is true, and return the rows as written.
-
-        Only ``rows`` are written, however large the table is.
-        """
-        table = self.tables.get(name) or StoredTable(rows.drop(DELETED).schema.jsonValue())
-        if table.patches and list(table.key) != list(key):
-            raise ValueError(f"{name} is patched by {list(table.key)}; compact it before patching by {list(key)}")
-        count = table.patch_count + 1
-        deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False).alias(DELETED)
-        path = self._write(name, rows.select(*_conformed(rows, table.schema), deleted, F.lit(count).alias(_PATCH_NO)))
-        patches = self._folded(name, [*table.patches, path], count, partial(table.read_patches, self.spark))
-        self.tables[name] = replace(table, key=list(key), patches=patches, patch_count=count)
-        return table.read_patches(self.spark, [path]).drop(_PATCH_NO)
-
-    def _folded(self, name: str, folders: list[str], count: int, read: Callable[[list[str]], DataFrame]) -> list[str]:
-        """Fold as a counter carries, so that both the folders and a row's rewrites grow with the log of ``count``."""
-        while count % FOLD_EVERY == 0:
-            folders[-FOLD_EVERY:] = [self._write(name, read(folders[-FOLD_EVERY:]))]
-            count //= FOLD_EVERY
-        return folders
-
     def _write_parts(self, name: str, rows: DataFrame, replacing: Collection[str] = ()) -> None:
         """Give each part that ``rows`` have another folder. Rebalancing spreads a busy part over several tasks."""
         table = self.tables[name]
@@ -254,7 +232,7 @@ class Warehouse:
         if not number:
             return Release(self.spark, self.folder.path)
         saved = json.loads(self.folder.read_text(_release_file(number)))
-        tables = {name: StoredTable(**table) for name, table in saved["tables"].items()}
+        tables = {name: _saved_table(name, table) for name, table in saved["tables"].items()}
         return Release(self.spark, self.folder.path, number, tables, saved["notes"])
 
     def read(self, name: str) -> DataFrame:
@@ -282,5 +260,12 @@ class Warehouse:
         return found
 
 
+def _saved_table(name: str, saved: dict[str, Any]) -> StoredTable:
+    """Older release files can list patches. Reading such a table without them would give wrong rows."""
+    if saved.get("patches"):
+        raise ValueError(f"{name} has patches; first run compact_tables with the version that wrote them")
+    return StoredTable(**{each.name: saved[each.name] for each in fields(StoredTable) if each.name in saved})
+
+
 def _release_file(number: int) -> str:
     return f"{RELEASES}/{number:08d}.json"

@@ -14,6 +14,8 @@ from tallyward.operators.merge import first_per_key, superseding
 from tallyward.plans.loading.changes import (
     APPLIED_CHANGES,
     ENTITIES,
+    TRANSACTION,
+    USER,
     catch_up,
     newer_changes,
     quarantine_changes,
@@ -24,12 +26,21 @@ from tallyward.schemas import BIGINT, TRANSACTION_COLUMNS, TRANSACTIONS, USERS
 from tallyward.session import cached, concurrently
 from tallyward.sources.tables import read_table, version_of
 from tallyward.sources.warehouse import Release, Warehouse
+from tallyward.staging import stage
 from tallyward.streaming.runner import read_stream, run_stream
 
 LOADED_TRANSACTIONS = "loaded_transactions"
 TAKEN_IDS = "taken_ids"
 
 _BEFORE_ANY_UPLOAD = -(2**63)
+_BY_DAY = {"day_of": "txn_timestamp", "sorted_by": ["user_id", "txn_timestamp", "txn_id"]}
+_ID_AND_TIME = ["txn_id", "txn_timestamp"]
+
+
+def _merge_transactions(release: Release, name: str, changes: DataFrame, known: DataFrame) -> None:
+    """Rewrite the days of ``changes``, and those on which their ids are ``known`` to have been."""
+    old_rows = known.select(_ID_AND_TIME).join(changes.select("txn_id"), "txn_id", "left_semi")
+    release.merge(name, changes, ["txn_id"], old_rows, **_BY_DAY)
 
 
 def stream_load_transactions(
@@ -43,30 +54,33 @@ def stream_load_transactions(
     """Validate uploaded transactions as they arrive, and keep one typed row for each id that the bank lacks.
 
     The valid offer with the lowest ``upload_seq`` wins, even if it arrives after another. A batch looks its ids up
-    in their buckets of a narrow table, and opens neither the bank's transactions nor the loaded ones. It is
+    in their buckets of a narrow table, and rewrites only the days of the loaded transactions that it changes. It is
     vetted against the users as they are when it arrives.
     """
     stored = read_table(spark, data_dir, TRANSACTIONS)
-    stored_version, note = version_of(stored), f"inputs/{TAKEN_IDS}"
+    inputs, note = [version_of(stored), *_ID_AND_TIME], f"inputs/{TAKEN_IDS}"
 
     def list_taken_ids(release: Release) -> None:
-        taken = stored.select("txn_id", F.lit(_BEFORE_ANY_UPLOAD).alias(UPLOAD_SEQ))
+        taken = stored.select(*_ID_AND_TIME, F.lit(_BEFORE_ANY_UPLOAD).alias(UPLOAD_SEQ))
         if LOADED_TRANSACTIONS in release:
             taken = taken.unionByName(release.read(LOADED_TRANSACTIONS).select(taken.columns))
         release.create(TAKEN_IDS, taken.schema, bucket_of="txn_id")
         release.append(TAKEN_IDS, taken)
-        release.notes[note] = stored_version
+        release.notes[note] = inputs
 
     def handle(release: Release, batch: DataFrame) -> None:
-        if release.notes.get(note) != stored_version:
+        if release.notes.get(note) != inputs:
             list_taken_ids(release)
         with cached(vet_transactions(batch, read_table(spark, data_dir, USERS))) as vetted:
             valid = valid_rows(vetted, TRANSACTION_FIELDS).select(*TRANSACTION_COLUMNS, UPLOAD_SEQ)
             with cached(first_per_key(valid, ["txn_id"], UPLOAD_SEQ)) as offers:
-                winners = superseding(offers, release.read_around(TAKEN_IDS, offers), ["txn_id"], UPLOAD_SEQ, lt)
-                winners = release.upsert(LOADED_TRANSACTIONS, winners, ["txn_id"])
+                taken = release.read_around(TAKEN_IDS, offers)
+                winners = stage(superseding(offers, taken, ["txn_id"], UPLOAD_SEQ, lt), "winners")
             concurrently(
-                spark, partial(release.append, TAKEN_IDS, winners), partial(quarantine, release, "txn_uploads", vetted)
+                spark,
+                partial(_merge_transactions, release, LOADED_TRANSACTIONS, winners, taken),
+                partial(release.append, TAKEN_IDS, winners),
+                partial(quarantine, release, "txn_uploads", vetted),
             )
 
     uploads = read_stream(spark, data_dir, "txn_uploads", files_per_batch)
@@ -85,14 +99,20 @@ def stream_apply_changes(
     """Apply the change feed to copies of both bank tables as it arrives, and total each user's transactions.
 
     The last ``change_seq`` applied to each key is remembered, also for a deleted row, so that an older change
-    that arrives late cannot undo a newer one.
+    that arrives late cannot undo a newer one. The first batch writes both copies; a later one rewrites only the
+    buckets of users and the days of transactions that it changes.
     """
 
     def handle(release: Release, batch: DataFrame) -> None:
         catch_up(release, data_dir, *ENTITIES, change_seq=BIGINT)
         newer = newer_changes(release, batch)
-        upserts = [partial(release.upsert, e.table, usable_changes(newer, e), [e.key]) for e in ENTITIES]
-        concurrently(spark, *upserts, partial(quarantine_changes, release, batch))
+        users, transactions = usable_changes(newer, USER), usable_changes(newer, TRANSACTION)
+        concurrently(
+            spark,
+            partial(release.merge, USERS, users, [USER.key], bucket_of=USER.key),
+            partial(_merge_transactions, release, TRANSACTIONS, transactions, release.read(TRANSACTIONS)),
+            partial(quarantine_changes, release, batch),
+        )
 
     feed = read_stream(spark, data_dir, "bank_changes", files_per_batch)
     published = run_stream(feed, Warehouse(spark, target), APPLIED_CHANGES, handle, poll_seconds=poll_seconds)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyward.functions.numbers import total
 from tallyward.plans.wrangling.logs import parse_lines, revenue
 from tallyward.sources.warehouse import Release, Warehouse
+from tallyward.staging import stage
 from tallyward.streaming.runner import Feed, read_stream, run_stream
 
 LOG_METRICS = "log_metrics"
@@ -24,7 +25,7 @@ def stream_log_metrics(
 ) -> DataFrame:
     """Keep lines, revenue and errors per day and action current as raw log lines arrive.
 
-    Spark's state holds one small row per day and action, and each batch publishes only those that it changed.
+    Spark's state holds one small row per day and action, and a batch rewrites only the buckets of its days.
     Every partition of the state writes a file per batch, so there are few, whatever the size of the cluster.
     """
     key, lines = ["event_date", "action"], read_stream(spark, data_dir, "shop_logs", files_per_batch)
@@ -40,7 +41,8 @@ def stream_log_metrics(
     )
 
     def handle(release: Release, changed: DataFrame) -> None:
-        release.upsert(LOG_METRICS, changed, key)
+        # Buckets, unlike days, have a place for the lines without a date.
+        release.merge(LOG_METRICS, stage(changed, "metrics"), key, bucket_of="event_date")
 
     options = dict(poll_seconds=poll_seconds, state_partitions=state_partitions)
     published = run_stream(Feed(metrics, lines.check), Warehouse(spark, target), LOG_METRICS, handle, **options)

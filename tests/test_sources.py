@@ -1,5 +1,6 @@
 """Publishing tables, finding them again, and delimited text."""
 
+import json
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -82,27 +83,42 @@ def test_appends_fold_without_rewriting_older_folds(spark, warehouse, monkeypatc
     assert values(warehouse.read("a"), "value") == list(range(7))
 
 
-def test_the_newest_patch_wins_through_folds_and_compaction(spark, warehouse, target, monkeypatch):
+def test_the_newest_change_wins_through_folds_and_compaction(spark, warehouse, target, monkeypatch):
     monkeypatch.setattr(warehouse_module, "FOLD_EVERY", 2)
     with warehouse.publish() as release:
         release.replace("a", pairs(spark, ("kept", 0), ("set", 0), ("gone", 0), ("back", 0), (None, 0)))
         for key, value in [("set", 1), ("gone", None), ("back", None), (None, 4), ("set", 2), ("new", 5)]:
-            release.upsert("a", pairs(spark, (key, value)).withColumn(DELETED, F.isnull("value")), ["key"])
+            change = pairs(spark, (key, value)).withColumn(DELETED, F.isnull("value"))
+            release.merge("a", change, ["key"], bucket_of="key")
         release.append("a", pairs(spark, ("back", 3)))
     expected = [(None, 4), ("back", 3), ("kept", 0), ("new", 5), ("set", 2)]
     assert tuples(warehouse.read("a")) == expected
-    assert compact_tables(spark, target).count() == 1
+    assert "Join" not in plan_of(warehouse.read("a"))
+    buckets = warehouse.current().tables["a"].parts_of(pairs(spark, *expected))
+    assert compact_tables(spark, target).count() == len(buckets)
     assert tuples(warehouse.read("a")) == expected
     assert "Join" not in plan_of(warehouse.read("a"))
 
 
-def test_rows_must_keep_to_a_tables_types_and_key(spark, warehouse):
+def test_rows_must_keep_to_a_tables_types(spark, warehouse):
     with warehouse.publish() as release:
-        release.upsert("a", pairs(spark, ("k", 1)), ["key"])
+        release.merge("a", pairs(spark, ("k", 1)), ["key"], bucket_of="key")
         with pytest.raises(TypeError, match="value is declared int"):
             release.append("a", table(spark, [("k", "1")], key=TEXT, value=TEXT))
-        with pytest.raises(ValueError, match="patched by"):
-            release.upsert("a", pairs(spark, ("k", 1)), ["value"])
+        with pytest.raises(TypeError, match="value is declared int"):
+            release.merge("a", table(spark, [("k", "1")], key=TEXT, value=TEXT), ["key"])
+        release.merge("a", pairs(spark, ("renamed", 1)), ["value"], release.read("a"))
+    assert tuples(warehouse.read("a")) == [("renamed", 1)]
+
+
+def test_an_older_release_file_is_read_unless_it_lists_patches(spark, warehouse):
+    for number, patches in enumerate([[], ["some/folder"]], start=1):
+        saved = dict(columns=pairs(spark).schema.jsonValue(), key=["key"], patches=patches, patch_count=len(patches))
+        warehouse.folder.create_text(f"_releases/{number:08d}.json", json.dumps({"tables": {"a": saved}, "notes": {}}))
+        if not patches:
+            assert tuples(warehouse.read("a")) == []
+    with pytest.raises(ValueError, match="a has patches"):
+        warehouse.read("a")
 
 
 def test_a_copy_refuses_to_go_on_once_its_source_has_changed(spark, tmp_path, warehouse):

@@ -17,7 +17,18 @@ from tallyward.sources.folders import Folder
 from tallyward.staging import shared_folder
 from tallyward.streaming import alerts, duckdb_sql, loads, metrics
 from tests.awkward import awkward_tables
-from tests.support import assert_same_rows, at, run_duckdb, tuples, txn, user, user_change, values, write_tables
+from tests.support import (
+    assert_same_rows,
+    at,
+    run_duckdb,
+    tuples,
+    txn,
+    txn_change,
+    user,
+    user_change,
+    values,
+    write_tables,
+)
 
 STREAMS = [
     (alerts.stream_rolling_volume, TRANSACTIONS, ROLLING_VOLUME_ALERTS),
@@ -114,6 +125,21 @@ def test_an_older_change_cannot_undo_a_delete(spark, tmp_path, target):
         assert tuples(totals, "user_id", "user_income", "txn_count") == expected
 
 
+@pytest.mark.parametrize(
+    ("job", "name"),
+    [(loads.stream_load_transactions, loads.LOADED_TRANSACTIONS), (loads.stream_apply_changes, TRANSACTIONS)],
+)
+def test_a_row_that_moves_is_stored_once_and_other_days_stay(spark, tmp_path, target, warehouse, job, name):
+    data_dir, files = write_tables(tmp_path, bank_users=[user()], bank_transactions=[]), []
+    for batch in [(1, "still", 0), (2, "moved", 1)], [(3, "moved", 2)]:
+        uploads = [(9 - seq, 1, at(), txn_id, "u", "1", None, str(at(days=day))) for seq, txn_id, day in batch]
+        changes = [txn_change(seq, "update", txn(txn_id, 1, at(days=day))) for seq, txn_id, day in batch]
+        job(spark, write_tables(data_dir, txn_uploads=uploads, bank_changes=changes), target=target)
+        files.append(set(warehouse.read(name).inputFiles()))
+    assert tuples(spark.read.parquet(*files[1]), "txn_id", "txn_timestamp") == [("moved", at(days=2)), ("still", at())]
+    assert values(spark.read.parquet(*files[0] & files[1]), "txn_id") == ["still"]
+
+
 def test_a_polling_stream_picks_up_files_until_it_is_stopped(spark, tmp_path, target, warehouse):
     data_dir = write_tables(tmp_path, bank_users=[user()], bank_transactions=[txn("a", 5_000)])
     with ThreadPoolExecutor(1) as pool:
