@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from tallyward.functions.literals import constant_rows
 from tallyward.functions.numbers import Number
 from tallyward.functions.times import run_timestamp
-from tallyward.operators.merge import BEFORE, DELETED, differences, first_per_key, overlay, unstored
-from tallyward.operators.skew import lookup_join, narrow_to
+from tallyward.operators.merge import BEFORE, DELETED, differences, first_per_key, overlay, unstored, without_repeats
+from tallyward.operators.sieve import Sieve, sift
+from tallyward.operators.skew import lookup_join
 from tallyward.plans.loading.changes import (
     APPLIED_CHANGES,
     CHANGE_SEQ,
@@ -30,7 +31,7 @@ from tallyward.plans.loading.changes import (
 from tallyward.plans.monitoring.revisions import WindowAlerts
 from tallyward.plans.monitoring.rules import Rule, profile_rules, rolling_volume
 from tallyward.plans.monitoring.screening import FLAGGED_AT, USER_TIMELINE, find_combined_alerts
-from tallyward.schemas import BIGINT, INT, MONEY_SUM, SCHEMAS, TRANSACTIONS, USER_COLUMNS, USERS, struct_of
+from tallyward.schemas import BIGINT, INT, MONEY_SUM, SCHEMAS, TIME, TRANSACTIONS, USER_COLUMNS, USERS, struct_of
 from tallyward.session import concurrently
 from tallyward.sources.arrivals import ARRIVAL, new_rows
 from tallyward.sources.tables import read_table, store_transactions, version_of
@@ -44,7 +45,6 @@ RUN_LOG = "monitoring_runs"
 PROFILE_ALERTS = "profile_alerts"
 PROFILE_ALERT_CHANGES = "profile_alert_changes"
 
-_KEY_COLUMNS = ("txn_id", "txn_timestamp")
 _KEYS_NOTE = f"inputs/{TRANSACTION_KEYS}"
 _PROFILE_NOTE = f"inputs/{PROFILE_ALERTS}"
 
@@ -52,7 +52,7 @@ _PROFILE_NOTE = f"inputs/{PROFILE_ALERTS}"
 class MonitoredHistory:
     """A target's transactions with a window rule's alerts on them, brought up to date with the data folder.
 
-    ``TRANSACTION_KEYS`` lists every id that the history has ever had, with its times. It is stored in buckets by id,
+    ``TRANSACTION_KEYS`` lists every id that the history has ever had, with its days. It is stored in buckets by id,
     so neither telling whether an id is new nor finding its day opens the history.
 
     Attributes:
@@ -72,24 +72,25 @@ class MonitoredHistory:
     def insert(self, offered: DataFrame, order: str) -> tuple[DataFrame, DataFrame]:
         """Add the first offer in ``order`` of each new id; return those, and the revisions of the alerts."""
         release, offered = self._release, stage(first_per_key(offered, ["txn_id"], order), "offers")
-        added = stage(unstored(offered, release.read_around(TRANSACTION_KEYS, offered), "txn_id"), "added")
-        appends = [partial(release.append, name, added) for name in (TRANSACTIONS, TRANSACTION_KEYS)]
+        known = sift(release.read_around(TRANSACTION_KEYS, offered), offered, ["txn_id"])
+        added = stage(unstored(offered, known, "txn_id"), "added")
+        appends = partial(release.append, TRANSACTIONS, added), partial(release.append, TRANSACTION_KEYS, _keys(added))
         concurrently(release.spark, *appends)
         return added, self._revised(added)
 
     def correct(self, changes: DataFrame) -> DataFrame:
         """Set or delete one transaction per row of ``changes``, and return the revisions of the alerts."""
-        release = self._release
+        release, sieve = self._release, Sieve(changes, ["txn_id"])
 
         def changed(rows: DataFrame) -> DataFrame:
-            return narrow_to(rows, changes, ["txn_id"]).join(changes.select("txn_id"), "txn_id", "left_semi")
+            return sieve.candidates(rows).join(changes.select("txn_id"), "txn_id", "left_semi")
 
         old_days = release.tables[TRANSACTIONS].parts_of(changed(release.read_around(TRANSACTION_KEYS, changes)))
         removed = stage(changed(release.read(TRANSACTIONS, old_days)).select(*USER_TIMELINE), "removed")
         concurrently(
             release.spark,
             partial(release.update_parts, TRANSACTIONS, changes, ["txn_id"], removed),
-            partial(release.append, TRANSACTION_KEYS, changes),
+            partial(release.append, TRANSACTION_KEYS, _keys(changes)),
         )
         return self._revised(removed.unionByName(changes.where(~F.col(DELETED)).select(*USER_TIMELINE)))
 
@@ -97,7 +98,7 @@ class MonitoredHistory:
         release = self._release
         release.create(TRANSACTIONS, SCHEMAS[TRANSACTIONS], day_of=USER_TIMELINE.time, sorted_by=USER_TIMELINE)
         if arrived is not None:
-            release.append(TRANSACTIONS, first_per_key(arrived, ["txn_id"], ARRIVAL))
+            release.append(TRANSACTIONS, without_repeats(arrived, ["txn_id"], ARRIVAL))
         concurrently(release.spark, self._ensure_keys, self._alerts.ensure)
         return release.read(TRANSACTIONS), release.read(self._rule.table)
 
@@ -120,7 +121,7 @@ class MonitoredHistory:
     def _ensure_keys(self) -> None:
         release = self._release
         if release.notes.get(_KEYS_NOTE) != release.tables[TRANSACTIONS].version:
-            keys = release.read(TRANSACTIONS).select(*_KEY_COLUMNS)
+            keys = _keys(release.read(TRANSACTIONS))
             if APPLIED_CHANGES in release:
                 decided = release.read(APPLIED_CHANGES).where(F.col("entity") == TRANSACTION.name)
                 keys = keys.unionByName(decided.select(F.col("row_key").alias("txn_id")), allowMissingColumns=True)
@@ -135,6 +136,11 @@ class MonitoredHistory:
         return revisions
 
 
+def _keys(transactions: DataFrame) -> DataFrame:
+    """Each id with the start of its day, which is enough to find it and takes far less room than its time."""
+    return transactions.select("txn_id", F.col("txn_timestamp").cast("date").cast(TIME).alias("txn_timestamp"))
+
+
 def _alert_change() -> Column:
     change = F.when(F.col(DELETED), "withdrawn").when(F.col(BEFORE).isNull(), "raised").otherwise("changed")
     return change.alias("alert_change")
@@ -229,7 +235,7 @@ def monitor_growing_source(
         run_no = release.notes[RUN_LOG] = release.notes.get(RUN_LOG, 0) + 1
         raised = history.raised.select("txn_id", F.lit(run_no).alias("first_run_no"), total.alias("first_sum"))
         if RAISED_ALERTS in release:
-            raised = unstored(raised, release.read(RAISED_ALERTS), "txn_id")
+            raised = unstored(raised, sift(release.read(RAISED_ALERTS), raised, ["txn_id"]), "txn_id")
         counted = {
             "loaded": history.loaded,
             "newly_flagged": release.append(RAISED_ALERTS, raised),

@@ -53,7 +53,7 @@ from tallyward.plans.monitoring.screening import (
     screen,
 )
 from tallyward.schemas import MONEY_SUM, TRANSACTIONS
-from tallyward.session import settings
+from tallyward.session import settings, sized_for
 from tallyward.sources.tables import read_bank, read_table, run_sql
 from tallyward.sources.warehouse import Release, Warehouse
 from tallyward.staging import stage
@@ -61,6 +61,8 @@ from tallyward.staging import stage
 JOINED_EXTRACT = f"SELECT {', '.join(SOURCE_COLUMNS)} FROM bank_transactions JOIN bank_users USING (user_id)"
 
 SHORTLIST_SPARES = 20
+# Ranking deals its ranges to tasks by hash, so the fullest task gets about this many.
+RANGES_IN_A_TASK = 4
 SPOT_CHECKS = "spot_checks"
 SPOT_CHECK_EVIDENCE = "spot_check_evidence"
 
@@ -187,11 +189,13 @@ def review_any_rule(
         of_rule = _evidence(count, amount, time_literal(EPOCH) - age)
         evidence = F.when(F.col("rule_name") == rule.name, of_rule).otherwise(evidence)
 
-    reviewed = stage(alerts.select("rule_name", *shown, evidence.alias("evidence")), "review")
+    with sized_for(spark, transactions.count() if windows else 0):
+        reviewed = stage(alerts.select("rule_name", *shown, evidence.alias("evidence")), "review")
     reviewed, ties = reviewed.withColumn("_lowness", -F.col("feature_value")), ["txn_timestamp", "txn_id"]
-    if top is not None:
-        reviewed = top_n_per_group(reviewed, ["rule_name"], ["_lowness", *ties], top)
-    ranked = rank_within(reviewed, ["rule_name"], ["_lowness"], ties)
+    with sized_for(spark, reviewed.count() * RANGES_IN_A_TASK):
+        if top is not None:
+            reviewed = top_n_per_group(reviewed, ["rule_name"], ["_lowness", *ties], top)
+        ranked = rank_within(reviewed, ["rule_name"], ["_lowness"], ties)
     return ranked.select("rule_name", (F.col(ROWS_BEFORE) + 1).alias("rank_no"), *shown, "evidence.*")
 
 
@@ -323,9 +327,11 @@ def any_window_volume(spark: SparkSession, data_dir: str, *, days: int = 30, thr
             "txn_id",
         )
     )
+    with sized_for(spark, transactions.count()):
+        periods = stage(periods, "periods")
     # With a character put before each real id, a period's empty id is the earliest of its instant.
     probes = transactions.withColumn("txn_id", F.concat(F.lit("+"), "txn_id"))
-    merged = probes.unionByName(stage(periods, "periods"), allowMissingColumns=True)
+    merged = probes.unionByName(periods, allowMissingColumns=True)
     covered = match_with_windows(merged, users, {peak: rolling_max(F.col("volume"), width)})
     return covered.where(F.col("volume").isNull() & F.col(peak).isNotNull()).select(
         F.substr("txn_id", F.lit(2)).alias("txn_id"), "user_id", "txn_amount", "txn_timestamp", peak

@@ -10,14 +10,17 @@ from __future__ import annotations
 import math
 from bisect import bisect_left
 from collections.abc import Collection, Iterable
+from contextlib import nullcontext
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.operators.merge import BEFORE, differences
-from tallyward.operators.skew import lookup_join, narrow_to
+from tallyward.functions.times import EPOCH
+from tallyward.operators.merge import BEFORE, DELETED, differences
+from tallyward.operators.sieve import Sieve
+from tallyward.operators.skew import fits_broadcast, lookup_join
 from tallyward.plans.monitoring.rules import Rule
 from tallyward.plans.monitoring.screening import FLAGGED_AT, USER_TIMELINE, alerts_of, find_alerts, screen
 from tallyward.schemas import TRANSACTION_COLUMNS
@@ -26,6 +29,9 @@ from tallyward.sources.tables import version_of
 from tallyward.sources.warehouse import Release
 from tallyward.staging import stage
 
+# A sieve tells apart about this many blocks of days for each user.
+SIEVE_BLOCKS = 10
+
 
 @dataclass(frozen=True)
 class WindowAlerts:
@@ -64,7 +70,11 @@ class WindowAlerts:
         """Catch up with a history that has gained or lost the ``touched`` rows, and return the ``differences``.
 
         A row affects only its user's transactions of the following window, and those need one more window before
-        them to be recomputed. An alert that comes out the same keeps its row and its stamp.
+        them to be recomputed. An alert that comes out the same keeps its row and its stamp. Of an old alert, ``BEFORE``
+        holds the time and the feature.
+
+        Where the changed users are too many to broadcast, a sieve picks the rows in or near each one's span of
+        time, and the exact span is tested in the shuffle that the window needs anyway.
         """
         release, rule = self.release, self._typed_rule()
         history, alerts = release.tables[self.history], release.tables[rule.table]
@@ -76,19 +86,27 @@ class WindowAlerts:
         def rows_of(days: Collection[str], is_ahead: bool) -> DataFrame:
             return release.read(self.history, days).select(*TRANSACTION_COLUMNS, F.lit(is_ahead).alias("_is_ahead"))
 
-        def near_changes(rows: DataFrame) -> DataFrame:
-            spanned = lookup_join(rows, spans, "user_id", row_id="txn_id")
-            return spanned.where((time > F.col("_first") - width) & (time < F.col("_last") + width))
-
-        with (
-            cached(touched.groupBy("user_id").agg(F.min(time).alias("_first"), F.max(time).alias("_last"))) as spans,
-            cached(near_changes(rows_of(ahead, True).unionByName(rows_of(behind, False)))) as context,
-        ):
-            affected = time >= F.col("_first")
-            screened = screen(context, narrow_to(self.users, spans, ["user_id"]), [rule])
-            fresh = alerts_of(screened.where(affected & F.col("_is_ahead")), rule)
-            stale = near_changes(release.read(rule.table, ahead)).where(affected)
-            revisions = stage(differences(stale, fresh, ["txn_id"]).withColumn(FLAGGED_AT, self.stamp), "revisions")
+        def spanned(rows: DataFrame, test: Column) -> DataFrame:
+            return lookup_join(rows, spans, "user_id", row_id="txn_id").where(test).select(rows.columns)
+
+        needed = (time > F.col("_first") - width) & (time < F.col("_last") + width)
+        affected = needed & (time >= F.col("_first"))
+        kept = [F.col(BEFORE)[name].alias(name) for name in filter(None, (USER_TIMELINE.time, rule.feature_name))]
+        former = F.when(F.col(BEFORE).isNotNull(), F.struct(*kept))
+        with cached(touched.groupBy("user_id").agg(F.min(time).alias("_first"), F.max(time).alias("_last"))) as spans:
+            nearby, stale = rows_of(ahead, True).unionByName(rows_of(behind, False)), release.read(rule.table, ahead)
+            if fits_broadcast(spans):
+                picked, stale = cached(spanned(nearby, needed)), spanned(stale, affected)
+            else:
+                picked = nullcontext(_near_spans(nearby, spans, changed_days | ahead, reach, reach))
+                stale = _near_spans(stale, spans, changed_days | ahead, 0, reach)
+            with picked as context:
+                screened = screen(context, self.users.join(spans, "user_id"), [rule])
+                fresh = alerts_of(screened.where(affected & F.col("_is_ahead")), rule)
+                compared = stage(differences(stale, fresh, ["txn_id"]).withColumn(BEFORE, former), "revisions")
+            # An alert outside the spans is missing from the fresh ones only because it was not retested.
+            withdrawn = stage(spanned(compared.where(F.col(DELETED)), affected), "withdrawn")
+        revisions = compared.where(~F.col(DELETED)).unionByName(withdrawn).withColumn(FLAGGED_AT, self.stamp)
         release.update_parts(rule.table, revisions.drop(BEFORE), ["txn_id"], revisions.select(f"{BEFORE}.*"))
         release.notes[rule.inputs_note] = self._inputs()
         return revisions
@@ -104,6 +122,19 @@ class WindowAlerts:
         return replace(self.rule, feature_type=published.dataType)
 
 
+def _near_spans(rows: DataFrame, spans: DataFrame, days: Collection[str], before: int, after: int) -> DataFrame:
+    """At least the rows, up to the last of ``days``, that lie at most so many days before or after a user's span."""
+    numbers = [(date.fromisoformat(day) - EPOCH.date()).days for day in days] or [0]
+    block_days = (max(numbers) - min(numbers) + before) // SIEVE_BLOCKS + 1
+
+    def block(time: str, shift: int = 0) -> Column:
+        return F.floor(F.least(F.unix_date(F.col(time).cast("date")) + shift, F.lit(max(numbers))) / block_days)
+
+    blocks = F.explode(F.sequence(block("_first", -before), block("_last", after)))
+    sieve = Sieve(spans.withColumn("_block", blocks), ["user_id", "_block"])
+    return sieve.candidates(rows.withColumn("_block", block(USER_TIMELINE.time))).drop("_block")
+
+
 def _days_near(days: Iterable[str], changed: Collection[str], before: int, after: int) -> set[str]:
     """Those of ``days`` that lie at most so many days before or after a changed one."""
     numbers = sorted(date.fromisoformat(day).toordinal() for day in changed)

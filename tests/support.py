@@ -142,3 +142,13 @@ def files_of(rows: DataFrame) -> list[Path]:
 
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def stages_of(spark: SparkSession, work: Callable[[], object]) -> list:
+    """Spark's records of the stages that ``work`` runs, with their tasks and the rows that they shuffle."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextJobId()
+    work()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first, context.dagScheduler().nextJobId()))
+    return [context.statusStore().lastStageAttempt(stage) for stage in {each for job in jobs for each in job.stageIds}]
