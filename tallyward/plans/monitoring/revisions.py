@@ -81,10 +81,8 @@ class WindowAlerts:
         time, width, reach = F.col(USER_TIMELINE.time), F.lit(rule.window), math.ceil(rule.window / timedelta(days=1))
         changed_days = history.parts_of(touched)
         ahead = _days_near({*history.parts, *alerts.parts}, changed_days, 0, reach)
-        behind = _days_near(history.parts, changed_days, reach, 0) - ahead
-
-        def rows_of(days: Collection[str], is_ahead: bool) -> DataFrame:
-            return release.read(self.history, days).select(*TRANSACTION_COLUMNS, F.lit(is_ahead).alias("_is_ahead"))
+        behind = _days_near(history.parts, changed_days, reach, 0)
+        nearby = release.read(self.history, behind | ahead).select(*TRANSACTION_COLUMNS)
 
         def spanned(rows: DataFrame, test: Column) -> DataFrame:
             return lookup_join(rows, spans, "user_id", row_id="txn_id").where(test).select(rows.columns)
@@ -94,7 +92,7 @@ class WindowAlerts:
         kept = [F.col(BEFORE)[name].alias(name) for name in filter(None, (USER_TIMELINE.time, rule.feature_name))]
         former = F.when(F.col(BEFORE).isNotNull(), F.struct(*kept))
         with cached(touched.groupBy("user_id").agg(F.min(time).alias("_first"), F.max(time).alias("_last"))) as spans:
-            nearby, stale = rows_of(ahead, True).unionByName(rows_of(behind, False)), release.read(rule.table, ahead)
+            stale = release.read(rule.table, ahead)
             if fits_broadcast(spans):
                 picked, stale = cached(spanned(nearby, needed)), spanned(stale, affected)
             else:
@@ -102,7 +100,7 @@ class WindowAlerts:
                 stale = _near_spans(stale, spans, changed_days | ahead, 0, reach)
             with picked as context:
                 screened = screen(context, self.users.join(spans, "user_id"), [rule])
-                fresh = alerts_of(screened.where(affected & F.col("_is_ahead")), rule)
+                fresh = alerts_of(screened.where(affected & history.is_in(ahead)), rule)
                 compared = stage(differences(stale, fresh, ["txn_id"]).withColumn(BEFORE, former), "revisions")
             # An alert outside the spans is missing from the fresh ones only because it was not retested.
             withdrawn = stage(spanned(compared.where(F.col(DELETED)), affected), "withdrawn")

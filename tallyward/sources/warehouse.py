@@ -73,15 +73,19 @@ class StoredTable:
 
     @property
     def part(self) -> Column | None:
-        """The name of a row's part: an ISO date, or the number of a bucket."""
+        """A row's part: a date, or the number of a bucket. Those shuffle and sort faster than their names."""
         if self.day_of:
-            return F.col(self.day_of).cast("date").cast("string")
-        return F.pmod(F.xxhash64(self.bucket_of), F.lit(KEY_BUCKETS)).cast("string") if self.bucket_of else None
+            return F.col(self.day_of).cast("date")
+        return F.pmod(F.xxhash64(self.bucket_of), F.lit(KEY_BUCKETS)) if self.bucket_of else None
+
+    def is_in(self, parts: Collection[str]) -> Column:
+        """Whether a row would lie in one of the parts with these names."""
+        return self.part.isin([F.lit(name).cast("date" if self.day_of else "long") for name in parts])
 
     def parts_of(self, *tables: DataFrame) -> set[str]:
-        """The parts that these rows would lie in. There are only so many days and buckets."""
+        """The names of the parts that these rows would lie in. There are only so many days and buckets."""
         found = reduce(DataFrame.union, [rows.select(self.part.alias("part")) for rows in tables])
-        return set(found.agg(F.collect_set("part")).first()[0])
+        return {name for (name,) in found.distinct().select(F.col("part").cast("string")).collect()} - {None}
 
     def _row_folders(self, parts: Collection[str]) -> list[str]:
         in_parts = [folder for part in sorted(parts) for folder in self.parts.get(part, ())]

@@ -8,7 +8,7 @@ from tallyward.operators import sieve
 from tallyward.plans.monitoring import duckdb_sql, incremental, review
 from tallyward.plans.monitoring.rules import rolling_volume
 from tallyward.plans.monitoring.screening import FLAGGED_AT, find_alerts
-from tallyward.schemas import TEXT, TRANSACTIONS
+from tallyward.schemas import TEXT, TIME, TRANSACTIONS
 from tallyward.session import TASK_ROWS_SETTING, settings
 from tallyward.sources.tables import read_bank
 from tests.support import (
@@ -95,3 +95,15 @@ def test_a_first_load_shuffles_whole_rows_only_by_day_and_by_user(spark, tmp_pat
     stages = shuffles_of(spark, incremental.monitor_incremental, data_dir, warehouse)
     assert sum(stage.shuffleWriteBytes() > 500_000 for stage in stages) == 2
     assert tuples(warehouse.read(TRANSACTIONS)) == sorted(rows)
+
+
+@pytest.mark.parametrize(("layout", "kind"), [({"day_of": "time"}, "date"), ({"bucket_of": "key"}, "bigint")])
+def test_parts_are_sorted_as_dates_or_numbers_and_named_as_text(spark, warehouse, layout, kind):
+    rows, release = table(spark, [("a", at()), ("b", at(days=1))], key=TEXT, time=TIME), warehouse.current()
+    release.create("rows", rows.schema, **layout)
+    release.append("rows", rows)
+    stored = release.tables["rows"]
+    assert rows.select(stored.part.alias("part")).dtypes == [("part", kind)]
+    assert stored.parts_of(rows) == set(stored.parts)
+    for part in stored.parts:
+        assert_same_rows(rows.where(stored.is_in([part])), release.read("rows", [part]))
