@@ -67,16 +67,21 @@ def overlay(base: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFram
     return untouched.unionByName(changes.where(~F.col(DELETED)).drop(DELETED), allowMissingColumns=True)
 
 
-def differences(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
+def differences(
+    old: DataFrame, new: DataFrame, key: Sequence[str], *, carried: Sequence[str] = (), mark: str | None = None
+) -> DataFrame:
     """The changes that ``overlay`` needs to turn ``old`` into ``new``, each with the old row, if any, as ``BEFORE``.
 
     Only the columns of ``new`` are compared. A row that is ``DELETED`` shows the values that it had.
+    The ``carried`` columns of ``old`` are passed on. With a ``mark``, equal rows stay too, false in that column.
     """
     values = F.struct(*[name for name in new.columns if name not in key])
     before, after = F.col(BEFORE), F.col("_after")
-    both = new.select(*key, values.alias("_after")).join(old.select(*key, values.alias(BEFORE)), list(key), "full")
-    changed = both.where(~after.eqNullSafe(before)).withColumn("_shown", F.coalesce(after, before))
-    return changed.select(*key, "_shown.*", after.isNull().alias(DELETED), BEFORE)
+    former, differs = old.select(*key, values.alias(BEFORE), *carried), ~after.eqNullSafe(before)
+    both = new.select(*key, values.alias("_after")).join(former, list(key), "full")
+    both = both.withColumn("_shown", F.coalesce(after, before))
+    shown = [*key, "_shown.*", after.isNull().alias(DELETED), BEFORE, *carried]
+    return both.select(*shown, differs.alias(mark)) if mark else both.where(differs).select(shown)
 
 
 def cascade_delete(

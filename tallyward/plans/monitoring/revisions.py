@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_left
-from collections.abc import Collection, Iterable
+from collections.abc import Callable, Collection, Iterable
 from contextlib import nullcontext
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.times import EPOCH
 from tallyward.operators.merge import BEFORE, DELETED, differences
-from tallyward.operators.sieve import Sieve
+from tallyward.operators.sieve import Sieve, sift
 from tallyward.operators.skew import fits_broadcast, lookup_join
 from tallyward.plans.monitoring.rules import Rule
 from tallyward.plans.monitoring.screening import FLAGGED_AT, USER_TIMELINE, alerts_of, find_alerts, screen
@@ -32,6 +32,10 @@ from tallyward.staging import stage
 # A sieve tells apart about this many blocks of days for each user.
 SIEVE_BLOCKS = 10
 
+_REVISED = "_revised"
+# Gives the rows that a test picks, or else all the others.
+_Split = Callable[[DataFrame, bool], DataFrame]
+
 
 @dataclass(frozen=True)
 class WindowAlerts:
@@ -74,7 +78,8 @@ class WindowAlerts:
         holds the time and the feature.
 
         Where the changed users are too many to broadcast, a sieve picks the rows in or near each one's span of
-        time, and the exact span is tested in the shuffle that the window needs anyway.
+        time, and the exact span is tested in the shuffle that the window needs anyway. Old and fresh alerts are
+        matched once: a day is rewritten from that comparison and from a plain copy of the alerts that it left out.
         """
         release, rule = self.release, self._typed_rule()
         history, alerts = release.tables[self.history], release.tables[rule.table]
@@ -83,32 +88,37 @@ class WindowAlerts:
         ahead = _days_near({*history.parts, *alerts.parts}, changed_days, 0, reach)
         behind = _days_near(history.parts, changed_days, reach, 0)
         nearby = release.read(self.history, behind | ahead).select(*TRANSACTION_COLUMNS)
-
-        def spanned(rows: DataFrame, test: Column) -> DataFrame:
-            return lookup_join(rows, spans, "user_id", row_id="txn_id").where(test).select(rows.columns)
-
         needed = (time > F.col("_first") - width) & (time < F.col("_last") + width)
         affected = needed & (time >= F.col("_first"))
-        kept = [F.col(BEFORE)[name].alias(name) for name in filter(None, (USER_TIMELINE.time, rule.feature_name))]
-        former = F.when(F.col(BEFORE).isNotNull(), F.struct(*kept))
         with cached(touched.groupBy("user_id").agg(F.min(time).alias("_first"), F.max(time).alias("_last"))) as spans:
-            stale = release.read(rule.table, ahead)
             if fits_broadcast(spans):
-                picked, stale = cached(spanned(nearby, needed)), spanned(stale, affected)
+                picked, split = cached(_in_spans(spans, needed)(nearby, True)), _in_spans(spans, affected)
             else:
-                picked = nullcontext(_near_spans(nearby, spans, changed_days | ahead, reach, reach))
-                stale = _near_spans(stale, spans, changed_days | ahead, 0, reach)
+                picked = nullcontext(_near_spans(spans, changed_days | ahead, reach, reach)(nearby, True))
+                split = _near_spans(spans, changed_days | ahead, 0, reach)
             with picked as context:
-                screened = screen(context, self.users.join(spans, "user_id"), [rule])
+                screened = screen(context, sift(self.users, spans, ["user_id"]).join(spans, "user_id"), [rule])
                 fresh = alerts_of(screened.where(affected & history.is_in(ahead)), rule)
-                compared = stage(differences(stale, fresh, ["txn_id"]).withColumn(BEFORE, former), "revisions")
+                compared = stage(self._compared(split(release.read(rule.table, ahead), True), fresh), "revisions")
             # An alert outside the spans is missing from the fresh ones only because it was not retested.
-            withdrawn = stage(spanned(compared.where(F.col(DELETED)), affected), "withdrawn")
-        revisions = compared.where(~F.col(DELETED)).unionByName(withdrawn).withColumn(FLAGGED_AT, self.stamp)
-        release.update_parts(rule.table, revisions.drop(BEFORE), ["txn_id"], revisions.select(f"{BEFORE}.*"))
+            missing = lookup_join(compared.where(F.col(DELETED)), spans, "user_id", "left", row_id="txn_id")
+            judged = missing.withColumns(dict.fromkeys((DELETED, _REVISED), affected.eqNullSafe(True)))
+            outcome = compared.where(~F.col(DELETED)).unionByName(stage(judged.select(compared.columns), "missing"))
+        revisions = outcome.where(F.col(_REVISED)).drop(_REVISED).withColumn(FLAGGED_AT, self.stamp)
+        if days := alerts.parts_of(revisions, revisions.select(f"{BEFORE}.*")):
+            standing = outcome.where(~F.col(DELETED)).drop(DELETED, BEFORE, _REVISED)
+            release.replace_parts(rule.table, days, standing, split(release.read(rule.table, days), False))
         release.notes[rule.inputs_note] = self._inputs()
         return revisions
 
+    def _compared(self, stale: DataFrame, fresh: DataFrame) -> DataFrame:
+        """The ``differences``, and with them the alerts that are not ``_REVISED``. Only new values are restamped."""
+        before, revised = F.col(BEFORE), F.col(_REVISED)
+        kept = [before[name].alias(name) for name in filter(None, (USER_TIMELINE.time, self.rule.feature_name))]
+        stamp = F.when(revised & ~F.col(DELETED), self.stamp).otherwise(F.col(FLAGGED_AT))
+        matched = differences(stale, fresh, ["txn_id"], carried=[FLAGGED_AT], mark=_REVISED)
+        return matched.withColumns({BEFORE: F.when(before.isNotNull(), F.struct(*kept)), FLAGGED_AT: stamp})
+
     def _inputs(self) -> list[str]:
         return [self.release.tables[self.history].version, version_of(self.users)]
 
@@ -120,8 +130,18 @@ class WindowAlerts:
         return replace(self.rule, feature_type=published.dataType)
 
 
-def _near_spans(rows: DataFrame, spans: DataFrame, days: Collection[str], before: int, after: int) -> DataFrame:
-    """At least the rows, up to the last of ``days``, that lie at most so many days before or after a user's span."""
+def _in_spans(spans: DataFrame, test: Column) -> _Split:
+    """Picks exactly the rows that pass a ``test`` of their user's span. The spans must fit a broadcast."""
+
+    def split(rows: DataFrame, picked: bool) -> DataFrame:
+        keyed = F.broadcast(spans.withColumnRenamed("user_id", "_user"))
+        return rows.join(keyed, (F.col("user_id") == F.col("_user")) & test, "left_semi" if picked else "left_anti")
+
+    return split
+
+
+def _near_spans(spans: DataFrame, days: Collection[str], before: int, after: int) -> _Split:
+    """Picks at least the rows, up to the last of ``days``, at most so many days before or after their user's span."""
     numbers = [(date.fromisoformat(day) - EPOCH.date()).days for day in days] or [0]
     block_days = (max(numbers) - min(numbers) + before) // SIEVE_BLOCKS + 1
 
@@ -130,7 +150,12 @@ def _near_spans(rows: DataFrame, spans: DataFrame, days: Collection[str], before
 
     blocks = F.explode(F.sequence(block("_first", -before), block("_last", after)))
     sieve = Sieve(spans.withColumn("_block", blocks), ["user_id", "_block"])
-    return sieve.candidates(rows.withColumn("_block", block(USER_TIMELINE.time))).drop("_block")
+
+    def split(rows: DataFrame, picked: bool) -> DataFrame:
+        sifted = sieve.candidates if picked else sieve.others
+        return sifted(rows.withColumn("_block", block(USER_TIMELINE.time))).drop("_block")
+
+    return split
 
 
 def _days_near(days: Iterable[str], changed: Collection[str], before: int, after: int) -> set[str]:

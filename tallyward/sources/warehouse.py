@@ -172,12 +172,22 @@ class Release:
         if not parts:
             return
         stored, settled = self.read(name, parts), None
-        most_files = max(FOLD_EVERY * len(parts), estimated_bytes(stored) // SMALL_FILE_BYTES)
-        if not fits_broadcast(stored) and len(stored.inputFiles()) <= most_files:
+        if _is_worth_copying(stored, parts):
             sieve = Sieve(changes, key)
             stored, settled = sieve.candidates(stored), sieve.others(stored)
         self._write_parts(name, overlay(stored, changes, key), replacing=parts, settled=settled)
 
+    def replace_parts(self, name: str, parts: Collection[str], rows: DataFrame, settled: DataFrame) -> None:
+        """Make ``parts`` hold those of ``rows`` that lie in them, and the ``settled`` ones of their present rows.
+
+        Unlike ``update_parts`` it matches no keys, so it suits a caller that already knows which rows stay.
+        """
+        rows = rows.where(self.tables[name].is_in(parts))
+        if _is_worth_copying(self.read(name, parts), parts):
+            self._write_parts(name, rows, replacing=parts, settled=settled)
+        else:
+            self._write_parts(name, settled.unionByName(rows, allowMissingColumns=True), replacing=parts)
+
     def merge(self, name: str, changes: DataFrame, key: Sequence[str], *old_rows: DataFrame, **layout: Any) -> None:
         """Like ``update_parts``, but a table that is missing or has no parts yet is written whole, in ``layout``."""
         if DELETED not in changes.columns:
@@ -231,6 +241,12 @@ class Release:
         return path
 
 
+def _is_worth_copying(stored: DataFrame, parts: Collection[str]) -> bool:
+    """Whether to spare the ``stored`` rows of these parts a shuffle, which would also merge their small files."""
+    most_files = max(FOLD_EVERY * len(parts), estimated_bytes(stored) // SMALL_FILE_BYTES)
+    return not fits_broadcast(stored) and len(stored.inputFiles()) <= most_files
+
+
 def _conformed(rows: DataFrame, schema: T.StructType) -> list[Column]:
     """The table's columns taken from ``rows``; one that they lack is null, one of another type is refused."""
     offered = dict(rows.dtypes)

@@ -107,3 +107,34 @@ def test_parts_are_sorted_as_dates_or_numbers_and_named_as_text(spark, warehouse
     assert stored.parts_of(rows) == set(stored.parts)
     for part in stored.parts:
         assert_same_rows(rows.where(stored.is_in([part])), release.read("rows", [part]))
+
+
+def test_a_correction_matches_old_and_fresh_alerts_only_once(spark, tmp_path, target, warehouse):
+    rows = [txn(f"t{n}", 10_000, at(micros=n)) for n in range(ROW_COUNT)]
+    data_dir = write_tables(tmp_path, bank_transactions=rows, bank_users=[user()], bank_changes=[])
+    incremental.monitor_corrections(spark, data_dir, target=target)
+    write_tables(data_dir, bank_changes=[txn_change(1, "update", txn("t0", 10_001))])
+    stages = shuffles_of(spark, incremental.monitor_corrections, data_dir, warehouse)
+    # By user for the window, old and fresh by id, and by day to be written.
+    assert sum(stage.shuffleWriteRecords() >= ROW_COUNT for stage in stages) == 4
+
+
+def test_alerts_just_outside_a_correction_keep_their_stamps(spark, at_any_scale, tmp_path, target, warehouse):
+    rows = [
+        txn("before", 10_000),
+        txn("mended", 10_000, at(hours=1)),
+        txn("withdrawn", 1, at(days=30)),
+        txn("after", 10_000, at(days=30, hours=1)),
+        txn("other", 10_000, user_id="v"),
+    ]
+    data_dir = write_tables(tmp_path, bank_transactions=rows, bank_users=[user(), user("v")], bank_changes=[])
+    incremental.monitor_corrections(spark, data_dir, target=target, flagged_at=at(days=40))
+    write_tables(data_dir, bank_changes=[txn_change(1, "update", txn("mended", 5, at(hours=1)))])
+    listed = incremental.monitor_corrections(spark, data_dir, target=target, flagged_at=at(days=41))
+    assert tuples(listed) == [("mended", "changed", 20_000, 10_005), ("withdrawn", "withdrawn", 10_001, None)]
+    assert tuples(warehouse.read(rolling_volume().table), "txn_id", FLAGGED_AT) == [
+        ("after", at(days=40)),
+        ("before", at(days=40)),
+        ("mended", at(days=41)),
+        ("other", at(days=40)),
+    ]
