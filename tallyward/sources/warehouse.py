@@ -37,6 +37,15 @@ FOLD_EVERY = 16
 KEY_BUCKETS = 32
 SMALL_FILE_BYTES = 2**20
 
+CODEC_SETTING = "spark.sql.parquet.compression.codec"
+# Parts are rewritten often, so unless the session names a codec, they get an encoding that is small and quick to
+# write. Few ids, names or amounts repeat within a part, and dictionaries of them cost more time than they save room.
+PART_ENCODING = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.enable.dictionary": "false",
+}
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -237,7 +246,8 @@ class Release:
 
     def _write(self, name: str, rows: DataFrame, *partition_by: str) -> str:
         path = f"{self.root}/{name}/{self.number:08d}-{uuid.uuid4().hex}"
-        rows.write.parquet(path, partitionBy=list(partition_by) or None)
+        encoding = PART_ENCODING if partition_by and self.spark.conf.get(CODEC_SETTING, None) is None else {}
+        rows.write.options(**encoding).parquet(path, partitionBy=list(partition_by) or None)
         return path
 
 

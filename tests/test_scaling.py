@@ -2,6 +2,7 @@
 
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyward.operators import sieve
@@ -11,9 +12,11 @@ from tallyward.plans.monitoring.screening import FLAGGED_AT, find_alerts
 from tallyward.schemas import TEXT, TIME, TRANSACTIONS
 from tallyward.session import TASK_ROWS_SETTING, settings
 from tallyward.sources.tables import read_bank
+from tallyward.sources.warehouse import CODEC_SETTING
 from tests.support import (
     assert_same_rows,
     at,
+    files_of,
     run_duckdb,
     stages_of,
     table,
@@ -138,3 +141,14 @@ def test_alerts_just_outside_a_correction_keep_their_stamps(spark, at_any_scale,
         ("mended", at(days=41)),
         ("other", at(days=40)),
     ]
+
+
+@pytest.mark.parametrize(("chosen", "codec"), [({}, "ZSTD"), ({CODEC_SETTING: "gzip"}, "GZIP")])
+def test_an_increment_stores_its_parts_in_zstd_or_the_sessions_codec(spark, tmp_path, target, warehouse, chosen, codec):
+    feed = [txn_change(1, "insert", txn("late", 1))]
+    data_dir = write_tables(tmp_path, bank_transactions=[txn("t", 10_000)], bank_users=[user()], bank_changes=feed)
+    with settings(spark, chosen):
+        assert values(incremental.monitor_incremental(spark, data_dir, target=target), "rolling_30d_sum") == [10_001]
+    names = TRANSACTIONS, incremental.TRANSACTION_KEYS, rolling_volume().table
+    files = [file for name in names for file in files_of(warehouse.read(name))]
+    assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {codec}
