@@ -18,7 +18,7 @@ from functools import reduce
 from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,7 +29,7 @@ from tallyward.operators.slices import MICROS, SLICE, Slices, Timeline, leaving_
 _COPY_WIDTH = "_copy_width"
 _DESTINATION = "_destination"
 _BLOCK_BITS = 7
-_SORTS_PER_MAXIMUM = 3
+_SORTS_WITH_MAXIMA = 2
 
 
 @dataclass(frozen=True, eq=False)
@@ -68,9 +68,13 @@ def with_trailing(rows: DataFrame, timeline: Timeline, measures: Mapping[str, Tr
 
 
 def plan_slices(rows: DataFrame, timeline: Timeline, measures: Iterable[Trailing]) -> Slices:
-    """Slices that balance the work of ``measures``. Sums share one sort; the maxima of each width need their own."""
+    """Slices that balance the work of ``measures``.
+
+    Sums share one sort. Maxima share a second, and what each adds to a sorted row counts as another row.
+    """
     measures = list(measures)
-    sorts = 1 + _SORTS_PER_MAXIMUM * len({measure.width for measure in measures if not measure.additive})
+    maxima = sum(not measure.additive for measure in measures)
+    sorts = _SORTS_WITH_MAXIMA * (1 + maxima) if maxima else 1
     return Slices.plan(rows, timeline, [in_micros(measure.width) for measure in measures], sorts)
 
 
@@ -80,7 +84,9 @@ def trailing_by_slice(rows: DataFrame, slices: Slices, measures: Mapping[str, Tr
     assigned = slices.assign(rows, [term.width for term in terms]).withColumns({t.name: t.value for t in terms})
     types = {term.name: _result_type(term, assigned.schema[term.name].dataType) for term in terms}
     members = _with_leaving_copies(assigned, slices, terms) if slices.cuts else assigned
-    result = slices.gather(members).withColumns(
+    tails = {term.tail: _next_tail(term, slices) for term in terms if not term.additive}
+    gathered = slices.gather(members).withColumns(tails)
+    result = gathered.withColumns(
         {term.name: (_local_sum if term.additive else _local_max)(term, slices) for term in terms}
     )
     values = {term.name: F.col(term.name) for term in terms}
@@ -109,6 +115,14 @@ class _Term(NamedTuple):
     def carried(self) -> str:
         return f"_carried{self.name}"
 
+    @property
+    def tail(self) -> str:
+        return f"_tail{self.name}"
+
+    @property
+    def block(self) -> Column:
+        return floor_div(F.col(MICROS), self.width)
+
     def aggregated(self, values: Column) -> Column:
         return F.sum(values) if self.additive else F.max(values)
 
@@ -141,28 +155,34 @@ def _result_type(term: _Term, value_type: T.DataType) -> T.DataType:
     raise TypeError(f"a rolling sum of {value_type.simpleString()} would drift; cast it to a decimal")
 
 
+def _expired(term: _Term, slices: Slices) -> WindowSpec:
+    """The rows of a slice that have left a row's window."""
+    return Window.partitionBy(*slices.group).orderBy(MICROS).rangeBetween(Window.unboundedPreceding, -term.width)
+
+
 def _local_sum(term: _Term, slices: Slices) -> Column:
     """Everything in the slice so far, less everything that has left the window."""
-    left = Window.partitionBy(*slices.group).orderBy(MICROS).rangeBetween(Window.unboundedPreceding, -term.width)
-    return or_zero(F.sum(term.name).over(slices.so_far)) - or_zero(F.sum(term.name).over(left))
+    return or_zero(F.sum(term.name).over(slices.so_far)) - or_zero(F.sum(term.name).over(_expired(term, slices)))
+
+
+def _next_tail(term: _Term, slices: Slices) -> Column:
+    """The negated block of the slice's next instant, and the largest value from that instant to the block's end."""
+    later = Window.partitionBy(*slices.group).orderBy(F.desc(MICROS)).rangeBetween(Window.unboundedPreceding, -1)
+    return F.max(F.struct((-term.block).alias("negated_block"), F.col(term.name).alias("value"))).over(later)
 
 
 def _local_max(term: _Term, slices: Slices) -> Column:
     """A maximum cannot be subtracted from, so time is cut into blocks of one width (van Herk, 1992).
 
-    A window is then the head of the row's block and the tail of the block before. The tail is found by pairing
-    the two blocks and walking both backwards by their offset; even and odd blocks need a pairing each.
+    A window is then the head of the row's block and the tail of the block before, which the last row to have left
+    the window holds. Comparing blocks ahead of values restarts a running maximum in each block without a sort of
+    its own, so all widths share one walk backwards for the tails and one forwards for the heads.
     """
-    value = F.col(term.name)
-    block, offset = floor_div(F.col(MICROS), term.width), F.pmod(MICROS, F.lit(term.width))
-    head = Window.partitionBy(*slices.group, block).orderBy(MICROS, slices.timeline.tiebreak)
-    maxima = [F.max(value).over(head.rowsBetween(Window.unboundedPreceding, Window.currentRow))]
-    for parity in (0, 1):
-        second = F.pmod(block + parity, F.lit(2))
-        pair = Window.partitionBy(*slices.group, block - second).orderBy(offset.desc())
-        tail = F.max(F.when(second == 0, value)).over(pair.rangeBetween(Window.unboundedPreceding, -1))
-        maxima.append(F.when(second == 1, tail))
-    return F.greatest(*maxima)
+    head = F.max(F.struct(term.block.alias("block"), F.col(term.name).alias("value"))).over(slices.so_far)
+    tail = F.last(term.tail).over(_expired(term, slices))
+    # Until a row has left it, the window is everything so far.
+    whole = F.when(tail.isNull(), F.max(term.name).over(slices.so_far))
+    return F.greatest(head["value"], whole, F.when(-tail["negated_block"] < term.block, tail["value"]))
 
 
 def _destinations(terms: Sequence[_Term], with_own: bool = False) -> Column:

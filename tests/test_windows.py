@@ -109,6 +109,20 @@ def test_all_widths_share_one_shuffle(spark):
     assert plan_of(measured(as_table(spark, history_rows()))).count("Exchange") == 1
 
 
+@pytest.mark.parametrize("clock", ["edges", "bursts", "around_1970"])
+def test_maxima_of_all_widths_share_two_sorts(spark, at_any_scale, clock):
+    rows, widths, value = history_rows(clock), [timedelta(microseconds=2), DAY, WEEK], F.col("value")
+    maxima = {f"max_{n}": rolling_max(value, width) for n, width in enumerate(widths)}
+    found = with_trailing(as_table(spark, rows), TIMELINE, {**maxima, "sum": rolling_sum(value, DAY)})
+
+    def by_loop(row):
+        peaks = [max(window_values(rows, row, width), default=None) for width in widths]
+        return *row, *peaks, sum(window_values(rows, row, DAY))
+
+    assert plan_of(found).count("- Sort [") == 2
+    assert tuples(found) == in_order(map(by_loop, rows))
+
+
 def test_windows_that_cannot_be_exact_are_refused(spark):
     with pytest.raises(TypeError, match="drift"):
         with_trailing(as_table(spark, []), TIMELINE, {"sum": rolling_sum(F.col("value") / 3, DAY)})
