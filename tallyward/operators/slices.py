@@ -140,11 +140,14 @@ class Slices:
         return _leaving_tick(F.col(MICROS), width) < self.end
 
     def join(self, rows: DataFrame, lookup: DataFrame) -> DataFrame:
-        """Inner-join assigned rows to a table keyed like them, reusing the shuffle of a window before it."""
+        """Inner-join assigned rows to a table keyed like them, reusing the shuffle of a window before it.
+
+        A large table is merged in the window's order, so that a task holds only its own share of the lookup.
+        """
         if self.cuts:
             last = F.get(array_literal([len(cuts) for cuts in self.cuts.values()], INT), self._hot_no)
             lookup = lookup.withColumn(SLICE, or_zero(last)).withColumn(SLICE, F.explode(F.sequence(F.lit(0), SLICE)))
-        return rows.join(lookup, self.group)
+        return rows.join(lookup.hint("merge") if self.tasks else lookup, self.group)
 
     def attach(self, rows: DataFrame, summaries: DataFrame) -> DataFrame:
         """Left-join one summary row per hot slice. ``MAX_PIECES`` bounds the cuts, so they are broadcast."""

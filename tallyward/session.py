@@ -26,6 +26,8 @@ SESSION_SETTINGS = {
 TASK_ROWS_SETTING = "spark.tallyward.rowsPerTask"
 TASK_ROWS = 1_500_000
 
+_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
+
 
 def get_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """The running session, or a new one. No result depends on its time zone or ANSI mode."""
@@ -38,19 +40,35 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def _fewest_tasks(spark: SparkSession, held_rows: int) -> int:
+    return math.ceil(held_rows / int(spark.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS))))
+
+
+def _whole_waves(spark: SparkSession, tasks: int) -> int:
+    cores = spark.sparkContext.defaultParallelism
+    return math.ceil(tasks / cores) * cores
+
+
 def tasks_for(spark: SparkSession, held_rows: int) -> int | None:
     """The tasks that so many rows need, in whole waves of the cores; ``None`` if any shuffle has that many."""
-    cores = spark.sparkContext.defaultParallelism
-    needed = held_rows / int(spark.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS)))
-    if needed <= min(cores, int(spark.conf.get("spark.sql.shuffle.partitions"))):
+    needed = _fewest_tasks(spark, held_rows)
+    if needed <= min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))):
         return None
-    return max(math.ceil(needed / cores) * cores, task_count(spark))
+    return max(_whole_waves(spark, needed), task_count(spark))
 
 
 def sized_for(spark: SparkSession, held_rows: int) -> AbstractContextManager[None]:
-    """Give the shuffles of the actions inside the block the tasks that so many rows need."""
+    """Give the scans and the shuffles of the actions inside the block the tasks that so many rows need.
+
+    A scan that feeds an aggregate holds every group of its split, and Spark sizes splits by compressed bytes.
+    """
     tasks = tasks_for(spark, held_rows)
-    fixed = {"spark.sql.shuffle.partitions": str(tasks), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    splits = max(_whole_waves(spark, _fewest_tasks(spark, held_rows)), int(spark.conf.get(_SPLITS_SETTING, "1")))
+    fixed = {
+        _SPLITS_SETTING: str(splits),
+        "spark.sql.shuffle.partitions": str(tasks),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
     return settings(spark, fixed if tasks else {})
 
 

@@ -17,6 +17,7 @@ from tests.support import (
     assert_same_rows,
     at,
     files_of,
+    plan_of,
     run_duckdb,
     stages_of,
     table,
@@ -54,6 +55,28 @@ def test_period_peaks_take_more_tasks_for_more_rows(spark, busy_dir):
     assert max(rows_per_task(spark, review.any_window_volume, busy_dir, duckdb_sql.ANY_WINDOW_PEAKS, 900)) <= 900
 
 
+def test_the_scan_that_sums_each_instant_takes_more_tasks_for_more_rows(spark, tmp_path):
+    data_dir = write_tables(tmp_path, bank_users=[user(f"u{n}") for n in range(USER_COUNT)])
+    for day in range(ROW_COUNT // USER_COUNT):
+        rows = [txn(f"t{day}-{n}", 6_000, at(days=day), f"u{n}") for n in range(USER_COUNT)]
+        write_tables(data_dir, bank_transactions=rows)
+    expected = run_duckdb(data_dir, duckdb_sql.ANY_WINDOW_PEAKS)
+    with settings(spark, {TASK_ROWS_SETTING: "400"}):
+        stages = stages_of(spark, lambda: assert_same_rows(review.any_window_volume(spark, data_dir), expected))
+    holding = [stage for stage in stages if stage.inputRecords() and stage.peakExecutionMemory()]
+    assert max(stage.inputRecords() / stage.numTasks() for stage in holding) <= 400
+
+
+def test_no_task_of_a_large_window_holds_all_users(spark, busy_dir):
+    with settings(spark, {TASK_ROWS_SETTING: "2000"}):
+        peaks = review.any_window_volume(spark, busy_dir)
+    plan = plan_of(peaks)
+    assert "Broadcast" not in plan
+    # The window's shuffle and its two sorts, and one of each for the users.
+    assert (plan.count("Exchange"), plan.count("- Sort [")) == (2, 3)
+    assert_same_rows(peaks, run_duckdb(busy_dir, duckdb_sql.ANY_WINDOW_PEAKS))
+
+
 @pytest.mark.parametrize(("words", "most"), [(sieve.MAX_WORDS, 400), (1, 3_001)])
 def test_a_sieve_passes_every_wanted_key_and_loses_no_row(spark, monkeypatch, words, most):
     monkeypatch.setattr(sieve, "MAX_WORDS", words)
