@@ -150,5 +150,12 @@ def stages_of(spark: SparkSession, work: Callable[[], object]) -> list:
     first = context.dagScheduler().nextJobId()
     work()
     context.listenerBus().waitUntilEmpty()
-    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first, context.dagScheduler().nextJobId()))
-    return [context.statusStore().lastStageAttempt(stage) for stage in {each for job in jobs for each in job.stageIds}]
+    tracker, store, stages = spark.sparkContext.statusTracker(), context.statusStore(), {}
+    for job in range(first, context.dagScheduler().nextJobId()):
+        # A job also lists the stages that it skips, and a long session forgets those first, however recent they are.
+        known = filter(tracker.getStageInfo, tracker.getJobInfo(job).stageIds)
+        kept = {each: store.lastStageAttempt(each) for each in known}
+        completed = sum(stage.status().name() == "COMPLETE" for stage in kept.values())
+        assert completed >= store.job(job).numCompletedStages(), "the record of a stage that ran is lost"
+        stages |= kept
+    return list(stages.values())
